@@ -1,0 +1,9 @@
+"""Network addresses."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def network_of(address: Column | str, parts: int) -> Column:
+    """The leading parts of an IPv4, IPv6 or masked address."""
+    return F.substring_index(F.substring_index(address, ".", parts), ":", parts)

@@ -1,0 +1,152 @@
+"""Models of how users normally behave: peer groups, and events that stray from a user's habits."""
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from latchlog.functions.addresses import network_of
+from latchlog.functions.text import empty_to_null, has_text
+from latchlog.operators.events import once_each, score_events
+from latchlog.operators.joins import lookup
+from latchlog.operators.rules import IS_TRANSACTION, is_finite
+from latchlog.sources.tables import read_table
+from latchlog.storage.workspace import cached, materialize, scratch
+
+SHARES = ("failed_share", "suspicious_share", "txn_share", "night_share")
+NIGHT_ENDS_AT = 6
+_GRID_STEPS = 20
+_SEEDS = (1, 2, 3)
+
+HABITS = ("hour", "country", "network")
+# A user's own history counts as much as everyone's once it has this many events.
+_PRIOR_EVENTS = 5
+
+
+def behaviour_shares(events: DataFrame) -> DataFrame:
+    """Per user, the shares of events that failed, were suspicious, paid, or came at night."""
+    flags = (
+        F.col("is_failed_auth"),
+        F.col("is_suspicious"),
+        F.expr(IS_TRANSACTION),
+        F.hour("event_time") < NIGHT_ENDS_AT,
+    )
+    scored = score_events(events.where(has_text("user_id")))
+    distinct = once_each(scored, "user_id", *(f.alias(n) for f, n in zip(flags, SHARES, strict=True)))
+    return distinct.groupBy("user_id").agg(*((F.count_if(n) / F.count("*")).alias(n) for n in SHARES))
+
+
+def _point() -> Column:
+    return array_to_vector(F.array(*SHARES)).alias("features")
+
+
+def train_peer_groups(users: DataFrame, groups: int) -> KMeansModel:
+    """The best of a few k-means runs on a grid summary of the users.
+
+    Users are counted into cells a twentieth wide, and k-means weighs each cell by its users. Its
+    many passes thus cost the same for any number of users, and don't depend on their order.
+    """
+    snapped = ((F.round(F.col(name) * _GRID_STEPS) / _GRID_STEPS).alias(name) for name in SHARES)
+    cells = users.groupBy(*snapped).count().repartition(1).sortWithinPartitions(*SHARES)
+    kmeans = KMeans(k=groups, weightCol="count", predictionCol="cluster_no", tol=1e-3)
+    with cached(cells.select(_point(), "count")) as points:
+        models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in _SEEDS]
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def assign_peer_groups(users: DataFrame, model: KMeansModel) -> DataFrame:
+    """Add the ``cluster_no`` of the nearest centre; this also serves users the model never saw."""
+    return model.transform(users.select("*", _point())).drop("features")
+
+
+def user_behaviour_clusters(
+    spark: SparkSession, data_dir: str, model: str | None = None, groups: int = 6
+) -> DataFrame:
+    """Users in peer groups, with the distance to their group's mean; ``model`` gets the centres."""
+    users = materialize(behaviour_shares(read_table(spark, data_dir, "auth_events")))
+    if users.isEmpty():
+        return users.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+    trained = train_peer_groups(users, groups)
+    trained.save(model or scratch(spark, "peer-groups").path("model"))
+
+    assigned = assign_peer_groups(users, trained)
+    means = assigned.groupBy("cluster_no").agg(F.struct(*(F.avg(n).alias(n) for n in SHARES)).alias("mean"))
+    distance = F.sqrt(sum((F.col(name) - F.col("mean")[name]) ** 2 for name in SHARES))
+    return assigned.join(F.broadcast(means), "cluster_no").select(
+        "user_id", *SHARES, "cluster_no", distance.alias("distance")
+    )
+
+
+def _habit_surprise(routines: DataFrame, habit: str) -> DataFrame:
+    """Per user and value of a habit: minus the log of how likely the user's other events make it.
+
+    The estimate leans on everyone's share of that value while the user has few events.
+    """
+    own = routines.dropna(subset=[habit]).groupBy("user_id", habit).agg(F.sum("events").alias("own"))
+    own = materialize(own)
+    of_user = own.groupBy("user_id").agg(F.sum("own").alias("of_user"))
+    everything = own.agg(F.sum("own")).scalar()
+    common = own.groupBy(habit).agg(F.sum("own").alias("all")).select(
+        habit, (F.col("all") / everything).alias("share")
+    )
+    chance = (F.col("own") - 1 + _PRIOR_EVENTS * F.col("share")) / (F.col("of_user") - 1 + _PRIOR_EVENTS)
+    known = lookup(lookup(own, of_user, ["user_id"], "inner"), common, [habit], "inner")
+    return known.select("user_id", habit, F.log(1 / chance).alias(f"{habit}_surprise"))
+
+
+def _amount_surprise() -> Column:
+    """How far a log amount lies above the user's other amounts, as half a squared z-score."""
+    own, weight = F.col("log_amount"), F.col("amounts") - 1 + _PRIOR_EVENTS
+    mean = (F.col("amount_sum") - own + _PRIOR_EVENTS * F.col("usual.mean")) / weight
+    square = (F.col("square_sum") - own**2 + _PRIOR_EVENTS * F.col("usual.square")) / weight
+    return F.greatest(own - mean, F.lit(0.0)) ** 2 / (2 * F.greatest(square - mean**2, F.lit(0.25)))
+
+
+def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each event strays from its user's usual hours, places and amounts, without labels.
+
+    Each part is a surprise in nats, judged by the user's other events, and 0 where the field is
+    missing. ``anomaly_score`` is their sum and ``main_factor`` names the largest. A high score
+    beside a ``risk_score`` of 0 is what the fixed rules miss.
+    """
+    amount = F.col("amount")
+    events = materialize(
+        once_each(
+            score_events(read_table(spark, data_dir, "auth_events").where(has_text("user_id"))),
+            "user_id",
+            "risk_score",
+            F.floor(F.hour("event_time") / 4).alias("hour"),
+            empty_to_null(F.upper(F.trim("country"))).alias("country"),
+            empty_to_null(network_of(F.trim("ip_address"), parts=2)).alias("network"),
+            F.when((amount > 0) & is_finite(amount), F.log(amount)).alias("log_amount"),
+        )
+    )
+    square = F.col("log_amount") ** 2
+    spending = events.groupBy("user_id").agg(
+        F.count("log_amount").alias("amounts"),
+        F.sum("log_amount").alias("amount_sum"),
+        F.sum(square).alias("square_sum"),
+    )
+    usual = events.agg(F.struct(F.avg("log_amount").alias("mean"), F.avg(square).alias("square")))
+
+    routines = materialize(events.groupBy("user_id", *HABITS).agg(F.count("*").alias("events")))
+    judged = lookup(routines, spending, ["user_id"], "inner")
+    for habit in HABITS:
+        judged = lookup(judged, _habit_surprise(routines, habit), ["user_id", habit])
+
+    parts = {factor: f"{factor}_surprise" for factor in (*HABITS, "amount")}
+    largest = F.greatest(*(F.struct(F.col(c).alias("size"), F.lit(f).alias("factor")) for f, c in parts.items()))
+    return (
+        lookup(events, judged, ["user_id", *HABITS], "inner")
+        .withColumn("usual", usual.scalar())
+        .withColumn("amount_surprise", _amount_surprise())
+        .fillna(0.0, list(parts.values()))
+        .select(
+            "log_id",
+            "user_id",
+            *parts.values(),
+            sum(map(F.col, parts.values())).alias("anomaly_score"),
+            largest["factor"].alias("main_factor"),
+            "risk_score",
+        )
+    )

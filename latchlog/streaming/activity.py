@@ -1,0 +1,176 @@
+"""Jobs over the stream of typed events: failure bursts, user sessions and silent hosts.
+
+None of them has a watermark. An event counts in its own time however late it comes.
+"""
+
+import datetime as dt
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from latchlog.functions.text import has_text
+from latchlog.functions.time import micros, micros_between, slot_start
+from latchlog.operators.events import host_events, score_events, user_events
+from latchlog.sources.tables import read_table
+from latchlog.storage.tables import Load, MergeTable, VersionedTable
+from latchlog.streaming.first_seen import first_seen
+from latchlog.streaming.replay import replay_events
+from latchlog.streaming.runner import Progress, for_each_batch
+
+BURST_WINDOW, BURST_STEP, BURST_THRESHOLD = "10 minutes", "5 minutes", 3
+SESSION_GAP = dt.timedelta(minutes=30)
+LONGEST_QUIET = dt.timedelta(hours=1)
+SILENCE_SCHEMA = "hostname string, last_heard timestamp, heard_again timestamp"
+_UNSCORED_COLUMNS = ("app_url", "hostname", "jvm_id", "request_id", "auth_token", "session_ids")
+
+
+def failure_windows_table(spark: SparkSession, location: str, fold=F.max) -> MergeTable:
+    """Failures per address and window; ``fold`` adds increments or keeps the newest total."""
+    return MergeTable(
+        spark,
+        location,
+        "ip_address string, window_start timestamp, failures bigint, first_failure timestamp,"
+        " last_failure timestamp",
+        lambda rows: rows.groupBy("ip_address", "window_start").agg(
+            fold("failures").alias("failures"),
+            F.min("first_failure").alias("first_failure"),
+            F.max("last_failure").alias("last_failure"),
+        ),
+    )
+
+
+def start_failure_bursts(
+    events: DataFrame, output: str, progress: Progress, *, threshold: int = BURST_THRESHOLD
+) -> StreamingQuery:
+    """Write an alert once an address has enough failures in a sliding window, and update it."""
+    spark = events.sparkSession
+    counts = failure_windows_table(spark, progress.state("counts"), F.sum)
+    alerts = failure_windows_table(spark, output)
+    failures = score_events(events).where(
+        F.col("is_failed_auth") & has_text("ip_address") & F.col("event_time").isNotNull()
+    )
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        increments = batch.select(
+            "ip_address",
+            F.window("event_time", BURST_WINDOW, BURST_STEP)["start"].alias("window_start"),
+            F.lit(1).alias("failures"),
+            F.col("event_time").alias("first_failure"),
+            F.col("event_time").alias("last_failure"),
+        )
+        counts.merge(increments, load)
+        oldest = increments.agg(F.unix_micros(F.min("window_start"))).first()[0]
+        touched = counts.read_keys(
+            increments.select("ip_address", "window_start"),
+            within=F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long")),
+        )
+        alerts.merge(touched.where(F.col("failures") >= threshold), load)
+
+    new_failures = first_seen(failures, ["log_id", "ip_address", "event_time"])
+    return for_each_batch(new_failures, progress, handle, "update")
+
+
+def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with three or more failed sign-ins in a sliding ten-minute window."""
+    events = read_table(spark, data_dir, "auth_events").drop(*_UNSCORED_COLUMNS)
+    return failure_windows_table(spark, replay_events(events, start_failure_bursts)).read()
+
+
+def join_sessions(stretches: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Join each user's stretches of activity that overlap or lie at most ``gap`` apart.
+
+    Stretches that start in the same gap-wide slot surely belong together and are added up first.
+    However busy a user is, the window then sees at most one row per slot.
+    """
+    totals = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in ("event_count", "failed_events", "score_sum")),
+        F.max("max_score").alias("max_score"),
+    ]
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.groupBy("user_id", slot_start("session_start", gap).alias("slot"))
+        .agg(*totals)
+        .withColumn("after_break", micros_between(active_until, "session_start") > micros(gap))
+        .withColumn("session_no", F.count_if("after_break").over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(*totals)
+        .drop("session_no")
+    )
+
+
+def sessions_table(spark: SparkSession, output: str, gap: dt.timedelta = SESSION_GAP) -> MergeTable:
+    """Users' sessions. A late event extends a stored session or joins two into one."""
+    return MergeTable(
+        spark,
+        output,
+        "user_id string, session_start timestamp, session_end timestamp, event_count bigint,"
+        " failed_events bigint, score_sum bigint, max_score int",
+        partial(join_sessions, gap=gap),
+    )
+
+
+def start_user_sessions(
+    events: DataFrame, output: str, progress: Progress, *, gap: dt.timedelta = SESSION_GAP
+) -> StreamingQuery:
+    """Keep a table of each user's activity sessions, with their failures and risk."""
+    table = sessions_table(events.sparkSession, output, gap)
+    scored = score_events(user_events(events))
+    new_events = first_seen(scored, ["log_id", "user_id", "event_time", "is_failed_auth", "risk_score"])
+    stretches = new_events.select(
+        "user_id",
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("session_end"),
+        F.lit(1).alias("event_count"),
+        F.col("is_failed_auth").cast("int").alias("failed_events"),
+        F.col("risk_score").alias("score_sum"),
+        F.col("risk_score").alias("max_score"),
+    )
+    return for_each_batch(stretches, progress, table.merge, "update")
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, which end after thirty quiet minutes, with failures and risk."""
+    events = read_table(spark, data_dir, "auth_events").drop(*_UNSCORED_COLUMNS)
+    return sessions_table(spark, replay_events(events, start_user_sessions)).read()
+
+
+def start_silence_watch(
+    events: DataFrame, output: str, progress: Progress, *, quiet: dt.timedelta = LONGEST_QUIET
+) -> StreamingQuery:
+    """Keep a table of the times when a host sent nothing for longer than ``quiet``.
+
+    No such silence fits inside a slot of that width, so a slot's first and last time are all the
+    state there is: it grows with hosts and hours, not with events.
+    """
+    silences = VersionedTable(events.sparkSession, output, SILENCE_SCHEMA)
+    heard = (
+        host_events(events)
+        .groupBy("hostname", slot_start("event_time", quiet).alias("slot"))
+        .agg(F.min("event_time").alias("first_heard"), F.max("event_time").alias("last_heard"))
+    )
+
+    def handle(slots: DataFrame, load: Load) -> None:
+        now = slots.agg(F.max("last_heard")).scalar()
+        heard_again = F.lead("first_heard").over(Window.partitionBy("hostname").orderBy("slot"))
+        gaps = slots.select("hostname", "last_heard", heard_again.alias("heard_again"))
+        length = micros_between("last_heard", F.coalesce("heard_again", now))
+        silences.replace(gaps.where(length > micros(quiet)))
+
+    return for_each_batch(heard, progress, handle, "complete")
+
+
+def read_silences(spark: SparkSession, location: str) -> DataFrame:
+    """Past silences, and those that still last, which have no ``heard_again``."""
+    return VersionedTable(spark, location, SILENCE_SCHEMA).read()
+
+
+def stream_silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of over an hour in which a host sent no logs, which may mean a broken feed."""
+    events = read_table(spark, data_dir, "auth_events")
+    heard = events.select("hostname", "event_time", "producer_meta")
+    return read_silences(spark, replay_events(heard, start_silence_watch))
