@@ -1,5 +1 @@
-"""Batch reports. Each is a function of a session and the folder that holds the tables.
-
-A ``.sql`` file named after a report states the same result in plain DuckDB SQL, without regard
-for scale. The tests hold the two against each other.
-"""
+"""Batch reports. Each is a function of a session and the folder that holds the tables."""

@@ -1,0 +1,16 @@
+WITH targets AS (
+    SELECT *, count(*) OVER (PARTITION BY ip_address) AS size
+    FROM (
+        SELECT DISTINCT ip_address, user_id
+        FROM auth_events
+        WHERE upper(auth_status) = 'FAILED' AND user_id <> '' AND ip_address <> ''
+    )
+    QUALIFY size >= 5
+)
+SELECT a.ip_address AS address_a, b.ip_address AS address_b,
+    count(*) AS shared_users,
+    count(*) / (max(a.size + b.size) - count(*)) AS similarity
+FROM targets a
+JOIN targets b ON a.user_id = b.user_id AND a.ip_address < b.ip_address
+GROUP BY ALL
+HAVING similarity >= 0.5

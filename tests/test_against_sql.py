@@ -1,0 +1,22 @@
+"""Every query that has plain SQL beside it gives the same rows as that SQL."""
+
+import pytest
+
+from latchlog import plain_sql
+from latchlog.registry import QUERIES
+from tests.support import assert_rows
+
+STATEMENTS = plain_sql.statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, tables, name):
+    columns, expected = tables.sql(STATEMENTS[name])
+    result = QUERIES[name](spark, tables.dir)
+    assert result.columns == columns
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_awkward_tables_give_each_query_something_to_find(awkward_tables, name):
+    assert awkward_tables.sql(STATEMENTS[name])[1]
