@@ -1 +1,5 @@
-"""Column builders. They run in the JVM and work on batch and streaming frames alike."""
+"""Builders of Spark SQL expressions, for batch and streaming frames alike.
+
+They take and return SQL text. A long expression then reaches the JVM in a single call, whereas
+Column objects make several calls for every operator in it.
+"""

@@ -1,200 +1,95 @@
-"""Strict reading and faithful rewriting of open, loosely typed JSON.
+"""Strict reading and faithful rewriting of open JSON.
 
-Fields are read as variants. An absent key is SQL null while a JSON null is a variant, and each
-value keeps its JSON type, so that "4" can be told from 4. Keys are case-sensitive and the last
-of a repeated key counts.
+Keys are case-sensitive, and the last of a repeated key counts. Spark's parsers stop after the
+first value and never see what follows it. Where that matters, the text is framed so that the
+parser reaches a boundary marker only if nothing follows, still in a single pass.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import secrets
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from latchlog.functions.sql import literal
 
-from latchlog.functions.text import joined, matches
+KEEP_NULLS = "'ignoreNullFields', 'false'"
 
-_BROKEN = "_unreadable"
-_SEAL = "_seal"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRICT_AND_FLAGGED = {**_STRICT, "columnNameOfCorruptRecord": _BROKEN}
-_DECIMAL_TEXT = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
-_PLAIN_DIGITS = "0." + "#" * 340
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+# Random, like the boundary of a multipart message, so that no record can hold it.
+BOUNDARY = f"_{secrets.token_hex(8)}"
 
-KEEP_NULLS = {"ignoreNullFields": "false"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_FLAGGED = f"map({_STRICT}, 'columnNameOfCorruptRecord', '_broken')"
 
+# Skips whole strings and punctuation, and stops at the next number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that filters on it don't each compute it again.
 
-    Catalyst copies a projected expression into every filter that it pushes down, but it leaves
-    the output of a generator alone.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _fields(keys: Sequence[str], value_type: str) -> str:
-    return "".join(f"`{key}` {value_type}, " for key in dict.fromkeys(keys))
-
-
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def leading_object(text: Column, keys: Sequence[str]) -> Column:
-    """The named fields of the object with which a text begins, or null if there is none."""
-    schema = f"{_fields(keys, 'variant')}{_BROKEN} string"
-    parsed = F.from_json(text, schema, _STRICT_AND_FLAGGED)
-    return _only_if(parsed, lambda found: found[_BROKEN].isNull())
-
-
-def whole_object(text: Column, keys: Sequence[str], value_type: str = "variant") -> Column:
-    """The named fields of a text that is exactly one object, or null for any other text.
+def leading_object(text: str, fields: str) -> tuple[str, str]:
+    """Reads a struct from the object with which a text begins; null if there is none.
 
-    Spark's parser stops after the first value and never sees what follows. Placed in an array
-    between two seals, the text parses only if nothing follows, still in a single pass. The seal
-    is the text's own hash, which the text can't spell out in order to end the array early.
+    Returns the parse, and an expression that takes the struct from it once it is the column
+    ``_parsed``. Kept apart, the two steps parse each text only once.
     """
-    seal = _seal(text)
-    marker = joined(f'{{"{_SEAL}":"', seal, '"}')
-    framed = joined('{"items":[', marker, ",", text, ",", marker, "]}")
-    schema = f"items array<struct<{_fields(keys, value_type)}{_SEAL} string>>, {_BROKEN} string"
-
-    def is_intact(frame: Column) -> Column:
-        seals = frame["items"][_SEAL]
-        return frame[_BROKEN].isNull() & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
-
-    return F.get(_only_if(F.from_json(framed, schema, _STRICT_AND_FLAGGED), is_intact)["items"], 1)
-
-
-def whole_value(text: Column) -> Column:
-    """A text that is exactly one JSON value of any type, as a variant; else null."""
-    seal = _seal(text)
-    framed = F.try_parse_json(joined("[", text, ',"', seal, '"]'))
-    intact = _only_if(framed, lambda frame: F.try_variant_get(frame, "$[1]", "string") == seal)
-    return F.try_variant_get(intact, "$[0]", "variant")
-
-
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    return _using(value, lambda known: F.when(test(known), known))
+    schema = ", ".join(filter(None, [fields, "_broken string"]))
+    parse = f"from_json({text}, {literal(schema)}, {_FLAGGED})"
+    return parse, "if(_parsed._broken IS NULL, _parsed, NULL)"
 
 
-def type_of(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent key."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.isNotNull(), "number")
-    )
-
-
-def string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def non_empty_string(value: Column) -> Column:
-    text = value.cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
+def whole_object(text: str, fields: str | None) -> tuple[str, str]:
+    """As ``leading_object``, for a text that must be exactly one object.
 
-
-def number(value: Column) -> Column:
-    """The value if it is a JSON number, else null."""
-    return F.when(type_of(value) == "number", value.try_cast("double"))
+    With ``fields`` None, every member is read into a map of variants.
+    """
+    item = "map<string, variant>"
+    if fields is not None:
+        item = f"struct<{', '.join(filter(None, [fields, f'{BOUNDARY} string']))}>"
+    framed = f"""concat('{{"{BOUNDARY}":[', {text}, ',{{"{BOUNDARY}":""}}]}}')"""
+    schema = f"{BOUNDARY} array<{item}>, _broken string"
+    items = f"_parsed.{BOUNDARY}"
+    is_whole = f"_parsed._broken IS NULL AND get({items}, 1)['{BOUNDARY}'] IS NOT NULL"
+    parse = f"from_json({framed}, {literal(schema)}, {_FLAGGED})"
+    return parse, f"if({is_whole}, get({items}, 0), NULL)"
 
 
-def boolean(value: Column) -> Column:
-    """The value if it is a JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def is_value(text: str) -> str:
+    """Whether a text is exactly one JSON value of any type."""
+    framed = f"""try_parse_json(concat('[', {text}, ',"{BOUNDARY}"]'))"""
+    return f"(try_variant_get({framed}, '$[1]', 'string') <=> '{BOUNDARY}')"
 
 
-def lenient_text(value: Column, default: str = "") -> Column:
-    """Any value as text: scalars plainly, containers as '', absent or null as the default."""
-    spark_type = F.schema_of_variant(value)
-    plain = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DIGITS))
-    return (
-        F.when(spark_type.endswith(">"), "")
-        .when(spark_type == "DOUBLE", plain)
-        .otherwise(F.coalesce(value.cast("string"), F.lit(default)))
-    )
+def member(text: str, key: str) -> str:
+    """One member of a valid object, as a variant; SQL null if the key is absent."""
+    return f"from_json({text}, '`{key}` variant', map({_STRICT})).`{key}`"
 
 
-def lenient_number(value: Column) -> Column:
-    """Numbers and decimal strings as doubles; true is 1 and anything else is 0."""
-    is_other_text = (F.schema_of_variant(value) == "STRING") & ~matches(
-        value.cast("string"), _DECIMAL_TEXT
-    )
-    return F.when(is_other_text, 0.0).otherwise(F.coalesce(value.try_cast("double"), F.lit(0.0)))
+def type_name(variant_type: str) -> str:
+    """The JSON name for the start of what ``schema_of_variant`` returns, before any '<'."""
+    return f"""CASE {variant_type}
+        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
 
 
-def lenient_int(value: Column) -> Column:
-    """As ``lenient_number``, cut toward zero and clamped to 32 bits."""
-    return F.greatest(F.least(lenient_number(value), F.lit(_INT_MAX)), F.lit(_INT_MIN)).cast("int")
+def elements(array: str) -> str:
+    """The elements of a valid JSON array, each as JSON text."""
+    variants = f"from_json({_shield_numbers(array)}, 'array<variant>')"
+    return f"transform({variants}, element -> {_restore_numbers('to_json(element)')})"
 
 
-def compact_field(text: Column, key: str) -> Column:
-    """A field of an object as text: a string as it is, any other value as compact JSON."""
-    return F.from_json(text, f"`{key}` string", _STRICT)[key]
+def appended(text: str, added: str) -> str:
+    """An object's text with the members of the object ``added`` put before its last byte."""
+    unclosed = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+    return f"concat({unclosed}, ',', string(substring(binary({added}), 2)))"
 
 
-def with_members(text: Column, members: Mapping[str, Column]) -> Column:
-    """One line of JSON: the object with which a text begins, plus or overwritten by ``members``.
-
-    A member that is null is left out, so that the object's own value stays; at least one must
-    be set. Usually nothing follows the object and no key would come twice, and the members are
-    then appended to the original text. Only the other objects are taken apart and rebuilt.
-    """
-    added = F.to_json(F.struct(*(value.alias(key) for key, value in members.items())))
-    added_keys = F.array_compact(
-        F.array(*(F.when(value.isNotNull(), key) for key, value in members.items()))
+def merged(text: str, added: str) -> str:
+    """The object with which a text begins, overwritten by ``added``: one line, each key once."""
+    own, new = (
+        f"from_json({source}, 'map<string, variant>')" for source in (_shield_numbers(text), added)
     )
-    seal = _seal(text)
-
-    def can_append(unclosed: Column) -> Column:
-        return _using(
-            F.concat(added_keys, F.json_object_keys(joined(unclosed, ',"', seal, '":0}'))),
-            lambda keys: F.array_contains(keys, seal)
-            & (F.size(F.array_distinct(keys)) == F.size(keys)),
-        )
-
-    opening = F.coalesce(_only_if(_unclosed(text), can_append), _rebuilt(text, added_keys))
-    return F.concat(opening, F.substr(added, F.lit(2)))
-
-
-def _unclosed(text: Column) -> Column:
-    """A text on one line and without its last character. JSON breaks lines only between tokens."""
-    line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    data = F.btrim(line, F.lit(" \t")).cast("binary")
-    return _using(data, lambda known: F.substring(known, 1, F.length(known) - 1)).cast("string")
-
-
-def _rebuilt(text: Column, dropped_keys: Column) -> Column:
-    """An opening brace and the object's members, each key once and each followed by a comma."""
-    typed = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT))
-    untyped = F.map_values(F.from_json(text, "map<string, string>", _STRICT))
+    return _restore_numbers(f"to_json(map_concat({own}, {new}))")
 
-    def spell(entry: Column, compact: Column) -> Column:
-        # Compact text keeps whole numbers of any length, which a variant doesn't.
-        is_exact = F.schema_of_variant(entry["value"]).rlike("^(STRING|VOID|DECIMAL)")
-        value = F.when(is_exact, F.to_json(entry["value"])).otherwise(compact)
-        member = joined(F.to_json(entry["key"].cast("variant")), ":", value, ",")
-        return F.struct(entry["key"].alias("key"), member.alias("text"))
 
-    def surviving(members: Column) -> Column:
-        def comes_again(member: Column, place: Column, keys: Column) -> Column:
-            return F.array_contains(F.slice(keys, place + 2, F.size(keys)), member["key"])
+def _shield_numbers(text: str) -> str:
+    """Turn numbers into marked strings, since a variant would round one as long as a record id."""
+    return f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"{BOUNDARY}$2"')"""
 
-        return _using(
-            F.concat(members["key"], dropped_keys),
-            lambda keys: F.filter(members, lambda member, place: ~comes_again(member, place, keys)),
-        )["text"]
 
-    return joined("{", F.array_join(_using(F.zip_with(typed, untyped, spell), surviving), ""))
+def _restore_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, '"{BOUNDARY}([^"]*)"', '$1')"""

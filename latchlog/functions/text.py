@@ -1,42 +1,30 @@
-"""Text helpers."""
+"""Text and network addresses."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from latchlog.functions.sql import literal
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def joined(*pieces: Column | str) -> Column:
-    """Columns and literal strings put end to end."""
-    return F.concat(*(F.lit(piece) for piece in pieces))
-
-
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> str:
     """True for null and for text made only of ASCII white space."""
-    return ~F.coalesce(F.regexp_like(text, F.lit(r"\S")), F.lit(False))
-
+    return rf"(NOT coalesce({text} RLIKE r'\S', false))"
 
-def has_text(text: Column | str) -> Column:
-    """A filter for values that are neither null nor empty; it reaches the Parquet scan."""
-    return _column(text) != ""
 
-
-def empty_to_null(text: Column | str) -> Column:
-    return F.when(has_text(text), _column(text))
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text fits a pattern. Unlike ``$``, this admits no final line feed."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
 
 
-def decode_utf8(data: Column | str) -> Column:
+def decode_utf8(data: str) -> str:
     """Bytes as text, each invalid sequence becoming U+FFFD."""
-    return F.make_valid_utf8(_column(data).cast("string"))
+    return f"make_valid_utf8(string({data}))"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text fits a pattern. Unlike ``$``, this admits no final line feed."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def tagged(text: str, tag: str | None = None, prefix: str = "") -> str:
+    """A log line: ``TAG> `` if there is a tag, then the prefix, then the text."""
+    lead = f"{tag}> {prefix}" if tag else prefix
+    return f"concat({literal(lead)}, {text})"
 
 
-def tagged(text: Column, tag: str | None = None, prefix: str = "") -> Column:
-    """A log line: ``TAG> `` if there is a tag, then the prefix, then the text."""
-    return joined(f"{tag}> {prefix}" if tag else prefix, text)
+def network_of(address: str, parts: int) -> str:
+    """The leading parts of an IPv4, IPv6 or masked address."""
+    return f"substring_index(substring_index({address}, '.', {parts}), ':', {parts})"

@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from latchlog.functions.sql import literal
 from latchlog.functions.text import matches
 
 # Formats of times inside records.
@@ -26,28 +24,49 @@ def micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
 
 
-def parse_iso_millis(text: Column) -> Column:
+def timestamp(moment: str | dt.date) -> str:
+    """A date or time, such as '2026-01-31 23:59:59', as a constant that can reach a scan."""
+    return f"timestamp({literal(str(moment))})"
+
+
+def formatted(time: str, layout: str) -> str:
+    return f"date_format({time}, {literal(layout)})"
+
+
+def parse_iso_millis(text: str) -> str:
     """A real time written exactly like 2026-01-31T23:59:59.000Z, else null."""
-    return F.when(matches(text, rf"{_DATE}T{_CLOCK}\.\d{{3}}Z"), text.try_cast("timestamp"))
+    return _parse(text, rf"{_DATE}T{_CLOCK}\.\d{{3}}Z")
 
 
-def parse_sql_time(text: Column) -> Column:
+def parse_sql_time(text: str) -> str:
     """A real time like 2026-01-31 23:59:59 with up to nine decimals, cut to milliseconds."""
-    fits = matches(text, rf"{_DATE} {_CLOCK}(\.\d{{1,9}})?")
-    return F.when(fits, F.substring(text, 1, len(SQL_MILLIS)).try_cast("timestamp"))
+    return _parse(text, rf"{_DATE} {_CLOCK}(\.\d{{1,9}})?")
+
 
+def _parse(text: str, pattern: str) -> str:
+    time = f"try_cast(substring({text}, 1, {len(SQL_MILLIS)}) AS timestamp)"
+    return f"if({matches(text, pattern)}, {time}, NULL)"
 
-def slot_start(time: Column | str, width: dt.timedelta) -> Column:
+
+def shifted(time: str, span: dt.timedelta) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {micros(span)})"
+
+
+def slot_start(time: str, width: dt.timedelta) -> str:
     """The start of the slot that holds a time; slots begin at multiples of their width."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(width))))
+    instant = f"unix_micros({time})"
+    return f"timestamp_micros({instant} - pmod({instant}, {micros(width)}))"
+
+
+def hour_start(time: str) -> str:
+    return slot_start(time, dt.timedelta(hours=1))
 
 
-def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
+def micros_between(earlier: str, later: str) -> str:
+    return f"(unix_micros({later}) - unix_micros({earlier}))"
 
 
-def millis_between(earlier: Column | str, later: Column | str) -> Column:
+def millis_between(earlier: str, later: str) -> str:
     """Whole milliseconds from one time to another, rounded down also when negative."""
     span = micros_between(earlier, later)
-    return F.call_function("div", span - F.pmod(span, F.lit(1000)), F.lit(1000))
+    return f"(({span} - pmod({span}, 1000)) div 1000)"

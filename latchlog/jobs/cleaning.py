@@ -1,21 +1,47 @@
-"""Jobs that sort out bad authentication records: strict validation, and recovery of errors."""
+"""Jobs that sort out bad authentication records: strict validation, and recovery of errors.
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+Both write one table with a folder per ``verdict`` in a single pass, so that every row lands in
+exactly one of the folders.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions import json
+from latchlog.functions.sql import columns, each, literal, literals, named
 from latchlog.functions.text import is_blank, matches
 from latchlog.operators import auth_feed
+from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import TIME_KEY, event_time, field
-from latchlog.operators.rules import VERDICT, apply_rules
+from latchlog.operators.rules import VERDICT
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import scratch
+from latchlog.storage.workspace import scratch, write_table
 
 # The statuses that the feed's schema documents.
 DOCUMENTED_STATUSES = ["SUCCESS", "FAILED", "TIMEOUT", "LOCKED", "UNKNOWN"]
-_TEXT_KEYS = ("id", "user_id", "auth_status", "country", "event_type", "ip_address", "app_url")
-_NUMBER_KEYS = ("failed_attempts", "ErrorMsgId", "amount")
+
+_AMOUNT = Key("amount", typed=True)
+_TYPED_COLUMNS = {
+    "id": Key("id", typed=True).string(),
+    "event_time": EVENT_TIME,
+    "user_id": Key("user_id", typed=True).string(),
+    **{name: Key(name).as_text() for name in ("auth_status", "country")},
+    **{name: Key(name).string() for name in ("event_type", "ip_address", "app_url")},
+    "failed_attempts": Key("failed_attempts", typed=True).number(),
+    "error_msg_id": Key("ErrorMsgId", typed=True).number(),
+    "amount": _AMOUNT.number(),
+}
+
+# What the documented schema demands of each key.
+_DEMANDS = {
+    "id": matches("id", r"\d{39}"),
+    "@timestamp": "event_time IS NOT NULL",
+    "user_id": matches("user_id", r"\d{12}"),
+    "auth_status": f"auth_status IN ({literals(DOCUMENTED_STATUSES)})",
+    "country": matches("country", "[A-Z]{2}"),
+    "failed_attempts": "failed_attempts >= 0 AND failed_attempts = rint(failed_attempts)",
+    "ErrorMsgId": "error_msg_id = 0 OR code IS NOT NULL",
+    "amount": "NOT has_amount OR amount >= 0",
+}
 
 
 def validate_records(records: DataFrame, error_codes: DataFrame) -> DataFrame:
@@ -24,52 +50,28 @@ def validate_records(records: DataFrame, error_codes: DataFrame) -> DataFrame:
     Valid rows get the verdict 'clean' and typed columns. The others get 'quarantine', their whole
     payload, and ``problems``: the keys that break their rule, or 'blank' or 'not_object'.
     """
-    fields = json.leading_object(F.col("payload"), (TIME_KEY, *_TEXT_KEYS, *_NUMBER_KEYS))
-    typed = {key: json.string(field(key)) for key in _TEXT_KEYS} | {"event_time": event_time()}
-    numbers = {key: json.number(field(key)) for key in _NUMBER_KEYS}
-    parsed = json.evaluate_once(records, "fields", fields).withColumns(typed | numbers)
-    listed = error_codes.select(F.col("code").cast("double").alias("ErrorMsgId"), "code")
-
-    attempts = F.col("failed_attempts")
-    rules = {
-        "id": matches(F.col("id"), r"\d{39}"),
-        TIME_KEY: F.col("event_time").isNotNull(),
-        "user_id": matches(F.col("user_id"), r"\d{12}"),
-        "auth_status": F.col("auth_status").isin(DOCUMENTED_STATUSES),
-        "country": matches(F.col("country"), "[A-Z]{2}"),
-        "failed_attempts": (attempts >= 0) & (attempts == F.rint(attempts)),
-        "ErrorMsgId": (F.col("ErrorMsgId") == 0) | F.col("code").isNotNull(),
-        "amount": field("amount").isNull() | (F.col("amount") >= 0),
-    }
-    broken = (F.when(holds, None).otherwise(key) for key, holds in rules.items())
-    problems = (
-        F.when(F.col("fields").isNotNull(), F.concat_ws(",", *broken))
-        .when(is_blank("payload"), "blank")
-        .otherwise("not_object")
-    )
-    is_valid = F.col("problems") == ""
-    clean = {name: F.col(name) for name in (*typed, "amount")} | {
-        "failed_attempts": attempts.try_cast("long"),
-        "error_msg_id": F.zeroifnull("code"),
-    }
-    return (
-        lookup(parsed, listed, ["ErrorMsgId"])
-        .withColumn("problems", problems)
-        .select(
-            "seq_no",
-            "arrived_at",
-            *(F.when(is_valid, value).alias(name) for name, value in clean.items()),
-            "problems",
-            F.when(~is_valid, F.col("payload")).alias("payload"),
-            F.when(is_valid, "clean").otherwise("quarantine").alias("verdict"),
+    read = auth_feed.read_records(records, has_amount=_AMOUNT.is_present(), **_TYPED_COLUMNS)
+    listed = error_codes.selectExpr("double(code) AS error_msg_id", "code")
+    broken = ", ".join(f"if({holds}, NULL, {literal(key)})" for key, holds in _DEMANDS.items())
+    problems = f"""CASE WHEN is_object THEN concat_ws(',', {broken})
+        WHEN {is_blank('payload')} THEN 'blank' ELSE 'not_object' END"""
+    checked = lookup(read, listed, ["error_msg_id"]).withColumns(
+        columns(
+            problems=problems,
+            failed_attempts="try_cast(failed_attempts AS bigint)",
+            error_msg_id="coalesce(code, 0)",
         )
     )
-
-
-def _write_by_verdict(rows: DataFrame, output: str) -> DataFrame:
-    """Write one folder per verdict in a single pass, so that each row lands in exactly one."""
-    rows.write.partitionBy("verdict").parquet(output)
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)
+    return checked.select(
+        "seq_no",
+        "arrived_at",
+        "problems",
+        *named(
+            **each("if(problems = '', {}, NULL)", _TYPED_COLUMNS),
+            payload="if(problems = '', NULL, payload)",
+            verdict="if(problems = '', 'clean', 'quarantine')",
+        ),
+    )
 
 
 def auth_validation_quarantine(
@@ -79,8 +81,13 @@ def auth_validation_quarantine(
     checked = validate_records(
         read_table(spark, data_dir, "auth_stream"), read_table(spark, data_dir, "error_codes")
     )
-    written = _write_by_verdict(checked, output or scratch(spark, "validation").path("records"))
-    return written.select("seq_no", (F.col("verdict") == "clean").alias("is_valid"), "problems")
+    output = output or scratch(spark, "validation").path("records")
+    written = write_table(checked, output, "verdict")
+    return written.selectExpr("seq_no", "verdict = 'clean' AS is_valid", "problems")
+
+
+def _begins_with(text: str, character: str) -> str:
+    return rf"({text} RLIKE r'\A\s*\{character}')"
 
 
 def recover_records(records: DataFrame) -> DataFrame:
@@ -89,41 +96,38 @@ def recover_records(records: DataFrame) -> DataFrame:
     Recovered objects get the verdict 'replayed', their score and the line that the risk job would
     have written. A payload that yields nothing gets 'quarantine' and stays whole.
     """
-    payload = F.col("payload")
-    errors = records.where(~is_blank(payload) & json.leading_object(payload, ()).isNull())
-    wrapped = json.evaluate_once(errors, "wrapper", json.whole_value(payload))
-
-    wrapper, outcome = F.col("wrapper"), json.type_of(F.col("wrapper"))
-    texts = F.when(outcome == "string", F.array(wrapper.cast("string"))).when(
-        outcome == "array", F.transform(wrapper.cast("array<variant>"), lambda v: F.to_json(v))
-    )
-
-    def numbered(text: Column, place: Column) -> Column:
-        found = F.struct((place + 1).alias("element_no"), text.alias("payload"))
-        return F.when(json.whole_object(text, ()).isNotNull(), found)
-
-    elements = wrapped.select(
-        "seq_no",
-        "arrived_at",
-        payload.alias("wrapping"),
-        outcome.alias("outcome"),
-        F.inline_outer(F.array_compact(F.transform(texts, numbered))),
+    errors = auth_feed.read_records(records).where(f"NOT is_object AND NOT {is_blank('payload')}")
+    wrapper = f"""CASE WHEN NOT {json.is_value('payload')} THEN NULL
+        WHEN {_begins_with('payload', '[')} THEN 'array'
+        WHEN {_begins_with('payload', '"')} THEN 'string' END"""
+    contents = f"""CASE wrapper WHEN 'array' THEN {json.elements('payload')}
+        WHEN 'string' THEN array(string(parse_json(payload))) END"""
+    objects = f"""filter(
+        transform({contents}, (text, place) -> struct(place + 1 AS element_no, text AS content)),
+        found -> {_begins_with('found.content', '{')} AND {json.is_value('found.content')})"""
+    unwrapped = (
+        errors.withColumns(columns(wrapper=wrapper))
+        .selectExpr("seq_no", "arrived_at", "payload", "wrapper", f"inline_outer({objects})")
+        .withColumns(columns(payload="coalesce(content, payload)"))
     )
-    scored = apply_rules(auth_feed.read_records(elements, "id"))
-    is_lost = F.col("element_no").isNull()
-    return auth_feed.with_documents(scored, F.col("arrived_at")).select(
+    scored = auth_feed.scored_records(unwrapped, record_id=Key("id", typed=True).string())
+    return auth_feed.with_documents(scored, "arrived_at").select(
         "seq_no",
-        F.zeroifnull("element_no").alias("element_no"),
-        F.when(is_lost, "unrecoverable").otherwise(F.col("outcome")).alias("outcome"),
-        json.string(field("id")).alias("record_id"),
-        *(F.when(~is_lost, F.col(name)).alias(name) for name in (*VERDICT, "document")),
-        F.when(is_lost, F.col("wrapping")).alias("payload"),
-        F.when(is_lost, "quarantine").otherwise("replayed").alias("verdict"),
+        "record_id",
+        *named(
+            element_no="coalesce(element_no, 0)",
+            outcome="if(is_error, 'unrecoverable', wrapper)",
+            **each("if(is_error, NULL, {})", [*VERDICT, "document"]),
+            payload="if(is_error, payload, NULL)",
+            verdict="if(is_error, 'quarantine', 'replayed')",
+        ),
     )
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover and score the records that senders batched or encoded twice; quarantine the rest."""
     recovered = recover_records(read_table(spark, data_dir, "auth_stream"))
-    written = _write_by_verdict(recovered, output or scratch(spark, "recovery").path("records"))
-    return written.select("seq_no", "element_no", "outcome", "record_id", "risk_score", "risk_level")
+    output = output or scratch(spark, "recovery").path("records")
+    return write_table(recovered, output, "verdict").select(
+        "seq_no", "element_no", "outcome", "record_id", "risk_score", "risk_level"
+    )

@@ -1,118 +1,119 @@
 """Rewriting the raw archive's many small hourly files into a few large ones per day."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import columns, literal, named
+from latchlog.session import task_count
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink
-from latchlog.sources.archive import read_lines
-from latchlog.storage.folder import Folder
-from latchlog.storage.tables import Load, VersionedTable
-from latchlog.storage.workspace import Workspace, scratch
+from latchlog.sources.archive import (
+    HOURLY_COLUMNS,
+    read_lines,
+    stream_lines,
+    with_byte_order_marks,
+)
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import VersionedTable
+from latchlog.storage.workspace import cached, scratch
+from latchlog.streaming.runner import Progress, for_each_batch
 from latchlog.streaming.topics import archive_recorded
 
-_ABSORBED = "_absorbed.json"
-_DAY_IN_PATH = r"(\d{4}-\d\d-\d\d)(--\d\d)?/[^/]+$"
-
-FileSizes = dict[str, int]
-
 
 class LinesLost(RuntimeError):
     """Rewritten files don't hold what went in. Nothing has been replaced."""
 
 
+class _Volume(NamedTuple):
+    """A day's lines, the bytes of its files, and the bytes of the lines as they were read."""
+
+    lines: int
+    stored_bytes: int
+    read_bytes: int
+
+
 class CompactedArchive:
-    """One folder of text files per day. Each notes the hourly files that it has absorbed."""
+    """One folder of text files per day, fed from an archive with hourly folders."""
 
     def __init__(self, spark: SparkSession, location: str, max_file_bytes: int = MAX_FILE_BYTES):
         self.spark = spark
         self.max_file_bytes = max_file_bytes
         self._table = VersionedTable(spark, location, "value string")
-        self._folder = self._table.folder
 
-    def absorb(self, hourly: str, discard: Callable[[str], None] | None = None) -> None:
+    def absorb(self, hourly: str) -> None:
         """Rewrite the days that have hourly files not yet absorbed, and swap them in at once.
 
-        The swap happens only after every day's lines and bytes have been checked. Absorbed files
-        are then handed to ``discard``, if the hourly archive's owner supplies one; whether they
-        go or stay, no later run counts them again.
+        The hourly archive is read as a stream of files, so no later run counts a file again. Its
+        owner may delete the absorbed files once this has returned.
         """
-        source = Folder(self.spark, hourly)
-        by_day: dict[str, FileSizes] = defaultdict(dict)
-        for name, size in source.find("bucket=*/[!_.]*").items():
-            by_day[name.removeprefix("bucket=")[:10]][name] = size
-
-        days = self._table.version().parts
-        inputs: dict[str, FileSizes] = {}
-        for day, files in by_day.items():
-            absorbed = self._folder.read_note(f"{days[day]}/{_ABSORBED}") if day in days else []
-            if new := files.keys() - absorbed:
-                inputs[day] = {source.path(name): files[name] for name in new}
-                earlier = self._folder.find(f"{days[day]}/part-*") if day in days else {}
-                inputs[day] |= {self._folder.path(name): size for name, size in earlier.items()}
-
-        if inputs:
-            try:
-                written = self._rewrite(inputs, keep_byte_order_marks=False)
-            except LinesLost:
-                written = self._rewrite(inputs, keep_byte_order_marks=True)
-            for day in inputs:
-                written.write_note(f"{day}/{_ABSORBED}", list(by_day[day]))
-            self._table.commit(days | {day: f"{written.name}/{day}" for day in inputs})
-        if discard:
-            for files in by_day.values():
-                for name in files:
-                    discard(source.path(name))
+        new_lines = stream_lines(self.spark, hourly, HOURLY_COLUMNS)
+        by_day = new_lines.selectExpr("* EXCEPT (bucket)", "substring(bucket, 1, 10) AS day")
+        progress = Progress(self._table.folder.path("_progress"))
+        for_each_batch(by_day, progress, self._absorb_lines).awaitTermination()
 
     def lines(self) -> DataFrame:
         """All lines, with their ``day`` and the ``file`` and ``file_bytes`` they lie in."""
-        return self._read([self._folder.path(name) for name in self._table.version().parts.values()])
+        return with_byte_order_marks(self._read(self._table.version().parts))
 
     def summary(self) -> DataFrame:
         """Lines, bytes and files per day, measured on the files themselves."""
-        files = self.lines().groupBy("day", "file", "file_bytes").count()
-        return files.groupBy(F.to_date("day").alias("archive_day")).agg(
-            F.sum("count").alias("line_count"),
-            F.sum("file_bytes").alias("total_bytes"),
-            F.count("*").alias("file_count"),
-            F.max("file_bytes").alias("largest_file_bytes"),
+        figures = named(
+            line_count="sum(lines)",
+            total_bytes="sum(file_bytes)",
+            file_count="count(*)",
+            largest_file_bytes="max(file_bytes)",
         )
-
-    def _read(self, paths: list[str], keep_byte_order_marks: bool = False) -> DataFrame:
-        lines = read_lines(self.spark, paths, keep_byte_order_marks=keep_byte_order_marks)
-        return lines.withColumn("day", F.regexp_extract("file", _DAY_IN_PATH, 1))
-
-    def _rewrite(self, inputs: dict[str, FileSizes], keep_byte_order_marks: bool) -> Workspace:
-        """Deal each day's lines out evenly over files of about half the limit, and check them."""
-        day_bytes = {day: sum(files.values()) for day, files in inputs.items()}
-        pieces = {day: math.ceil(2 * size / self.max_file_bytes) or 1 for day, size in day_bytes.items()}
-        lines = self._read([path for files in inputs.values() for path in files], keep_byte_order_marks)
+        files = _per_file(self._read(self._table.version().parts))
+        return files.groupBy(*named(archive_day="date(day)")).agg(*figures)
+
+    def _absorb_lines(self, new_lines: DataFrame, load: Load) -> None:
+        if self._table.has(load):
+            return
+        folders = self._table.version().parts
+        touched = new_lines.select("day").distinct().collect() if folders else []
+        earlier = self._read({day: folders[day] for (day,) in touched if day in folders})
+        with cached(new_lines.unionByName(earlier)) as lines:
+            before = _volumes(lines)
+            if any(volume.read_bytes < volume.stored_bytes for volume in before.values()):
+                lines = with_byte_order_marks(lines)
+            rewritten = self._rewrite(lines, before)
+        after = _volumes(self._read(rewritten))
+        if {day: v[:2] for day, v in before.items()} != {day: v[:2] for day, v in after.items()}:
+            raise LinesLost(f"the rewritten days in {self._table.folder.uri} differ in size")
+        self._table.commit(folders | rewritten, load)
+
+    def _rewrite(self, lines: DataFrame, volumes: dict[str, _Volume]) -> dict[str, str]:
+        """Deal each day's lines out evenly over files of about half the limit."""
+        pieces = {
+            day: math.ceil(2 * volume.stored_bytes / self.max_file_bytes)
+            for day, volume in volumes.items()
+        }
+        per_day = ", ".join(f"{literal(day)}, {count}" for day, count in {"": 1, **pieces}.items())
         # Lines are dealt by position, not content, so that countless copies of one still spread.
-        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _by_day(pieces))
-        tasks = max(sum(pieces.values()), self.spark.sparkContext.defaultParallelism)
-        dealt = lines.select("value", F.col("day").alias("folder"), piece.alias("piece"))
+        piece = f"pmod(xxhash64(monotonically_increasing_id()), map({per_day})[day])"
+        dealt = lines.select("value", *named(folder="day", piece=piece))
+        tasks = max(sum(pieces.values()), task_count(self.spark))
 
         written = self._table.new_data_folder()
-        sink = LineSink(self.spark, written.uri, max_file_bytes=self.max_file_bytes, typical_line_bytes=1)
+        limit = self.max_file_bytes
+        sink = LineSink(self.spark, written.uri, max_file_bytes=limit, typical_line_bytes=1)
         sink.write(dealt.repartition(tasks, "folder", "piece"), Load("compaction"))
+        return {day: f"{written.name}/{day}" for day in volumes}
 
-        files = {day: written.find(f"{day}/part-*") for day in inputs}
-        rewritten = self._read([written.path(name) for names in files.values() for name in names])
-        same_bytes = day_bytes == {day: sum(sizes.values()) for day, sizes in files.items()}
-        if not same_bytes or _line_counts(rewritten) != _line_counts(lines):
-            raise LinesLost(f"the files in {written.uri} differ from their sources")
-        return written
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        lines = read_lines(self.spark, [self._table.folder.path(name) for name in folders.values()])
+        return lines.withColumns(columns(day="substring(substring_index(file, '/', -2), 1, 10)"))
 
 
-def _by_day(values: dict[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("day")]
+def _per_file(lines: DataFrame) -> DataFrame:
+    sizes = named(lines="count(*)", read_bytes="sum(octet_length(value) + 1)")
+    return lines.groupBy("day", "file", "file_bytes").agg(*sizes)
 
 
-def _line_counts(lines: DataFrame) -> dict[str, int]:
-    return dict(lines.groupBy("day").count().collect())
+def _volumes(lines: DataFrame) -> dict[str, _Volume]:
+    sums = _per_file(lines).groupBy("day").sum("lines", "file_bytes", "read_bytes")
+    return {day: _Volume(*figures) for day, *figures in sums.collect()}
 
 
 def archive_compaction(
@@ -120,6 +121,8 @@ def archive_compaction(
 ) -> DataFrame:
     """Write the hourly topic archive, replace it by few files per day, and measure those."""
     work = scratch(spark, "compaction")
+    hourly = archive_recorded(work, data_dir)
     daily = CompactedArchive(spark, work.path("daily"), max_file_bytes)
-    daily.absorb(archive_recorded(work, data_dir), work.discard)
+    daily.absorb(hourly)
+    work.discard(hourly)
     return daily.summary()

@@ -3,13 +3,19 @@
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.functions import json
-from latchlog.operators.records import TIME_KEY, event_time
+from latchlog.functions.sql import columns, named
+from latchlog.operators import auth_feed
+from latchlog.operators.fields import EVENT_TIME
 from latchlog.sinks.files import LineSink
-from latchlog.sources.archive import DAILY_COLUMNS, daily_folders, read_documents, read_lines
+from latchlog.sources.archive import (
+    DAILY_COLUMNS,
+    daily_folders,
+    read_documents,
+    read_lines,
+    stream_lines,
+)
 from latchlog.storage.workspace import materialize, scratch
 from latchlog.streaming.risk_scoring import archive_recorded
 from latchlog.streaming.runner import Progress, for_each_batch
@@ -18,25 +24,21 @@ RETENTION_DAYS = 30
 REFILED_COLUMNS = "event_day string, arrival_day date"
 
 
-def _folder_date() -> Column:
-    return F.to_date(F.concat_ws("-", "year", "month", "day"))
-
-
 def summarize_days(spark: SparkSession, archive: str, first: dt.date, last: dt.date) -> DataFrame:
     """Lines, failures and scores per folder and risk level; envelopes count under 'ERROR'."""
     schema = "riskLevel string, isFailedAuth boolean, riskScore int"
-    return (
-        read_documents(spark, archive, schema, first, last)
-        .groupBy(
-            *(F.col(part).alias(f"folder_{part}") for part in ("year", "month", "day")),
-            F.coalesce("riskLevel", F.lit("ERROR")).alias("risk_level"),
-        )
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if("isFailedAuth").alias("failed_lines"),
-            F.sum(F.zeroifnull("riskScore")).alias("score_sum"),
-        )
+    groups = named(
+        folder_year="year",
+        folder_month="month",
+        folder_day="day",
+        risk_level="coalesce(riskLevel, 'ERROR')",
     )
+    totals = named(
+        line_count="count(*)",
+        failed_lines="count_if(isFailedAuth)",
+        score_sum="sum(coalesce(riskScore, 0))",
+    )
+    return read_documents(spark, archive, schema, first, last).groupBy(*groups).agg(*totals)
 
 
 def archive_day_scan(
@@ -46,7 +48,15 @@ def archive_day_scan(
     last: dt.date = dt.date(2026, 1, 4),
 ) -> DataFrame:
     """Write the archive, then summarise a range of days, reading only those days' folders."""
-    return summarize_days(spark, archive_recorded(scratch(spark, "day-scan"), data_dir), first, last)
+    archive = archive_recorded(scratch(spark, "day-scan"), data_dir)
+    return summarize_days(spark, archive, first, last)
+
+
+def expired_folders(
+    folders: dict[dt.date, str], retention_days: int, today: dt.date
+) -> dict[dt.date, str]:
+    """Those of an archive's ``daily_folders`` that are ``retention_days`` old or older."""
+    return {day: path for day, path in folders.items() if (today - day).days >= retention_days}
 
 
 def expire_days(
@@ -61,29 +71,29 @@ def expire_days(
     Deleting is up to whoever owns the archive, which is why the caller supplies ``discard``. The
     report has each folder's lines before and afterwards. ``today`` defaults to the newest folder.
     """
-
-    def count_lines(name: str) -> DataFrame:
-        paths = list(daily_folders(spark, archive).values())
-        lines = read_lines(spark, paths, DAILY_COLUMNS, archive)
-        per_folder = lines.groupBy("year", "month", "day").agg(F.count("*").alias(name))
-        return materialize(per_folder.select(_folder_date().alias("archive_day"), name))
-
     folders = daily_folders(spark, archive)
-    today = today or max(folders, default=dt.date.today())
-    before = count_lines("lines_before")
-    for day, location in folders.items():
-        if (today - day).days >= retention_days:
-            discard(location)
-    age = F.date_diff(F.lit(today), "archive_day")
-    return before.join(count_lines("lines_after"), "archive_day", "left").select(
+    today = today or max(folders, default=dt.date.min)
+    before = _lines_per_day(spark, archive).withColumnRenamed("count", "lines_before")
+    for location in expired_folders(folders, retention_days, today).values():
+        discard(location)
+    age = f"date_diff(DATE '{today}', archive_day)"
+    return before.join(_lines_per_day(spark, archive), "archive_day", "left").selectExpr(
         "archive_day",
-        age.alias("age_days"),
-        (age >= retention_days).alias("expired"),
+        f"{age} AS age_days",
+        f"{age} >= {retention_days} AS expired",
         "lines_before",
-        F.zeroifnull("lines_after").alias("lines_after"),
+        "coalesce(count, 0) AS lines_after",
     )
 
 
+def _lines_per_day(spark: SparkSession, archive: str) -> DataFrame:
+    """The archive's (archive_day, count) as of now."""
+    paths = list(daily_folders(spark, archive).values())
+    lines = read_lines(spark, paths, DAILY_COLUMNS, archive)
+    counts = lines.groupBy("year", "month", "day").count()
+    return materialize(counts.selectExpr("make_date(year, month, day) AS archive_day", "count"))
+
+
 def archive_retention(
     spark: SparkSession,
     data_dir: str,
@@ -95,36 +105,35 @@ def archive_retention(
     return expire_days(spark, archive_recorded(work, data_dir), work.discard, retention_days, today)
 
 
-def refile_by_event_day(spark: SparkSession, archive: str, output: str, checkpoint: str) -> None:
+def refile_by_event_day(spark: SparkSession, archive: str, output: str) -> None:
     """Copy lines, unchanged, into folders event_day=.../arrival_day=... below ``output``.
 
     The archive is read as a stream of files, so a later run adds only the files that are new and
     never touches a day's earlier lines. Lines without a valid time go under 'unknown'.
     """
     refiled = LineSink(spark, output, suffix=".json")
-    reader = spark.readStream.schema(f"value string, {DAILY_COLUMNS}")
-    fields = json.leading_object(F.col("value"), [TIME_KEY])
-    lines = json.evaluate_once(reader.text(archive, lineSep="\n"), "fields", fields)
-    event_day = F.coalesce(F.to_date(event_time()).cast("string"), F.lit("unknown"))
-    folder = F.format_string("event_day=%s/arrival_day=%s-%s-%s", event_day, "year", "month", "day")
-    placed = lines.select(folder.alias("folder"), "value")
-    for_each_batch(placed, Progress(checkpoint), refiled.write).awaitTermination()
+    lines = stream_lines(spark, archive, DAILY_COLUMNS).withColumnRenamed("value", "payload")
+    folder = """concat('event_day=', coalesce(string(date(time)), 'unknown'),
+        '/arrival_day=', year, '-', month, '-', day)"""
+    placed = auth_feed.read_records(lines, time=EVENT_TIME).select(
+        *named(folder=folder, value="payload")
+    )
+    progress = Progress(refiled.folder.path("_progress"))
+    for_each_batch(placed, progress, refiled.write).awaitTermination()
 
 
 def summarize_refiled(spark: SparkSession, refiled: str) -> DataFrame:
     """Lines per event day and arrival day, and how many days late they came."""
-    days_late = F.date_diff("arrival_day", F.col("event_day").try_cast("date"))
     return (
         read_lines(spark, [refiled], REFILED_COLUMNS)
         .groupBy("event_day", "arrival_day")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("days_late", days_late)
+        .agg(*named(line_count="count(*)"))
+        .withColumns(columns(days_late="date_diff(arrival_day, try_cast(event_day AS date))"))
     )
 
 
 def archive_refile_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive, then refile it so that late records sit with the day they describe."""
     work = scratch(spark, "refile")
-    archive = archive_recorded(work, data_dir)
-    refile_by_event_day(spark, archive, work.path("refiled"), work.path("refile-progress"))
+    refile_by_event_day(spark, archive_recorded(work, data_dir), work.path("refiled"))
     return summarize_refiled(spark, work.path("refiled"))

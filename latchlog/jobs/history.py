@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latchlog.functions.text import empty_to_null, has_text
-from latchlog.operators.events import EVENT_ORDER, on_days, once_each, score_events
+from latchlog.functions.sql import each, named
+from latchlog.functions.time import timestamp
+from latchlog.operators.events import on_days, once_each, score_events
 from latchlog.operators.rules import STANDARD_RULES, VERDICT, VERDICT_SCHEMA, Rule
 from latchlog.sources.tables import read_table
-from latchlog.storage.tables import DayTable, Load, MergeTable
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import DayTable, MergeTable, by_key
 from latchlog.storage.workspace import scratch
 
 LOAD_CUTS = ("2026-01-01 00:00:00", "2026-01-10 00:00:00")
 
+_PROFILE_SCHEMA = (
+    "user_id string, event_count bigint, failed_events bigint, score_sum bigint, max_score int,"
+    " first_seen timestamp,"
+    " latest struct<event_time: timestamp, log_id: string, auth_status: string>"
+)
+
 # A sketch has 2 ** 15 registers, takes about 16 KiB and errs by about 0.6%.
 _SKETCH_BITS = 15
 _SKETCHED = {"users": "user_id", "addresses": "ip_address"}
@@ -39,99 +46,94 @@ def risk_backfill(
     """
     table = scored_history_table(spark, output or scratch(spark, "backfill").uri)
     scored = score_events(on_days(read_table(spark, data_dir, "auth_events"), first, last), rules)
-    rows = once_each(scored, F.to_date("event_time").alias("event_day"), *VERDICT)
-    table.replace_days(rows, F.col("event_day"), first, last)
+    rows = once_each(scored, *VERDICT, event_day="date(event_time)")
+    table.replace_days(rows, "event_day", first, last)
     return table.read()
 
 
 def _profiles_table(spark: SparkSession, location: str) -> MergeTable:
-    return MergeTable(
-        spark,
-        location,
-        "user_id string, event_count bigint, failed_events bigint, score_sum bigint, max_score int,"
-        " first_seen timestamp,"
-        " latest struct<event_time: timestamp, log_id: string, auth_status: string>",
-        lambda rows: rows.groupBy("user_id").agg(
-            *(F.sum(name).alias(name) for name in ("event_count", "failed_events", "score_sum")),
-            F.max("max_score").alias("max_score"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("latest").alias("latest"),
-        ),
+    add_up = by_key(
+        ["user_id"],
+        **each("sum({})", ["event_count", "failed_events", "score_sum"]),
+        max_score="max(max_score)",
+        first_seen="min(first_seen)",
+        latest="max(latest)",
     )
+    return MergeTable(spark, location, _PROFILE_SCHEMA, add_up)
 
 
 def merge_profiles(events: DataFrame, location: str, load_name: str) -> None:
     """Merge a load of events into the stored profiles. A name that is known changes nothing."""
-    scored = score_events(events.where(has_text("user_id")))
-    distinct = once_each(scored, "user_id", "event_time", "auth_status", "is_failed_auth", "risk_score")
-    increments = distinct.select(
-        "user_id",
-        F.lit(1).alias("event_count"),
-        F.col("is_failed_auth").cast("int").alias("failed_events"),
-        F.col("risk_score").alias("score_sum"),
-        F.col("risk_score").alias("max_score"),
-        F.col("event_time").alias("first_seen"),
-        F.struct(*EVENT_ORDER, "auth_status").alias("latest"),
+    scored = score_events(events.where("user_id != ''"))
+    kept = ("user_id", "event_time", "auth_status", "is_failed_auth", "risk_score")
+    profile = named(
+        event_count="1",
+        failed_events="int(is_failed_auth)",
+        score_sum="risk_score",
+        max_score="risk_score",
+        first_seen="event_time",
+        latest="struct(event_time, log_id, auth_status)",
     )
+    increments = once_each(scored, *kept).select("user_id", *profile)
     _profiles_table(events.sparkSession, location).merge(increments, Load(load_name))
 
 
 def read_profiles(spark: SparkSession, location: str) -> DataFrame:
-    latest = {"last_seen": F.col("latest.event_time"), "last_status": F.col("latest.auth_status")}
-    return _profiles_table(spark, location).read().withColumns(latest).drop("latest")
+    """Each user's totals, and the time and status of their latest event."""
+    latest = ("latest.event_time AS last_seen", "latest.auth_status AS last_status")
+    return _profiles_table(spark, location).read().selectExpr("* EXCEPT (latest)", *latest)
 
 
 def user_risk_profile_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, cuts: Sequence[str] = LOAD_CUTS
 ) -> DataFrame:
-    """A stored risk profile per user, merged load by load; ``cuts`` divide the sending times."""
+    """A stored risk profile per user, merged load by load.
+
+    ``cuts`` divide the events into loads by sending time; those without one join the last load.
+    """
     output = output or scratch(spark, "profiles").uri
-    events, sent_at = read_table(spark, data_dir, "auth_events"), F.col("producer_meta.sent_at")
+    events, sent_at = read_table(spark, data_dir, "auth_events"), "producer_meta.sent_at"
     for since, until in pairwise([None, *cuts, None]):
-        load = events.where(sent_at < until) if until else events
-        load = load.where((sent_at >= since) | sent_at.isNull()) if since else load
+        load = events.where(f"{sent_at} < {timestamp(until)}") if until else events
+        if since:
+            load = load.where(f"{sent_at} >= {timestamp(since)} OR {sent_at} IS NULL")
         merge_profiles(load, output, f"sent from {since} until {until}")
     return read_profiles(spark, output)
 
 
 def _sketches_table(spark: SparkSession, location: str) -> MergeTable:
-    return MergeTable(
-        spark,
-        location,
-        "event_day date, users binary, addresses binary",
-        lambda rows: rows.groupBy("event_day").agg(*(F.hll_union_agg(n).alias(n) for n in _SKETCHED)),
-    )
+    united = by_key(["event_day"], **each("hll_union_agg({})", _SKETCHED))
+    return MergeTable(spark, location, "event_day date, users binary, addresses binary", united)
 
 
 def merge_activity_sketches(events: DataFrame, location: str, load_name: str) -> None:
     """Add events to the stored HyperLogLog sketches of each day's users and addresses."""
-    sketches = (
-        events.where("event_time IS NOT NULL")
-        .groupBy(F.to_date("event_time").alias("event_day"))
-        .agg(
-            *(
-                F.hll_sketch_agg(empty_to_null(column), _SKETCH_BITS).alias(name)
-                for name, column in _SKETCHED.items()
-            )
-        )
-    )
-    _sketches_table(events.sparkSession, location).merge(sketches, Load(load_name))
+    sketches = {
+        name: f"hll_sketch_agg(binary(nullif({column}, '')), {_SKETCH_BITS})"
+        for name, column in _SKETCHED.items()
+    }
+    days = events.where("event_time IS NOT NULL").groupBy(*named(event_day="date(event_time)"))
+    table = _sketches_table(events.sparkSession, location)
+    table.merge(days.agg(*named(**sketches)), Load(load_name))
 
 
 def read_active_counts(spark: SparkSession, location: str) -> DataFrame:
     """Distinct users and addresses per day and trailing week, from the stored sketches alone."""
-    day = F.col("event_day")
-    weeks = F.explode(F.sequence(day, F.date_add(day, 6))).alias("week_end")
-    is_last_day = day == F.col("week_end")
+    estimates = {
+        "day": "max(if(event_day = week_end, hll_sketch_estimate({}), NULL))",
+        "week": "hll_sketch_estimate(hll_union_agg({}))",
+    }
+    counts = {
+        f"{name}_{span}": estimate.format(name)
+        for span, estimate in estimates.items()
+        for name in _SKETCHED
+    }
     return (
         _sketches_table(spark, location)
         .read()
-        .select("*", weeks)
+        .selectExpr("*", "explode(sequence(event_day, date_add(event_day, 6))) AS week_end")
         .groupBy("week_end")
-        .agg(
-            *(F.max(F.when(is_last_day, F.hll_sketch_estimate(n))).alias(f"{n}_day") for n in _SKETCHED),
-            *(F.hll_sketch_estimate(F.hll_union_agg(n)).alias(f"{n}_week") for n in _SKETCHED),
-        )
+        .agg(*named(**counts))
         .where("users_day IS NOT NULL")
         .withColumnRenamed("week_end", "event_day")
     )

@@ -1,42 +1,44 @@
 """Jobs that publish stored records to a record stream."""
 
-from json import loads
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latchlog.functions import json
+from latchlog.functions.json import KEEP_NULLS
+from latchlog.functions.sql import literal, named
 from latchlog.functions.time import ISO_MICROS
-from latchlog.operators.records import field, text_field
-from latchlog.sinks.kinesis import DEFAULT_KEY, Delivery, FolderService, Publisher
+from latchlog.operators.fields import Key
+from latchlog.operators.records import read_objects
+from latchlog.sinks.kinesis import DEFAULT_KEY, Delivery, Publisher
+from latchlog.sinks.rehearsal import FolderService
 from latchlog.sources.tables import read_table
 from latchlog.storage.workspace import scratch
 
 ROUTING_KEYS = 100
 
+# One published event in fifty: those whose log_id ends in 00 or 50.
+_REHEARSED_REFUSAL = re.compile(rb'\{"log_id":"(?:[^"\\]*+\\(?:u....|.))*+[^"\\]*[05]0"')
+
 
 def publish_events(events: DataFrame, publisher: Publisher, receipts: str) -> Delivery:
     """Publish each event as a JSON object of all its columns, routed by its record number."""
-    key = F.pmod("producer_meta.record_no", F.lit(ROUTING_KEYS)).cast("string")
-    document = F.to_json(F.struct("*"), {"timestampFormat": ISO_MICROS, **json.KEEP_NULLS})
-    records = events.select(
-        "log_id",
-        F.coalesce(key, F.lit(DEFAULT_KEY)).alias("partition_key"),
-        document.cast("binary").alias("data"),
+    key = f"string(pmod(producer_meta.record_no, {ROUTING_KEYS}))"
+    options = f"map('timestampFormat', {literal(ISO_MICROS)}, {KEEP_NULLS})"
+    record = named(
+        partition_key=f"coalesce({key}, '{DEFAULT_KEY}')",
+        data=f"binary(to_json(struct(*), {options}))",
     )
-    return publisher.publish(records, receipts)
+    return publisher.publish(events.select("log_id", *record), receipts)
 
 
 def auth_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse publishing the events to a service that refuses some, and show every receipt."""
     work = scratch(spark, "publish-events")
-    # The service turns down one record in fifty, chosen by the last digits of its id.
-    service = FolderService(
-        work.path("stream"), refuses=lambda data: loads(data)["log_id"].endswith(("00", "50"))
-    )
+    service = FolderService(work.path("stream"), refuses=_REHEARSED_REFUSAL.match)
+    publisher = Publisher("auth-logs", service.connect)
     events = read_table(spark, data_dir, "auth_events")
-    delivery = publish_events(events, Publisher("auth-logs", service.connect), work.path("receipts"))
-    return delivery.receipts.select("log_id", "partition_key", "accepted")
+    receipts = publish_events(events, publisher, work.path("receipts")).receipts
+    return receipts.select("log_id", "partition_key", "accepted")
 
 
 def publish_sessions(records: DataFrame, publisher: Publisher, receipts: str) -> Delivery:
@@ -44,11 +46,12 @@ def publish_sessions(records: DataFrame, publisher: Publisher, receipts: str) ->
 
     An object without the key takes the default route. One whose account is no usable text fails.
     """
-    fields = json.whole_object(F.col("payload"), ["account_number"])
-    objects = json.evaluate_once(records, "fields", fields).where("fields IS NOT NULL")
-    key = F.when(field("account_number").isNull(), DEFAULT_KEY).otherwise(text_field("account_number"))
-    keyed = objects.select(
-        "seq_no", key.alias("partition_key"), F.col("payload").cast("binary").alias("data")
+    key = Key("account_number", typed=True)
+    read = read_objects(records, has_account=key.is_present(), account=key.non_empty_string())
+    keyed = read.where("is_object").selectExpr(
+        "seq_no",
+        f"if(has_account, account, '{DEFAULT_KEY}') AS partition_key",
+        "binary(payload) AS data",
     )
     return publisher.publish(keyed, receipts)
 
@@ -59,4 +62,4 @@ def session_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher("session-logs", FolderService(work.path("stream")).connect)
     records = read_table(spark, data_dir, "session_stream")
     receipts = publish_sessions(records, publisher, work.path("receipts")).receipts
-    return receipts.select("seq_no", F.col("partition_key").alias("routing_key"), "accepted")
+    return receipts.selectExpr("seq_no", "partition_key AS routing_key", "accepted")

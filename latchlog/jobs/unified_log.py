@@ -1,83 +1,91 @@
 """Both log feeds as one typed history per customer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import columns
 from latchlog.functions.time import millis_between
 from latchlog.operators import auth_feed, ordered, session_feed
 from latchlog.operators.customers import current_profiles
+from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import TIME_KEY, event_time, text_field
 from latchlog.sources.tables import read_table
 from latchlog.storage.tables import DayTable
-from latchlog.storage.workspace import scratch
+from latchlog.storage.workspace import materialize, scratch
 
 UNIFIED_SCHEMA = (
     "feed string, seq_no bigint, event_time timestamp, user_id string, ip_address string,"
     " url_path string, is_failed_auth boolean, is_suspicious boolean"
 )
 
-# The JSON key behind each text column, per feed.
-_AUTH_KEYS = {"user_id": "user_id", "ip_address": "ip_address", "url_path": "app_url"}
-_SESSION_KEYS = {"account_number": "account_number", "ip_address": "client_ip", "url_path": "url_path"}
+_AUTH_FIELDS = {"event_time": EVENT_TIME, "user_id": auth_feed.USER_ID}
+_SESSION_FIELDS = {"event_time": EVENT_TIME, "account_number": session_feed.ACCOUNT_NUMBER}
 
 
-def _common_shape(records: DataFrame, feed: str, keys: dict[str, str], *more: str) -> DataFrame:
-    return records.select(
-        F.lit(feed).alias("feed"),
-        "seq_no",
-        event_time().alias("event_time"),
-        *(text_field(key).alias(name) for name, key in keys.items()),
-        "is_failed_auth",
-        "is_suspicious",
-        *more,
-    )
-
-
-def auth_rows(records: DataFrame) -> DataFrame:
-    """Authentication records in the unified shape, plus their risk score and level."""
-    scored = auth_feed.scored_objects(records, TIME_KEY, *_AUTH_KEYS.values())
-    return _common_shape(scored, "auth", _AUTH_KEYS, "risk_score", "risk_level")
-
-
-def session_rows(records: DataFrame, customers: DataFrame) -> DataFrame:
-    """Session records in the unified shape, with the user who owns their account."""
-    flagged = session_feed.usable_records(records, *_SESSION_KEYS.values())
+def _with_owners(sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the ``user_id`` of the customer who owns each session record's account."""
     owners = current_profiles(customers, "account_number", "user_id")
-    rows = _common_shape(flagged, "session", _SESSION_KEYS)
-    return lookup(rows, owners, ["account_number"]).drop("account_number")
+    return lookup(sessions, owners, ["account_number"])
 
 
-def _both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    auth, sessions, customers = (
-        read_table(spark, data_dir, name)
-        for name in ("auth_stream", "session_stream", "remote_customers")
+def unify(authentications: DataFrame, sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """The usable records of both feeds in one shape, each with its own feed's verdicts."""
+    scored = auth_feed.scored_objects(
+        authentications,
+        address=Key("ip_address").non_empty_string(),
+        url_path=Key("app_url").non_empty_string(),
+        **_AUTH_FIELDS,
+    )
+    flagged = session_feed.usable_records(
+        sessions, address=session_feed.CLIENT_IP, url_path=session_feed.URL_PATH, **_SESSION_FIELDS
     )
-    return auth_rows(auth), session_rows(sessions, customers)
+    shape = (
+        *("seq_no", "event_time", "user_id", "address AS ip_address", "url_path"),
+        *("is_failed_auth", "is_suspicious"),
+    )
+    owned = _with_owners(flagged, customers).selectExpr("'session' AS feed", *shape)
+    return scored.selectExpr("'auth' AS feed", *shape).union(owned)
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    tables = ("auth_stream", "session_stream", "remote_customers")
+    return [read_table(spark, data_dir, table) for table in tables]
 
 
 def unified_auth_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write both feeds as one table by event day, each with its own meaning of failed."""
-    auth, sessions = _both_feeds(spark, data_dir)
     table = DayTable(spark, output or scratch(spark, "unified").uri, UNIFIED_SCHEMA)
-    table.replace_days(auth.select(sessions.columns).union(sessions), F.to_date("event_time"))
+    table.replace_days(unify(*_inputs(spark, data_dir)), "date(event_time)")
     return table.read()
 
 
 def alert_last_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensitive-path alert with the same customer's latest risk score as of that moment."""
-    auth, sessions = _both_feeds(spark, data_dir)
-    place = ["user_id", "event_time", "feed", "seq_no"]
-    scores = auth.dropna(subset=["user_id", "event_time"]).select(*place, "risk_score", "risk_level")
-    timeline = scores.unionByName(sessions.where("is_suspicious").select(place), True)
-    score = F.when(F.col("feed") == "auth", F.struct("seq_no", "event_time", "risk_score", "risk_level"))
-    # 'auth' sorts before 'session', so a score from the alert's own instant counts as earlier.
-    matched = ordered.running(timeline, place[:1], place[1:], match=ordered.latest(score))
-    return matched.where("feed = 'session'").select(
-        F.col("seq_no").alias("alert_seq_no"),
+    """Each sensitive-path alert with the same customer's latest risk score as of that moment.
+
+    Scores and alerts are put on one timeline per user, so that no alert is paired with more than
+    its match. An alert without a user or a time finds nothing before it there.
+    """
+    authentications, sessions, customers = _inputs(spark, data_dir)
+    place = ("user_id", "event_time", "seq_no")
+    scores = (
+        auth_feed.scored_objects(authentications, **_AUTH_FIELDS)
+        .where("user_id IS NOT NULL AND event_time IS NOT NULL")
+        .select(*place, "risk_score", "risk_level")
+    )
+    alerts = _with_owners(session_feed.alerts(sessions, **_SESSION_FIELDS), customers)
+    timeline = materialize(scores.unionByName(alerts.select(*place), allowMissingColumns=True))
+    score = "if(is_alert, NULL, struct(seq_no, event_time, risk_score, risk_level))"
+    matched = ordered.running(
+        timeline.withColumns(columns(is_alert="risk_score IS NULL")),
+        ["user_id"],
+        # A score from the alert's own instant counts as earlier.
+        ["event_time", "is_alert", "seq_no"],
+        found=ordered.latest(score),
+    )
+    return matched.where("is_alert").selectExpr(
+        "seq_no AS alert_seq_no",
         "user_id",
-        F.col("match.seq_no").alias("auth_seq_no"),
-        "match.risk_score",
-        "match.risk_level",
-        millis_between("match.event_time", "event_time").alias("age_ms"),
+        "found.seq_no AS auth_seq_no",
+        "found.risk_score",
+        "found.risk_level",
+        f"{millis_between('found.event_time', 'event_time')} AS age_ms",
     )

@@ -1,17 +1,18 @@
 """Forecasting each host's hourly traffic, for sizing streams and clusters."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchlog.operators.events import host_events, once_each
+from latchlog.functions.sql import columns, named
+from latchlog.functions.time import hour_start, timestamp
+from latchlog.operators.events import IN_HOST_HISTORY, once_each
 from latchlog.sources.tables import read_table
 from latchlog.storage.workspace import materialize
 
 FORECAST_FROM = "2026-01-12 00:00:00"
 HALF_LIFE_DAYS = 28
-_HOUR = dt.timedelta(hours=1)
+
+_CALENDAR = {"hour": "hour(hour_start)", "weekday": "weekday(hour_start)"}
 
 
 def forecast_hours(history: DataFrame, start: str, hours: int) -> DataFrame:
@@ -21,45 +22,42 @@ def forecast_hours(history: DataFrame, start: str, hours: int) -> DataFrame:
     share of all traffic. Sharing the two rhythms among hosts averages out the noise of quiet
     ones, and older days weigh less so that the level follows growth.
     """
-    first_hour = F.lit(start).cast("timestamp")
-    weight = F.pow(0.5, F.date_diff(first_hour, "hour_start") / HALF_LIFE_DAYS)
-    weighted = history.withColumns({"weight": weight, "volume": weight * F.col("events")})
-    share = F.try_divide(F.col("volume"), weighted.agg(F.sum("volume")).scalar())
-    volume = F.sum("volume").alias("volume")
-    hour, weekday = F.hour("hour_start").alias("hour"), F.weekday("hour_start").alias("weekday")
-
-    hosts = weighted.groupBy("hostname").agg(volume).select("hostname", share.alias("host_share"))
-    daily_rhythm = weighted.groupBy(hour).agg(volume).select("hour", share.alias("hour_share"))
-    weekly_rhythm = (
-        weighted.groupBy(weekday, F.to_date("hour_start"), "weight")
-        .agg(volume)
-        .groupBy("weekday")
-        .agg(F.try_divide(F.sum("volume"), F.sum("weight")).alias("day_volume"))
-    )
-    day_volume = F.coalesce("day_volume", weekly_rhythm.agg(F.avg("day_volume")).scalar())
-    forecast = day_volume * F.col("hour_share") * F.col("host_share")
-    ahead = F.sequence(first_hour, first_hour + (hours - 1) * _HOUR, F.lit(_HOUR))
+    weight = f"pow(0.5, date_diff({timestamp(start)}, hour_start) / {HALF_LIFE_DAYS})"
+    weighted = history.withColumns(columns(weight=weight, day="date(hour_start)", **_CALENDAR))
+    volume = "sum(weight * events)"
+    hosts = weighted.groupBy("hostname").agg(*named(of_host=volume))
+    daily_rhythm = weighted.groupBy("hour").agg(*named(of_hour=volume))
+    days = weighted.groupBy("weekday", "day", "weight").agg(*named(volume=volume))
+    mean_day = "try_divide(sum(volume), sum(weight))"
+    weekly_rhythm = days.groupBy("weekday").agg(*named(day_volume=mean_day))
+    overall = days.selectExpr(f"struct(sum(volume) AS volume, {mean_day} AS day_volume)")
+
+    ahead = f"explode(sequence(0, {hours - 1})) AS ahead"
+    forecast = """coalesce(day_volume, overall.day_volume)
+        * try_divide(of_hour, overall.volume) * try_divide(of_host, overall.volume)"""
+    # The rhythms have 24 and 7 rows.
     return (
-        hosts.withColumn("hour_start", F.explode(ahead))
-        .select("*", hour, weekday)
+        hosts.selectExpr("*", ahead)
+        .withColumns(columns(hour_start=f"timestampadd(HOUR, ahead, {timestamp(start)})"))
+        .withColumns({**columns(**_CALENDAR), "overall": overall.scalar()})
         .join(F.broadcast(daily_rhythm), "hour", "left")
         .join(F.broadcast(weekly_rhythm), "weekday", "left")
-        .select("hostname", "hour_start", F.coalesce(forecast, F.lit(0.0)).alias("forecast"))
+        .selectExpr("hostname", "hour_start", f"coalesce({forecast}, 0) AS forecast")
     )
 
 
 def traffic_forecast(
     spark: SparkSession, data_dir: str, start: str = FORECAST_FROM, hours: int = 168
 ) -> DataFrame:
-    """Each host's forecast for the hours from ``start`` on, beside what really came."""
-    events = host_events(read_table(spark, data_dir, "auth_events"))
+    """Each host's hourly forecast for the coming week, beside what really came."""
+    events = read_table(spark, data_dir, "auth_events").where(IN_HOST_HISTORY)
     counts = materialize(
-        once_each(events, "hostname", F.date_trunc("hour", "event_time").alias("hour_start"))
+        once_each(events, "hostname", hour_start=hour_start("event_time"))
         .groupBy("hostname", "hour_start")
-        .agg(F.count("*").alias("events"))
+        .agg(*named(events="count(*)"))
     )
     return (
-        forecast_hours(counts.where(F.col("hour_start") < start), start, hours)
+        forecast_hours(counts.where(f"hour_start < {timestamp(start)}"), start, hours)
         .join(counts, ["hostname", "hour_start"], "left")
-        .select("hostname", "hour_start", "forecast", F.zeroifnull("events").alias("actual"))
+        .selectExpr("hostname", "hour_start", "forecast", "coalesce(events, 0) AS actual")
     )

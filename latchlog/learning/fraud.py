@@ -1,75 +1,61 @@
-"""Learning from analysts' verdicts: a fraud probability, and what each risk rule is worth."""
+"""A fraud probability for events, learned from analysts' verdicts."""
 
 import logging
-from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.functions.addresses import network_of
+from latchlog.functions.sql import columns, named
+from latchlog.functions.text import network_of
+from latchlog.functions.time import timestamp
 from latchlog.operators.events import fraud_labels, once_each, rule_inputs
-from latchlog.operators.rules import STANDARD_RULES, Rule, fired_bits, risk_score
+from latchlog.operators.joins import lookup
+from latchlog.operators.rules import STANDARD_RULES, risk_score
 from latchlog.sources.tables import read_table
 from latchlog.storage.folder import Folder
-from latchlog.storage.tables import no_rows
 from latchlog.storage.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
 
 TRAINING_CUT = "2026-01-12 00:00:00"
-WEIGHT_SCHEMA = "term string, odds_ratio double, fired bigint"
 _PROBABILITY_DIGITS = 6
 _EXAMPLES_PER_TASK = 250_000
 
-
-def _traits() -> dict[str, Column]:
-    """Coarse categories of an event's own fields, so that many events share one example."""
-    action = F.substring_index(F.upper("event_type"), "-", -1)
-    size = F.floor(2 * F.log10(F.greatest("amount", F.lit(1.0))))
-    part_of_day = F.floor(F.hour("event_time") / 3)
-    traits = {
-        "action": action,
-        "outcome": F.concat_ws("/", action, "auth_status"),
-        "attempts": F.least(F.greatest("failed_attempts", F.lit(0)), F.lit(5)),
-        "error": F.col("error_msg_id"),
-        "size": size,
-        "large": F.col("amount") >= 1000,
-        "origin": F.col("country"),
-        "network": network_of("ip_address", parts=1),
-        "part_of_day": part_of_day,
-        "night_outcome": F.concat_ws("/", F.hour("event_time") < 6, "auth_status"),
-    }
-    return {f"trait_{name}": value.cast("string") for name, value in traits.items()}
-
-
-def event_traits(events: DataFrame) -> DataFrame:
-    """Distinct events as the model sees them, with their rule score for comparison."""
-    traits = (value.alias(name) for name, value in _traits().items())
-    return once_each(rule_inputs(events), risk_score(STANDARD_RULES).alias("risk_score"), *traits)
+# Coarse categories of an event's own fields, so that many events share one example.
+_ACTION = "substring_index(upper(event_type), '-', -1)"
+TRAITS = {
+    "action": _ACTION,
+    "outcome": f"concat({_ACTION}, '/', auth_status)",
+    "attempts": "string(least(greatest(failed_attempts, 0), 5))",
+    "error": "string(error_msg_id)",
+    "size": "string(floor(2 * log10(greatest(amount, 1))))",
+    "is_large": "string(amount >= 1000)",
+    "origin": "country",
+    "network": network_of("ip_address", parts=1),
+    "part_of_day": "string(hour(event_time) div 3)",
+    "night_outcome": "concat(hour(event_time) < 6, '/', auth_status)",
+}
 
 
 def train_fraud_model(events: DataFrame, labels: DataFrame) -> PipelineModel:
     """A logistic regression on the labelled events, with equal examples folded into weights."""
-    traits = list(_traits())
-    labelled = event_traits(events).join(labels, "log_id")
+    labelled = lookup(rule_inputs(events), labels, ["log_id"], "inner")
     # One blank example of each label keeps the fit finite when a label is missing or very rare.
-    prior = events.sparkSession.range(2).select(F.col("id").alias("label"), F.lit(1).alias("count"))
+    prior = events.sparkSession.sql("SELECT explode(array(0, 1)) AS label, 1L AS count")
     examples = materialize(
-        labelled.groupBy(*traits, F.col("label").cast("long").alias("label"))
+        once_each(labelled, label="int(label)", **TRAITS)
+        .groupBy(*TRAITS, "label")
         .count()
         .unionByName(prior, allowMissingColumns=True)
     )
     # A layout that depends on content alone makes the fit independent of how the input was split.
     tasks = examples.count() // _EXAMPLES_PER_TASK + 1
-    arranged = examples.repartition(tasks, *traits).sortWithinPartitions(*traits, "label")
+    arranged = examples.repartition(tasks, *TRAITS).sortWithinPartitions(*TRAITS, "label")
     stages = [
-        FeatureHasher(inputCols=traits, outputCol="features", numFeatures=1 << 14),
+        FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=1 << 14),
         LogisticRegression(weightCol="count", regParam=0.002, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(arranged)
@@ -77,9 +63,12 @@ def train_fraud_model(events: DataFrame, labels: DataFrame) -> PipelineModel:
 
 def score_fraud(events: DataFrame, model: PipelineModel) -> DataFrame:
     """(log_id, risk_score, fraud_probability) for each distinct event."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    scored = model.transform(event_traits(events))
-    return scored.select("log_id", "risk_score", probability.alias("fraud_probability"))
+    traits = once_each(rule_inputs(events), risk_score=risk_score(STANDARD_RULES), **TRAITS)
+    scored = model.transform(traits)
+    probability = f"round(chances[1], {_PROBABILITY_DIGITS}) AS fraud_probability"
+    return scored.withColumn("chances", vector_to_array(scored["probability"])).selectExpr(
+        "log_id", "risk_score", probability
+    )
 
 
 def areas_under_roc(scored: DataFrame, *scores: str) -> dict[str, float | None]:
@@ -87,18 +76,15 @@ def areas_under_roc(scored: DataFrame, *scores: str) -> dict[str, float | None]:
 
     The window sees one row per distinct score, so the scores must be whole or rounded.
     """
-    per_value = (
+    outranked = "sum(honest) OVER (PARTITION BY name ORDER BY value) - honest / 2"
+    areas = (
         scored.where("label IS NOT NULL")
         .unpivot("label", scores, "name", "value")
         .groupBy("name", "value")
-        .agg(F.count_if("label").alias("fraud"), F.count_if(~F.col("label")).alias("honest"))
-    )
-    fraud, honest = F.col("fraud").cast("double"), F.col("honest")
-    outranked = F.sum(honest).over(Window.partitionBy("name").orderBy("value")) - honest / 2
-    areas = (
-        per_value.withColumn("wins", fraud * outranked)
+        .agg(*named(fraud="double(count_if(label))", honest="count_if(NOT label)"))
+        .withColumns(columns(wins=f"fraud * ({outranked})"))
         .groupBy("name")
-        .agg(F.try_divide(F.sum("wins"), F.sum(fraud) * F.sum(honest)))
+        .agg(*named(area="try_divide(sum(wins), sum(fraud) * sum(honest))"))
     )
     return dict.fromkeys(scores) | dict(areas.collect())
 
@@ -106,7 +92,7 @@ def areas_under_roc(scored: DataFrame, *scores: str) -> dict[str, float | None]:
 def fraud_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, cut: str = TRAINING_CUT
 ) -> DataFrame:
-    """Learn a fraud probability from what was known before ``cut``, and score the later events.
+    """Learn a fraud probability from what was known before a cut, and score the later events.
 
     ``output`` gets the ``model`` and ``evaluation.json``, which sets the model's area under the
     ROC curve beside that of the rule score.
@@ -114,70 +100,14 @@ def fraud_classifier(
     folder = Folder(spark, output) if output else scratch(spark, "fraud")
     events = read_table(spark, data_dir, "auth_events")
     verdicts = read_table(spark, data_dir, "fraud_reviews")
-    known_then = fraud_labels(verdicts.where(F.col("reviewed_at") < cut))
-    train_fraud_model(events.where(F.col("event_time") < cut), known_then).save(folder.path("model"))
+    known_then = fraud_labels(verdicts.where(f"reviewed_at < {timestamp(cut)}"))
+    model = train_fraud_model(events.where(f"event_time < {timestamp(cut)}"), known_then)
+    model.save(folder.path("model"))
 
     saved = PipelineModel.load(folder.path("model"))
-    later = score_fraud(events.where(F.col("event_time") >= cut), saved)
+    later = score_fraud(events.where(f"event_time >= {timestamp(cut)}"), saved)
     scored = materialize(later.join(fraud_labels(verdicts), "log_id", "left"))
     areas = areas_under_roc(scored, "fraud_probability", "risk_score")
     log.info("area under the ROC curve: %s", areas)
     folder.write_note("evaluation.json", {"area_under_roc": areas})
     return scored.drop("risk_score")
-
-
-def rule_weight_fit(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Sequence[Rule] = STANDARD_RULES,
-    penalty: float = 0.005,
-) -> DataFrame:
-    """By what factor each rule raises the odds of fraud, to compare with its hand-set points.
-
-    The loss of the logistic regression depends only on how many events and frauds each
-    combination of rules has. Spark counts those in one pass; seven rules give at most 128 rows.
-    """
-    events = rule_inputs(read_table(spark, data_dir, "auth_events"))
-    labels = fraud_labels(read_table(spark, data_dir, "fraud_reviews"))
-    patterns = (
-        once_each(events, fired_bits(rules).alias("fired"))
-        .join(labels, "log_id")
-        .groupBy("fired")
-        .agg(F.count("*"), F.count_if("label"))
-    )
-    fired, counts, frauds = np.array(sorted(patterns.collect()), dtype=np.int64).reshape(-1, 3).T
-    if not 0 < frauds.sum() < counts.sum():
-        return no_rows(spark, WEIGHT_SCHEMA)
-
-    inputs = np.column_stack([np.ones_like(fired), fired[:, None] >> np.arange(len(rules)) & 1])
-    fit = {
-        "term": ["INTERCEPT", *(rule.name for rule in rules)],
-        "odds_ratio": np.exp(_logistic_weights(inputs, counts, frauds, penalty)),
-        "fired": counts @ inputs,
-    }
-    return spark.createDataFrame(pd.DataFrame(fit), WEIGHT_SCHEMA)
-
-
-def _logistic_weights(
-    inputs: np.ndarray, counts: np.ndarray, frauds: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Minimise mean log loss plus ``penalty`` times the squares of all weights but the first."""
-    share, fraud_share = counts / counts.sum(), frauds / counts.sum()
-    ridge = np.append(0.0, np.full(inputs.shape[1] - 1, penalty))
-
-    def loss(weights: np.ndarray) -> float:
-        margin = inputs @ weights
-        return share @ np.logaddexp(0, margin) - fraud_share @ margin + ridge @ weights**2
-
-    weights = np.zeros(inputs.shape[1])
-    while True:
-        chance = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (share * chance - fraud_share) + 2 * ridge * weights
-        curvature = (inputs.T * share * chance * (1 - chance)) @ inputs + 2 * np.diag(ridge)
-        step = np.linalg.solve(curvature, slope)
-        # Newton's step can overshoot while the optimum is far away.
-        while np.abs(step).max() > 1e-3 and loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-        if np.abs(step).max() < 1e-7:
-            return weights

@@ -1,48 +1,52 @@
 """A Markov model of how sessions move between pages, and how surprising each route is."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import named
 from latchlog.operators import ordered, session_feed
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import text_field
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import scratch
+from latchlog.storage.workspace import materialize, scratch, write_table
 
 MOVE = ["from_path", "to_path"]
 
 
 def page_views(records: DataFrame) -> DataFrame:
-    """Each distinct record's ``to_path``, and the ``from_path`` before it in its session."""
-    views = (
-        session_feed.session_steps(records)
-        .withColumn("to_path", text_field("url_path"))
+    """(session_id, time, to_path, seq_no) for each distinct record that names a page."""
+    return (
+        session_feed.session_steps(records, to_path=session_feed.URL_PATH)
         .where("to_path IS NOT NULL")
         # Identical payloads are recognised by their SHA-256 digests, so they aren't shuffled.
-        .groupBy("session_id", "time", "to_path", F.unhex(F.sha2("payload", 256)).alias("digest"))
-        .agg(F.min("seq_no").alias("seq_no"))
+        .groupBy("session_id", "time", "to_path", *named(digest="unhex(sha2(payload, 256))"))
+        .agg(*named(seq_no="min(seq_no)"))
         .drop("digest")
     )
-    previous = ordered.latest(F.col("to_path"))
-    return ordered.running(views, ["session_id"], ["time", "seq_no"], from_path=previous)
 
 
-def session_path_surprise(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Each session's mean negative log probability per move; ``model`` gets the move counts."""
-    model = model or scratch(spark, "paths").path("move-counts")
-    views = page_views(read_table(spark, data_dir, "session_stream"))
-    moves = views.where("from_path IS NOT NULL")
-    learned = moves.groupBy(*MOVE).agg(F.count("*").alias("move_count"))
-    learned.write.parquet(model)
+def session_path_surprise(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """How unusual each session's route is: its mean negative log probability per move.
+
+    The learned counts of moves are saved as a table in ``model``.
+    """
+    views = materialize(page_views(read_table(spark, data_dir, "session_stream")))
+    routes = ordered.running(
+        views, ["session_id"], ["time", "seq_no"], from_path=ordered.latest("to_path")
+    )
+    moves = materialize(routes.where("from_path IS NOT NULL").select("session_id", *MOVE))
+    counts = write_table(
+        moves.groupBy(*MOVE).agg(*named(move_count="count(*)")),
+        model or scratch(spark, "paths").path("move-counts"),
+    )
 
-    counts = spark.read.schema(learned.schema).parquet(model)
-    leaving = counts.groupBy("from_path").agg(F.sum("move_count").alias("leaving"))
-    paths = views.agg(F.count_distinct("to_path")).scalar()
+    (paths,) = views.selectExpr("count(DISTINCT to_path)").first()
+    leaving = counts.groupBy("from_path").agg(*named(leaving="sum(move_count)"))
     # One is added to every possible move, so that none has probability zero.
-    cost = F.log((F.col("leaving") + paths) / (F.col("move_count") + 1))
-    costs = lookup(counts, leaving, ["from_path"], "inner").select(*MOVE, cost.alias("cost"))
+    cost = f"ln((leaving + {paths}) / (move_count + 1)) AS cost"
+    costs = lookup(counts, leaving, ["from_path"], "inner").selectExpr(*MOVE, cost)
     return (
         lookup(moves, costs, MOVE, "inner")
         .groupBy("session_id")
-        .agg(F.count("*").alias("moves"), F.avg("cost").alias("surprise"))
+        .agg(*named(moves="count(*)", surprise="avg(cost)"))
     )

@@ -1,9 +1,10 @@
 """Learning the recurring templates of raw log lines, to surface new and surging messages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import columns, literal, named
 from latchlog.functions.text import decode_utf8, is_blank
+from latchlog.functions.time import hour_start
 from latchlog.operators.joins import lookup
 from latchlog.sources.tables import read_table
 from latchlog.storage.workspace import materialize
@@ -20,10 +21,10 @@ _VARIABLE = rf"(?<![^{_SEPARATORS}])(:?)(?:/|[^{_SEPARATORS}\d]*+\d)[^{_SEPARATO
 _BASELINE_HOURS = 24
 
 
-def line_shape(line: Column) -> Column:
+def line_shape(line: str) -> str:
     """A line with its white space evened out, and numbers, ids, times and paths masked."""
-    masked = F.regexp_replace(line, _VARIABLE, f"$1{WILDCARD}")
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+    masked = f"regexp_replace({line}, {literal(_VARIABLE)}, '$1{WILDCARD}')"
+    return rf"trim(regexp_replace({masked}, r'\s{{2,}}|[^\S ]', ' '))"
 
 
 def learn_templates(shapes: DataFrame) -> DataFrame:
@@ -33,29 +34,25 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     shapes differ in that word alone. Shapes are matched by a hash of their other words, which is
     the hash of the whole with that word's part taken out, so the work is linear in the words.
     """
-    word_hashes = F.transform("words", lambda word, place: F.xxhash64(word, place))
-    fixed_words = F.array_size(F.array_remove("words", WILDCARD))
+    split = shapes.withColumns(columns(words="split(shape, ' ')", shape_id="md5(shape)"))
+    whole = "aggregate(transform(words, (w, i) -> xxhash64(w, i)), 0L, (a, b) -> a ^ b) AS whole"
     words = (
-        shapes.withColumns({"words": F.split("shape", " "), "shape_id": F.md5("shape")})
-        .where(fixed_words > LEAST_FIXED_WORDS)
-        .withColumn("whole", F.aggregate(word_hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-        .select("topic", "shape_id", "whole", F.posexplode("words").alias("place", "word"))
-        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("word", "place")))
+        split.where(f"array_size(array_remove(words, '{WILDCARD}')) > {LEAST_FIXED_WORDS}")
+        .selectExpr("topic", "shape_id", "words", whole)
+        .selectExpr("topic", "shape_id", "whole", "posexplode(words) AS (place, word)")
+        .withColumns(columns(context="whole ^ xxhash64(word, place)"))
     )
     slot = ["topic", "place", "context"]
-    varying = words.groupBy(*slot).count().where(F.col("count") >= LEAST_VARIANTS)
+    varying = words.groupBy(*slot).count().where(f"count >= {LEAST_VARIANTS}")
+    # A list of places is no longer than the line that it belongs to.
     variable_places = (
         lookup(words, varying, slot, "left_semi")
         .groupBy("topic", "shape_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(*named(places="collect_list(place)"))
     )
-    generalised = F.transform(
-        F.split("shape", " "),
-        lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
-    )
-    identified = shapes.withColumn("shape_id", F.md5("shape"))
-    return lookup(identified, variable_places, ["topic", "shape_id"]).select(
-        "topic", "shape", F.array_join(generalised, " ").alias("template")
+    generalised = f"transform(words, (w, i) -> if(array_contains(places, i), '{WILDCARD}', w))"
+    return lookup(split, variable_places, ["topic", "shape_id"]).selectExpr(
+        "topic", "shape", f"array_join({generalised}, ' ') AS template"
     )
 
 
@@ -65,28 +62,31 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     ``expected_lines`` is the template's hourly mean over the day before, and ``surge_score`` the
     excess over that in Poisson standard deviations. Every non-blank line is counted once.
     """
-    lines = read_table(spark, data_dir, "topic_messages").select(
+    lines = read_table(spark, data_dir, "topic_messages").selectExpr(
         "topic",
-        F.date_trunc("hour", "produced_at").alias("hour_start"),
-        F.explode(F.split(decode_utf8("msg_value"), "\n")).alias("line"),
+        f"{hour_start('produced_at')} AS hour_start",
+        rf"explode(split({decode_utf8('msg_value')}, '\n')) AS line",
     )
     hourly = materialize(
-        lines.where(~is_blank("line"))
-        .groupBy("topic", "hour_start", line_shape(F.col("line")).alias("shape"))
+        lines.where(f"NOT {is_blank('line')}")
+        .groupBy("topic", "hour_start", *named(shape=line_shape("line")))
         .count()
     )
     templates = learn_templates(materialize(hourly.select("topic", "shape").distinct()))
 
     # The windows see one row per hour, however common the template is.
-    by_hour = Window.partitionBy("topic", "template").orderBy(F.unix_seconds("hour_start"))
-    day_before = by_hour.rangeBetween(-_BASELINE_HOURS * 3600, -1)
-    count, expected = F.col("line_count"), F.col("expected_lines")
+    by_hour = "PARTITION BY topic, template ORDER BY unix_seconds(hour_start) div 3600"
+    day_before = f"OVER ({by_hour} RANGE BETWEEN {_BASELINE_HOURS} PRECEDING AND 1 PRECEDING)"
+    history = columns(
+        expected_lines=f"coalesce(sum(line_count) {day_before}, 0) / {_BASELINE_HOURS}",
+        is_new=f"row_number() OVER ({by_hour}) = 1",
+    )
+    surge_score = "(line_count - expected_lines) / sqrt(expected_lines + 1)"
+    is_surge = f"line_count >= {LEAST_SURGE_LINES} AND {surge_score} >= {SURGE_SCORE}"
     return (
         lookup(hourly, templates, ["topic", "shape"], "inner")
         .groupBy("topic", "template", "hour_start")
-        .agg(F.sum("count").alias("line_count"))
-        .withColumn("expected_lines", F.zeroifnull(F.sum(count).over(day_before)) / _BASELINE_HOURS)
-        .withColumn("surge_score", (count - expected) / F.sqrt(expected + 1))
-        .withColumn("is_new", F.row_number().over(by_hour) == 1)
-        .withColumn("is_surge", (count >= LEAST_SURGE_LINES) & (F.col("surge_score") >= SURGE_SCORE))
+        .agg(*named(line_count="sum(count)"))
+        .withColumns(history)
+        .withColumns(columns(surge_score=surge_score, is_surge=is_surge))
     )

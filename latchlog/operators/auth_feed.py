@@ -1,101 +1,90 @@
 """The authentication feed: from a JSON ``payload`` to rule inputs, scores and output lines.
 
-Every step is a projection or a filter, so the same code serves batch and streaming frames
-without a shuffle.
+A payload must begin with a JSON object, and what follows that is ignored. Anything else that
+isn't blank is an error, which is kept whole so that it can be replayed later.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from latchlog.functions import json
+from latchlog.functions.sql import columns, literal
 from latchlog.functions.text import is_blank
-from latchlog.functions.time import ISO_SECONDS
-from latchlog.operators.records import field
-from latchlog.operators.rules import STANDARD_RULES, Rule, apply_rules, finite_or_zero
-
-RULE_KEYS = (
-    "auth_status",
-    "country",
-    "event_type",
-    "ip_address",
-    "amount",
-    "failed_attempts",
-    "ErrorMsgId",
-)
+from latchlog.functions.time import ISO_SECONDS, formatted
+from latchlog.operators.fields import Field, Key
+from latchlog.operators.records import read_objects, write_documents
+from latchlog.operators.rules import STANDARD_RULES, Rule, apply_rules
+
 APP_VERSION = "1.0.0"
 DEFAULT_HOST = "spark"
 
 
-def read_records(records: DataFrame, *keys: str) -> DataFrame:
-    """Add ``is_error``, the rule inputs and ``fields`` with ``keys``.
+def _upper(field: Field) -> Field:
+    return replace(field, sql=f"upper({field.sql})")
 
-    A payload must begin with a JSON object; what follows is ignored. Loosely typed values are
-    converted and missing ones take defaults. On error rows the rule inputs are all defaults.
-    """
-    fields = json.leading_object(F.col("payload"), RULE_KEYS + keys)
-    return json.evaluate_once(records, "fields", fields).withColumns(
-        {
-            "is_error": F.col("fields").isNull(),
-            "auth_status": F.upper(json.lenient_text(field("auth_status"), "UNKNOWN")),
-            "country": F.upper(json.lenient_text(field("country"))),
-            "event_type": json.lenient_text(field("event_type")),
-            "ip_address": json.lenient_text(field("ip_address")),
-            "amount": finite_or_zero(json.lenient_number(field("amount"))),
-            "failed_attempts": json.lenient_int(field("failed_attempts")),
-            "error_msg_id": json.lenient_int(field("ErrorMsgId")),
-        }
-    )
 
+USER_ID = Key("user_id", typed=True).non_empty_string()
 
-def score_records(
-    records: DataFrame, *keys: str, rules: Sequence[Rule] = STANDARD_RULES
-) -> DataFrame:
-    """Read and score every non-blank record. The verdict of an error row means nothing."""
-    return apply_rules(read_records(records.where(~is_blank("payload")), *keys), rules)
+# Loosely typed values are converted, and missing ones take defaults.
+RULE_INPUTS = {
+    "auth_status": _upper(Key("auth_status").lenient_text("UNKNOWN")),
+    "country": _upper(Key("country").lenient_text()),
+    "event_type": Key("event_type").lenient_text(),
+    "ip_address": Key("ip_address").lenient_text(),
+    "amount": Key("amount").lenient_number(),
+    "failed_attempts": Key("failed_attempts").lenient_int(),
+    "error_msg_id": Key("ErrorMsgId").lenient_int(),
+}
+
+
+def read_records(records: DataFrame, **fields: Field) -> DataFrame:
+    """Add ``is_object`` and the given fields to every record."""
+    return read_objects(records, trailing_text=True, **fields)
 
 
 def scored_objects(
-    records: DataFrame, *keys: str, rules: Sequence[Rule] = STANDARD_RULES
+    records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **fields: Field
 ) -> DataFrame:
-    """The scored records that are no errors."""
-    return apply_rules(read_records(records, *keys).where("NOT is_error"), rules)
+    """The records that are objects, with their rule inputs, verdict and further ``fields``."""
+    return apply_rules(read_records(records, **RULE_INPUTS, **fields).where("is_object"), rules)
 
 
-def with_documents(scored: DataFrame, clock: Column, host: str = DEFAULT_HOST) -> DataFrame:
+def scored_records(
+    records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **fields: Field
+) -> DataFrame:
+    """Every non-blank record, with ``is_error``. The verdict of an error row means nothing."""
+    sent_status = Key("auth_status").string()
+    read = read_records(records, sent_status=sent_status, **RULE_INPUTS, **fields)
+    kept = read.where(f"is_object OR NOT {is_blank('payload')}")
+    return apply_rules(kept.withColumns(columns(is_error="NOT is_object")), rules)
+
+
+def with_documents(scored: DataFrame, clock: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Add ``kind``, ``processing_timestamp`` and the JSON line ``document`` to scored records.
 
-    An object keeps all its keys and gains the verdict. Anything else is wrapped whole in an
-    error envelope, so that it can be replayed later.
+    An object keeps all its keys and gains the verdict. An error is wrapped in an envelope.
     """
-    payload, stamp, status = F.col("payload"), F.col("processing_timestamp"), F.col("auth_status")
-    kind = (
-        F.when(~F.col("is_error"), "enriched")
-        .when(json.whole_value(payload).isNotNull(), "not_object")
-        .otherwise("malformed")
-    )
-    enriched = json.with_members(
-        payload,
-        {
-            "auth_status": F.when(~status.eqNullSafe(json.string(field("auth_status"))), status),
-            "processingTimestamp": stamp,
-            "processingHost": F.lit(host),
-            "appVersion": F.lit(APP_VERSION),
-            "isFailedAuth": F.col("is_failed_auth"),
-            "isSuspicious": F.col("is_suspicious"),
-            "suspiciousReasons": F.col("reasons"),
-            "riskScore": F.col("risk_score"),
-            "riskLevel": F.col("risk_level"),
+    kind = f"""CASE WHEN NOT is_error THEN 'enriched'
+        WHEN {json.is_value('payload')} THEN 'not_object' ELSE 'malformed' END"""
+    return write_documents(
+        scored.withColumns(columns(kind=kind, processing_timestamp=formatted(clock, ISO_SECONDS))),
+        members={
+            "auth_status": "if(auth_status = sent_status, NULL, auth_status)",
+            "processingTimestamp": "processing_timestamp",
+            "processingHost": literal(host),
+            "appVersion": literal(APP_VERSION),
+            "isFailedAuth": "is_failed_auth",
+            "isSuspicious": "is_suspicious",
+            "suspiciousReasons": "reasons",
+            "riskScore": "risk_score",
+            "riskLevel": "risk_level",
+        },
+        envelope={
+            "processingError": "true",
+            "errorMessage": "if(kind = 'not_object', 'not a JSON object', 'malformed JSON')",
+            "rawPayload": "payload",
+            "processingTimestamp": "processing_timestamp",
         },
     )
-    problem = F.when(F.col("kind") == "not_object", "not a JSON object").otherwise("malformed JSON")
-    envelope = F.struct(
-        F.lit(True).alias("processingError"),
-        problem.alias("errorMessage"),
-        payload.alias("rawPayload"),
-        stamp.alias("processingTimestamp"),
-    )
-    return scored.withColumns(
-        {"kind": kind, "processing_timestamp": F.date_format(clock, ISO_SECONDS)}
-    ).withColumn("document", F.when(F.col("is_error"), F.to_json(envelope)).otherwise(enriched))

@@ -1,12 +1,17 @@
 """Customer profiles, read from the remote table's JSON column."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latchlog.functions import json
-from latchlog.operators.records import text_field
+from latchlog.functions.sql import named
+from latchlog.operators.fields import Key
+from latchlog.operators.records import read_objects
 
-PROFILE_KEYS = ("user_id", "account_number", "segment", "home_country")
+PROFILE_FIELDS = {
+    "user_id": Key("user_id", typed=True).non_empty_string(),
+    "account_number": Key("account_number", typed=True).non_empty_string(),
+    "segment": Key("segment").non_empty_string(),
+    "home_country": Key("home_country").non_empty_string(),
+}
 
 
 def current_profiles(customers: DataFrame, key: str, *wanted: str) -> DataFrame:
@@ -15,11 +20,11 @@ def current_profiles(customers: DataFrame, key: str, *wanted: str) -> DataFrame:
     A profile is a row whose data is one JSON object with a user_id and the key. Where there are
     several, the highest id wins, null ids last, and then the greatest data.
     """
-    parsed = json.evaluate_once(customers, "fields", json.whole_object(F.col("data"), PROFILE_KEYS))
+    fields = {name: PROFILE_FIELDS[name] for name in ("user_id", key, *wanted)}
     return (
-        parsed.select("id", "data", *(text_field(name).alias(name) for name in PROFILE_KEYS))
-        .where(F.col("user_id").isNotNull() & F.col(key).isNotNull())
+        read_objects(customers.withColumnRenamed("data", "payload"), **fields)
+        .where(f"user_id IS NOT NULL AND {key} IS NOT NULL")
         .groupBy(key)
-        .agg(F.max(F.struct("id", "data", *wanted)).alias("winner"))
+        .agg(*named(winner=f"max(struct(id, payload, {', '.join(wanted)}))"))
         .select(key, *(f"winner.{name}" for name in wanted))
     )

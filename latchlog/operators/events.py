@@ -3,78 +3,65 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from latchlog.functions.text import has_text
-from latchlog.operators.rules import STANDARD_RULES, Rule, apply_rules, finite_or_zero
+from latchlog.functions.numbers import finite_or_zero
+from latchlog.functions.sql import columns, literals, named
+from latchlog.functions.time import timestamp
+from latchlog.operators.rules import STANDARD_RULES, Rule, apply_rules
 
 EVENT_ORDER = ("event_time", "log_id")
-_LOOSE_COLUMNS = ("country", "event_type", "ip_address", "amount", "failed_attempts", "error_msg_id")
+
+# Events that can be placed in some user's history, and in some host's.
+IN_USER_HISTORY = "user_id != '' AND event_time IS NOT NULL"
+IN_HOST_HISTORY = "hostname != '' AND event_time IS NOT NULL"
+
+_RULE_INPUTS = {
+    "auth_status": "upper(coalesce(auth_status, 'UNKNOWN'))",
+    "country": "upper(coalesce(country, ''))",
+    "event_type": "coalesce(event_type, '')",
+    "ip_address": "coalesce(ip_address, '')",
+    "amount": finite_or_zero("amount"),
+    "failed_attempts": "coalesce(failed_attempts, 0)",
+    "error_msg_id": "coalesce(error_msg_id, 0)",
+}
 
 
 def rule_inputs(events: DataFrame) -> DataFrame:
     """Replace the columns that rules read by their normalised form."""
-    return events.withColumns(
-        {
-            "auth_status": F.upper(F.coalesce("auth_status", F.lit("UNKNOWN"))),
-            "country": F.upper(F.coalesce("country", F.lit(""))),
-            "event_type": F.coalesce("event_type", F.lit("")),
-            "ip_address": F.coalesce("ip_address", F.lit("")),
-            "amount": finite_or_zero(F.col("amount")),
-            "failed_attempts": F.zeroifnull("failed_attempts"),
-            "error_msg_id": F.zeroifnull("error_msg_id"),
-        }
-    )
+    return events.withColumns(columns(**_RULE_INPUTS))
 
 
 def score_events(events: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Add the rules' verdict. ``auth_status`` is normalised; other columns stay as they came."""
-    saved = events.withColumns({f"_given_{name}": F.col(name) for name in _LOOSE_COLUMNS})
-    return (
-        apply_rules(rule_inputs(saved), rules)
-        .drop(*_LOOSE_COLUMNS)
-        .withColumnsRenamed({f"_given_{name}": name for name in _LOOSE_COLUMNS})
-    )
+    saved = {f"_given_{name}": name for name in _RULE_INPUTS if name != "auth_status"}
+    scored = apply_rules(rule_inputs(events.withColumns(columns(**saved))), rules)
+    return scored.drop(*saved.values()).withColumnsRenamed(saved)
 
 
-def once_each(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per event, with its ``log_id`` and the given columns.
+def once_each(events: DataFrame, *kept: str, **computed: str) -> DataFrame:
+    """One row per event, with its ``log_id`` and the given columns and expressions.
 
     Rows with equal log_id are exact copies, so it suffices to compare what is kept. Only those
     columns are shuffled, and copies collapse before the shuffle however many there are.
     """
-    return events.select("log_id", *columns).distinct()
-
-
-def user_events(events: DataFrame) -> DataFrame:
-    """The events that can be placed in some user's history."""
-    return events.where(has_text("user_id") & F.col("event_time").isNotNull())
-
-
-def host_events(events: DataFrame) -> DataFrame:
-    """The events that can be placed in some host's history."""
-    return events.where(has_text("hostname") & F.col("event_time").isNotNull())
+    return events.select("log_id", *kept, *named(**computed)).distinct()
 
 
 def on_days(events: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     """The events of a range of days. The bounds are times, so that they reach the scan."""
-    time = F.col("event_time")
     if first:
-        events = events.where(time >= F.lit(first).cast("timestamp"))
+        events = events.where(f"event_time >= {timestamp(first)}")
     if last:
-        events = events.where(time < F.date_add(F.lit(last), 1).cast("timestamp"))
+        events = events.where(f"event_time < {timestamp(last + dt.timedelta(days=1))}")
     return events
 
 
-def has_status(*statuses: str) -> Column:
-    return F.upper("auth_status").isin(*statuses)
+def has_status(*statuses: str) -> str:
+    return f"upper(auth_status) IN ({literals(statuses)})"
 
 
 def fraud_labels(verdicts: DataFrame) -> DataFrame:
     """(log_id, label): each event's latest verdict, by time and then by highest review_id."""
-    return (
-        verdicts.where("is_fraud IS NOT NULL")
-        .groupBy("log_id")
-        .agg(F.max_by("is_fraud", F.struct("reviewed_at", "review_id")).alias("label"))
-    )
+    latest = "max_by(is_fraud, struct(reviewed_at, review_id))"
+    return verdicts.where("is_fraud IS NOT NULL").groupBy("log_id").agg(*named(label=latest))

@@ -7,8 +7,8 @@ through aggregations and lookups, so the users of a busy address are never paire
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import named
 from latchlog.operators.joins import lookup
 from latchlog.storage.workspace import materialize
 
@@ -16,10 +16,10 @@ _PASSES_PER_CUT = 2
 _LAYERS_PER_CUT = 16
 
 
-def shared_links(links: DataFrame) -> DataFrame:
-    """The links of the addresses that have several users."""
-    shared = links.groupBy("ip_address").count().where("count > 1")
-    return lookup(links, shared, ["ip_address"], "left_semi")
+def with_sharing(links: DataFrame) -> DataFrame:
+    """Add ``is_shared``: whether the link's address has several users."""
+    shared = links.groupBy("ip_address").agg(*named(is_shared="count(*) > 1")).where("is_shared")
+    return lookup(links, shared, ["ip_address"]).fillna(False, ["is_shared"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,26 +43,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     def follow(final: DataFrame, moves: DataFrame) -> DataFrame:
-        onward = final.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        return lookup(moves, onward, ["component"]).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        onward = lookup(moves, final.toDF("component", "final"), ["component"])
+        return onward.selectExpr("node", "coalesce(final, component) AS component")
 
     return reduce(follow, reversed(passes))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a != b").distinct()
+    return edges.where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct()
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), lower_end.otherwise(F.col("b")).alias("to")
-    )
-    rank = F.struct(F.xxhash64(F.lit(seed), "to"), "to")
-    return offers.groupBy("node").agg(F.min(rank)["to"].alias("component"))
+    a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b"))
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
+    return offers.groupBy("node").agg(*named(component="min(offer).node"))
 
 
 def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -71,43 +65,47 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once. The neighbours of a layer lie in that layer,
     the one before or the one after, so only two layers are needed to tell who is new.
     """
-    links = materialize(shared_links(links))
-    layer = materialize(
-        sources.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("nearest_source"))
-    )
-    found, before, hops = [layer], layer, 0
+    links = materialize(with_sharing(links).where("is_shared").drop("is_shared"))
+    layer = materialize(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))
+    nearest = named(nearest_source="min(nearest_source)")
+    found, before, hops = [layer], layer.limit(0), 0
     while not layer.isEmpty():
         hops += 1
-        nearest = F.min("nearest_source").alias("nearest_source")
-        addresses = lookup(links, layer, ["user_id"], "inner").groupBy("ip_address").agg(nearest)
-        users = lookup(links, addresses, ["ip_address"], "inner").groupBy("user_id").agg(nearest)
+        addresses = lookup(links, layer, ["user_id"], "inner").groupBy("ip_address").agg(*nearest)
+        users = lookup(links, addresses, ["ip_address"], "inner").groupBy("user_id").agg(*nearest)
         new = users.join(layer.union(before), "user_id", "left_anti")
         before = layer
-        layer = materialize(new.select("user_id", F.lit(hops).alias("hops"), "nearest_source"))
+        layer = materialize(new.selectExpr("user_id", f"{hops} AS hops", "nearest_source"))
         found.append(layer)
         if len(found) == _LAYERS_PER_CUT:
             found = [materialize(reduce(DataFrame.union, found))]
     return reduce(DataFrame.union, found)
 
 
-def spread_scores(scored_links: DataFrame, passes: int, own_weight: float) -> DataFrame:
-    """(user_id, spread_score) after averaging scores across links (user_id, ip_address, base_score).
+def spread_scores(links: DataFrame, scores: DataFrame, passes: int, own_weight: float) -> DataFrame:
+    """(user_id, base_score, spread_score) after averaging (user_id, base_score) across links.
 
     In each pass every address takes the mean of its users' values, and every user then blends
-    their base score with the mean of their addresses.
+    their base score with the mean of their addresses. An address with a single user only hands
+    that user's value back, so such addresses are counted and only the others take part.
     """
-    links = materialize(scored_links)
-    user_values = links.withColumn("spread_score", F.col("base_score"))
-    values = links.groupBy("user_id").agg(F.max("base_score").cast("double").alias("spread_score"))
+    links = materialize(with_sharing(links))
+    shared = links.where("is_shared").drop("is_shared")
+    degrees = links.groupBy("user_id").agg(
+        *named(addresses="count(*)", unshared="count_if(NOT is_shared)")
+    )
+    users = materialize(
+        degrees.join(scores, "user_id").selectExpr("*", "double(base_score) AS spread_score")
+    )
+    mean = "(shared_sum + unshared * spread_score) / addresses"
+    blend = f"{own_weight}D * base_score + {1 - own_weight}D * {mean} AS spread_score"
+    sharing = users.where("unshared < addresses")
     for done in range(1, passes + 1):
-        means = user_values.groupBy("ip_address").agg(F.avg("spread_score").alias("mean"))
-        blend = own_weight * F.max("base_score") + (1 - own_weight) * F.avg("mean")
-        values = (
-            lookup(links, means, ["ip_address"], "inner")
-            .groupBy("user_id")
-            .agg(blend.alias("spread_score"))
-        )
-        if done % _PASSES_PER_CUT == 0:
-            values = materialize(values)
-        user_values = lookup(links, values, ["user_id"], "inner")
-    return values
+        values = lookup(shared, sharing, ["user_id"], "inner")
+        means = values.groupBy("ip_address").agg(*named(mean="avg(spread_score)"))
+        offered = lookup(shared, means, ["ip_address"], "inner")
+        sums = offered.groupBy("user_id").agg(*named(shared_sum="sum(mean)"))
+        sharing = sharing.join(sums, "user_id").selectExpr(*users.columns[:-1], blend)
+        if done % _PASSES_PER_CUT == 0 and done < passes:
+            sharing = materialize(sharing)
+    return sharing.union(users.where("unshared = addresses")).drop("addresses", "unshared")

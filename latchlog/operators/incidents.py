@@ -8,8 +8,8 @@ open the next incident, and the chains are followed by pointer doubling.
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import columns, named
 from latchlog.functions.time import micros
 from latchlog.operators import ordered
 from latchlog.operators.joins import lookup
@@ -26,22 +26,20 @@ def fold_into_incidents(alerts: DataFrame, hold: dt.timedelta) -> DataFrame:
     """
     span = micros(hold)
     steps = materialize(_steps(alerts, span))
-    openers = _openers(steps, span)
 
     # Openers lie a span apart, so a step's opener is in its own span-wide slot or the one before.
-    slot = F.col("clock") - F.pmod("clock", F.lit(span))
-    reach = openers.select(
-        ACCOUNT, F.explode(F.array(slot, slot + span)).alias("slot"), F.col("clock").alias("opened")
+    slot = f"clock - pmod(clock, {span})"
+    reach = _openers(steps, span).selectExpr(
+        ACCOUNT, f"explode(array({slot}, {slot} + {span})) AS slot", "clock AS opened"
+    )
+    totals = named(
+        first_seq_no="min(first_seq_no)", last_seq_no="max(last_seq_no)", alerts="sum(alerts)"
     )
     return (
-        lookup(steps.withColumn("slot", slot), reach, [ACCOUNT, "slot"], "inner")
-        .where((F.col("clock") - F.col("opened")).between(0, span - 1))
-        .groupBy(ACCOUNT, F.timestamp_micros("opened").alias("opened_at"))
-        .agg(
-            F.min("first_seq_no").alias("first_seq_no"),
-            F.max("last_seq_no").alias("last_seq_no"),
-            F.sum("alerts").alias("alerts"),
-        )
+        lookup(steps.withColumns(columns(slot=slot)), reach, [ACCOUNT, "slot"], "inner")
+        .where(f"clock - opened BETWEEN 0 AND {span - 1}")
+        .groupBy(ACCOUNT, *named(opened_at="timestamp_micros(opened)"))
+        .agg(*totals)
     )
 
 
@@ -51,44 +49,38 @@ def _steps(alerts: DataFrame, span: int) -> DataFrame:
     Only an alert that moves the clock can open an incident. ``opens`` marks those that surely
     do, because they are the first or move it by a whole span.
     """
-    arrival = F.unix_micros("arrived_at")
+    arrival = "unix_micros(arrived_at)"
     timed = ordered.running(alerts, [ACCOUNT], ["seq_no"], before=ordered.greatest(arrival))
-    return timed.groupBy(ACCOUNT, F.greatest("before", arrival).alias("clock")).agg(
-        F.min("seq_no").alias("first_seq_no"),
-        F.max("seq_no").alias("last_seq_no"),
-        F.sum("alerts").alias("alerts"),
-        F.bool_or(F.coalesce(arrival - F.col("before") >= span, F.lit(True))).alias("opens"),
+    return timed.groupBy(ACCOUNT, *named(clock=f"greatest(before, {arrival})")).agg(
+        *named(
+            first_seq_no="min(seq_no)",
+            last_seq_no="max(seq_no)",
+            alerts="sum(alerts)",
+            opens=f"bool_or(before IS NULL OR {arrival} - before >= {span})",
+        )
     )
 
 
 def _openers(steps: DataFrame, span: int) -> DataFrame:
     """The steps that open an incident. Each pass doubles the length of chain that is settled."""
-    nodes = _with_successors(steps, span)
-    while not nodes.where("opens AND jump IS NOT NULL").isEmpty():
-        reached = nodes.where("opens AND jump IS NOT NULL").select(
-            ACCOUNT, F.col("jump").alias("clock"), F.lit(True).alias("reached")
-        )
-        onward = nodes.where("jump IS NOT NULL").select(
-            ACCOUNT, F.col("clock").alias("jump"), F.col("jump").alias("further")
-        )
-        nodes = materialize(
-            lookup(lookup(nodes, reached, [ACCOUNT, "clock"]), onward, [ACCOUNT, "jump"]).select(
-                ACCOUNT,
-                "clock",
-                F.coalesce("reached", "opens").alias("opens"),
-                F.col("further").alias("jump"),
-            )
-        )
-    return nodes.where("opens")
+    nodes = materialize(_with_successors(steps, span).withColumns(columns(jump="successor")))
+    while not (leading_on := nodes.where("opens AND jump IS NOT NULL")).isEmpty():
+        reached = leading_on.selectExpr(ACCOUNT, "jump AS clock", "true AS reached")
+        onward = nodes.selectExpr(ACCOUNT, "clock AS jump", "jump AS further")
+        joined = lookup(lookup(nodes, reached, [ACCOUNT, "clock"]), onward, [ACCOUNT, "jump"])
+        advanced = columns(opens="coalesce(reached, opens)", jump="further")
+        nodes = materialize(joined.withColumns(advanced).select(nodes.columns))
+    followers = nodes.where("opens").select(ACCOUNT, "successor")
+    return steps.where("opens").select(ACCOUNT, "clock").union(followers)
 
 
 def _with_successors(steps: DataFrame, span: int) -> DataFrame:
-    """Add ``jump``: the first step a span or more later, unless that one opens anyway."""
-    is_probe = F.col("is_probe")
-    marks = steps.select(
-        ACCOUNT, "clock", "opens", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_probe")
-    ).withColumn("time", F.col("clock") + F.when(is_probe, span).otherwise(0))
-    step = F.when(~is_probe, F.struct("clock", "opens"))
-    probed = ordered.running(marks, [ACCOUNT], [F.desc("time"), is_probe], next=ordered.latest(step))
-    jump = F.when(~F.col("next.opens"), F.col("next.clock"))
-    return probed.where(is_probe).select(ACCOUNT, "clock", "opens", jump.alias("jump"))
+    """The steps with a ``successor``: the first step a span later, unless that opens anyway."""
+    marks = steps.selectExpr(ACCOUNT, "clock", "opens", "explode(array(false, true)) AS is_probe")
+    backwards = [f"-clock - if(is_probe, {span}, 0)", "is_probe"]
+    step = ordered.latest("if(is_probe, NULL, struct(clock, opens))")
+    return (
+        ordered.running(marks, [ACCOUNT], backwards, found=step)
+        .where("is_probe AND NOT found.opens")
+        .selectExpr(ACCOUNT, "clock", "opens", "found.clock AS successor")
+    )

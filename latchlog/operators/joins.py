@@ -15,5 +15,5 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     out; comparing null-safely gives the join keys of its own, so the split is always possible.
     """
     theirs = {key: f"_lookup_{key}" for key in on}
-    matching = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
+    matching = F.expr(" AND ".join(f"`{key}` <=> {name}" for key, name in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), matching, how).drop(*theirs.values())

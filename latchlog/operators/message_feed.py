@@ -1,11 +1,10 @@
 """The message feed: JSON records read as a typed table of (message, event_time)."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latchlog.functions import json
 from latchlog.functions.time import parse_sql_time
-from latchlog.operators.records import field
+from latchlog.operators.fields import Key
+from latchlog.operators.records import read_objects
 
 DECLARED_LATENESS_MS = 5000
 
@@ -15,10 +14,8 @@ def typed_messages(records: DataFrame) -> DataFrame:
 
     A message that is no string becomes compact JSON, and an unreadable time becomes null.
     """
-    fields = json.whole_object(F.col("payload"), ("message", "event_time"), "string")
-    return (
-        json.evaluate_once(records, "fields", fields)
-        .where("fields IS NOT NULL")
-        .withColumns({"message": field("message"), "event_time": parse_sql_time(field("event_time"))})
-        .drop("fields", "payload")
+    time = Key("event_time")
+    read = read_objects(
+        records, message=Key("message").as_text(), event_time=time.field(parse_sql_time(time.text))
     )
+    return read.where("is_object").drop("is_object", "payload")

@@ -1,83 +1,156 @@
 """Running values along each key's rows, for keys of any size.
 
 A window partitioned by user or address puts all of a busy key's rows into one task. ``running``
-gives the same answers with the work evenly divided, and covers previous values, ranks, running
+gives the same answers with busy keys cut into slices, and covers previous values, ranks, running
 sums, sliding sums and as-of matches.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latchlog.functions.sql import literal, literals, named, struct
 from latchlog.operators.joins import lookup
-from latchlog.storage.workspace import cached, materialize
+from latchlog.session import task_count
+
+LEAST_SLICE_ROWS = 25_000
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 32
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value per row, an aggregate that folds many, and how an earlier fold joins a later one."""
+    """A value per row, and SQL templates that fold it.
+
+    ``in_order`` folds values in a window, ``any_order`` does the same in a plain aggregation
+    that knows each row's ``_place``, and ``joined`` puts an earlier and a later fold together.
+    """
 
-    value: Column
-    fold: Callable[[str], Column]
-    join: Callable[[Column, Column], Column]
+    value: str
+    in_order: str
+    any_order: str
+    joined: str
+    counts_copies: bool = False
 
 
-def total(value: Column) -> Measure:
+def total(value: str) -> Measure:
     """The sum over the earlier rows, 0 if there are none."""
-    return Measure(value.cast("long"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    added = "coalesce({}, 0) + coalesce({}, 0)"
+    return Measure(f"bigint({value})", "sum({})", "sum({})", added, counts_copies=True)
 
 
-def greatest(value: Column) -> Measure:
+def greatest(value: str) -> Measure:
     """The greatest value of the earlier rows."""
-    return Measure(value, F.max, F.greatest)
+    return Measure(value, "max({})", "max({})", "greatest({}, {})")
 
 
-def latest(value: Column) -> Measure:
+def latest(value: str) -> Measure:
     """The value of the nearest earlier row where it isn't null."""
-    return Measure(value, lambda name: F.last(name, ignorenulls=True), lambda a, b: F.coalesce(b, a))
+    by_place = "max_by({0}, _place) FILTER (WHERE ({0}) IS NOT NULL)"
+    return Measure(value, "last({}, true)", by_place, "coalesce({1}, {0})")
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    drop_copies: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add each measure, taken over the rows of the same key that come strictly earlier.
 
-    ``order`` must tell a key's rows apart. The rows are range-partitioned on key and order into
-    slices of about equal size, so a hot key spans as many slices as it needs. A window runs
-    inside each slice, and what a key gathered in its earlier slices is then carried in. The
-    slices are written to scratch space, so this runs ``rows`` at once.
+    ``order`` holds expressions, ascending with nulls first, that tell a key's rows apart; with
+    ``drop_copies``, equal rows count once. A sample gives evenly spaced cuts through the rows in
+    key and order, so a hot key is cut as often as its size demands. A window runs inside each
+    slice, and what a key gathered in its earlier slices is carried in.
+
+    ``rows`` is scanned several times, so materialize it first if it is costly to compute.
     """
-    valued = rows.withColumns({f"_own_{name}": m.value for name, m in measures.items()})
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    with cached(valued):
-        sliced = materialize(
-            valued.repartitionByRange(*keys, *order)
-            .withColumn("_slice", F.spark_partition_id())
-            .withColumns(
-                {name: m.fold(f"_own_{name}").over(earlier_rows) for name, m in measures.items()}
-                | {"_is_last": F.lead(F.lit(True)).over(in_slice).isNull()}
-            )
+    cuts = _find_cuts(rows, keys, order)
+    counted = rows.distinct() if drop_copies else rows
+    if not cuts:
+        return counted.select("*", *named(**_folds(measures, keys, order, carried=False)))
+
+    slices = [*keys, "_slice"]
+    copies_matter = any(measure.counts_copies for measure in measures.values())
+    hot_rows = (counted if copies_matter else rows).where(cuts.is_hot)
+    carried = _carried_in(cuts.slice(hot_rows), keys, measures)
+    # At most two rows per cut are broadcast, and the cuts are bounded by the number of tasks.
+    joined = lookup(cuts.slice(counted), F.broadcast(carried), slices)
+    return joined.select(*rows.columns, *named(**_folds(measures, slices, order, carried=True)))
+
+
+def _carried_in(
+    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Per key and slice, each measure over the key's earlier slices."""
+    own, earlier = {}, {}
+    for name, measure in measures.items():
+        column = f"_in_{name}"
+        own[column] = measure.any_order.format(measure.value)
+        earlier[column] = f"{measure.in_order.format(column)} {_window(keys, ['_slice'])}"
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*named(**own))
+    return per_slice.select(*keys, "_slice", *named(**earlier))
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {_EARLIER})"
+
+
+def _folds(
+    measures: Mapping[str, Measure], keys: Sequence[str], order: Sequence[str], carried: bool
+) -> dict[str, str]:
+    return {
+        name: measure.joined.format(
+            f"_in_{name}" if carried else "NULL",
+            f"{measure.in_order.format(measure.value)} {_window(keys, order)}",
         )
+        for name, measure in measures.items()
+    }
+
 
-    slice_totals = sliced.where("_is_last").select(
-        "_slice",
-        *keys,
-        *(m.join(F.col(name), F.col(f"_own_{name}")).alias(name) for name, m in measures.items()),
-    )
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_totals.select(
-        "_slice",
-        *keys,
-        F.row_number().over(by_slice).alias("_place"),
-        *(m.fold(name).over(earlier_slices).alias(f"_in_{name}") for name, m in measures.items()),
-    ).where("_place > 1")
-
-    # Only the first key of a slice can have begun earlier: at most one row per slice is broadcast.
-    return lookup(sliced, F.broadcast(carried), ["_slice", *keys]).select(
-        *rows.columns,
-        *(m.join(F.col(f"_in_{name}"), F.col(name)).alias(name) for name, m in measures.items()),
-    )
+@dataclass(frozen=True)
+class _Cuts:
+    """SQL for a row's place, the sorted places of the cuts, and whether a row's key is cut."""
+
+    place: str
+    places: str
+    count: int
+    is_hot: str
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_place`` and ``_slice``: for a hot key, the number of cuts up to that place."""
+        steps = (1 << bit for bit in reversed(range(self.count.bit_length())))
+        passed = f"get({self.places}, found + step - 1) <= _place"
+        advance = f"(found, step) -> if({passed}, found + step, found)"
+        binary_search = f"aggregate(array({literals(steps)}), 0, {advance})"
+        placed = rows.select("*", *named(_place=f"if({self.is_hot}, {self.place}, NULL)"))
+        return placed.select("*", *named(_slice=f"if(_place IS NULL, 0, {binary_search})"))
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cuts that divide the rows into stretches of about equal size, or None if no key is hot."""
+    count = rows.count()
+    stretches = min(count // LEAST_SLICE_ROWS, SLICES_PER_TASK * task_count(rows.sparkSession))
+    if stretches < 2:
+        return None
+    key_hash = f"xxhash64({', '.join(keys) or 0})"
+    place = struct({f"p{number}": part for number, part in enumerate([key_hash, *order])})
+    sample = rows.sample(min(stretches * SAMPLES_PER_SLICE / count, 1.0), seed=0)
+    spaced = f"(place, number) -> number % {SAMPLES_PER_SLICE} = 0"
+    cuts = sample.selectExpr(f"filter(sort_array(collect_list({place})), {spaced}) AS cuts")
+    text, cut_keys = cuts.selectExpr("to_json(cuts)", "cuts.p0").first()
+    # A key that is cut only once fills less than two stretches, and can stay in one piece.
+    hot_keys = [key for key, times in Counter(cut_keys).items() if times > 1]
+    if not hot_keys:
+        return None
+    # JSON rounds times, which is harmless: any cuts give the same result once they are sorted.
+    layout = cuts.schema["cuts"].dataType.simpleString()
+    places = f"sort_array(from_json({literal(text)}, '{layout}'))"
+    return _Cuts(place, places, len(cut_keys), f"{key_hash} IN ({literals(hot_keys)})")

@@ -1,27 +1,83 @@
-"""Access to the JSON keys of parsed stream records.
+"""Parsing stream records once on the way in, and writing them out once with added members.
 
-The feed operators leave the keys that they were asked for in a struct column, ``fields``.
+Every step is a projection, so the same code serves batch and streaming frames without a shuffle.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from latchlog.functions import json
-from latchlog.functions.time import parse_iso_millis
+from latchlog.functions.sql import columns, literal, named, struct
+from latchlog.operators.fields import Field
+
+
+def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns in such a way that later filters don't each compute them again.
+
+    Catalyst copies a projected expression into every filter that it pushes down, but it leaves
+    the output of a generator alone.
+    """
+    computed = rows.selectExpr("*", f"{struct(expressions)} AS _computed")
+    return computed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+
 
-TIME_KEY = "@timestamp"
+def read_objects(records: DataFrame, *, trailing_text: bool = False, **fields: Field) -> DataFrame:
+    """Add ``is_object`` and the given fields of each ``payload``.
 
+    A payload is an object if it is exactly one, or with ``trailing_text`` if it begins with one.
+    In any other payload all keys count as absent.
+    """
+    keys = dict.fromkeys(key for field in fields.values() for key in field.keys)
+    if len({key.name for key in keys}) < len(keys):
+        raise ValueError("a key must be read either typed or as text, not both")
+    reader = json.leading_object if trailing_text else json.whole_object
+    parse, found = reader("payload", ", ".join(key.declaration for key in keys))
+    parsed = records.select("*", *named(_parsed=parse)).select("*", *named(_fields=found))
+    values = {name: field.sql for name, field in fields.items()}
+    read = compute_once(parsed, is_object="_fields IS NOT NULL", **values)
+    return read.drop("_parsed", "_fields")
 
-def field(key: str) -> Column:
-    """A key's value as a variant, null if the key is absent."""
-    return F.col("fields")[key]
 
+def read_members(records: DataFrame) -> DataFrame:
+    """Keep the payloads that are exactly one object, and add their ``members`` as a map."""
+    parse, found = json.whole_object("payload", None)
+    parsed = records.select("*", *named(_parsed=parse))
+    # Building the map anew drops all but the last value of a repeated key.
+    objects = compute_once(parsed, members=f"map_concat({found})").drop("_parsed")
+    return objects.where("members IS NOT NULL")
 
-def text_field(key: str) -> Column:
-    """A key's value if it is a non-empty string, else null."""
-    return json.non_empty_string(field(key))
 
+def write_documents(
+    records: DataFrame, members: Mapping[str, str], envelope: Mapping[str, str]
+) -> DataFrame:
+    """Add ``document``, one line of JSON, and its sorted top-level ``document_keys``.
 
-def event_time() -> Column:
-    """The time at which the sender says it happened, null if missing or malformed."""
-    return parse_iso_millis(field(TIME_KEY).cast("string"))
+    Where ``is_error`` holds, the document is the ``envelope``. Elsewhere it is the payload's
+    object plus or overwritten by ``members``; a null member leaves the object's own value alone.
+    Usually the payload is one line that ends with its object and no key would come twice. The
+    members are then appended to the original text, and only other objects are rebuilt.
+    """
+    marker = literal(f'{{"{json.BOUNDARY}":0}}')
+    added_keys = (f"nvl2({sql}, {literal(key)}, NULL)" for key, sql in members.items())
+    own_keys = f"json_object_keys({json.appended('payload', marker)})"
+    prepared = records.withColumns(
+        columns(
+            _added=f"if(is_error, to_json({struct(envelope)}), to_json({struct(members)}))",
+            _keys=f"if(is_error, NULL, concat({own_keys}, array({', '.join(added_keys)})))",
+        )
+    )
+    appends = f"""array_contains(_keys, '{json.BOUNDARY}')
+        AND size(array_distinct(_keys)) = size(_keys)
+        AND NOT contains(payload, '\\n') AND NOT contains(payload, '\\r')"""
+    document = f"""CASE WHEN is_error THEN _added
+        WHEN _appends THEN {json.appended('payload', '_added')}
+        ELSE {json.merged('payload', '_added')} END"""
+    known_keys = f"array_except(_keys, array('{json.BOUNDARY}', NULL))"
+    keys = f"sort_array(if(_appends, {known_keys}, json_object_keys(document)))"
+    return (
+        prepared.withColumns(columns(_appends=appends))
+        .withColumns(columns(document=document))
+        .withColumns(columns(document_keys=keys))
+        .drop("_added", "_keys", "_appends")
+    )

@@ -5,11 +5,14 @@ upper case), ``event_type``, ``ip_address``, ``amount``, ``failed_attempts`` and
 Stream records and typed events are brought to these inputs first, so both score alike.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from latchlog.functions.sql import columns, literal
 
 
 @dataclass(frozen=True)
@@ -21,16 +24,13 @@ class Rule:
     points: int | str
     detail: str | None = None
 
-    def fires(self) -> Column:
-        return F.expr(f"coalesce({self.condition}, false)")
-
-    def awarded(self) -> Column:
-        return F.expr(f"if({self.condition}, int({self.points}), 0)")
+    def awarded(self) -> str:
+        return f"if({self.condition}, int({self.points}), 0)"
 
-    def reason(self) -> Column:
+    def reason(self) -> str:
         """The reason text, or null where the rule doesn't fire."""
-        text = F.concat_ws(":", F.lit(self.name), F.expr(f"string({self.detail or 'null'})"))
-        return F.when(F.expr(self.condition), text)
+        text = f"concat_ws(':', {literal(self.name)}, string({self.detail or 'NULL'}))"
+        return f"if({self.condition}, {text}, NULL)"
 
 
 HIGH_AMOUNT = 10_000
@@ -92,41 +92,42 @@ STRICT_RULES = with_conditions(
     TRANSACTION_ERROR_CODE="error_msg_id BETWEEN 1200 AND 1299",
 )
 
+RULE_SETS = {"standard": STANDARD_RULES, "strict": STRICT_RULES}
 
-def is_finite(amount: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above every number."""
-    return F.abs(amount) < float("inf")
 
+def load_rules(source: str) -> tuple[Rule, ...]:
+    """A built-in rule set by name, or a JSON file with a list of objects shaped like ``Rule``."""
+    if source in RULE_SETS:
+        return RULE_SETS[source]
+    return tuple(Rule(**entry) for entry in json.loads(Path(source).read_text("utf-8")))
 
-def finite_or_zero(amount: Column) -> Column:
-    return F.when(is_finite(amount), amount).otherwise(0.0)
 
+def risk_score(rules: Sequence[Rule]) -> str:
+    return f"({' + '.join(rule.awarded() for rule in rules) or 0})"
 
-def risk_score(rules: Sequence[Rule]) -> Column:
-    return sum((rule.awarded() for rule in rules), F.lit(0))
 
-
-def fired_bits(rules: Sequence[Rule]) -> Column:
+def fired_bits(rules: Sequence[Rule]) -> str:
     """Which rules fire, as a number whose lowest bit is the first rule."""
-    return sum((rule.fires().cast("long") * (1 << bit) for bit, rule in enumerate(rules)), F.lit(0))
+    bits = (f"if({rule.condition}, {1 << place}L, 0L)" for place, rule in enumerate(rules))
+    return f"({' + '.join(bits) or '0L'})"
 
 
-def risk_level(score: Column) -> Column:
+def risk_level(score: str) -> str:
     (lowest, _), *higher = LEVEL_FLOORS.items()
-    level = F.lit(lowest)
-    for name, floor in higher:
-        level = F.when(score >= floor, name).otherwise(level)
-    return level
+    cases = " ".join(f"WHEN {score} >= {floor} THEN '{name}'" for name, floor in reversed(higher))
+    return f"CASE {cases} ELSE '{lowest}' END"
 
 
 def apply_rules(inputs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Add is_failed_auth, risk_score, reasons, is_suspicious and risk_level."""
+    reasons = ", ".join(["'; '", *(rule.reason() for rule in rules)])
     scored = inputs.withColumns(
-        {
-            "is_failed_auth": F.expr(IS_FAILED_AUTH),
-            "risk_score": risk_score(rules),
-            "reasons": F.concat_ws("; ", *(rule.reason() for rule in rules)),
-        }
+        columns(
+            is_failed_auth=IS_FAILED_AUTH,
+            risk_score=risk_score(rules),
+            reasons=f"concat_ws({reasons})",
+        )
+    )
+    return scored.withColumns(
+        columns(is_suspicious="risk_score > 0", risk_level=risk_level("risk_score"))
     )
-    score = F.col("risk_score")
-    return scored.withColumns({"is_suspicious": score > 0, "risk_level": risk_level(score)})

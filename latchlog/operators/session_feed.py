@@ -1,174 +1,180 @@
 """The session feed: from a JSON ``payload`` to flags, output lines and operator log lines.
 
 This feed has its own meaning of "failed", and unlike the authentication feed it drops what
-isn't JSON. Every step is a projection or a filter.
+isn't exactly one JSON value.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from latchlog.functions import json
-from latchlog.functions.text import joined
-from latchlog.functions.time import ISO_MICROS
-from latchlog.operators.records import TIME_KEY, event_time, field, text_field
+from latchlog.functions.sql import columns, literal, literals, named
+from latchlog.functions.time import ISO_MICROS, formatted
+from latchlog.operators.fields import EVENT_TIME, Field, Key
+from latchlog.operators.records import read_objects, write_documents
 
 # Statuses that count as a failed sign-in, and the paths that move money.
 FAILED_STATUSES = ["FAILED", "UNKNOWN", "TIMEOUT"]
 SENSITIVE_PATHS = ["/olb/transfer/initiate.do", "/olb/payment/neft.do"]
 
-FLAG_KEYS = ("auth_status", "url_path", "event_date", "Timestamp", TIME_KEY)
-LOG_KEYS = ("account_number", "client_ip")
 RAW_RECORD_LENGTH = 500
+ACCOUNT_NUMBER = Key("account_number", typed=True).non_empty_string()
+CLIENT_IP = Key("client_ip").non_empty_string()
+URL_PATH = Key("url_path").non_empty_string()
 
 
-def classify_records(records: DataFrame, *keys: str) -> DataFrame:
-    """Judge every record, and add ``fields`` with ``keys``.
+def _status() -> Field:
+    """The upper-cased status: '' if absent, and null if it is there but no string."""
+    key = Key("auth_status")
+    return key.field(f"coalesce(upper({key.string().sql}), if({key.is_present().sql}, NULL, ''))")
 
-    ``is_json`` is false for a payload that isn't exactly one JSON value. ``is_error`` marks
-    those, non-objects, and objects whose status or date has an unusable type. The other rows get
-    ``status``, ``event_date``, ``is_failed_auth``, ``is_successful`` and ``is_suspicious``.
-    """
-    payload, is_object = F.col("payload"), F.col("fields").isNotNull()
-    parsed = json.evaluate_once(records, "fields", json.whole_object(payload, FLAG_KEYS + keys))
 
-    given_status, given_date = field("auth_status"), field("event_date")
-    status = F.when(given_status.isNull(), "").otherwise(F.upper(json.string(given_status)))
-    date = F.when(given_date.isNull(), _derived_date()).otherwise(json.string(given_date))
-    read = parsed.withColumns({"status": status, "event_date": date})
+def _date() -> Field:
+    """The sender's date, or else the first ten characters of its time.
 
-    status, date = F.col("status"), F.col("event_date")
-    is_usable = is_object & status.isNotNull() & (given_date.isNotNull() | date.isNotNull())
-    is_failed = status.isin(FAILED_STATUSES)
-    return read.withColumns(
-        {
-            "is_json": is_object | json.whole_value(payload).isNotNull(),
-            "is_error": ~is_usable,
-            "event_date": F.when(is_usable, date),
-            "is_failed_auth": F.when(is_usable, is_failed),
-            "is_successful": F.when(is_usable, status == "IN"),
-            "is_suspicious": F.when(is_usable, is_failed & on_sensitive_path()),
-        }
+    ``value`` is 'unknown' for an empty time, and null for a date or time that is no string.
+    """
+    given, display_time, iso_time = Key("event_date"), Key("Timestamp"), Key("@timestamp")
+
+    def date_of(time: Key) -> str:
+        is_empty = f"coalesce({time.text}, '') IN ('', 'false', '0', '0.0', '-0.0', '[]', '{{}}')"
+        return f"""CASE WHEN {time.text} != '' AND {time.type} = 'STRING'
+            THEN substring({time.text}, 1, 10) WHEN {is_empty} THEN 'unknown' END"""
+
+    derived = f"if({display_time.is_present().sql}, {date_of(display_time)}, {date_of(iso_time)})"
+    return Field(
+        f"""if({given.is_present().sql},
+            struct(true AS is_given, {given.string().sql} AS value),
+            struct(false AS is_given, {derived} AS value))""",
+        (given, display_time, iso_time),
     )
 
 
-def _derived_date() -> Column:
-    """The first ten characters of the record's time, 'unknown' if it is empty, else null."""
-    source = F.coalesce(field("Timestamp"), field(TIME_KEY))
-    is_empty = (
-        source.isNull()
-        | F.to_json(source).isin("null", '""', "false", "[]", "{}")
-        | (json.number(source) == 0)
+def _is_sensitive() -> Field:
+    key = Key("url_path")
+    return key.field(f"coalesce({key.text} IN ({literals(SENSITIVE_PATHS)}), false)")
+
+
+def _shown(name: str) -> Field:
+    """A key's value as operators see it in log lines, or null if the key is absent."""
+    key = Key(name)
+    return key.field(
+        f"""CASE WHEN {key.text} IS NULL THEN if({key.type} = 'VOID', 'None', NULL)
+            WHEN {key.text} IN ('true', 'false') AND {key.type} = 'BOOLEAN'
+            THEN {_spelled(f"{key.text} = 'true'")} ELSE {key.text} END"""
     )
-    return F.when(is_empty, "unknown").otherwise(F.substring(json.string(source), 1, 10))
 
 
-def on_sensitive_path() -> Column:
-    return F.coalesce(field("url_path").cast("string").isin(SENSITIVE_PATHS), F.lit(False))
+def _spelled(flag: str) -> str:
+    return f"if({flag}, 'True', 'False')"
+
+
+# What ``log_lines`` needs of each record.
+LOG_FIELDS = {
+    "shown_account": _shown("account_number"),
+    "shown_address": _shown("client_ip"),
+    "shown_path": _shown("url_path"),
+    "shown_time": _shown("@timestamp"),
+}
 
 
-def flag_records(records: DataFrame, *keys: str) -> DataFrame:
+def classify_records(records: DataFrame, **fields: Field) -> DataFrame:
+    """Judge every record, and add the given fields.
+
+    ``is_json`` is false for a payload that isn't exactly one JSON value. ``is_error`` marks
+    those, non-objects, and objects whose status or time has an unusable type. The other rows get
+    ``status``, ``event_date``, ``is_sensitive`` and the feed's three flags.
+    """
+    read = read_objects(
+        records, status=_status(), date=_date(), is_sensitive=_is_sensitive(), **fields
+    )
+    is_usable = "is_object AND status IS NOT NULL AND (date.is_given OR date.value IS NOT NULL)"
+    is_failed = f"status IN ({literals(FAILED_STATUSES)})"
+    return read.withColumns(
+        columns(
+            is_json=f"is_object OR {json.is_value('payload')}",
+            is_error=f"NOT ({is_usable})",
+            event_date=f"if({is_usable}, date.value, NULL)",
+            is_failed_auth=f"if({is_usable}, {is_failed}, NULL)",
+            is_successful=f"if({is_usable}, status = 'IN', NULL)",
+            is_suspicious=f"if({is_usable}, {is_failed} AND is_sensitive, NULL)",
+        )
+    )
+
+
+def flagged_records(records: DataFrame, **fields: Field) -> DataFrame:
     """The classified records that are JSON, errors included."""
-    return classify_records(records, *keys).where("is_json")
+    return classify_records(records, **fields).where("is_json")
 
 
-def usable_records(records: DataFrame, *keys: str) -> DataFrame:
+def usable_records(records: DataFrame, **fields: Field) -> DataFrame:
     """The classified records that are no errors."""
-    return classify_records(records, *keys).where("NOT is_error")
+    return classify_records(records, **fields).where("NOT is_error")
 
 
-def alerts(records: DataFrame, *keys: str) -> DataFrame:
+def alerts(records: DataFrame, **fields: Field) -> DataFrame:
     """The failed sign-ins on paths that move money."""
-    return classify_records(records, *keys).where("is_suspicious")
+    # Most records can be ruled out unparsed: they neither name such a page nor hide it by escapes.
+    clues = [path.rpartition("/")[2] for path in SENSITIVE_PATHS] + ["\\u"]
+    likely = records.where(" OR ".join(f"contains(payload, {literal(clue)})" for clue in clues))
+    return classify_records(likely, **fields).where("is_suspicious")
 
 
-def session_steps(records: DataFrame) -> DataFrame:
+def session_steps(records: DataFrame, **fields: Field) -> DataFrame:
     """The usable records that have a ``session_id`` and a valid ``time``."""
-    placed = {"session_id": text_field("session_id"), "time": event_time()}
-    return usable_records(records, "session_id").withColumns(placed).dropna(subset=list(placed))
+    session_id = Key("session_id").non_empty_string()
+    steps = usable_records(records, session_id=session_id, time=EVENT_TIME, **fields)
+    return steps.where("session_id IS NOT NULL AND time IS NOT NULL")
 
 
-def with_documents(flagged: DataFrame, clock: Column) -> DataFrame:
+def with_documents(flagged: DataFrame, clock: str) -> DataFrame:
     """Add ``processing_timestamp``, ``raw_record`` and the JSON line ``document``."""
-    is_error, stamp = F.col("is_error"), F.col("processing_timestamp")
-    enriched = json.with_members(
-        F.col("payload"),
-        {
-            "processing_timestamp": stamp,
-            "task_id": F.col("task_id"),
-            "is_failed_auth": F.col("is_failed_auth"),
-            "is_successful": F.col("is_successful"),
-            "is_suspicious": F.col("is_suspicious"),
-            "event_date": F.when(field("event_date").isNull(), F.col("event_date")),
-        },
+    stamps = columns(
+        processing_timestamp=formatted(clock, ISO_MICROS),
+        task_id="spark_partition_id()",
+        raw_record=f"if(is_error, substring(payload, 1, {RAW_RECORD_LENGTH}), NULL)",
     )
-    problem = (
-        F.when(F.col("fields").isNull(), "not a JSON object")
-        .when(F.col("status").isNull(), "auth_status is not a string")
-        .otherwise("the timestamp is not a string")
-    )
-    envelope = F.struct(
-        problem.alias("processing_error"),
-        "raw_record",
-        stamp,
-        F.lit("PROCESSING_FAILED").alias("status"),
+    problem = """CASE WHEN NOT is_object THEN 'not a JSON object'
+        WHEN status IS NULL THEN 'auth_status is not a string'
+        ELSE 'the timestamp is not a string' END"""
+    return write_documents(
+        flagged.withColumns(stamps),
+        members={
+            "processing_timestamp": "processing_timestamp",
+            "task_id": "task_id",
+            "is_failed_auth": "is_failed_auth",
+            "is_successful": "is_successful",
+            "is_suspicious": "is_suspicious",
+            "event_date": "if(date.is_given, NULL, event_date)",
+        },
+        envelope={
+            "processing_error": problem,
+            "raw_record": "raw_record",
+            "processing_timestamp": "processing_timestamp",
+            "status": "'PROCESSING_FAILED'",
+        },
     )
-    return flagged.withColumns(
-        {
-            "processing_timestamp": F.date_format(clock, ISO_MICROS),
-            "task_id": F.spark_partition_id(),
-            "raw_record": F.when(is_error, F.substring("payload", 1, RAW_RECORD_LENGTH)),
-        }
-    ).withColumn("document", F.when(is_error, F.to_json(envelope)).otherwise(enriched))
 
 
 def log_lines(flagged: DataFrame) -> DataFrame:
     """(seq_no, kind, line): an audit line per usable record, and a warning and an alert if due.
 
-    The records must have been classified with ``LOG_KEYS``.
+    The records must have been classified with ``LOG_FIELDS``.
     """
-    audit = joined(
-        "PROCESSED | account=",
-        _shown("account_number", "N/A"),
-        " auth=",
-        F.col("status"),
-        _address_and_path("N/A"),
-        " failed=",
-        _spelled(F.col("is_failed_auth")),
-        " suspicious=",
-        _spelled(F.col("is_suspicious")),
-    )
-    alert = joined(
-        "[ALERT] Suspicious transaction: account=",
-        _shown("account_number", "None"),
-        _address_and_path("None"),
-        " timestamp=",
-        _shown(TIME_KEY, "None"),
-    )
-    is_suspicious = F.col("is_suspicious")
-    warning = joined("SUSPICIOUS ACTIVITY DETECTED: ", F.col("audit"))
-    lines = (
+    audit = f"""concat(
+        'PROCESSED | account=', coalesce(shown_account, 'N/A'), ' auth=', status,
+        ' ip=', coalesce(shown_address, 'N/A'), ' path=', coalesce(shown_path, 'N/A'),
+        ' failed=', {_spelled('is_failed_auth')}, ' suspicious=', {_spelled('is_suspicious')})"""
+    alert = """concat(
+        '[ALERT] Suspicious transaction: account=', coalesce(shown_account, 'None'),
+        ' ip=', coalesce(shown_address, 'None'), ' path=', shown_path,
+        ' timestamp=', coalesce(shown_time, 'None'))"""
+    lines = """stack(3,
+        'audit', audit,
+        'warning', if(alert IS NULL, NULL, concat('SUSPICIOUS ACTIVITY DETECTED: ', audit)),
+        'alert', alert) AS (kind, line)"""
+    return (
         flagged.where("NOT is_error")
-        .withColumns({"audit": audit, "alert": F.when(is_suspicious, alert)})
-        .withColumn("warning", F.when(is_suspicious, warning))
-    )
-    return lines.unpivot("seq_no", ["audit", "warning", "alert"], "kind", "line").dropna()
-
-
-def _address_and_path(absent: str) -> Column:
-    return joined(" ip=", _shown("client_ip", absent), " path=", _shown("url_path", absent))
-
-
-def _spelled(flag: Column) -> Column:
-    return F.when(flag, "True").otherwise("False")
-
-
-def _shown(key: str, absent: str) -> Column:
-    """A key's value as operators see it in log lines."""
-    value = field(key)
-    return F.coalesce(
-        json.string(value),
-        F.when(value.isNull(), absent),
-        F.when(json.boolean(value).isNotNull(), _spelled(json.boolean(value))),
-        json.compact_field(F.col("payload"), key),
-        F.lit("None"),
+        .select("seq_no", *named(audit=audit, alert=f"if(is_suspicious, {alert}, NULL)"))
+        .selectExpr("seq_no", lines)
+        .where("line IS NOT NULL")
     )

@@ -7,8 +7,8 @@ in them, and so brings no pairs together.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import columns, named
 from latchlog.operators import ordered
 from latchlog.operators.joins import lookup
 from latchlog.storage.workspace import materialize
@@ -22,44 +22,48 @@ def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1)
     ``memberships`` has distinct rows (owner, member), and a comes before b. No set is ever
     gathered into one row, so a set may be of any size.
     """
-    memberships = materialize(memberships)
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    sets = materialize(lookup(memberships, sizes.where(F.col("size") >= least_size), ["owner"], "inner"))
-    # Members of a single set come first in it and can't be shared, so they need only be counted.
-    common = sets.groupBy("member").agg(F.count("*").alias("owners")).where("owners > 1")
-    ranked = materialize(
-        ordered.running(
-            lookup(sets, common, ["member"], "inner"),
-            ["owner"],
-            [F.desc("owners"), F.desc("member")],
-            later=ordered.total(F.lit(1)),
-        ).select("owner", "member", "size", (F.col("later") + 1).alias("left"))
-    )
-
+    ranked = materialize(_rarest_first(memberships, least_size))
     candidates = _candidates(ranked, threshold - _ROUNDING_SLACK)
     members = ranked.select("owner", "member")
-    offered = lookup(candidates, members.withColumnRenamed("owner", "small"), ["small"], "inner")
-    shared = lookup(offered, members.toDF("large", "member"), ["large", "member"], "left_semi")
+    offered = lookup(candidates, members.toDF("small", "member"), ["small"], "inner")
     return (
-        shared.groupBy(F.least("small", "large").alias("a"), F.greatest("small", "large").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max("both_sizes").alias("both_sizes"))
-        .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
-        .where(F.col("similarity") >= threshold)
-        .drop("both_sizes")
+        lookup(offered, members.toDF("large", "member"), ["large", "member"], "left_semi")
+        .groupBy(*named(a="least(small, large)", b="greatest(small, large)"))
+        .agg(*named(shared="count(*)", similarity="count(*) / (max(both_sizes) - count(*))"))
+        .where(f"similarity >= {threshold}D")
     )
 
 
+def _rarest_first(memberships: DataFrame, least_size: int) -> DataFrame:
+    """(owner, member, size, remaining), the last being the number of members from this one on."""
+    sizes = memberships.groupBy("owner").agg(*named(size="count(*)"))
+    large_enough = sizes.where(f"size >= {least_size}")
+    sets = materialize(lookup(memberships, large_enough, ["owner"], "inner"))
+    # Members of a single set come first in it and can't be shared, so they need only be counted.
+    common = sets.groupBy("member").agg(*named(owners="count(*)")).where("owners > 1")
+    commonest_first = ordered.running(
+        lookup(sets, common, ["member"], "inner"),
+        ["owner"],
+        ["-owners", "member"],
+        commoner=ordered.total("1"),
+    )
+    return commonest_first.selectExpr("owner", "member", "size", "commoner + 1 AS remaining")
+
+
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a member with enough members ``left``, from it on, to be similar."""
+    """Pairs that share a member with enough members remaining, from it on, to be similar."""
     needed = threshold / (1 + threshold)
-    left, size = F.col("left"), F.col("size")
-    small = ranked.where(left >= 2 * needed * size).toDF("small", "member", "small_size", "small_left")
-    large = ranked.where(left >= threshold * size).toDF("large", "member", "large_size", "large_left")
+
+    def side(name: str, least_share: float) -> DataFrame:
+        leading = ranked.where(f"remaining >= {least_share}D * size")
+        return leading.toDF(name, "member", f"{name}_size", f"{name}_remaining")
+
     return (
-        small.join(large, "member")
+        side("small", 2 * needed)
+        .join(side("large", threshold), "member")
         .where("(small_size, small) < (large_size, large)")
-        .withColumn("both_sizes", F.col("small_size") + F.col("large_size"))
-        .where(F.least("small_left", "large_left") >= needed * F.col("both_sizes"))
+        .withColumns(columns(both_sizes="small_size + large_size"))
+        .where(f"least(small_remaining, large_remaining) >= {needed}D * both_sizes")
         .select("small", "large", "both_sizes")
         .distinct()
     )

@@ -1,99 +1,92 @@
 """What the two main jobs make of each record, worked out in batch for inspection."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.functions import json
+from latchlog.functions.sql import columns, literal, named
 from latchlog.functions.time import parse_sql_time
 from latchlog.operators import auth_feed, session_feed
-from latchlog.operators.records import field
+from latchlog.operators.fields import Key
 from latchlog.sources.tables import read_table
 
 # The raw log line inside an authentication record. The groups are day, month, year, time of day,
 # slot, event type, user, address and the tail.
-_WORD, _BRACKETED = r"[^\s\\]+", r"\[[^\]]*\]"
+_WORD, _BRACKETED = r"[^\s\\]++", r"\[[^\]]*+\]"
 _LOG_LINE = (
     rf"(?s)\A(\d\d)-(\d\d)-(\d{{4}}) (\d\d:\d\d:\d\d\.\d{{3}}) ({_WORD})  ({_WORD})\\t{_WORD}"
-    rf"\t N/A\t({_WORD}) {_BRACKETED} {_BRACKETED} \[([^\]]*)\] {_BRACKETED} {_BRACKETED} (.*)\z"
+    rf"\t N/A\t({_WORD}) {_BRACKETED} {_BRACKETED} \[([^\]]*+)\] {_BRACKETED} {_BRACKETED} (.*)"
 )
 _FIXED_TAIL_PIECES = 5
-
-
-def _field_names() -> Column:
-    return F.array_join(F.sort_array(F.json_object_keys("document")), ",").alias("field_names")
+_FIELD_NAMES = "array_join(document_keys, ',') AS field_names"
 
 
 def auth_rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the risk rules read, taken leniently from each authentication object."""
-    records = auth_feed.read_records(read_table(spark, data_dir, "auth_stream"))
-    return records.where("NOT is_error").select(
-        "seq_no",
-        "auth_status",
-        "country",
-        "event_type",
-        "ip_address",
-        "amount",
-        "failed_attempts",
-        "error_msg_id",
-    )
+    records = read_table(spark, data_dir, "auth_stream")
+    objects = auth_feed.read_records(records, **auth_feed.RULE_INPUTS).where("is_object")
+    return objects.select("seq_no", *auth_feed.RULE_INPUTS)
 
 
-def auth_output_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def auth_output_documents(
+    spark: SparkSession, data_dir: str, host: str = auth_feed.DEFAULT_HOST
+) -> DataFrame:
     """The risk job's JSON line for each record: enriched, or wrapped whole as an error."""
-    scored = auth_feed.score_records(read_table(spark, data_dir, "auth_stream"))
-    return auth_feed.with_documents(scored, F.col("arrived_at")).select(
+    scored = auth_feed.scored_records(read_table(spark, data_dir, "auth_stream"))
+    return auth_feed.with_documents(scored, "arrived_at", host).selectExpr(
         "seq_no",
         "kind",
-        _field_names(),
+        _FIELD_NAMES,
         "processing_timestamp",
-        F.when(F.col("is_error"), F.col("payload")).alias("raw_payload"),
+        "if(is_error, payload, NULL) AS raw_payload",
         "document",
     )
 
 
 def session_output_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert job's JSON line for each record: flagged, or shortened into an error envelope."""
-    flagged = session_feed.flag_records(read_table(spark, data_dir, "session_stream"))
-    return session_feed.with_documents(flagged, F.col("arrived_at")).select(
-        "seq_no", "is_error", _field_names(), "processing_timestamp", "raw_record", "document"
+    flagged = session_feed.flagged_records(read_table(spark, data_dir, "session_stream"))
+    return session_feed.with_documents(flagged, "arrived_at").selectExpr(
+        "seq_no", "is_error", _FIELD_NAMES, "processing_timestamp", "raw_record", "document"
     )
 
 
 def session_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit, warning and alert lines that operators read and search."""
     records = read_table(spark, data_dir, "session_stream")
-    return session_feed.log_lines(session_feed.classify_records(records, *session_feed.LOG_KEYS))
+    return session_feed.log_lines(session_feed.classify_records(records, **session_feed.LOG_FIELDS))
 
 
 def auth_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log line of each record as columns, and whether its status matches the record's."""
-    records = auth_feed.read_records(read_table(spark, data_dir, "auth_stream"), "message")
-    lines = records.select(
-        "seq_no", "auth_status", F.substring_index(json.string(field("message")), "\n", 1).alias("line")
-    ).where("line IS NOT NULL")
-
-    # One match yields all groups: they are strung together with line feeds, which a line can't hold.
-    groups = F.regexp_replace("line", _LOG_LINE, "$3-$2-$1 $4\n$5\n$6\n$7\n$8\n$9")
-    time, slot, event_type, user, address, tail = (F.get("groups", place) for place in range(6))
-    split = json.evaluate_once(lines, "groups", F.split(groups, "\n")).withColumns(
-        {"time": parse_sql_time(time), "tail": F.split(tail, ";")}
+    """The raw log line of each record as columns, and whether its status matches the record's.
+
+    A stack trace may follow the line, so the line ends at the message's first line feed.
+    """
+    records = auth_feed.read_records(
+        read_table(spark, data_dir, "auth_stream"),
+        message=Key("message").string(),
+        record_status=auth_feed.RULE_INPUTS["auth_status"],
     )
-    sessions = F.array_size("tail") - _FIXED_TAIL_PIECES
-    parsed = F.col("time").isNotNull() & F.coalesce(sessions > 0, F.lit(False))
-    columns = {
-        "logged_at": F.col("time"),
-        "slot": slot,
-        "event_type": event_type,
-        "user_id": user,
-        "ip_address": address,
-        "country": F.get("tail", 0),
-        "auth_status": F.get("tail", 1),
-        "app_url": F.element_at("tail", -1),
-        "session_count": sessions,
-        "status_agrees": F.get("tail", 1) == F.col("auth_status"),
+    # One match yields all groups, strung together with line feeds, which the line can't hold.
+    groups = rf"""split(regexp_replace(substring_index(message, '\n', 1), {literal(_LOG_LINE)},
+        '$3-$2-$1 $4\n$5\n$6\n$7\n$8\n$9'), '\n')"""
+    parsed = f"time IS NOT NULL AND coalesce(array_size(tail), 0) > {_FIXED_TAIL_PIECES}"
+    values = {
+        "logged_at": "time",
+        "slot": "groups[1]",
+        "event_type": "groups[2]",
+        "user_id": "groups[3]",
+        "ip_address": "groups[4]",
+        "country": "tail[0]",
+        "auth_status": "tail[1]",
+        "app_url": "element_at(tail, -1)",
+        "session_count": f"array_size(tail) - {_FIXED_TAIL_PIECES}",
+        "status_agrees": "tail[1] = record_status",
     }
-    return split.select(
-        "seq_no",
-        parsed.alias("parsed"),
-        *(F.when(parsed, value).alias(name) for name, value in columns.items()),
+    return (
+        records.where("message IS NOT NULL")
+        .withColumns(columns(groups=groups))
+        .withColumns(columns(time=parse_sql_time("groups[0]"), tail="split(get(groups, 5), ';')"))
+        .withColumns(columns(parsed=parsed))
+        .selectExpr(
+            "seq_no", "parsed", *(f"if(parsed, {sql}, NULL) {name}" for name, sql in values.items())
+        )
     )

@@ -1,92 +1,92 @@
 """Reports on what the JSON feeds really carry, and on what becomes of it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchlog.functions import json
+from latchlog.functions.sql import columns, each, literals, named
 from latchlog.functions.text import is_blank
 from latchlog.functions.time import millis_between
 from latchlog.operators import auth_feed, ordered, session_feed
+from latchlog.operators.fields import Key
 from latchlog.operators.message_feed import DECLARED_LATENESS_MS, typed_messages
-from latchlog.operators.records import field
+from latchlog.operators.records import read_members
 from latchlog.operators.rules import apply_rules
 from latchlog.sources.tables import read_both_feeds, read_table
 from latchlog.storage.workspace import materialize
 
-
-def _arrival_day() -> Column:
-    return F.to_date("arrived_at").alias("arrival_day")
+_ARRIVAL_DAY = "date(arrived_at) AS arrival_day"
+_FATES = ("blank", "dropped", "envelopes", "enriched")
 
 
 def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both feeds per day: blank, dropped, wrapped as an error or enriched."""
-    auth = apply_rules(auth_feed.read_records(read_table(spark, data_dir, "auth_stream")))
-    sessions = session_feed.classify_records(read_table(spark, data_dir, "session_stream"))
 
-    def fates(feed: str, records: DataFrame, is_dropped: Column) -> DataFrame:
-        fate = (
-            F.when(~F.col("is_error"), "enriched")
-            .when(is_blank("payload"), "blank")
-            .when(is_dropped, "dropped")
-            .otherwise("envelopes")
-        )
-        return records.select(
-            F.lit(feed).alias("feed"), _arrival_day(), fate.alias("fate"), "is_suspicious"
-        )
+    def fates(feed: str, records: DataFrame, is_enriched: str, is_dropped: str) -> DataFrame:
+        fate = f"""CASE WHEN {is_enriched} THEN 'enriched' WHEN {is_blank('payload')} THEN 'blank'
+            WHEN {is_dropped} THEN 'dropped' ELSE 'envelopes' END AS fate"""
+        return records.selectExpr(f"'{feed}' AS feed", _ARRIVAL_DAY, fate, "is_suspicious")
 
-    both = fates("auth", auth, F.lit(False)).union(fates("session", sessions, ~F.col("is_json")))
-    return both.groupBy("feed", "arrival_day").agg(
-        F.count("*").alias("received"),
-        *(
-            F.count_if(F.col("fate") == fate).alias(fate)
-            for fate in ("blank", "dropped", "envelopes", "enriched")
-        ),
-        F.count_if("is_suspicious").alias("suspicious"),
+    auth = read_table(spark, data_dir, "auth_stream")
+    scored = apply_rules(auth_feed.read_records(auth, **auth_feed.RULE_INPUTS))
+    flagged = session_feed.classify_records(read_table(spark, data_dir, "session_stream"))
+    counts = named(
+        received="count(*)",
+        **each("count_if(fate = '{}')", _FATES),
+        suspicious="count_if(is_suspicious)",
+    )
+    return (
+        fates("auth", scored, is_enriched="is_object", is_dropped="false")
+        .union(fates("session", flagged, is_enriched="NOT is_error", is_dropped="NOT is_json"))
+        .groupBy("feed", "arrival_day")
+        .agg(*counts)
     )
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that each feed's objects carry, how often, and from when to when."""
-    members = F.try_variant_get(json.whole_value(F.col("payload")), "$", "map<string, variant>")
-    objects = json.evaluate_once(read_both_feeds(spark, data_dir), "members", members)
-    seen = (
-        objects.where("members IS NOT NULL")
-        .select("feed", _arrival_day(), "members")
-        .select("feed", "arrival_day", F.posexplode_outer("members"))
+    members = (
+        read_members(read_both_feeds(spark, data_dir))
+        .selectExpr("feed", _ARRIVAL_DAY, "members")
+        .selectExpr("feed", "arrival_day", "posexplode_outer(members) AS (place, key, value)")
+        .withColumns(columns(type="substring_index(schema_of_variant(value), '<', 1)"))
     )
     # Each object is counted at its first member, or at the empty row that stands in for none.
-    profile = materialize(
-        seen.groupBy(
-            "feed", F.col("key").alias("field_name"), json.type_of(F.col("value")).alias("json_type")
-        ).agg(
-            F.count("*").alias("record_count"),
-            F.count_if(F.zeroifnull("pos") == 0).alias("objects"),
-            F.min("arrival_day").alias("first_day"),
-            F.max("arrival_day").alias("last_day"),
-        )
+    seen = named(
+        record_count="count(*)",
+        objects="count_if(coalesce(place, 0) = 0)",
+        first_day="min(arrival_day)",
+        last_day="max(arrival_day)",
     )
-    per_feed = profile.groupBy("feed").agg(F.sum("objects").alias("feed_objects"))
-    share = (F.col("record_count") / F.col("feed_objects")).alias("share")
+    kinds = named(field_name="key", json_type=json.type_name("type"))
+    profile = materialize(members.groupBy("feed", *kinds).agg(*seen))
+    per_feed = profile.groupBy("feed").agg(*named(feed_objects="sum(objects)"))
     return (
         profile.where("field_name IS NOT NULL")
         .join(F.broadcast(per_feed), "feed")
-        .select("feed", "field_name", "json_type", "record_count", share, "first_day", "last_day")
+        .selectExpr(
+            *("feed", "field_name", "json_type", "record_count"),
+            "record_count / feed_objects AS share",
+            *("first_day", "last_day"),
+        )
     )
 
 
 def failed_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the sender, the risk job and the alert rule disagree on what a failed sign-in is."""
-    scored = auth_feed.scored_objects(read_table(spark, data_dir, "auth_stream"), "is_failed_auth")
-    verdicts = ("by_sender", "by_risk_job", "by_alert_rule")
+    scored = auth_feed.scored_objects(
+        read_table(spark, data_dir, "auth_stream"),
+        by_sender=Key("is_failed_auth", typed=True).boolean(),
+    )
+    computed = named(
+        by_risk_job="is_failed_auth",
+        by_alert_rule=f"auth_status IN ({literals(session_feed.FAILED_STATUSES)})",
+    )
+    verdicts = "by_sender, by_risk_job, by_alert_rule"
     return (
-        scored.groupBy(
-            "auth_status",
-            json.boolean(field("is_failed_auth")).alias("by_sender"),
-            F.col("is_failed_auth").alias("by_risk_job"),
-            F.col("auth_status").isin(session_feed.FAILED_STATUSES).alias("by_alert_rule"),
-        )
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("agree", F.least(*verdicts) == F.greatest(*verdicts))
+        scored.groupBy("auth_status", "by_sender", *computed)
+        .agg(*named(record_count="count(*)"))
+        .withColumns(columns(agree=f"least({verdicts}) = greatest({verdicts})"))
     )
 
 
@@ -94,16 +94,18 @@ def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages fall behind earlier ones, and beyond the declared lateness."""
     messages = typed_messages(read_table(spark, data_dir, "message_stream"))
     timed = ordered.running(
-        messages.select("seq_no", _arrival_day(), "event_time"),
+        materialize(messages.selectExpr("seq_no", _ARRIVAL_DAY, "event_time")),
         keys=[],
         order=["seq_no"],
-        newest=ordered.greatest(F.col("event_time")),
+        newest=ordered.greatest("event_time"),
     )
-    behind = F.greatest(millis_between("event_time", "newest"), F.lit(0))
+    behind = f"greatest({millis_between('event_time', 'newest')}, 0)"
     return timed.groupBy("arrival_day").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("event_time").isNull()).alias("untimed"),
-        F.count_if(behind > 0).alias("out_of_order"),
-        F.count_if(behind > DECLARED_LATENESS_MS).alias("late"),
-        F.max(behind).alias("max_behind_ms"),
+        *named(
+            row_count="count(*)",
+            untimed="count_if(event_time IS NULL)",
+            out_of_order=f"count_if({behind} > 0)",
+            late=f"count_if({behind} > {DECLARED_LATENESS_MS})",
+            max_behind_ms=f"max({behind})",
+        )
     )

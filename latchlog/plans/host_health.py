@@ -1,43 +1,38 @@
 """Reports on the hosts that serve sign-ins and send the logs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.functions.time import millis_between
+from latchlog.functions.sql import columns, named
+from latchlog.functions.time import hour_start, millis_between
 from latchlog.operators import ordered
-from latchlog.operators.events import host_events, once_each, score_events
+from latchlog.operators.events import IN_HOST_HISTORY, once_each, score_events
 from latchlog.operators.joins import lookup
 from latchlog.sources.tables import read_table
+from latchlog.storage.workspace import materialize
 
 LAG_PERCENTS = (50, 95, 99)
 LATE_AFTER_MS = 5000
-_SECONDS_PER_DAY = 24 * 3600
 
 
 def host_failure_spikes(spark: SparkSession, data_dir: str, least_failures: int = 5) -> DataFrame:
     """Hours in which a host's failure rate is over one and a half times that of its last day."""
-    events = once_each(
-        score_events(host_events(read_table(spark, data_dir, "auth_events"))),
-        "hostname",
-        F.date_trunc("hour", "event_time").alias("hour_start"),
-        "is_failed_auth",
-    )
-    hours = events.groupBy("hostname", "hour_start").agg(
-        F.count("*").alias("event_count"), F.count_if("is_failed_auth").alias("failed_events")
-    )
+    events = score_events(read_table(spark, data_dir, "auth_events").where(IN_HOST_HISTORY))
     # The window sees one row per hour, however busy the host is.
-    by_hour = Window.partitionBy("hostname").orderBy(F.unix_seconds("hour_start"))
-    day_before = by_hour.rangeBetween(-_SECONDS_PER_DAY, -1)
-    compared = hours.withColumns(
-        {
-            "baseline_events": F.sum("event_count").over(day_before),
-            "baseline_failed": F.sum("failed_events").over(day_before),
-        }
+    day_before = """OVER (PARTITION BY hostname ORDER BY unix_seconds(hour_start) div 3600
+        RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)"""
+    baseline = columns(
+        baseline_events=f"sum(event_count) {day_before}",
+        baseline_failed=f"sum(failed_events) {day_before}",
+    )
+    # Products of two large counts can pass 64 bits, so they are taken as decimals.
+    is_spike = "2BD * failed_events * baseline_events > 3BD * baseline_failed * event_count"
+    return (
+        once_each(events, "hostname", "is_failed_auth", hour_start=hour_start("event_time"))
+        .groupBy("hostname", "hour_start")
+        .agg(*named(event_count="count(*)", failed_events="count_if(is_failed_auth)"))
+        .withColumns(baseline)
+        .where(f"failed_events >= {least_failures} AND {is_spike}")
     )
-    # Products of two large counts can pass 64 bits.
-    now, before = (F.col(name).cast("decimal(19)") for name in ("failed_events", "baseline_failed"))
-    is_spike = now * F.col("baseline_events") * 2 > before * F.col("event_count") * 3
-    return compared.where(is_spike & (F.col("failed_events") >= least_failures))
 
 
 def ingest_lag_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,27 +41,25 @@ def ingest_lag_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's exact percentile would hold a group's values in memory. Here each distinct lag learns
     how many events lie below it, and a percentile is the last lag with too few below.
     """
-    events = host_events(read_table(spark, data_dir, "auth_events"))
+    events = read_table(spark, data_dir, "auth_events")
     group = ["hostname", "event_day"]
     lags = once_each(
-        events.where("producer_meta.sent_at IS NOT NULL"),
+        events.where(f"{IN_HOST_HISTORY} AND producer_meta.sent_at IS NOT NULL"),
         "hostname",
-        F.to_date("event_time").alias("event_day"),
-        millis_between("event_time", "producer_meta.sent_at").alias("lag"),
+        event_day="date(event_time)",
+        lag=millis_between("event_time", "producer_meta.sent_at"),
     )
-    lag, count = F.col("lag"), F.col("count")
-    ranked = ordered.running(lags.groupBy(*group, lag).count(), group, [lag], below=ordered.total(count))
-    totals = ranked.groupBy(*group).agg(F.sum(count).alias("event_count"))
-    return (
-        lookup(ranked, totals, group, "inner")
-        .groupBy(*group, "event_count")
-        .agg(
-            *(
-                F.max(F.when(F.col("below") * 100 < F.col("event_count") * p, lag)).alias(f"p{p}_ms")
-                for p in LAG_PERCENTS
-            ),
-            F.max(lag).alias("max_ms"),
-            F.sum(F.when(lag > LATE_AFTER_MS, count).otherwise(0)).alias("late_events"),
-            F.sum(F.when(lag < 0, count).otherwise(0)).alias("early_events"),
-        )
+    histogram = materialize(lags.groupBy(*group, "lag").agg(*named(events="count(*)")))
+    ranked = ordered.running(histogram, group, ["lag"], below=ordered.total("events"))
+    totals = histogram.groupBy(*group).agg(*named(event_count="sum(events)"))
+    percentiles = {
+        f"p{percent}_ms": f"max(if(below * 100 < event_count * {percent}, lag, NULL))"
+        for percent in LAG_PERCENTS
+    }
+    figures = named(
+        **percentiles,
+        max_ms="max(lag)",
+        late_events=f"sum(if(lag > {LATE_AFTER_MS}, events, 0))",
+        early_events="sum(if(lag < 0, events, 0))",
     )
+    return lookup(ranked, totals, group, "inner").groupBy(*group, "event_count").agg(*figures)

@@ -1,9 +1,8 @@
 """Reports on how users and addresses hang together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latchlog.functions.text import has_text
+from latchlog.functions.sql import columns, named
 from latchlog.operators import graph
 from latchlog.operators.events import fraud_labels, has_status, score_events
 from latchlog.operators.joins import lookup
@@ -13,27 +12,24 @@ from latchlog.storage.workspace import materialize
 
 
 def _links(events: DataFrame, status: str = "SUCCESS") -> DataFrame:
-    linked = events.where(has_status(status) & has_text("user_id") & has_text("ip_address"))
+    linked = events.where(f"user_id != '' AND ip_address != '' AND {has_status(status)}")
     return linked.select("user_id", "ip_address").distinct()
 
 
 def user_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ring: everyone connected to them by a chain of shared addresses."""
-    links = materialize(_links(read_table(spark, data_dir, "auth_events")))
+    links = _links(read_table(spark, data_dir, "auth_events"))
     # Tying an address's users to its first user connects them all without pairing them.
-    first_users = links.groupBy("ip_address").agg(F.min("user_id").alias("first_user"))
+    first_users = links.groupBy("ip_address").agg(*named(first_user="min(user_id)"))
     ties = materialize(lookup(links, first_users, ["ip_address"], "inner").drop("ip_address"))
     components = graph.connected_components(ties.toDF("a", "b")).toDF("user_id", "component")
 
     # Counting each address for its first user alone counts it once per ring.
-    users = ties.groupBy("user_id").agg(F.count_if(F.expr("user_id = first_user")).alias("addresses"))
-    members = materialize(
-        lookup(users, components, ["user_id"]).withColumn("component", F.coalesce("component", "user_id"))
-    )
+    users = ties.groupBy("user_id").agg(*named(addresses="count_if(user_id = first_user)"))
+    alone_or_joined = columns(component="coalesce(component, user_id)")
+    members = materialize(users.join(components, "user_id", "left").withColumns(alone_or_joined))
     rings = members.groupBy("component").agg(
-        F.min("user_id").alias("ring_id"),
-        F.count("*").alias("ring_users"),
-        F.sum("addresses").alias("ring_addresses"),
+        *named(ring_id="min(user_id)", ring_users="count(*)", ring_addresses="sum(addresses)")
     )
     return lookup(members, rings, ["component"], "inner").drop("component", "addresses")
 
@@ -42,7 +38,7 @@ def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared addresses lie between each user and the nearest user with confirmed fraud."""
     events = read_table(spark, data_dir, "auth_events")
     confirmed = fraud_labels(read_table(spark, data_dir, "fraud_reviews")).where("label")
-    defrauded = lookup(events.where(has_text("user_id")), confirmed, ["log_id"], "left_semi")
+    defrauded = lookup(events.where("user_id != ''"), confirmed, ["log_id"], "left_semi")
     return graph.hops_from(defrauded.select("user_id").distinct(), _links(events))
 
 
@@ -51,17 +47,8 @@ def risk_propagation(
 ) -> DataFrame:
     """Users' highest risk scores spread through shared addresses, so that neighbours stand out."""
     events = read_table(spark, data_dir, "auth_events")
-    base = score_events(events).groupBy("user_id").agg(F.max("risk_score").alias("base_score"))
-    links = materialize(lookup(_links(events), base, ["user_id"], "inner"))
-    # Users who share no address keep their score, and are left out of the passes.
-    sharing = graph.shared_links(links).select("user_id").distinct()
-    spread = graph.spread_scores(lookup(links, sharing, ["user_id"], "left_semi"), passes, own_weight)
-    return (
-        links.select("user_id", "base_score")
-        .distinct()
-        .join(spread, "user_id", "left")
-        .withColumn("spread_score", F.coalesce("spread_score", F.col("base_score").cast("double")))
-    )
+    scores = score_events(events).groupBy("user_id").agg(*named(base_score="max(risk_score)"))
+    return graph.spread_scores(_links(events), scores, passes, own_weight)
 
 
 def approx_similar_attackers(

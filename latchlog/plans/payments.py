@@ -2,23 +2,26 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.numbers import is_finite
+from latchlog.functions.sql import literals, named
+from latchlog.functions.time import shifted
 from latchlog.operators import ordered
-from latchlog.operators.events import EVENT_ORDER, has_status, once_each, user_events
-from latchlog.operators.rules import HIGH_AMOUNT, IS_TRANSACTION, is_finite
+from latchlog.operators.events import EVENT_ORDER, IN_USER_HISTORY, has_status, once_each
+from latchlog.operators.rules import HIGH_AMOUNT, IS_TRANSACTION
 from latchlog.sources.tables import read_table
+from latchlog.storage.workspace import materialize
 
 DUPLICATE_CHECK_CODE = 1203
-AMOUNT_PERCENTS = [50, 90, 99]
-_RANK_ACCURACY = 10_000
+AMOUNT_PERCENTS = (50, 90, 99)
+# The rank of an estimate is off by at most one part in this many.
+_RANK_ACCURACY = 2000
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    amount = F.col("amount")
     events = read_table(spark, data_dir, "auth_events")
-    return events.where(F.expr(IS_TRANSACTION) & (amount > 0) & is_finite(amount))
+    return events.where(f"{IS_TRANSACTION} AND amount > 0 AND {is_finite('amount')}")
 
 
 def transaction_velocity(
@@ -27,66 +30,58 @@ def transaction_velocity(
     """Payments that each stay under the high-amount rule but together reach it within a day.
 
     A payment enters its user's running total at its own time and leaves it ``within`` later. At
-    any one instant payments enter first, then totals are read, and then old payments leave.
+    any one instant payments enter first, then totals are read, and then old payments leave. A
+    sliding window would instead add up a busy user's whole day again for every payment.
     """
-    small = user_events(_transactions(spark, data_dir)).where(F.col("amount") < HIGH_AMOUNT)
-    cents = F.round(F.col("amount") * 100).cast("long").alias("cents")
-    payments = once_each(small.where(has_status("SUCCESS")), "user_id", "event_time", cents)
-
-    def mark(at: Column, change: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(change).alias("change"))
-
-    time, change = F.col("event_time"), F.col("change")
-    marks = F.array(mark(time, 1), mark(time, 0), mark(time + within, -1))
+    small = _transactions(spark, data_dir).where(
+        f"{IN_USER_HISTORY} AND amount < {HIGH_AMOUNT} AND {has_status('SUCCESS')}"
+    )
+    payments = once_each(small, "user_id", "event_time", cents="bigint(round(amount * 100))")
+    marks = f"""stack(3, event_time, 1, event_time, 0, {shifted('event_time', within)}, -1)
+        AS (moment, change)"""
     totals = ordered.running(
-        payments.select("log_id", "user_id", "cents", F.inline(marks)),
+        materialize(payments).selectExpr("log_id", "user_id", "cents", marks),
         ["user_id"],
-        ["at", change.desc(), "log_id"],
-        window_payments=ordered.total(change),
-        window_cents=ordered.total(change * F.col("cents")),
+        ["moment", "-change", "log_id"],
+        window_payments=ordered.total("change"),
+        window_cents=ordered.total("change * cents"),
     )
-    return totals.where((change == 0) & (F.col("window_cents") >= HIGH_AMOUNT * 100)).select(
-        "log_id", "user_id", F.col("at").alias("event_time"), "window_payments", "window_cents"
+    return totals.where(f"change = 0 AND window_cents >= {HIGH_AMOUNT * 100}").selectExpr(
+        "log_id", "user_id", "moment AS event_time", "window_payments", "window_cents"
     )
 
 
 def duplicate_transactions(
     spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(seconds=60)
 ) -> DataFrame:
-    """Payments submitted again right after succeeding, and whether the bank's check stopped them."""
-    outcome = (
-        F.when(has_status("SUCCESS"), "charged_again")
-        .when(F.col("error_msg_id") == DUPLICATE_CHECK_CODE, "stopped")
-        .otherwise("other")
+    """Payments submitted again right after succeeding, and whether the bank stopped them."""
+    outcome = f"""CASE WHEN {has_status('SUCCESS')} THEN 'charged_again'
+        WHEN error_msg_id = {DUPLICATE_CHECK_CODE} THEN 'stopped' ELSE 'other' END AS outcome"""
+    attempts = _transactions(spark, data_dir).where(IN_USER_HISTORY)
+    paired = ordered.running(
+        attempts.selectExpr("log_id", "user_id", "amount", "event_time", outcome),
+        ["user_id", "amount"],
+        EVENT_ORDER,
+        drop_copies=True,
+        original=ordered.latest("if(outcome = 'charged_again', struct(event_time, log_id), NULL)"),
     )
-    attempts = once_each(
-        user_events(_transactions(spark, data_dir)),
-        "user_id",
-        "amount",
-        "event_time",
-        outcome.alias("outcome"),
-    )
-    success = F.when(F.col("outcome") == "charged_again", F.struct(*EVENT_ORDER))
-    return (
-        ordered.running(attempts, ["user_id", "amount"], EVENT_ORDER, original=ordered.latest(success))
-        .where(F.col("event_time") <= F.col("original.event_time") + within)
-        .withColumn("original_log_id", F.col("original.log_id"))
-        .select("log_id", "user_id", "amount", "original_log_id", "outcome")
+    return paired.where(f"event_time <= {shifted('original.event_time', within)}").selectExpr(
+        "log_id", "user_id", "amount", "original.log_id AS original_log_id", "outcome"
     )
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of amounts per country, to judge the fixed high-amount threshold."""
-    country = F.upper(F.coalesce("country", F.lit(""))).alias("country")
-    shares = [percent / 100 for percent in AMOUNT_PERCENTS]
+    shares = ", ".join(f"{percent} / 100" for percent in AMOUNT_PERCENTS)
+    figures = named(
+        pct=f"array({literals(AMOUNT_PERCENTS)})",
+        amount=f"percentile_approx(amount, array({shares}), {_RANK_ACCURACY})",
+        txn_count="count(*)",
+        high_count=f"count_if(amount >= {HIGH_AMOUNT})",
+    )
     return (
-        once_each(_transactions(spark, data_dir), country, "amount")
+        once_each(_transactions(spark, data_dir), "amount", country="upper(coalesce(country, ''))")
         .groupBy("country")
-        .agg(
-            F.lit(AMOUNT_PERCENTS).alias("pct"),
-            F.percentile_approx("amount", shares, _RANK_ACCURACY).alias("amount"),
-            F.count("*").alias("txn_count"),
-            F.count_if(F.col("amount") >= HIGH_AMOUNT).alias("high_count"),
-        )
-        .select("country", F.inline(F.arrays_zip("pct", "amount")), "txn_count", "high_count")
+        .agg(*figures)
+        .selectExpr("country", "inline(arrays_zip(pct, amount))", "txn_count", "high_count")
     )

@@ -2,17 +2,15 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.functions.text import empty_to_null, has_text
+from latchlog.functions.sql import columns, each, literal, literals, named
 from latchlog.operators import auth_feed
-from latchlog.operators.events import once_each, score_events
+from latchlog.operators.events import IN_USER_HISTORY, once_each, score_events
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import text_field
 from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import materialize, scratch
+from latchlog.storage.workspace import scratch, write_table
 
 CUBE_DIMENSIONS = ("event_day", "hostname", "event_type", "country")
 PATTERN_COLUMNS = ("hostname", "jvm_id", "event_type", "country", "app_url", "ip_address")
@@ -20,86 +18,96 @@ PATTERN_COLUMNS = ("hostname", "jvm_id", "event_type", "country", "app_url", "ip
 
 def risk_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many authentication records, failures and users fall in each risk level."""
-    scored = auth_feed.scored_objects(read_table(spark, data_dir, "auth_stream"), "user_id")
-    totals = scored.groupBy("risk_level").agg(
-        F.count("*").alias("record_count"),
-        F.count_if("is_failed_auth").alias("failed_records"),
-        F.sum("risk_score").alias("score_sum"),
-        F.count_distinct(text_field("user_id")).alias("user_count"),
+    records = read_table(spark, data_dir, "auth_stream")
+    scored = auth_feed.scored_objects(records, user_id=auth_feed.USER_ID)
+    # A row without a score counts nowhere, but makes its level appear.
+    levels = spark.sql(f"SELECT explode(array({literals(LEVEL_FLOORS)})) AS risk_level")
+    totals = named(
+        record_count="count(risk_score)",
+        failed_records="count_if(is_failed_auth)",
+        score_sum="coalesce(sum(risk_score), 0)",
+        user_count="count(DISTINCT user_id)",
+    )
+    return (
+        scored.select("risk_level", "risk_score", "is_failed_auth", "user_id")
+        .unionByName(levels, allowMissingColumns=True)
+        .groupBy("risk_level")
+        .agg(*totals)
     )
-    levels = spark.range(1).select(F.explode(F.lit(list(LEVEL_FLOORS))).alias("risk_level"))
-    return levels.join(F.broadcast(totals), "risk_level", "left").fillna(0)
 
 
 def top_risk_users_daily(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Each day's riskiest users by total score, with the worst event of each."""
-    scored = score_events(read_table(spark, data_dir, "auth_events"))
-    suspicious = once_each(
-        scored.where(F.col("is_suspicious") & has_text("user_id") & F.col("event_time").isNotNull()),
-        "user_id",
-        "event_time",
-        "risk_score",
-        "reasons",
-    )
-    per_user = suspicious.groupBy(F.to_date("event_time").alias("event_day"), "user_id").agg(
-        F.sum("risk_score").alias("score_sum"),
-        F.count("*").alias("suspicious_events"),
-        F.min(F.struct(-F.col("risk_score"), "event_time", "log_id", "reasons")).alias("worst"),
+    scored = score_events(read_table(spark, data_dir, "auth_events").where(IN_USER_HISTORY))
+    totals = named(
+        score_sum="sum(risk_score)",
+        suspicious_events="count(*)",
+        worst="min(struct(-risk_score, event_time, log_id, reasons))",
     )
     # Spark applies a limit on row_number before the shuffle, so no task sees a whole day.
-    ranking = Window.partitionBy("event_day").orderBy(F.desc("score_sum"), "user_id")
+    place = "row_number() OVER (PARTITION BY event_day ORDER BY score_sum DESC, user_id) AS place"
     return (
-        per_user.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= size)
-        .select(
-            "event_day",
-            "place",
-            "user_id",
-            "score_sum",
-            "suspicious_events",
-            F.col("worst.log_id").alias("worst_log_id"),
-            F.col("worst.reasons").alias("worst_reasons"),
+        once_each(scored.where("is_suspicious"), "user_id", "event_time", "risk_score", "reasons")
+        .groupBy(*named(event_day="date(event_time)"), "user_id")
+        .agg(*totals)
+        .selectExpr(
+            *("event_day", place, "user_id", "score_sum", "suspicious_events"),
+            "worst.log_id AS worst_log_id",
+            "worst.reasons AS worst_reasons",
         )
+        .where(f"place <= {size}")
     )
 
 
 def outcome_cube(events: DataFrame) -> DataFrame:
-    """Event, failure and user counts for every subset of the cube's dimensions."""
+    """Event, failure and user counts for every subset of the cube's dimensions.
+
+    An exact count of users in a plain cube would shuffle sixteen copies of its input. Here events
+    are first added up per cell and user, which leaves even the busiest user one row per cell.
+    Each user's cells then meet in one task, where all sixteen subsets are counted in place.
+    """
+    sums = named(**each("sum({})", ["events", "failed", "suspicious", "score"]))
     distinct = once_each(
         score_events(events),
-        F.to_date("event_time").alias("event_day"),
-        "hostname",
-        "event_type",
-        F.upper("country").alias("country"),
-        empty_to_null("user_id").alias("user_id"),
-        "is_failed_auth",
-        "risk_score",
+        *("hostname", "event_type", "is_failed_auth", "risk_score"),
+        event_day="date(event_time)",
+        country="upper(country)",
+        user_id="nullif(user_id, '')",
     )
-    # The cube copies its input sixteen times, so that input is one row per cell and user.
     cells = distinct.groupBy(*CUBE_DIMENSIONS, "user_id").agg(
-        F.count("*").alias("events"),
-        F.count_if("is_failed_auth").alias("failed"),
-        F.count_if(F.col("risk_score") > 0).alias("suspicious"),
-        F.sum("risk_score").alias("score"),
+        *named(
+            events="count(*)",
+            failed="count_if(is_failed_auth)",
+            suspicious="count_if(risk_score > 0)",
+            score="sum(risk_score)",
+        )
     )
-    kept = (F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS)
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.coalesce(empty_to_null(F.concat_ws(",", *kept)), F.lit("all")).alias("grouped_by"),
-        F.sum("events").alias("event_count"),
-        F.sum("failed").alias("failed_events"),
-        F.sum("suspicious").alias("suspicious_events"),
-        F.count_distinct("user_id").alias("user_count"),
-        (F.sum("score") / F.sum("events")).alias("mean_score"),
+    keeps = {name: f"bit_get(subset, {bit}) = 1" for bit, name in enumerate(CUBE_DIMENSIONS)}
+    kept_values = {name: f"if({kept}, {name}, NULL)" for name, kept in keeps.items()}
+    kept_names = ", ".join(f"if({kept}, '{name}', NULL)" for name, kept in keeps.items())
+    return (
+        cells.repartition("user_id")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_DIMENSIONS) - 1})) AS subset")
+        .groupBy("subset", "user_id", *named(**kept_values))
+        .agg(*sums)
+        .groupBy("subset", *CUBE_DIMENSIONS)
+        .agg(*sums, *named(user_count="count(user_id)"))
+        .selectExpr(
+            f"if(subset = 0, 'all', concat_ws(',', {kept_names})) AS grouped_by",
+            *CUBE_DIMENSIONS,
+            "events AS event_count",
+            "failed AS failed_events",
+            "suspicious AS suspicious_events",
+            "user_count",
+            "score / events AS mean_score",
+        )
     )
-    return cube.select("grouped_by", *(name for name in cube.columns if name != "grouped_by"))
 
 
 def auth_outcome_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write dashboard metrics for every combination of day, host, event type and country."""
-    output = output or scratch(spark, "cube").path("metrics")
     cube = outcome_cube(read_table(spark, data_dir, "auth_events"))
-    cube.write.parquet(output)
-    return spark.read.schema(cube.schema).parquet(output)
+    return write_table(cube, output or scratch(spark, "cube").path("metrics"))
 
 
 def failure_patterns(
@@ -112,52 +120,54 @@ def failure_patterns(
     counted by what remains, and only those counts are expanded into combinations.
     """
     scored = score_events(read_table(spark, data_dir, "auth_events"))
-    counts = [F.sum(name).alias(name) for name in ("failed_events", "event_count")]
-    kinds = materialize(
-        once_each(scored, *PATTERN_COLUMNS, "is_failed_auth")
-        .groupBy(*PATTERN_COLUMNS)
-        .agg(F.count_if("is_failed_auth").alias("failed_events"), F.count("*").alias("event_count"))
-    )
-    failed, all_failed = F.col("failed_events"), kinds.agg(F.sum("failed_events")).first()[0] or 0
-    is_frequent = (failed >= least_events) & (failed * 100 >= least_percent * all_failed)
-
-    frequent_values = (
-        kinds.where(failed > 0)
-        .unpivot("failed_events", PATTERN_COLUMNS, "name", "value")
-        .groupBy("name", "value")
-        .agg(counts[0])
-        .where(is_frequent & has_text("value"))
-        .collect()
-    )
-    blanked = (
-        F.when(F.col(name).isin([v.value for v in frequent_values if v.name == name]), F.col(name))
-        for name in PATTERN_COLUMNS
-    )
-    reduced = kinds.groupBy(*(c.alias(n) for c, n in zip(blanked, PATTERN_COLUMNS))).agg(*counts)
+    all_failed, leaders = _leading_failure_values(scored, 100 // least_percent)
+    needed = max(least_events, (all_failed * least_percent + 99) // 100)
+    frequent = {name: ["NULL"] for name in PATTERN_COLUMNS}
+    for name, value, failures in leaders:
+        if failures >= needed:
+            frequent[name].append(literal(value))
+    blanked = {n: f"if({n} IN ({', '.join(values)}), {n}, NULL)" for n, values in frequent.items()}
 
     subsets = [
         list(subset)
         for size in range(1, len(PATTERN_COLUMNS) + 1)
         for subset in combinations(PATTERN_COLUMNS, size)
     ]
-    is_open_or_fixed = ((F.grouping(n) == 1) | F.col(n).isNotNull() for n in PATTERN_COLUMNS)
+    is_pattern = " AND ".join(f"(grouping({n}) = 1 OR {n} IS NOT NULL)" for n in PATTERN_COLUMNS)
     return (
-        reduced.groupingSets(subsets, *PATTERN_COLUMNS)
-        .agg(*counts, F.least(*is_open_or_fixed).alias("is_pattern"))
-        .where(F.col("is_pattern") & is_frequent)
-        .drop("is_pattern")
-        .withColumn("failure_rate", failed / F.col("event_count"))
+        once_each(scored, "is_failed_auth", **blanked)
+        .groupBy(*PATTERN_COLUMNS)
+        .agg(*named(failed_events="count_if(is_failed_auth)", event_count="count(*)"))
+        .groupingSets(subsets, *PATTERN_COLUMNS)
+        .agg(*named(**each("sum({})", ["failed_events", "event_count"]), is_pattern=is_pattern))
+        .where(f"is_pattern AND failed_events >= {needed}")
+        .selectExpr("* EXCEPT (is_pattern)", "failed_events / event_count AS failure_rate")
     )
 
 
+def _leading_failure_values(scored: DataFrame, per_column: int) -> tuple[int, list[tuple]]:
+    """The number of failed events, and (column, value, failures) for each column's top values."""
+    place = "row_number() OVER (PARTITION BY name ORDER BY failures DESC)"
+    rows = (
+        once_each(scored.where("is_failed_auth"), *PATTERN_COLUMNS, overall="'all'")
+        .unpivot([], [*PATTERN_COLUMNS, "overall"], "name", "value")
+        .where("value != ''")
+        .groupBy("name", "value")
+        .agg(*named(failures="count(*)"))
+        .withColumns(columns(place=place))
+        .where(f"place <= {per_column}")
+        .drop("place")
+        .collect()
+    )
+    overall = sum(row.failures for row in rows if row.name == "overall")
+    return overall, [row for row in rows if row.name != "overall"]
+
+
 def error_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the description of its error code, exposing codes that the list lacks."""
     events = once_each(read_table(spark, data_dir, "auth_events"), "error_msg_id")
     codes = read_table(spark, data_dir, "error_codes").where("code != 0")
-    outcome = (
-        F.when(F.zeroifnull("error_msg_id") == 0, "no_error")
-        .when(F.col("error_detail").isNotNull(), "known")
-        .otherwise("unknown")
-    )
+    outcome = """CASE WHEN coalesce(error_msg_id, 0) = 0 THEN 'no_error'
+        WHEN error_detail IS NOT NULL THEN 'known' ELSE 'unknown' END"""
     described = lookup(events, codes.toDF("error_msg_id", "error_detail"), ["error_msg_id"])
-    return described.withColumn("outcome", outcome)
+    return described.withColumns(columns(outcome=outcome))

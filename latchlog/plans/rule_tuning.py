@@ -1,11 +1,11 @@
-"""Reports for those who maintain the risk rules: what fires, what overlaps, and what it is worth."""
+"""Reports for those who maintain the risk rules: what fires, what overlaps, what it is worth."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import columns, literal, named, struct
 from latchlog.operators.events import fraud_labels, once_each, rule_inputs
 from latchlog.operators.rules import (
     STANDARD_RULES,
@@ -26,44 +26,41 @@ def risk_rule_hits(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Each event's score taken apart: one row per rule that fired, with its points and reason."""
-    hits = F.array(
-        *(
-            F.struct(
-                F.lit(rule.name).alias("rule"),
-                rule.awarded().alias("points"),
-                rule.reason().alias("reason"),
-            )
-            for rule in rules
-        )
+    hits = ", ".join(
+        struct({"rule": literal(rule.name), "points": rule.awarded(), "reason": rule.reason()})
+        for rule in rules
     )
-    fired = _inputs(spark, data_dir).select("log_id", F.inline(hits)).where("reason IS NOT NULL")
-    return once_each(fired, "rule", "points", "reason")
+    tried = _inputs(spark, data_dir).selectExpr("log_id", f"inline(array({hits}))")
+    return once_each(tried.where("reason IS NOT NULL"), "rule", "points", "reason")
 
 
 def risk_rule_overlap(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
-    """How often each rule fires alone and with each other rule, to spot redundant ones."""
+    """How often each rule fires alone and with each other rule, to spot redundant ones.
+
+    Events are counted by the set of rules that they fire, and only those counts meet the pairs.
+    """
     rules = sorted(rules, key=lambda rule: rule.name)
-    events = once_each(_inputs(spark, data_dir), fired_bits(rules).alias("fired"))
+    events = once_each(_inputs(spark, data_dir), fired=fired_bits(rules))
     # The added row counts nothing. It makes every pair appear even when there are no events.
-    patterns = events.groupBy("fired").count().union(spark.range(1).select("id", "id"))
+    patterns = events.groupBy("fired").count().union(spark.sql("SELECT 0L, 0L"))
     pairs = ", ".join(
-        f"struct({a} AS a, {b} AS b, {1 << a | 1 << b}L AS pair)"
-        for a, b in combinations_with_replacement(range(len(rules)), 2)
+        struct({"rule_a": literal(a.name), "rule_b": literal(b.name), "pair": f"{i | j}L"})
+        for (i, a), (j, b) in combinations_with_replacement(
+            [(1 << place, rule) for place, rule in enumerate(rules)], 2
+        )
+    )
+    counts = named(
+        both_count="sum(if((fired & pair) = pair, count, 0))",
+        either_count="sum(if((fired & pair) != 0, count, 0))",
+        only_count="sum(if(fired = pair, count, 0))",
     )
-    names, pair = F.lit([rule.name for rule in rules]), F.col("pair")
-    shared = F.col("fired").bitwiseAND(pair)
-    conditions = {
-        "both_count": shared == pair,
-        "either_count": shared != 0,
-        "only_count": F.col("fired") == pair,
-    }
     return (
         patterns.selectExpr("*", f"inline(array({pairs}))")
-        .groupBy(F.get(names, "a").alias("rule_a"), F.get(names, "b").alias("rule_b"))
-        .agg(*(F.sum(F.col("count") * met.cast("int")).alias(n) for n, met in conditions.items()))
-        .withColumn("overlap", F.try_divide("both_count", "either_count"))
+        .groupBy("rule_a", "rule_b")
+        .agg(*counts)
+        .withColumns(columns(overlap="try_divide(both_count, either_count)"))
     )
 
 
@@ -74,14 +71,15 @@ def risk_rule_change_impact(
     new_rules: Sequence[Rule] = STRICT_RULES,
 ) -> DataFrame:
     """How past events would move between risk levels under another rule set."""
-    scores = once_each(
-        _inputs(spark, data_dir), risk_score(old_rules).alias("old"), risk_score(new_rules).alias("new")
+    moves = named(
+        event_count="count(*)",
+        changed_events="count_if(old != new)",
+        score_change="sum(new - old)",
     )
-    old, new = F.col("old"), F.col("new")
-    return scores.groupBy(risk_level(old).alias("old_level"), risk_level(new).alias("new_level")).agg(
-        F.count("*").alias("event_count"),
-        F.count_if(old != new).alias("changed_events"),
-        F.sum(new - old).alias("score_change"),
+    return (
+        once_each(_inputs(spark, data_dir), old=risk_score(old_rules), new=risk_score(new_rules))
+        .groupBy(*named(old_level=risk_level("old"), new_level=risk_level("new")))
+        .agg(*moves)
     )
 
 
@@ -89,28 +87,24 @@ def risk_threshold_backtest(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Precision and recall of every score threshold, measured against analysts' verdicts."""
-    scores = once_each(_inputs(spark, data_dir), risk_score(rules).alias("threshold"))
     labels = fraud_labels(read_table(spark, data_dir, "fraud_reviews"))
-    per_score = (
-        scores.join(labels, "log_id", "left")
-        .groupBy("threshold")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if("label").alias("fraud"),
-            F.count_if(~F.col("label")).alias("honest"),
-        )
-    )
     # These windows see one row per possible score, a few dozen at most.
-    at_or_above = Window.orderBy(F.desc("threshold"))
-    below = at_or_above.rowsBetween(1, Window.unboundedFollowing)
-    caught, false_alarms = F.sum("fraud").over(at_or_above), F.sum("honest").over(at_or_above)
-    missed = F.zeroifnull(F.sum("fraud").over(below))
-    return per_score.select(
-        "threshold",
-        F.sum("events").over(at_or_above).alias("flagged"),
-        caught.alias("true_positives"),
-        false_alarms.alias("false_positives"),
-        missed.alias("false_negatives"),
-        F.try_divide(caught, caught + false_alarms).alias("precision_rate"),
-        F.try_divide(caught, caught + missed).alias("recall_rate"),
+    at_or_above = "OVER (ORDER BY threshold DESC)"
+    counts = named(
+        flagged=f"sum(events) {at_or_above}",
+        true_positives=f"sum(fraud) {at_or_above}",
+        false_positives=f"sum(honest) {at_or_above}",
+        false_negatives=f"sum(fraud) OVER () - sum(fraud) {at_or_above}",
+    )
+    rates = columns(
+        precision_rate="try_divide(true_positives, true_positives + false_positives)",
+        recall_rate="try_divide(true_positives, true_positives + false_negatives)",
+    )
+    return (
+        once_each(_inputs(spark, data_dir), threshold=risk_score(rules))
+        .join(labels, "log_id", "left")
+        .groupBy("threshold")
+        .agg(*named(events="count(*)", fraud="count_if(label)", honest="count_if(NOT label)"))
+        .select("threshold", *counts)
+        .withColumns(rates)
     )

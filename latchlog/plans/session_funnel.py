@@ -1,8 +1,8 @@
 """How far sessions get on the way from signing in to paying and signing out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import columns, each, named
 from latchlog.operators import session_feed
 from latchlog.operators.joins import lookup
 from latchlog.sources.tables import read_table
@@ -10,8 +10,8 @@ from latchlog.storage.workspace import materialize
 
 # Each later stage: which records fit it, and when they must come.
 _STAGES = {
-    "attempted": ("sensitive", "time > signed_in"),
-    "paid": ("sensitive AND status = 'IN'", "time >= attempted"),
+    "attempted": ("is_sensitive", "time > signed_in"),
+    "paid": ("is_sensitive AND status = 'IN'", "time >= attempted"),
     "signed_out": ("status = 'OUT'", "time > paid"),
 }
 
@@ -22,24 +22,20 @@ def session_payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Each stage is the earliest fitting record after the stage before, so a session of any length
     is only ever aggregated and never sorted or gathered.
     """
-    steps = materialize(
-        session_feed.session_steps(read_table(spark, data_dir, "session_stream")).select(
-            "session_id", "time", "status", session_feed.on_sensitive_path().alias("sensitive")
-        )
-    )
+    records = session_feed.session_steps(read_table(spark, data_dir, "session_stream"))
+    steps = materialize(records.select("session_id", "time", "status", "is_sensitive"))
     sessions = steps.groupBy("session_id").agg(
-        F.to_date(F.min("time")).alias("start_day"),
-        F.min(F.when(F.col("status") == "IN", F.col("time"))).alias("signed_in"),
+        *named(start_day="date(min(time))", signed_in="min(if(status = 'IN', time, NULL))")
     )
-    stages = sessions.withColumn("session_count", F.lit(True))
+    stages = sessions.withColumns(columns(session_count="true"))
     reached = sessions.where("signed_in IS NOT NULL")
     for stage, (fits, in_time) in _STAGES.items():
         reached = (
             lookup(steps.where(fits), reached, ["session_id"], "inner")
             .where(in_time)
             .groupBy("session_id", "start_day")
-            .agg(F.min("time").alias(stage))
+            .agg(*named(**{stage: "min(time)"}))
         )
         stages = stages.unionByName(reached, allowMissingColumns=True)
-    counted = ("session_count", "signed_in", *_STAGES)
-    return stages.groupBy("start_day").agg(*(F.count(name).alias(name) for name in counted))
+    counts = each("count({})", ["session_count", "signed_in", *_STAGES])
+    return stages.groupBy("start_day").agg(*named(**counts))

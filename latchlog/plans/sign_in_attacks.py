@@ -3,41 +3,57 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latchlog.functions.text import empty_to_null, has_text
-from latchlog.functions.time import millis_between
+from latchlog.functions.sql import named
+from latchlog.functions.time import hour_start, millis_between, shifted
 from latchlog.operators import ordered
-from latchlog.operators.events import EVENT_ORDER, has_status, once_each, score_events, user_events
+from latchlog.operators.events import (
+    EVENT_ORDER,
+    IN_USER_HISTORY,
+    has_status,
+    once_each,
+    score_events,
+)
 from latchlog.sources.tables import read_table
+from latchlog.storage.workspace import materialize
+
+
+def _user_events(spark: SparkSession, data_dir: str, *statuses: str) -> DataFrame:
+    events = read_table(spark, data_dir, "auth_events")
+    return events.where(f"{IN_USER_HISTORY} AND {has_status(*statuses)}")
 
 
 def password_spray_sources(spark: SparkSession, data_dir: str, least_users: int = 5) -> DataFrame:
     """Addresses that fail against many different users within an hour, and how many got in."""
-    events = user_events(read_table(spark, data_dir, "auth_events"))
-    attempts = once_each(
-        events.where(has_text("ip_address") & has_status("FAILED", "SUCCESS")),
+    failed = has_status("FAILED")
+    # Successes aren't counted, so they lose their identity and collapse before the shuffle.
+    attempts = _user_events(spark, data_dir, "FAILED", "SUCCESS").selectExpr(
         "ip_address",
+        f"{hour_start('event_time')} AS hour_start",
         "user_id",
-        F.date_trunc("hour", "event_time").alias("hour_start"),
-        F.when(has_status("FAILED"), F.col("event_time")).alias("failed_at"),
+        f"if({failed}, log_id, NULL) AS failure",
+        f"if({failed}, event_time, NULL) AS failed_at",
+    )
+    per_user = named(
+        failures="count(DISTINCT failure)",
+        entered="bool_or(failure IS NULL)",
+        first_failure="min(failed_at)",
+        last_failure="max(failed_at)",
     )
-    per_user = attempts.groupBy("ip_address", "hour_start", "user_id").agg(
-        F.count("failed_at").alias("failures"),
-        F.bool_or(F.col("failed_at").isNull()).alias("entered"),
-        F.min("failed_at").alias("first_failure"),
-        F.max("failed_at").alias("last_failure"),
+    per_address = named(
+        failed_users="count(first_failure)",
+        failed_events="sum(failures)",
+        entered_users="count_if(entered)",
+        first_failure="min(first_failure)",
+        last_failure="max(last_failure)",
     )
     return (
-        per_user.groupBy("ip_address", "hour_start")
-        .agg(
-            F.count("first_failure").alias("failed_users"),
-            F.sum("failures").alias("failed_events"),
-            F.count_if("entered").alias("entered_users"),
-            F.min("first_failure").alias("first_failure"),
-            F.max("last_failure").alias("last_failure"),
-        )
-        .where(F.col("failed_users") >= least_users)
+        attempts.where("ip_address != ''")
+        .groupBy("ip_address", "hour_start", "user_id")
+        .agg(*per_user)
+        .groupBy("ip_address", "hour_start")
+        .agg(*per_address)
+        .where(f"failed_users >= {least_users}")
     )
 
 
@@ -45,39 +61,35 @@ def country_hops(
     spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(hours=1)
 ) -> DataFrame:
     """Impossible travel: a user's consecutive successes from two countries in too short a time."""
-    events = user_events(read_table(spark, data_dir, "auth_events"))
-    successes = once_each(
-        events.where(has_status("SUCCESS") & has_text("country")),
-        "user_id",
-        "event_time",
-        F.upper("country").alias("country"),
+    successes = _user_events(spark, data_dir, "SUCCESS").where("country != ''")
+    paired = ordered.running(
+        successes.selectExpr("log_id", "user_id", "event_time", "upper(country) AS country"),
+        ["user_id"],
+        EVENT_ORDER,
+        drop_copies=True,
+        previous=ordered.latest("struct(log_id, country, event_time)"),
     )
-    previous = ordered.latest(F.struct("log_id", "country", "event_time"))
-    return (
-        ordered.running(successes, ["user_id"], EVENT_ORDER, previous=previous)
-        .where(F.col("country") != F.col("previous.country"))
-        .where(F.col("event_time") <= F.col("previous.event_time") + within)
-        .select(
-            "log_id",
-            "user_id",
-            "country",
-            F.col("previous.log_id").alias("previous_log_id"),
-            F.col("previous.country").alias("previous_country"),
-            millis_between("previous.event_time", "event_time").alias("gap_ms"),
-        )
+    too_soon = f"event_time <= {shifted('previous.event_time', within)}"
+    return paired.where(f"country != previous.country AND {too_soon}").selectExpr(
+        "log_id",
+        "user_id",
+        "country",
+        "previous.log_id AS previous_log_id",
+        "previous.country AS previous_country",
+        f"{millis_between('previous.event_time', 'event_time')} AS gap_ms",
     )
 
 
 def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """A known user's first success from an address, and how many other users got there earlier."""
-    events = user_events(read_table(spark, data_dir, "auth_events"))
-    first_uses = (
-        events.where(has_status("SUCCESS") & has_text("ip_address"))
+    first_uses = materialize(
+        _user_events(spark, data_dir, "SUCCESS")
+        .where("ip_address != ''")
         .groupBy("user_id", "ip_address")
-        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"))
-        .select("first.log_id", "user_id", "ip_address", "first.event_time")
+        .agg(*named(earliest="min(struct(event_time, log_id))"))
+        .select("earliest.log_id", "user_id", "ip_address", "earliest.event_time")
     )
-    earlier = ordered.total(F.lit(1))
+    earlier = ordered.total("1")
     by_user = ordered.running(first_uses, ["user_id"], EVENT_ORDER, known_addresses=earlier)
     by_both = ordered.running(by_user, ["ip_address"], EVENT_ORDER, earlier_users=earlier)
     return by_both.where("known_addresses > 0")
@@ -85,33 +97,37 @@ def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a user was locked out: each run of locks, up to the next success."""
-    events = user_events(read_table(spark, data_dir, "auth_events"))
-    turns = once_each(
-        events.where(has_status("LOCKED", "SUCCESS")),
+    turns = _user_events(spark, data_dir, "LOCKED", "SUCCESS").selectExpr(
+        "log_id",
         "user_id",
         "event_time",
-        has_status("LOCKED").alias("locked"),
-        F.when(has_status("LOCKED"), empty_to_null("ip_address")).alias("locked_from"),
+        f"{has_status('LOCKED')} AS locked",
+        f"if({has_status('LOCKED')} AND ip_address != '', ip_address, NULL) AS locked_from",
     )
-    locked = F.col("locked")
     # A run of locks and the success that ends it have the same number of successes before them.
-    episodes = (
-        ordered.running(turns, ["user_id"], EVENT_ORDER, successes=ordered.total(~locked))
-        .groupBy("user_id", "successes")
-        .agg(
-            F.min(F.when(locked, F.struct(*EVENT_ORDER))).alias("first"),
-            F.max(F.when(~locked, F.col("event_time"))).alias("unlocked_at"),
-            F.count_if(locked).alias("locked_events"),
-            F.count_distinct("locked_from").alias("address_count"),
-        )
-        .where("locked_events > 0")
+    counted = ordered.running(
+        turns,
+        ["user_id"],
+        EVENT_ORDER,
+        drop_copies=True,
+        successes=ordered.total("NOT locked"),
+        follows_lock=ordered.latest("locked"),
+    )
+    figures = named(
+        opening="min(if(locked, struct(event_time, log_id), NULL))",
+        unlocked_at="max(if(locked, NULL, event_time))",
+        locked_events="count_if(locked)",
+        address_count="count(DISTINCT locked_from)",
+    )
+    episodes = counted.where("locked OR follows_lock").groupBy("user_id", "successes").agg(*figures)
+    numbered = ordered.running(
+        materialize(episodes), ["user_id"], ["successes"], earlier=ordered.total("1")
     )
-    numbered = ordered.running(episodes, ["user_id"], ["successes"], earlier=ordered.total(F.lit(1)))
-    return numbered.select(
+    return numbered.selectExpr(
         "user_id",
-        (F.col("earlier") + 1).alias("episode_no"),
-        F.col("first.log_id").alias("first_log_id"),
-        F.col("first.event_time").alias("locked_at"),
+        "earlier + 1 AS episode_no",
+        "opening.log_id AS first_log_id",
+        "opening.event_time AS locked_at",
         "unlocked_at",
         "locked_events",
         "address_count",
@@ -120,32 +136,30 @@ def lockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids used by several users or from several addresses: hijacked or shared sessions."""
-    events = once_each(
-        score_events(read_table(spark, data_dir, "auth_events")),
-        F.array_distinct("session_ids").alias("session_ids"),
-        empty_to_null("user_id").alias("user_id"),
-        empty_to_null("ip_address").alias("ip_address"),
-        "event_time",
-        "risk_score",
+    visit = ("session_ids", "user_id", "ip_address")
+    scored = score_events(read_table(spark, data_dir, "auth_events"))
+    per_visit = named(
+        events="count(*)",
+        first_seen="min(event_time)",
+        last_seen="max(event_time)",
+        max_score="max(risk_score)",
     )
-    # A visit's events repeat the same list, so they are added up before it is exploded.
-    visits = events.groupBy("session_ids", "user_id", "ip_address").agg(
-        F.count("*").alias("events"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.max("risk_score").alias("max_score"),
+    per_session = named(
+        event_count="sum(events)",
+        user_count="count(DISTINCT nullif(user_id, ''))",
+        address_count="count(DISTINCT nullif(ip_address, ''))",
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+        max_score="max(max_score)",
     )
+    # A visit's events repeat the same list, so they are added up before it is exploded.
     return (
-        visits.withColumn("session_id", F.explode("session_ids"))
-        .where(has_text("session_id"))
+        once_each(scored, *visit, "event_time", "risk_score")
+        .groupBy(*visit)
+        .agg(*per_visit)
+        .selectExpr("*", "explode(array_distinct(session_ids)) AS session_id")
+        .where("session_id != ''")
         .groupBy("session_id")
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("ip_address").alias("address_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("max_score").alias("max_score"),
-        )
+        .agg(*per_session)
         .where("user_count > 1 OR address_count > 1")
     )

@@ -1,9 +1,10 @@
 """Reports on the streams and topics themselves: deliveries, load and offsets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import columns, each, named
 from latchlog.functions.text import decode_utf8
+from latchlog.functions.time import hour_start
 from latchlog.operators import ordered
 from latchlog.sources.tables import read_both_feeds, read_table
 
@@ -12,76 +13,78 @@ PARTITION = ["topic", "partition_no"]
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records attempted, sent and failed per batch, per run of the sender and in total."""
-    receipts = read_table(spark, data_dir, "put_receipts")
+    per_batch = named(
+        attempted="count(*)",
+        sent="count_if(is_sent)",
+        failed="count_if(NOT is_sent)",
+        first_record_no="min(record_no)",
+        last_record_no="max(record_no)",
+    )
+    totals = named(
+        **each("coalesce(sum({}), 0)", ["attempted", "sent", "failed"]),
+        first_record_no="min(first_record_no)",
+        last_record_no="max(last_record_no)",
+    )
     batches = (
-        receipts.select("run_id", "batch_no", "record_no", F.isnull("error_code").alias("is_sent"))
+        read_table(spark, data_dir, "put_receipts")
+        .selectExpr("run_id", "batch_no", "record_no", "error_code IS NULL AS is_sent")
         .distinct()
         .groupBy("run_id", "batch_no")
-        .agg(
-            F.count("*").alias("attempted"),
-            F.count_if("is_sent").alias("sent"),
-            F.count_if(~F.col("is_sent")).alias("failed"),
-            F.min("record_no").alias("first_record_no"),
-            F.max("record_no").alias("last_record_no"),
-        )
+        .agg(*per_batch)
     )
-    totals = [
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("attempted", "sent", "failed")),
-        F.min("first_record_no").alias("first_record_no"),
-        F.max("last_record_no").alias("last_record_no"),
-    ]
     # Unlike a rollup, this gives a total even when there are no receipts.
-    coarser = {"run": batches.groupBy("run_id").agg(*totals), "total": batches.agg(*totals)}
-    summary = batches.select(F.lit("batch").alias("grain"), "*")
-    for grain, rows in coarser.items():
-        summary = summary.unionByName(rows.withColumn("grain", F.lit(grain)), allowMissingColumns=True)
-    return summary
+    runs = batches.groupBy("run_id").agg(*totals).withColumns(columns(grain="'run'"))
+    overall = batches.agg(*totals).withColumns(columns(grain="'total'"))
+    return (
+        batches.selectExpr("'batch' AS grain", "*")
+        .unionByName(runs, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
+    )
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were acknowledged but never arrived, or arrived without an acknowledgement."""
-    acknowledged = (
+    arrived = read_table(spark, data_dir, "auth_stream").select("seq_no", "arrived_at")
+    return (
         read_table(spark, data_dir, "put_receipts")
         .where("seq_no IS NOT NULL AND error_code IS NULL")
         .groupBy("seq_no")
-        .agg(F.min("sent_at").alias("sent_at"))
-    )
-    arrived = read_table(spark, data_dir, "auth_stream").select("seq_no", "arrived_at")
-    finding = F.when(F.isnull("arrived_at"), "lost").otherwise("unacknowledged")
-    return (
-        acknowledged.join(arrived, "seq_no", "full")
+        .agg(*named(sent_at="min(sent_at)"))
+        .join(arrived, "seq_no", "full")
         .where("sent_at IS NULL OR arrived_at IS NULL")
-        .select("seq_no", finding.alias("finding"), F.coalesce("sent_at", "arrived_at").alias("seen_at"))
+        .selectExpr(
+            "seq_no",
+            "if(arrived_at IS NULL, 'lost', 'unacknowledged') AS finding",
+            "coalesce(sent_at, arrived_at) AS seen_at",
+        )
     )
 
 
 def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bytes per shard and hour, with the busiest second and the busiest routing key."""
     shard_hour = ["feed", "shard_id", "hour_start"]
-    records = read_both_feeds(spark, data_dir).withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+    hours = columns(hour_start=hour_start("arrived_at"))
+    records = read_both_feeds(spark, data_dir).withColumns(hours)
     volumes = (
-        records.groupBy(*shard_hour, F.unix_seconds("arrived_at"))
-        .agg(F.sum(F.zeroifnull(F.octet_length("payload"))).alias("bytes"))
+        records.groupBy(*shard_hour, *named(second="date_trunc('second', arrived_at)"))
+        .agg(*named(bytes="sum(coalesce(octet_length(payload), 0))"))
         .groupBy(*shard_hour)
-        .agg(F.sum("bytes").alias("payload_bytes"), F.max("bytes").alias("peak_second_bytes"))
+        .agg(*named(payload_bytes="sum(bytes)", peak_second_bytes="max(bytes)"))
     )
-    keys = (
-        records.groupBy(*shard_hour, "partition_key")
-        .count()
-        .groupBy(*shard_hour)
-        .agg(
-            F.sum("count").alias("record_count"),
-            F.min(F.struct(-F.col("count"), "partition_key"))["partition_key"].alias("top_key"),
-            F.max("count").alias("top_key_records"),
+    per_key = records.groupBy(*shard_hour, "partition_key").agg(*named(records="count(*)"))
+    keys = per_key.groupBy(*shard_hour).agg(
+        *named(
+            record_count="sum(records)",
+            top_key="min(struct(-records, partition_key)).partition_key",
+            top_key_records="max(records)",
         )
     )
-    feed_records = F.sum("record_count").over(Window.partitionBy("feed", "hour_start"))
-    return keys.join(volumes, shard_hour).select(
+    return keys.join(volumes, shard_hour).selectExpr(
         *shard_hour,
         "record_count",
         "payload_bytes",
         "peak_second_bytes",
-        (F.col("record_count") / feed_records).alias("record_share"),
+        "record_count / sum(record_count) OVER (PARTITION BY feed, hour_start) AS record_share",
         "top_key",
         "top_key_records",
     )
@@ -94,34 +97,36 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         messages.select(*PARTITION, "offset_no", "produced_at"),
         PARTITION,
         ["offset_no"],
-        previous_offset=ordered.latest(F.col("offset_no")),
-        previous_time=ordered.latest(F.col("produced_at")),
+        previous_offset=ordered.greatest("offset_no"),
+        previous_time=ordered.latest("produced_at"),
     )
-    skipped = F.zeroifnull(F.col("offset_no") - F.col("previous_offset") - 1)
+    skipped = "coalesce(offset_no - previous_offset - 1, 0)"
     sequence = neighbours.groupBy(*PARTITION).agg(
-        F.count("*").alias("message_count"),
-        F.min("offset_no").alias("first_offset"),
-        F.max("offset_no").alias("last_offset"),
-        F.count_if(skipped > 0).alias("gaps"),
-        F.max(skipped).alias("largest_gap"),
-        F.sum(skipped).alias("missing_offsets"),
-        F.count_if(F.col("produced_at") < F.col("previous_time")).alias("time_reversals"),
+        *named(
+            message_count="count(*)",
+            first_offset="min(offset_no)",
+            last_offset="max(offset_no)",
+            gaps=f"count_if({skipped} > 0)",
+            largest_gap=f"max({skipped})",
+            missing_offsets=f"sum({skipped})",
+            time_reversals="count_if(produced_at < previous_time)",
+        )
+    )
+    contents = messages.drop("offset_no").distinct()
+    originals = contents.groupBy(*PARTITION).agg(*named(originals="count(*)"))
+    return sequence.join(originals, PARTITION).selectExpr(
+        "* EXCEPT (originals)", "message_count - originals AS resends"
     )
-    # Values are compared by their SHA-256 digests, which keeps long ones out of the shuffle.
-    contents = messages.select(*PARTITION, "produced_at", "msg_key", F.unhex(F.sha2("msg_value", 256)))
-    originals = contents.distinct().groupBy(*PARTITION).count()
-    audit = sequence.join(originals, PARTITION)
-    return audit.withColumn("resends", F.col("message_count") - F.col("count")).drop("count")
 
 
 def topic_peek(spark: SparkSession, data_dir: str, count: int = 5, width: int = 300) -> DataFrame:
     """The first few messages of each topic, decoded and shortened, to see what it carries."""
     # Spark applies a limit on row_number before the shuffle, so no task sees a whole topic.
-    place = F.row_number().over(Window.partitionBy("topic").orderBy("partition_no", "offset_no"))
-    preview = F.substring(decode_utf8("msg_value"), 1, width).alias("preview")
+    place = "row_number() OVER (PARTITION BY topic ORDER BY partition_no, offset_no)"
+    preview = f"substring({decode_utf8('msg_value')}, 1, {width}) AS preview"
     return (
         read_table(spark, data_dir, "topic_messages")
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .select("topic", "place", "partition_no", "offset_no", preview)
+        .withColumns(columns(place=place))
+        .where(f"place <= {count}")
+        .selectExpr("topic", "place", "partition_no", "offset_no", preview)
     )

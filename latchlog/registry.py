@@ -5,7 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.jobs import cleaning, compaction, daily_archive, history, publishing, unified_log
-from latchlog.learning import behaviour, forecast, fraud, session_paths, templates
+from latchlog.learning import (
+    anomalies,
+    forecast,
+    fraud,
+    peer_groups,
+    rule_weights,
+    session_paths,
+    templates,
+)
 from latchlog.plans import (
     documents,
     feed_quality,
@@ -20,9 +28,9 @@ from latchlog.plans import (
 )
 from latchlog.sources import synthetic, tables
 from latchlog.streaming import (
-    activity,
     alert_correlation,
     alert_suppression,
+    failure_bursts,
     failure_streaks,
     forwarding,
     heavy_addresses,
@@ -30,7 +38,9 @@ from latchlog.streaming import (
     risk_scoring,
     risk_tables,
     session_alerts,
+    silent_hosts,
     topics,
+    user_sessions,
 )
 
 TableQuery = Callable[[SparkSession, str], DataFrame]
@@ -49,11 +59,11 @@ _QUERIES: tuple[TableQuery, ...] = (
     publishing.session_publish_job,
     unified_log.unified_auth_log,
     unified_log.alert_last_risk,
-    behaviour.user_behaviour_clusters,
-    behaviour.event_anomaly_scores,
+    peer_groups.user_behaviour_clusters,
+    anomalies.event_anomaly_scores,
     forecast.traffic_forecast,
     fraud.fraud_classifier,
-    fraud.rule_weight_fit,
+    rule_weights.rule_weight_fit,
     session_paths.session_path_surprise,
     templates.log_template_mining,
     documents.auth_rule_inputs,
@@ -98,9 +108,9 @@ _QUERIES: tuple[TableQuery, ...] = (
     synthetic.synth_session_logs,
     synthetic.synth_transactions,
     tables.remote_table_preview,
-    activity.stream_failure_bursts,
-    activity.stream_user_sessions,
-    activity.stream_silent_hosts,
+    failure_bursts.stream_failure_bursts,
+    user_sessions.stream_user_sessions,
+    silent_hosts.stream_silent_hosts,
     alert_correlation.stream_alert_correlation,
     alert_suppression.stream_alert_suppression,
     failure_streaks.stream_success_after_failures,

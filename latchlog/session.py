@@ -1,11 +1,15 @@
 """The Spark settings that the library relies on."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results, or the handling of hot keys, depend on these, so they are always applied.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,18 +18,18 @@ REQUIRED_SETTINGS = {
 # Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets longer methods, which is slower than not generating them at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task whose rows go to a few folders needn't sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Task counts whose defaults suit a cluster. On one machine they follow its cores instead.
-LOCAL_TASK_COUNTS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -33,12 +37,31 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to divide a step among."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
+def _local_settings(cores: int) -> dict[str, str]:
+    """Replacements for defaults that suit a cluster but slow a single machine down."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+        # The local file system keeps checksums of its own.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Every source calls this."""
     preferred = dict(PREFERRED_SETTINGS)
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        preferred.update(dict.fromkeys(LOCAL_TASK_COUNTS, cores))
+        preferred |= _local_settings(spark.sparkContext.defaultParallelism)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -48,7 +71,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(
-    app_name: str = "latchlog", master: str | None = None, settings: dict[str, str] | None = None
+    app_name: str = "latchlog",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(
@@ -62,3 +87,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

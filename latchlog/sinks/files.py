@@ -1,21 +1,23 @@
 """Folders that files are appended to, exactly once per load.
 
-A load is first written to a hidden staging folder. A note then records where each file belongs,
-and only after that are the files moved there. Repeating a load finishes any moves left over and
-writes nothing again. The result is a plain folder of finished files that any tool can read,
-which Spark's own file sink doesn't give, as it also can't name files or bound their bytes.
+Spark first writes a load into a hidden staging folder. A note then records where each file
+belongs, and only after that are the files moved there. Repeating a load finishes any moves left
+over and writes nothing again. The result is a plain folder of finished files that any tool can
+read, which Spark's own file sink doesn't give, as it also can't name files or bound their bytes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import named
 from latchlog.sources.archive import read_lines
 from latchlog.storage.folder import Folder
-from latchlog.storage.tables import Load, no_rows
+from latchlog.storage.frames import no_rows
+from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
 MAX_FILE_BYTES = 128 << 20
@@ -26,6 +28,7 @@ class AppendSink(ABC):
     """The staging and publishing that every folder of files shares."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.folder = Folder(spark, location)
         self.folder.make()
 
@@ -34,14 +37,13 @@ class AppendSink(ABC):
         """Write the rows, and map each file's name in ``staging`` to its name in the folder."""
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        note = f"_loads/{load.writer}/{load.number}.json"
+        note = f"_loads/{load.writer}-{load.number}.json"
         if self.folder.exists(note):
             moves = self.folder.read_note(note)
             self._publish({name: to for name, to in moves.items() if self.folder.exists(name)})
             return
-        staging = Workspace(self.folder.spark, self.folder.uri, "_staging")
-        stem = f"{load.number:06d}-{staging.name[-16:]}"
-        staged = self._stage(rows, staging, stem)
+        staging = Workspace(self.spark, self.folder.uri, "_staging")
+        staged = self._stage(rows, staging, stem=f"{load.number:06d}-{staging.name[-16:]}")
         moves = {f"{staging.name}/{name}": to for name, to in staged.items()}
         self.folder.write_note(note, moves)
         self._publish(moves)
@@ -67,14 +69,17 @@ class TableSink(AppendSink):
         names = staging.find("rows/*/part-*" if self.partition_by else "rows/part-*")
         return {name: name.removeprefix("rows/") for name in names}
 
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """The whole table, or the folders of some values without listing the others."""
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        if partitions is None:
-            return reader.parquet(self.folder.uri)
-        names = [f"{self.partition_by[0]}={value}" for value in partitions]
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder.uri)
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The folders of some values, without listing the others."""
+        names = (f"{self.partition_by[0]}={value}" for value in values)
         paths = [self.folder.path(name) for name in names if self.folder.exists(name)]
-        return reader.parquet(*paths) if paths else no_rows(self.folder.spark, self.schema)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*paths)
 
 
 class LineSink(AppendSink):
@@ -101,37 +106,34 @@ class LineSink(AppendSink):
         self.lines_per_file = max(max_file_bytes // typical_line_bytes, 1)
 
     def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
-        piece, folder = (
-            F.col(name).cast("string") if name in rows.columns else F.lit("")
-            for name in ("piece", "folder")
-        )
-        grouped = rows.select("value", F.concat(piece, F.lit("@"), folder).alias("group"))
-        sizes = self._write(grouped, staging, "whole")
+        piece, folder = (name if name in rows.columns else "''" for name in ("piece", "folder"))
+        targeted = rows.select("value", *named(target=f"concat(string({piece}), '@', {folder})"))
+        sizes = self._write(targeted, staging, "whole")
         too_large = [name for name, size in sizes.items() if size > self.max_file_bytes]
         names = [name for name, size in sizes.items() if size <= self.max_file_bytes]
         if too_large:
             names += self._write(self._divided(staging, too_large), staging, "divided")
         return {name: self._final_name(name, f"{stem}-{n:05d}") for n, name in enumerate(names)}
 
-    def _write(self, grouped: DataFrame, staging: Workspace, name: str) -> dict[str, int]:
-        writer = grouped.write.option("maxRecordsPerFile", self.lines_per_file)
-        writer.partitionBy("group").text(staging.path(name), compression="none", lineSep="\n")
+    def _write(self, targeted: DataFrame, staging: Workspace, name: str) -> dict[str, int]:
+        writer = targeted.write.option("maxRecordsPerFile", self.lines_per_file)
+        writer.partitionBy("target").text(staging.path(name), compression="none", lineSep="\n")
         return staging.find(f"{name}/*/part-*")
 
     def _divided(self, staging: Workspace, names: list[str]) -> DataFrame:
         """Regroup files' lines by the half-limit stretch they start in; longer lines go alone."""
         half = max(self.max_file_bytes // 2, 1)
         paths = [staging.path(name) for name in names]
-        lines = read_lines(staging.spark, paths, "group string", staging.path("whole")).select(
+        lines = read_lines(self.spark, paths, "target string", staging.path("whole"), exact=True)
+        measured = lines.selectExpr(
             "value",
-            "group",
-            F.substring_index("file", "/", -1).alias("file"),
-            F.monotonically_increasing_id().alias("place"),
-            (F.octet_length("value") + 1).alias("size"),
+            "target",
+            "substring_index(file, '/', -1) AS file",
+            "octet_length(value) + 1 AS size",
         )
-        end = F.sum("size").over(Window.partitionBy("group", "file").orderBy("place"))
-        stretch = F.when(F.col("size") > half, -end).otherwise(F.floor((end - F.col("size")) / half))
-        return lines.select("value", F.concat_ws("_", "file", stretch, "group").alias("group"))
+        end = "sum(size) OVER (PARTITION BY target, file ORDER BY value ROWS UNBOUNDED PRECEDING)"
+        stretch = f"if(size > {half}, -{end}, ({end} - size) div {half})"
+        return measured.select("value", *named(target=f"concat_ws('_', file, {stretch}, target)"))
 
     def _final_name(self, staged: str, stem: str) -> str:
         folder = unquote(staged.split("/")[1]).partition("@")[2]

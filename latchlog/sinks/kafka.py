@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latchlog.sinks.files import TableSink
 from latchlog.sources.kafka import Brokers
 from latchlog.storage.folder import Folder
-from latchlog.storage.tables import Load
+from latchlog.storage.loads import Load
 
 MESSAGE_SCHEMA = "topic string, key binary, value binary"
 

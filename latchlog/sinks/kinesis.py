@@ -6,16 +6,13 @@ The client is injected: ``connect`` returns an object with the calls ``describe_
 
 import logging
 import sys
-import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Tasks then carry this module's code, and executors need no copy of the package.
@@ -25,7 +22,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SIZE, MAX_BATCH_SIZE = 25, 500
 DEFAULT_KEY = "default-partition"
-_REPLY_FIELDS = {"shard_id": "ShardId", "sequence_no": "SequenceNumber", "error_code": "ErrorCode"}
+REPLY_SCHEMA = "shard_id string, sequence_no string, error_code string"
+_REPLY_KEYS = {"shard_id": "ShardId", "sequence_no": "SequenceNumber", "error_code": "ErrorCode"}
 
 
 class Delivery(NamedTuple):
@@ -56,28 +54,24 @@ class Publisher:
         except Exception as problem:
             raise ConnectionError(f"stream {self.stream_name} is not reachable") from problem
 
-    def publish(self, records: DataFrame, receipts: str) -> Delivery:
-        """Offer each row's ``data`` under its ``partition_key``, and write one receipt per row.
+    def sending(self, records: DataFrame) -> DataFrame:
+        """Receipts that, when computed, offer each row's ``data`` under its ``partition_key``.
 
         A receipt has the row's other columns, the service's reply and ``accepted``. A refused
         record or a failed call is logged and not tried again, and the run goes on. Only a task
         that Spark has to repeat sends its records again.
         """
-        kept = records.drop("data").schema.toDDL()
-        replies = ", ".join(f"{name} string" for name in _REPLY_FIELDS)
-        totals = Observation()
-        rows = (
-            records.mapInArrow(self._send_partition, f"{kept}, {replies}")
-            .withColumn("accepted", F.col("sequence_no").isNotNull())
-            .observe(
-                totals,
-                F.count("*").alias("attempted"),
-                F.count("sequence_no").alias("sent"),
-                F.count("error_code").alias("failed"),
-            )
-        )
         if not self.dry_run:
             self.check_reachable()
+        kept = records.drop("data").schema.toDDL()
+        replies = records.mapInArrow(self._send_partition, f"{kept}, {REPLY_SCHEMA}")
+        return replies.selectExpr("*", "sequence_no IS NOT NULL AS accepted")
+
+    def publish(self, records: DataFrame, receipts: str) -> Delivery:
+        """Send the records, and write their receipts as a new table."""
+        totals = Observation()
+        counts = ("count(*) attempted", "count(sequence_no) sent", "count(error_code) failed")
+        rows = self.sending(records).observe(totals, *map(F.expr, counts))
         rows.write.parquet(receipts)
         log.info("published to %s: %s", self.stream_name, totals.get)
         return Delivery(rows.sparkSession.read.schema(rows.schema).parquet(receipts), **totals.get)
@@ -94,7 +88,7 @@ class Publisher:
             if errors:
                 log.warning("%d sends to %s failed: %s", len(errors), self.stream_name, set(errors))
             receipts = batch.drop_columns(["data"])
-            for name, key in _REPLY_FIELDS.items():
+            for name, key in _REPLY_KEYS.items():
                 values = pa.array([reply.get(key) for reply in replies], pa.string())
                 receipts = receipts.append_column(name, values)
             yield receipts
@@ -112,67 +106,3 @@ class Publisher:
                 replies = [{"ErrorCode": type(problem).__name__}] * len(keyed)
         answers = iter(replies)
         return [next(answers) if r["PartitionKey"] else {"ErrorCode": "NO_KEY"} for r in records]
-
-
-@dataclass(frozen=True)
-class FolderService:
-    """A shared folder that stands in for the stream service, to rehearse a publishing job.
-
-    ``refuses`` picks the records to turn down, so that a rehearsal can include failures.
-    """
-
-    location: str
-    refuses: Callable[[bytes], Any] | None = None
-    run: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def connect(self) -> "_FolderClient":
-        return _FolderClient(self)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records that the service holds."""
-        return spark.read.schema("PartitionKey string, Data binary").parquet(self.location)
-
-
-class _FolderClient:
-    """Keeps a task's records in one file, which a repeat of the task replaces."""
-
-    schema = pa.schema([("PartitionKey", pa.string()), ("Data", pa.binary())])
-    records_per_write = 10_000
-
-    def __init__(self, service: FolderService):
-        self.service = service
-        self.files, self.folder = FileSystem.from_uri(service.location)
-        self.draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        self.writer: pq.ParquetWriter | None = None
-        self.pending: list[dict] = []
-        self.taken = 0
-
-    def describe_stream_summary(self, **request: Any) -> dict:
-        self.files.create_dir(self.folder)
-        return {"StreamDescriptionSummary": {"StreamStatus": "ACTIVE", **request}}
-
-    def put_records(self, **request: Any) -> dict:
-        replies = [self._take(record) for record in request["Records"]]
-        if len(self.pending) >= self.records_per_write:
-            self._flush()
-        return {"Records": replies}
-
-    def close(self) -> None:
-        self._flush()
-        self.writer.close()
-        task = TaskContext.get()
-        name = f"{self.service.run}-{task.stageId()}-{task.partitionId()}.parquet"
-        self.files.move(self.draft, f"{self.folder}/{name}")
-
-    def _take(self, record: dict) -> dict:
-        if self.service.refuses and self.service.refuses(record["Data"]):
-            return {"ErrorCode": "REFUSED"}
-        self.pending.append(record)
-        self.taken += 1
-        shard = f"shard-{TaskContext.get().partitionId():03d}"
-        return {"ShardId": shard, "SequenceNumber": str(self.taken)}
-
-    def _flush(self) -> None:
-        self.writer = self.writer or pq.ParquetWriter(self.draft, self.schema, self.files)
-        self.writer.write_table(pa.Table.from_pylist(self.pending, self.schema))
-        self.pending = []

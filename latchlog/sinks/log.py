@@ -1,26 +1,20 @@
 """Log outputs, for lines that operators read and search."""
 
 from collections.abc import Iterator
-from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from latchlog.sinks.files import LineSink
-from latchlog.storage.tables import Load
+from latchlog.storage.loads import Load, Sink
 
 CONSOLE = "console"
 
 
-class Sink(Protocol):
-    """Anything that takes the rows of a load."""
-
-    def write(self, rows: DataFrame, load: Load) -> None: ...
-
-
 class ConsoleLog:
     """Prints each line where it was computed, so that it lands in that executor's log.
 
-    A load that is repeated after a failure is printed again.
+    Spark's console sink would gather the whole batch in one process and show only its first
+    rows. A load that is repeated after a failure is printed again.
     """
 
     def write(self, rows: DataFrame, load: Load) -> None:

@@ -3,41 +3,75 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from latchlog.functions.sql import columns, named
+from latchlog.operators.joins import lookup
 from latchlog.session import configure
 from latchlog.storage.folder import Folder
-from latchlog.storage.tables import no_rows
+from latchlog.storage.frames import no_rows
 
 # Declared as text, so that month=01 doesn't come back as the number 1.
 DAILY_COLUMNS = "year string, month string, day string"
 HOURLY_COLUMNS = "bucket string"
 
+_ORIGIN = {
+    "file": "_metadata.file_path",
+    "file_bytes": "_metadata.file_size",
+    "block_start": "_metadata.file_block_start",
+}
+_ORIGIN_COLUMNS = "file string, file_bytes bigint, block_start bigint"
+
 
 def read_lines(
     spark: SparkSession,
     paths: list[str],
     folder_columns: str = "",
     root: str | None = None,
-    keep_byte_order_marks: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """The lines in files or folders, as ``value`` with the ``file`` and its ``file_bytes``.
 
     ``folder_columns`` declares the columns in the folder names below the paths, or below ``root``.
-    Only a line feed ends a line. Spark's line reader drops a byte order mark at the very start of
-    a file. Keeping it means reading each file in one piece, which the sinks' size limit allows.
+    Only a line feed ends a line. ``exact`` also keeps byte order marks, for one more scan.
     """
-    schema = ", ".join(filter(None, ["value string", folder_columns]))
+    schema = _line_schema(folder_columns)
     if not paths:
-        return no_rows(spark, f"{schema}, file string, file_bytes bigint")
+        return no_rows(spark, f"{schema}, {_ORIGIN_COLUMNS}")
     reader = configure(spark).read.schema(schema).options(**({"basePath": root} if root else {}))
-    text = reader.text(paths, wholetext=keep_byte_order_marks, lineSep="\n").withColumns(
-        {"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
+    lines = reader.text(paths, lineSep="\n").withColumns(columns(**_ORIGIN))
+    return with_byte_order_marks(lines) if exact else lines
+
+
+def stream_lines(spark: SparkSession, archive: str, folder_columns: str) -> DataFrame:
+    """As ``read_lines``, for the files of an archive as they appear."""
+    reader = configure(spark).readStream.schema(_line_schema(folder_columns))
+    return reader.text(archive, lineSep="\n").withColumns(columns(**_ORIGIN))
+
+
+def _line_schema(folder_columns: str) -> str:
+    return ", ".join(filter(None, ["value string", folder_columns]))
+
+
+def with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Put back the U+FEFF that Spark's line reader drops from the very start of a file.
+
+    Such a file gives itself away by being longer than the lines that were read from it.
+    """
+    files = lines.groupBy("file").agg(
+        *named(unread="max(file_bytes) - sum(octet_length(value) + 1)")
+    )
+    marked = files.where("unread > 0")
+    if marked.isEmpty():
+        return lines
+    numbered = lines.withColumns(columns(number="monotonically_increasing_id()"))
+    first_lines = (
+        lookup(numbered.where("block_start = 0"), marked, ["file"], "left_semi")
+        .groupBy(*(name for name in lines.columns if name != "value"))
+        .agg(*named(value="min_by(value, number)"))
+        .select(lines.columns)
     )
-    if not keep_byte_order_marks:
-        return text
-    content = F.substring("value", 1, F.length("value") - 1)
-    return text.where("value != ''").withColumn("value", F.explode(F.split(content, "\n")))
+    restored = first_lines.withColumns(columns(value="concat(string(x'EFBBBF'), value)"))
+    return lines.exceptAll(first_lines).union(restored)
 
 
 def daily_folders(spark: SparkSession, archive: str) -> dict[dt.date, str]:
@@ -56,4 +90,5 @@ def read_documents(
     schema = f"{schema}, {DAILY_COLUMNS}"
     if not paths:
         return no_rows(spark, schema)
-    return configure(spark).read.schema(schema).option("basePath", archive).json(paths, lineSep="\n")
+    reader = configure(spark).read.schema(schema).option("basePath", archive)
+    return reader.json(paths, lineSep="\n")

@@ -4,16 +4,20 @@ import logging
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+
+from latchlog.functions.sql import named
+from latchlog.storage.frames import few_rows
 
 log = logging.getLogger(__name__)
 
 MISSING = "N/A"
-DATABASE_SCHEMA = "database_name string, location string, description string, catalog_id string"
+DATABASE_SCHEMA = (
+    "database_name string, status string, location string, description string, catalog_id string"
+)
 INVENTORY_SCHEMA = (
     "requested string, table_name string, database_name string, status string, ordinal int,"
     " table_total int, row_count bigint, table_type string, table_location string"
@@ -31,7 +35,6 @@ class Request(NamedTuple):
 
 
 class Finding(NamedTuple):
-    requested: str
     table_name: str = MISSING
     database_name: str = MISSING
     status: str = "ok"
@@ -46,11 +49,16 @@ def status_of(problem: Exception) -> str:
     """'denied', 'not_found' or 'error'."""
     text = f"{type(problem).__name__}: {problem}"
     log.warning("catalog probe failed: %s", text.partition("\n")[0])
-    return "denied" if _DENIED.search(text) else "not_found" if _NOT_FOUND.search(text) else "error"
+    if _DENIED.search(text):
+        return "denied"
+    return "not_found" if _NOT_FOUND.search(text) else "error"
 
 
 class Inventory:
-    """Probes one catalog of the session, by default the current one."""
+    """Probes one catalog of the session, by default the current one.
+
+    Finding out what fails is the point, so a failure becomes a status and never stops the probe.
+    """
 
     def __init__(self, spark: SparkSession, catalog: str | None = None):
         self.spark = spark
@@ -59,45 +67,47 @@ class Inventory:
     def databases(self) -> DataFrame:
         """Every database with its location and description, as far as the catalog tells."""
         try:
-            listed = self._ask("SHOW NAMESPACES IN")
+            rows = [self._describe(_unquoted(name)) for (name,) in self._ask("SHOW NAMESPACES IN")]
         except Exception as problem:
-            return self._frame([(MISSING, MISSING, status_of(problem), self.catalog)], DATABASE_SCHEMA)
-        names = [name[1:-1].replace("``", "`") if name[0] == "`" else name for (name,) in listed]
-        return self._frame([self._describe_database(name) for name in names], DATABASE_SCHEMA)
+            rows = [(MISSING, status_of(problem), MISSING, MISSING, self.catalog)]
+        return few_rows(self.spark, rows, DATABASE_SCHEMA)
 
     def tables(self, requests: Sequence[Request]) -> DataFrame:
         """One row per request and table, or a single row that says why there is none."""
-        findings = [finding for request in requests for finding in self._probe(request)]
-        return self._frame(findings, INVENTORY_SCHEMA)
+        probe = cache(self._probe)
+        rows = []
+        for database, fallback in requests:
+            findings = probe(database)
+            if fallback and findings[0].database_name == MISSING:
+                findings = probe(fallback)
+            rows += [(database, *finding) for finding in findings]
+        return few_rows(self.spark, rows, INVENTORY_SCHEMA)
 
     def write_report(self, requests: Sequence[Request], report: str) -> DataFrame:
         """Write ``databases`` and ``tables`` as JSON lines below ``report``; return the latter."""
+        tables = self.tables(requests)
         self.databases().coalesce(1).write.json(f"{report}/databases")
-        self.tables(requests).coalesce(1).write.json(f"{report}/tables")
-        return self.spark.read.schema(INVENTORY_SCHEMA).json(f"{report}/tables")
+        tables.coalesce(1).write.json(f"{report}/tables")
+        return tables
 
-    def _describe_database(self, name: str) -> tuple:
+    def _describe(self, database: str) -> tuple:
         try:
-            facts = dict(self._ask("DESCRIBE NAMESPACE", name))
+            facts, status = dict(self._ask("DESCRIBE NAMESPACE", database)), "ok"
         except Exception as problem:
-            facts = {"Comment": status_of(problem)}
-        return name, facts.get("Location") or MISSING, facts.get("Comment") or MISSING, self.catalog
-
-    def _probe(self, request: Request) -> list[Finding]:
-        for database in filter(None, request):
-            try:
-                listed = self._ask("SHOW TABLES IN", database)
-                break
-            except Exception as problem:
-                status = status_of(problem)
-        else:
-            return [Finding(request.database, status=status)]
+            facts, status = {}, status_of(problem)
+        location, description = (facts.get(fact) or MISSING for fact in ("Location", "Comment"))
+        return database, status, location, description, self.catalog
 
+    def _probe(self, database: str) -> list[Finding]:
+        try:
+            listed = self._ask("SHOW TABLES IN", database)
+        except Exception as problem:
+            return [Finding(status=status_of(problem))]
         names = sorted(row.tableName for row in listed if not row.isTemporary)
         if not names:
-            return [Finding(request.database, database_name=database, status="empty")]
+            return [Finding(database_name=database, status="empty")]
         findings = [
-            Finding(request.database, name, database, ordinal=place, table_total=len(names))
+            Finding(name, database, ordinal=place, table_total=len(names))
             for place, name in enumerate(names, 1)
         ]
         with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
@@ -111,18 +121,20 @@ class Inventory:
                 table_type=facts.get("Type") or MISSING,
                 table_location=facts.get("Location") or MISSING,
             )
-            # A bare count would be answered from file footers, which proves nothing about the data.
-            rows = self.spark.table(self._name(*table))
-            count = rows.agg(F.count(F.when(F.struct("*").cast("string") != "", 1))).first()[0]
-            return finding._replace(row_count=count)
+            # A bare count is answered from file footers, which proves nothing about the data.
+            seen = Observation()
+            rows = self.spark.table(self._name(*table)).observe(seen, *named(rows="count(*)"))
+            rows.write.format("noop").mode("append").save()
+            return finding._replace(row_count=seen.get["rows"])
         except Exception as problem:
             return finding._replace(status=status_of(problem))
 
     def _name(self, *parts: str) -> str:
         return ".".join("`" + part.replace("`", "``") + "`" for part in (self.catalog, *parts))
 
-    def _ask(self, statement: str, *parts: str) -> list:
+    def _ask(self, statement: str, *parts: str) -> list[Row]:
         return self.spark.sql(f"{statement} {self._name(*parts)}").collect()
 
-    def _frame(self, rows: list[tuple], schema: str) -> DataFrame:
-        return self.spark.createDataFrame(pd.DataFrame(rows) if rows else [], schema)
+
+def _unquoted(name: str) -> str:
+    return name[1:-1].replace("``", "`") if name.startswith("`") else name

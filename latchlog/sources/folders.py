@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchlog.session import configure
-from latchlog.sources.tables import RECORD_STREAM, SCHEMAS, TOPIC_MESSAGES, table_path
+from latchlog.functions.sql import named
+from latchlog.session import configure, task_count
+from latchlog.sources.tables import RECORD_STREAM, TOPIC_MESSAGES
 from latchlog.storage.folder import Folder
 from latchlog.storage.tables import VersionedTable
 
 EARLIEST, LATEST = "earliest", "latest"
+_BATCH_BYTES_PER_TASK = 256 << 20
 
 
 def check_start(start: str) -> str:
@@ -20,44 +22,37 @@ def check_start(start: str) -> str:
 
 
 def stream_files(
-    spark: SparkSession, location: str, schema: str, max_batch_bytes: int | None = None
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a folder of Parquet files, oldest file first, or a single file."""
+    """Stream a folder of Parquet files, oldest file first, or a single file.
+
+    Unless ``files_per_batch`` says otherwise, a backlog is worked off in batches whose size
+    follows that of the cluster.
+    """
     reader = configure(spark).readStream.schema(schema)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * task_count(spark))
     if Folder(spark, location).is_file():
         # The file source refuses the path of a file, but takes a pattern that matches only it.
         location = f"{location[:-1]}[{location[-1]}]"
     return reader.parquet(location)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables as a stream, from its oldest record."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def stream_records(
-    spark: SparkSession,
-    location: str,
-    checkpoint: str,
-    start: str = EARLIEST,
-    max_batch_bytes: int | None = None,
+    spark: SparkSession, location: str, checkpoint: str, start: str = EARLIEST
 ) -> DataFrame:
     """A folder of stream records, from the earliest or latest record of each shard."""
-    stream = stream_files(spark, location, RECORD_STREAM, max_batch_bytes)
+    stream = stream_files(spark, location, RECORD_STREAM)
     return _from_position(stream, location, checkpoint, start, ["shard_id"], "seq_no")
 
 
 def stream_messages(
-    spark: SparkSession,
-    location: str,
-    checkpoint: str,
-    start: str = EARLIEST,
-    max_batch_bytes: int | None = None,
+    spark: SparkSession, location: str, checkpoint: str, start: str = EARLIEST
 ) -> DataFrame:
     """A folder of topic messages, from the earliest or latest offset of each partition."""
-    stream = stream_files(spark, location, TOPIC_MESSAGES, max_batch_bytes)
+    stream = stream_files(spark, location, TOPIC_MESSAGES)
     partition = ["topic", "partition_no"]
     return _from_position(stream, location, checkpoint, start, partition, "offset_no")
 
@@ -86,7 +81,7 @@ def _from_position(
     positions = VersionedTable(spark, saved.path("positions"), schema)
     if not positions.version().number:
         backlog = spark.read.schema(stream.schema).parquet(location)
-        positions.replace(backlog.groupBy(*partition).agg(F.max(position).alias("start_after")))
+        positions.replace(backlog.groupBy(*partition).agg(*named(start_after=f"max({position})")))
     # One row per shard or topic partition, however much each of them holds.
     marked = stream.join(F.broadcast(positions.read()), list(partition), "left")
     return marked.where(f"start_after IS NULL OR {position} > start_after").select(stream.columns)

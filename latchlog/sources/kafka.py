@@ -24,7 +24,8 @@ class Brokers:
 
     def options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, "security.protocol": self.security}
-        return {f"kafka.{key}": value for key, value in {**settings, **self.client_settings}.items()}
+        settings.update(self.client_settings)
+        return {f"kafka.{key}": value for key, value in settings.items()}
 
 
 def consumer_options(

@@ -10,12 +10,11 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.json import KEEP_NULLS
-from latchlog.functions.text import joined
-from latchlog.functions.time import DISPLAY_TIME, ISO_MILLIS, micros
+from latchlog.functions.sql import columns, literal, literals, named, struct
+from latchlog.functions.time import DISPLAY_TIME, ISO_MILLIS, formatted, micros, timestamp
 from latchlog.operators.session_feed import SENSITIVE_PATHS
 from latchlog.session import configure
 from latchlog.sources.tables import read_table
@@ -25,6 +24,8 @@ AUTH_STATUS_WEIGHTS = {"SUCCESS": 55, "FAILED": 25, "TIMEOUT": 8, "LOCKED": 7, "
 ERROR_CODES = [1101, 1102, 1103, 1104, 1200, 1201, 1202, 1203, 9999]
 SESSION_STATUSES = ["IN", "OUT", "UNKNOWN", "FAILED", "TIMEOUT"]
 
+_DIGITS_PER_DRAW = 14
+
 
 @dataclass(frozen=True)
 class Pools:
@@ -40,201 +41,193 @@ class Pools:
     shards: int = 8
 
 
+DEFAULT_POOLS = Pools()
+
+
 @dataclass(frozen=True)
 class Dice:
-    """Repeatable random values per tick. Each name is an independent draw."""
+    """SQL for repeatable random values per tick. Each name is an independent draw."""
 
     seed: int
 
-    def between(self, name: str, low: int, high: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{self.seed}/{name}"), "seq_no"), high - low + 1) + low
+    def between(self, name: str, low: int, high: int) -> str:
+        return f"(pmod(xxhash64('{self.seed}/{name}', seq_no), {high - low + 1}) + {low})"
 
-    def choice(self, name: str, values: Sequence) -> Column:
-        place = self.between(name, 0, len(values) - 1)
-        return F.get(F.array(*map(F.lit, values)), place.cast("int"))
+    def choice(self, name: str, values: Sequence[str | int]) -> str:
+        return f"get(array({literals(values)}), int({self.between(name, 0, len(values) - 1)}))"
 
-    def weighted(self, name: str, weights: Mapping[str, int]) -> Column:
+    def weighted(self, name: str, weights: Mapping[str, int]) -> str:
         return self.choice(name, [value for value, count in weights.items() for _ in range(count)])
 
-    def digits(self, name: str, count: int) -> Column:
-        blocks = (self.between(f"{name}{start}", 0, 10**13 - 1) for start in range(0, count, 13))
-        return F.substring(F.concat(*(F.lpad(block, 13, "0") for block in blocks)), 1, count)
+    def digits(self, name: str, count: int) -> str:
+        if count > _DIGITS_PER_DRAW:
+            rest = self.digits(f"{name}+", count - _DIGITS_PER_DRAW)
+            return f"concat({self.digits(name, _DIGITS_PER_DRAW)}, {rest})"
+        return f"lpad({self.between(name, 0, 10**count - 1)}, {count}, '0')"
 
-    def token(self, name: str) -> Column:
-        digest = F.md5(joined(f"{self.seed}/{name}/", F.col("seq_no").cast("string")))
-        return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    def hex_digits(self, name: str, count: int) -> str:
+        return f"lower(lpad(hex({self.between(name, 0, 16**count - 1)}), {count}, '0'))"
 
-    def octets(self, name: str, count: int) -> Column:
-        return F.concat_ws(".", *(self.between(f"{name}{n}", 1, 223) for n in range(count)))
+    def token(self, name: str) -> str:
+        groups = (self.hex_digits(f"{name}{n}", size) for n, size in enumerate((8, 4, 4, 4, 12)))
+        return f"concat_ws('-', {', '.join(groups)})"
 
+    def octets(self, name: str, count: int) -> str:
+        numbers = (self.between(f"{name}{n}", 1, 223) for n in range(count))
+        return f"concat_ws('.', {', '.join(numbers)})"
 
-def range_ticks(spark: SparkSession, count: int, start: dt.datetime, step: dt.timedelta) -> DataFrame:
-    """``count`` evenly spaced ticks."""
-    time = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * micros(step))
-    return configure(spark).range(count).select(F.col("id").alias("seq_no"), time.alias("arrived_at"))
+
+def range_ticks(spark: SparkSession, count: int, start: str, step: dt.timedelta) -> DataFrame:
+    """``count`` evenly spaced ticks, the first of them at the time ``start``."""
+    time = f"timestamp_micros(unix_micros({timestamp(start)}) + id * {micros(step)})"
+    return configure(spark).range(count).select(*named(seq_no="id", arrived_at=time))
 
 
 def rate_ticks(spark: SparkSession, per_second: int) -> DataFrame:
     """An endless stream of ticks."""
     rate = configure(spark).readStream.format("rate").option("rowsPerSecond", per_second).load()
-    return rate.select(F.col("value").alias("seq_no"), F.col("timestamp").alias("arrived_at"))
+    return rate.select(*named(seq_no="value", arrived_at="timestamp"))
 
 
 def _with_request(ticks: DataFrame, dice: Dice, pools: Pools) -> DataFrame:
     """Add what both kinds of record say about a request."""
     return ticks.withColumns(
-        {
-            "Timestamp": F.date_format("arrived_at", DISPLAY_TIME),
-            "jvmId": dice.digits("process", 6),
-            "customer": dice.digits("customer", 12),
-            "path": dice.choice("path", pools.paths),
-            "token": dice.token("token"),
-            "request": joined("REQ-", dice.digits("request", 14), "-", dice.digits("try", 7)),
-            "slot": F.format_string(
-                "%012x-SLOT%d", dice.between("slot", 0, 16**12 - 1), dice.between("lane", 1, 8)
-            ),
-        }
+        columns(
+            shown_time=formatted("arrived_at", DISPLAY_TIME),
+            iso_time=formatted("arrived_at", ISO_MILLIS),
+            process=dice.digits("process", 6),
+            customer=dice.digits("customer", 12),
+            path=dice.choice("path", pools.paths),
+            token=dice.token("token"),
+            request=f"concat('REQ-', {dice.digits('request', 14)}, '-', {dice.digits('try', 7)})",
+            slot=f"concat({dice.hex_digits('slot', 12)}, '-SLOT', {dice.between('lane', 1, 8)})",
+        )
     )
 
 
 def _as_records(
-    rows: DataFrame, dice: Dice, pools: Pools, key: Column, fields: Mapping[str, Column]
+    rows: DataFrame, dice: Dice, pools: Pools, key: str, fields: Mapping[str, str]
 ) -> DataFrame:
     common = {
-        "@timestamp": F.date_format("arrived_at", ISO_MILLIS),
-        "Timestamp": F.col("Timestamp"),
-        "event_date": F.to_date("arrived_at"),
-        "messageType": F.lit("DATA_MESSAGE"),
-        "subscriptionFilters": F.lit(["synthetic"]),
-        "logstash": F.struct(dice.choice("host", pools.hosts).alias("hostname")),
-        "jvmId": F.col("jvmId"),
-        "ifetype": F.lit("app"),
+        "@timestamp": "iso_time",
+        "Timestamp": "shown_time",
+        "event_date": "substring(iso_time, 1, 10)",
+        "messageType": "'DATA_MESSAGE'",
+        "subscriptionFilters": "array('synthetic')",
+        "logstash": struct({"hostname": dice.choice("host", pools.hosts)}),
+        "jvmId": "process",
+        "ifetype": "'app'",
     }
-    document = F.struct(*(value.alias(name) for name, value in {**common, **fields}.items()))
-    return rows.select(
-        "seq_no",
-        F.format_string("shard-%03d", F.pmod(F.xxhash64(key), pools.shards)).alias("shard_id"),
-        key.alias("partition_key"),
-        "arrived_at",
-        F.to_json(document, KEEP_NULLS).alias("payload"),
+    record = named(
+        seq_no="seq_no",
+        shard_id=f"concat('shard-', pmod(xxhash64({key}), {pools.shards}))",
+        partition_key=key,
+        arrived_at="arrived_at",
+        payload=f"to_json({struct({**common, **fields})}, map({KEEP_NULLS}))",
     )
+    return rows.select(*record)
 
 
-def auth_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = Pools()) -> DataFrame:
+def auth_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = DEFAULT_POOLS) -> DataFrame:
     """Records of the authentication feed. Two addresses in five are internal."""
     dice = Dice(seed)
-    addresses = [
-        *[dice.octets("address", 4)] * 3,
-        joined("10.", dice.octets("address", 3)),
-        joined("192.168.", dice.octets("address", 2)),
-    ]
-    sessions = F.array(*(dice.between(f"session{n}", -(10**16), 10**16) for n in range(4)))
-    failed = F.col("status").isin("FAILED", "LOCKED", "TIMEOUT")
-    rows = (
-        _with_request(ticks, dice, pools)
-        .withColumn("status", dice.weighted("status", AUTH_STATUS_WEIGHTS))
-        .withColumns(
-            {
-                "type": dice.choice("type", pools.event_types),
-                "country": dice.choice("country", pools.countries),
-                "address": dice.choice("range", addresses),
-                "sessions": F.slice(sessions, 1, dice.between("sessions", 2, 4)).cast("array<string>"),
-                "code": F.when(failed, dice.choice("code", ERROR_CODES)),
-            }
-        )
-    )
-    message = F.format_string(
-        "%s %s  %s\\t%s\t N/A\t%s [GATE] [%s] [%s] [%s] [%s] %s",
-        *("Timestamp", "slot", "type", "jvmId", "customer"),
-        *(F.lower("status"), "address", "request", "token"),
-        F.concat_ws(";", "country", "status", "customer", "sessions", "address", "path"),
-    )
-    sender = F.struct(
-        F.date_format("arrived_at", ISO_MILLIS).alias("sent_at"),
-        F.col("seq_no").alias("record_no"),
-        F.lit("synthetic").alias("source"),
+    address = f"""CASE {dice.between('range', 1, 5)}
+        WHEN 1 THEN concat('10.', {dice.octets('address', 3)})
+        WHEN 2 THEN concat('192.168.', {dice.octets('address', 2)})
+        ELSE {dice.octets('address', 4)} END"""
+    numbers = (f"string({dice.between(f'session{n}', -(10**16), 10**16)})" for n in range(4))
+    drawn = columns(
+        status=dice.weighted("status", AUTH_STATUS_WEIGHTS),
+        type=dice.choice("type", pools.event_types),
+        country=dice.choice("country", pools.countries),
+        address=address,
+        sessions=f"slice(array({', '.join(numbers)}), 1, int({dice.between('sessions', 2, 4)}))",
     )
+    failed = "status IN ('FAILED', 'LOCKED', 'TIMEOUT')"
+    code = f"if({failed}, {dice.choice('code', ERROR_CODES)}, NULL)"
     fields = {
         "id": dice.digits("id", 39),
-        "message": message,
-        "time_interval": F.col("Timestamp"),
-        "user_id": F.col("customer"),
-        "event_type": F.col("type"),
-        "auth_status": F.col("status"),
+        "message": r"""concat(
+            shown_time, ' ', slot, '  ', type, '\\t', process, '\t N/A\t', customer,
+            ' [GATE] [', lower(status), '] [', address, '] [', request, '] [', token, '] ',
+            concat_ws(';', country, status, customer, sessions, address, path))""",
+        "time_interval": "shown_time",
+        "user_id": "customer",
+        "event_type": "type",
+        "auth_status": "status",
         "is_failed_auth": failed,
-        "failed_attempts": F.when(failed, dice.between("attempts", 1, 5)).otherwise(0),
-        "ErrorMsgId": F.zeroifnull("code"),
-        "error_detail": joined("Error ", F.col("code").cast("string")),
-        "ip_address": F.col("address"),
-        "country": F.col("country"),
-        "app_url": F.col("path"),
-        "rolb_id": F.col("request"),
-        "ibf_token": F.col("token"),
-        "session_ids": F.col("sessions"),
-        "producer_meta": sender,
+        "failed_attempts": f"if({failed}, {dice.between('attempts', 1, 5)}, 0)",
+        "ErrorMsgId": f"coalesce({code}, 0)",
+        "error_detail": f"concat('Error ', {code})",
+        "ip_address": "address",
+        "country": "country",
+        "app_url": "path",
+        "rolb_id": "request",
+        "ibf_token": "token",
+        "session_ids": "sessions",
+        "producer_meta": "struct(iso_time AS sent_at, seq_no AS record_no, 'synthetic' AS source)",
     }
-    return _as_records(rows, dice, pools, F.pmod("seq_no", 100).cast("string"), fields)
+    rows = _with_request(ticks, dice, pools).withColumns(drawn)
+    return _as_records(rows, dice, pools, "string(pmod(seq_no, 100))", fields)
 
 
-def session_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = Pools()) -> DataFrame:
+def session_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = DEFAULT_POOLS) -> DataFrame:
     """Records of the session feed, routed by account."""
     dice = Dice(seed)
-    rows = _with_request(ticks, dice, pools).withColumns(
-        {
-            "status": dice.choice("status", SESSION_STATUSES),
-            "type": dice.choice("type", pools.activity_types),
-            "address": dice.octets("address", 4),
-        }
-    )
-    message = F.format_string(
-        "%s %s `%s`\\t%s\tN/A\t%s\t[%s] [%s] [%s]\t%s",
-        *("Timestamp", "slot", "type", "jvmId", "customer", "address", "request", "token"),
-        F.concat_ws(";", "status", "customer", "address", "path"),
+    drawn = columns(
+        status=dice.choice("status", SESSION_STATUSES),
+        type=dice.choice("type", pools.activity_types),
+        address=dice.octets("address", 4),
     )
+    code = dice.choice("code", ["None", *map(str, ERROR_CODES)])
     fields = {
         "id": dice.digits("id", 38),
-        "message": message,
-        "account_number": F.col("customer"),
-        "activity_type": F.col("type"),
-        "auth_status": F.col("status"),
-        "client_ip": F.col("address"),
-        "url_path": F.col("path"),
-        "session_id": F.col("slot"),
-        "correlation_id": F.col("token"),
-        "error_code": joined("ErrorMsg=", dice.choice("code", ["None", *map(str, ERROR_CODES)])),
+        "message": r"""concat(
+            shown_time, ' ', slot, ' `', type, '`\\t', process, '\tN/A\t', customer,
+            '\t[', address, '] [', request, '] [', token, ']\t',
+            concat_ws(';', status, customer, address, path))""",
+        "account_number": "customer",
+        "activity_type": "type",
+        "auth_status": "status",
+        "client_ip": "address",
+        "url_path": "path",
+        "session_id": "slot",
+        "correlation_id": "token",
+        "error_code": f"concat('ErrorMsg=', {code})",
     }
-    return _as_records(rows, dice, pools, F.col("customer"), fields)
+    rows = _with_request(ticks, dice, pools).withColumns(drawn)
+    return _as_records(rows, dice, pools, "customer", fields)
 
 
 def transaction_ticker(ticks: DataFrame, seed: int = 0, topic: str = "ticks") -> DataFrame:
     """Topic messages like 'Transaction-7 | Amount: 512.25', with amounts below 1000."""
-    amount = Dice(seed).between("amount", 0, 99_999) / 100
-    text = F.format_string("Transaction-%d | Amount: %s", "seq_no", amount.cast("string"))
-    return ticks.select(
-        F.col("seq_no").alias("offset_no"),
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition_no"),
-        F.col("arrived_at").alias("produced_at"),
-        F.lit(None).cast("binary").alias("msg_key"),
-        text.cast("binary").alias("msg_value"),
+    amount = f"{Dice(seed).between('amount', 0, 99_999)} / 100"
+    message = named(
+        offset_no="seq_no",
+        topic=literal(topic),
+        partition_no="0",
+        produced_at="arrived_at",
+        msg_key="binary(NULL)",
+        msg_value=f"binary(concat('Transaction-', seq_no, ' | Amount: ', {amount}))",
     )
+    return ticks.select(*message)
 
 
 def _recorded_ticks(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).select("seq_no", "arrived_at")
 
 
-def synth_auth_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def synth_auth_logs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A load-test twin of the authentication stream: its exact timing, with invented content."""
-    return auth_traffic(_recorded_ticks(spark, data_dir, "auth_stream"))
+    return auth_traffic(_recorded_ticks(spark, data_dir, "auth_stream"), seed)
 
 
-def synth_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def synth_session_logs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A load-test twin of the session stream: its exact timing, with invented content."""
-    return session_traffic(_recorded_ticks(spark, data_dir, "session_stream"))
+    return session_traffic(_recorded_ticks(spark, data_dir, "session_stream"), seed)
 
 
-def synth_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def synth_transactions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A ticker of invented transactions that follows the bursts of the message stream."""
-    ticker = transaction_ticker(_recorded_ticks(spark, data_dir, "message_stream"))
-    return ticker.select("offset_no", "produced_at", F.col("msg_value").cast("string").alias("line"))
+    ticker = transaction_ticker(_recorded_ticks(spark, data_dir, "message_stream"), seed)
+    return ticker.selectExpr("offset_no", "produced_at", "string(msg_value) AS line")

@@ -1,7 +1,6 @@
 """The input tables, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latchlog.session import configure
 
@@ -46,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both log streams, told apart by ``feed``."""
     auth, session = (
-        read_table(spark, data_dir, f"{feed}_stream").withColumn("feed", F.lit(feed))
+        read_table(spark, data_dir, f"{feed}_stream").selectExpr("*", f"'{feed}' AS feed")
         for feed in ("auth", "session")
     )
     return auth.union(session)

@@ -8,34 +8,20 @@ A table has one writer at a time.
 
 import datetime as dt
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import columns, named
 from latchlog.storage.folder import Folder
+from latchlog.storage.frames import no_rows
+from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
 UNDATED = "undated"
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
-
-
-class Load(NamedTuple):
-    """Names one delivery of rows, so that applying it again can be recognised.
-
-    A stream is one writer whose batch numbers rise. A one-off load is a writer of its own.
-    """
-
-    writer: str
-    number: int = 0
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its folders by part name, and each writer's last load."""
@@ -117,6 +103,11 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def by_key(keys: Sequence[str], **folds: str) -> Callable[[DataFrame], DataFrame]:
+    """The usual way to combine the rows of a ``MergeTable``: one aggregate per other column."""
+    return lambda rows: rows.groupBy(*keys).agg(*named(**folds))
+
+
 class MergeTable(VersionedTable):
     """A table that absorbs loads through ``combine``, which folds rows with equal keys.
 
@@ -157,11 +148,13 @@ class MergeTable(VersionedTable):
         rows = self._scan(folders)
         return self.combine(rows).select(rows.columns) if len(folders) > 1 else rows
 
-    def read_keys(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+    def is_empty(self) -> bool:
+        """Whether nothing has been merged yet."""
+        return not self.version().parts
+
+    def read_keys(self, keys: DataFrame, within: str = "true") -> DataFrame:
         """The rows whose key columns match a row of ``keys``; ``within`` prunes the scan."""
-        rows = self._scan(self.version().parts.values())
-        if within is not None:
-            rows = rows.where(within)
+        rows = self._scan(self.version().parts.values()).where(within)
         return self.combine(rows.join(keys.distinct(), keys.columns, "left_semi"))
 
 
@@ -171,15 +164,16 @@ class DayTable(VersionedTable):
     def replace_days(
         self,
         rows: DataFrame,
-        day: Column,
+        day: str,
         first: dt.date | None = None,
         last: dt.date | None = None,
     ) -> None:
         """Make ``rows`` the content of the days from ``first`` to ``last``, both included.
 
-        Other days keep their files. Undated rows are covered only by a range without ends.
+        ``day`` is the expression for a row's date. Other days keep their files. Undated rows are
+        covered only by a range without ends.
         """
-        labelled = rows.withColumn("day", F.coalesce(day.cast("string"), F.lit(UNDATED)))
+        labelled = rows.withColumns(columns(day=f"coalesce(string({day}), '{UNDATED}')"))
         # Rebalancing gives quiet days one file each and splits a busy day over many tasks.
         written = self._write(labelled.hint("rebalance", "day"), "day")
         new = {name.rpartition("=")[2]: name for name in self.folder.find(f"{written}/day=*")}

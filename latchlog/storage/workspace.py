@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.session import is_local
+from latchlog.session import is_local, overridden
 from latchlog.storage.folder import Folder
 
 _open_scope: ContextVar[list["Workspace"] | None] = ContextVar("scratch_scope", default=None)
@@ -76,22 +76,29 @@ def scratch_scope() -> Iterator[None]:
             workspace.close()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, into a scratch table that outlives the loss of any executor.
 
     This cuts the lineage, and the planner then knows the true size when it chooses a join.
-    ``reader`` is the session that reads the table back, if not the frame's own.
     """
-    location = scratch(rows.sparkSession, "step").path("rows")
-    rows.write.parquet(location)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
+    return write_table(rows, scratch(rows.sparkSession, "step").path("rows"))
+
+
+def write_table(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Write a Parquet table into a folder that doesn't exist yet, and return it as read back."""
+    rows.write.partitionBy(*partition_by).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached while several actions in the block read it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Keep a frame cached while several actions in the block read it.
+
+    Lost partitions are computed again. So short a stay doesn't repay compressing the rows.
+    """
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -7,47 +7,57 @@ again, with running totals, the stretches of time that it touched.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latchlog.functions.time import slot_start
+from latchlog.functions.sql import columns, each, named
+from latchlog.functions.time import shifted, slot_start
 from latchlog.operators import auth_feed, session_feed
+from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import TIME_KEY, event_time, text_field
 from latchlog.sinks.files import TableSink
-from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
-from latchlog.storage.workspace import materialize, scratch
-from latchlog.streaming.replay import Replay, deliveries_by, release_in_turn
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import cached
+from latchlog.streaming.replay import recorded, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
 LOOK_BACK = dt.timedelta(minutes=10)
-_HISTORY_SCHEMA = "ip_address string, time timestamp, alert_seq_no bigint, risk_score int, day date"
+ESCALATION_SCHEMA = (
+    "alert_seq_no bigint, ip_address string, failures bigint, max_score int, last_failure timestamp"
+)
+_HISTORY_SCHEMA = "address string, time timestamp, alert_seq_no bigint, risk_score int, day date"
 _MATCH_METRICS = ("failures", "max_score", "last_failure")
+_STRETCH = ["address", "slot"]
 
 
 def escalations_table(spark: SparkSession, output: str) -> MergeTable:
     """Escalated alerts. Their figures can only rise, so the greatest are the current ones."""
-    return MergeTable(
-        spark,
-        output,
-        "alert_seq_no bigint, ip_address string, failures bigint, max_score int,"
-        " last_failure timestamp",
-        lambda rows: rows.groupBy("alert_seq_no", "ip_address").agg(
-            *(F.max(name).alias(name) for name in _MATCH_METRICS)
-        ),
+    newest = by_key(["alert_seq_no", "ip_address"], **each("max({})", _MATCH_METRICS))
+    return MergeTable(spark, output, ESCALATION_SCHEMA, newest)
+
+
+def _sightings(sessions: DataFrame, authentications: DataFrame) -> DataFrame:
+    """Alerts, which have an ``alert_seq_no``, and failures, which have a ``risk_score``."""
+    alerts = session_feed.alerts(sessions, address=session_feed.CLIENT_IP, time=EVENT_TIME)
+    scored = auth_feed.scored_objects(
+        authentications, address=Key("ip_address").non_empty_string(), time=EVENT_TIME
+    )
+    failures = scored.where("is_failed_auth").select("address", "time", "risk_score")
+    return (
+        alerts.selectExpr("address", "time", "seq_no AS alert_seq_no")
+        .unionByName(failures, allowMissingColumns=True)
+        .where("address IS NOT NULL AND time IS NOT NULL")
     )
 
 
 def _marks(sightings: DataFrame, look_back: dt.timedelta) -> DataFrame:
     """Place sightings in slots: an alert at its time, a failure at its time and when it lapses."""
-    kinds = F.when(F.col("alert_seq_no").isNull(), F.array(F.lit("fails"), F.lit("lapses")))
-    at = F.when(F.col("kind") == "lapses", F.col("time") + look_back).otherwise(F.col("time"))
+    kinds = "explode(if(alert_seq_no IS NULL, array('fails', 'lapses'), array('alert'))) AS kind"
     return (
-        sightings.withColumn("kind", F.explode(kinds.otherwise(F.array(F.lit("alert")))))
-        .withColumn("at", at)
-        .withColumn("slot", slot_start("at", look_back))
+        sightings.selectExpr("*", kinds)
+        .withColumns(columns(moment=f"if(kind = 'lapses', {shifted('time', look_back)}, time)"))
+        .withColumns(columns(slot=slot_start("moment", look_back)))
     )
 
 
@@ -56,27 +66,38 @@ def _matches(marks: DataFrame) -> DataFrame:
 
     Marks are first added up per millisecond, which bounds what one window has to hold.
     """
-    instants = marks.groupBy("ip_address", "slot", "at", "kind").agg(
-        F.count("*").alias("n"), F.max("risk_score").alias("score"), F.max("time").alias("time")
+    alerts = marks.where("kind = 'alert'")
+    instants = (
+        lookup(marks, alerts.select(_STRETCH).distinct(), _STRETCH, "left_semi")
+        .groupBy(*_STRETCH, "moment", "kind")
+        .agg(*named(copies="count(*)", score="max(risk_score)", time="max(time)"))
     )
-    slot = Window.partitionBy("ip_address", "slot")
 
-    def both_sides(fold, name: str) -> list:
+    def both_sides(fold: str, value: str) -> list[str]:
         return [
-            fold(F.when(F.col("kind") == kind, F.col(name))).over(slot.orderBy(direction("at")))
-            for kind, direction in (("fails", F.asc), ("lapses", F.desc))
+            f"""{fold}(if(kind = '{kind}', {value}, NULL))
+                OVER (PARTITION BY address, slot ORDER BY moment {direction})"""
+            for kind, direction in (("fails", "ASC"), ("lapses", "DESC"))
         ]
 
-    in_reach = instants.select(
-        "ip_address",
-        "at",
-        "kind",
-        sum(F.zeroifnull(count) for count in both_sides(F.sum, "n")).alias("failures"),
-        F.greatest(*both_sides(F.max, "score")).alias("max_score"),
-        F.greatest(*both_sides(F.max, "time")).alias("last_failure"),
-    ).where("kind = 'alert' AND failures > 0")
-    matched = lookup(marks.where("kind = 'alert'"), in_reach.drop("kind"), ["ip_address", "at"], "inner")
-    return matched.select("alert_seq_no", "ip_address", *_MATCH_METRICS)
+    in_reach = named(
+        failures=" + ".join(f"coalesce({side}, 0)" for side in both_sides("sum", "copies")),
+        max_score=f"greatest({', '.join(both_sides('max', 'score'))})",
+        last_failure=f"greatest({', '.join(both_sides('max', 'time'))})",
+    )
+    instant = ["address", "moment", "kind"]
+    matched = instants.select(*instant, *in_reach).where("kind = 'alert' AND failures > 0")
+    return lookup(alerts, matched, instant, "inner").selectExpr(
+        "alert_seq_no", "address AS ip_address", *_MATCH_METRICS
+    )
+
+
+def _days_around(sightings: DataFrame, look_back: dt.timedelta) -> list[str]:
+    """The days that can hold a sighting which shares a slot with one of these."""
+    first, last = (f"date({shifted('time', reach * look_back)})" for reach in (-2, 2))
+    days = sightings.selectExpr(f"{first} AS first", f"{last} AS last").distinct()
+    spans = days.selectExpr("CAST(sequence(first, last) AS array<string>)").collect()
+    return sorted({day for (span,) in spans for day in span})
 
 
 def start_alert_correlation(
@@ -87,48 +108,27 @@ def start_alert_correlation(
     *,
     look_back: dt.timedelta = LOOK_BACK,
 ) -> StreamingQuery:
-    """Keep a table of the alerts whose address failed within ``look_back`` before them.
+    """Keep a table of the alerts whose address failed authentication shortly before them.
 
     Either side may arrive first, and any time later.
     """
     spark = sessions.sparkSession
     escalations = escalations_table(spark, output)
     history = TableSink(spark, progress.state("sightings"), _HISTORY_SCHEMA, "day")
-    alerts = session_feed.alerts(sessions, "client_ip").select(
-        text_field("client_ip").alias("ip_address"),
-        event_time().alias("time"),
-        F.col("seq_no").alias("alert_seq_no"),
-    )
-    failures = (
-        auth_feed.scored_objects(authentications, TIME_KEY)
-        .where("is_failed_auth")
-        .select(text_field("ip_address").alias("ip_address"), event_time().alias("time"), "risk_score")
-    )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        batch = materialize(batch.dropna(subset=["ip_address", "time"]))
-        history.write(batch.withColumn("day", F.to_date("time")), load)
-        touched = _marks(batch, look_back).select("ip_address", "slot").distinct()
-        slot = F.col("slot")
-        nearby = F.sequence(F.to_date(slot - look_back), F.to_date(slot + look_back))
-        dates = touched.select(F.explode(nearby.cast("array<string>"))).distinct()
-        days = [day for (day,) in dates.collect()]
-        marks = lookup(_marks(history.read(days), look_back), touched, touched.columns, "left_semi")
-        escalations.merge(_matches(marks), load)
+        with cached(batch):
+            new = _marks(batch, look_back)
+            nearby = history.read_partitions(_days_around(batch, look_back)).drop("day")
+            touched = new.select(_STRETCH).distinct()
+            earlier = lookup(_marks(nearby, look_back), touched, _STRETCH, "left_semi")
+            escalations.merge(_matches(new.union(earlier)), load)
+            history.write(batch.withColumns(columns(day="date(time)")), load)
 
-    return for_each_batch(alerts.unionByName(failures, allowMissingColumns=True), progress, handle)
+    return for_each_batch(_sightings(sessions, authentications), progress, handle)
 
 
 def stream_alert_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensitive-path alerts whose address also failed authentication in the ten minutes before."""
-    work = scratch(spark, "correlation")
-    feeds = [read_table(spark, data_dir, name) for name in ("session_stream", "auth_stream")]
-    sessions, authentications = (Replay(feed, deliveries_by(feed, F.col("seq_no"))) for feed in feeds)
-    for _ in release_in_turn(sessions, authentications):
-        start_alert_correlation(
-            sessions.stream(),
-            authentications.stream(),
-            work.path("escalations"),
-            Progress(work.path("progress")),
-        ).awaitTermination()
-    return escalations_table(spark, work.path("escalations")).read()
+    """Sensitive-path alerts whose address also failed authentication in the ten minutes before."""
+    feeds = [recorded(spark, data_dir, table) for table in ("session_stream", "auth_stream")]
+    return escalations_table(spark, replay(start_alert_correlation, *feeds)).read()

@@ -3,34 +3,32 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latchlog.functions.sql import named
 from latchlog.operators import session_feed
 from latchlog.operators.incidents import ACCOUNT, fold_into_incidents
-from latchlog.operators.records import text_field
 from latchlog.sinks.files import TableSink
-from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
-from latchlog.storage.workspace import materialize
-from latchlog.streaming.replay import replay_records
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import cached
+from latchlog.streaming.replay import recorded_in_order, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
 HOLD = dt.timedelta(minutes=15)
 OPENING_SCHEMA = "account_number string, seq_no bigint, arrived_at timestamp"
+INCIDENT_SCHEMA = (
+    "first_seq_no bigint, account_number string, opened_at timestamp, last_seq_no bigint,"
+    " alerts bigint"
+)
 
 
 def incidents_table(spark: SparkSession, output: str) -> MergeTable:
     """Every incident, open or closed, with the number of alerts it has absorbed."""
-    return MergeTable(
-        spark,
-        f"{output}/incidents",
-        "first_seq_no bigint, account_number string, opened_at timestamp, last_seq_no bigint,"
-        " alerts bigint",
-        lambda rows: rows.groupBy("first_seq_no", ACCOUNT, "opened_at").agg(
-            F.max("last_seq_no").alias("last_seq_no"), F.sum("alerts").alias("alerts")
-        ),
+    grown = by_key(
+        ["first_seq_no", ACCOUNT, "opened_at"], last_seq_no="max(last_seq_no)", alerts="sum(alerts)"
     )
+    return MergeTable(spark, f"{output}/incidents", INCIDENT_SCHEMA, grown)
 
 
 def notifications_table(spark: SparkSession, output: str) -> TableSink:
@@ -38,50 +36,43 @@ def notifications_table(spark: SparkSession, output: str) -> TableSink:
     return TableSink(spark, f"{output}/notifications", OPENING_SCHEMA)
 
 
+def _changes(alerts: DataFrame, current: MergeTable, hold: dt.timedelta) -> DataFrame:
+    """The incidents that the alerts open or join, counting only these alerts."""
+    known = alerts.where(f"{ACCOUNT} IS NOT NULL").selectExpr("*", "1 AS alerts")
+    # The alert that opened an account's current incident takes part again, counting nothing.
+    carried = current.read_keys(known.select(ACCOUNT)).selectExpr("*", "0 AS alerts")
+    alone = alerts.where(f"{ACCOUNT} IS NULL").select(
+        ACCOUNT,
+        *named(opened_at="arrived_at", first_seq_no="seq_no", last_seq_no="seq_no", alerts="1"),
+    )
+    return fold_into_incidents(known.unionByName(carried), hold).unionByName(alone)
+
+
 def start_alert_suppression(
     records: DataFrame, output: str, progress: Progress, *, hold: dt.timedelta = HOLD
 ) -> StreamingQuery:
-    """Notify once per account and ``hold``. An alert without an account stands alone."""
+    """Notify at most once per account and ``hold``. An alert without an account stands alone."""
     spark = records.sparkSession
     incidents, notifications = incidents_table(spark, output), notifications_table(spark, output)
-    current = MergeTable(
-        spark,
-        progress.state("current-incidents"),
-        OPENING_SCHEMA,
-        lambda rows: rows.groupBy(ACCOUNT).agg(
-            F.max("seq_no").alias("seq_no"), F.max_by("arrived_at", "seq_no").alias("arrived_at")
-        ),
-    )
-    alerts = session_feed.alerts(records, ACCOUNT).select(
-        text_field(ACCOUNT).alias(ACCOUNT), "seq_no", "arrived_at", F.lit(1).alias("alerts")
-    )
+    newest = by_key([ACCOUNT], seq_no="max(seq_no)", arrived_at="max_by(arrived_at, seq_no)")
+    current = MergeTable(spark, progress.state("current-incidents"), OPENING_SCHEMA, newest)
 
     def handle(batch: DataFrame, load: Load) -> None:
         if current.has(load):
             return
-        batch = materialize(batch)
-        named = batch.where(F.col(ACCOUNT).isNotNull())
-        # The alert that opened an account's current incident takes part again, counting nothing.
-        carried = current.read_keys(named.select(ACCOUNT)).withColumn("alerts", F.lit(0))
-        alone = batch.where(F.col(ACCOUNT).isNull()).select(
-            ACCOUNT,
-            F.col("arrived_at").alias("opened_at"),
-            F.col("seq_no").alias("first_seq_no"),
-            F.col("seq_no").alias("last_seq_no"),
-            "alerts",
-        )
-        changes = materialize(fold_into_incidents(named.unionByName(carried), hold).unionByName(alone))
-        openings = batch.drop("alerts").join(
-            changes.select(F.col("first_seq_no").alias("seq_no")), "seq_no", "left_semi"
-        )
-        notifications.write(openings, load)
-        incidents.merge(changes, load)
-        current.merge(openings.where(F.col(ACCOUNT).isNotNull()), load)
-
-    return for_each_batch(alerts, progress, handle)
+        with cached(batch), cached(_changes(batch, current, hold)) as changes:
+            openers = changes.selectExpr("first_seq_no AS seq_no")
+            openings = batch.join(openers, "seq_no", "left_semi")
+            notifications.write(openings, load)
+            incidents.merge(changes, load)
+            # This comes last, so that a repeated batch starts from the same incidents.
+            current.merge(openings.where(f"{ACCOUNT} IS NOT NULL"), load)
+
+    alerts = session_feed.alerts(records, account_number=session_feed.ACCOUNT_NUMBER)
+    return for_each_batch(alerts.select(ACCOUNT, "seq_no", "arrived_at"), progress, handle)
 
 
 def stream_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that remain when an account notifies at most once in fifteen minutes."""
-    records = read_table(spark, data_dir, "session_stream")
-    return incidents_table(spark, replay_records(records, start_alert_suppression)).read()
+    records = recorded_in_order(spark, data_dir, "session_stream")
+    return incidents_table(spark, replay(start_alert_suppression, records)).read()

@@ -1,17 +1,19 @@
-"""Alerts on a successful sign-in that follows a streak of failures, as a guessed password does."""
+"""Alerts on a successful sign-in that follows a streak of failures, as a guessed password does.
+
+Per-key state functions would walk all of a busy user's records in one task. Here each batch is
+counted with running totals, and what is left open at its end is kept in a table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latchlog.functions.text import has_text
+from latchlog.functions.sql import each, named
 from latchlog.operators import auth_feed, ordered
-from latchlog.operators.records import text_field
 from latchlog.sinks.files import TableSink
-from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
-from latchlog.storage.workspace import materialize
-from latchlog.streaming.replay import replay_records
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import cached
+from latchlog.streaming.replay import recorded_in_order, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
 STREAK_THRESHOLD = 3
@@ -19,32 +21,51 @@ ALERT_SCHEMA = (
     "seq_no bigint, user_id string, failures bigint, first_failure_seq_no bigint,"
     " same_address boolean"
 )
+# A user's streak so far is shaped like one attempt that stands for several failures.
+_ATTEMPT_SCHEMA = (
+    "user_id string, seq_no bigint, failures bigint, first_failure_seq_no bigint, ip_address string"
+)
+
 
+def streak_alerts_table(spark: SparkSession, output: str) -> TableSink:
+    return TableSink(spark, output, ALERT_SCHEMA)
 
-def _open_streaks_table(spark: SparkSession, location: str) -> MergeTable:
-    """Each user's streak so far, shaped like one attempt that stands for several failures."""
-    columns = ("seq_no", "failures", "first_failure_seq_no", "ip_address")
-    return MergeTable(
-        spark,
-        location,
-        "user_id string, seq_no bigint, failures bigint, first_failure_seq_no bigint,"
-        " ip_address string",
-        lambda rows: rows.groupBy("user_id").agg(*(F.max_by(c, "seq_no").alias(c) for c in columns)),
+
+def _attempts(records: DataFrame) -> DataFrame:
+    """Failures, which count one, and successes, which count none."""
+    inputs = {name: auth_feed.RULE_INPUTS[name] for name in ("auth_status", "ip_address")}
+    return (
+        auth_feed.read_records(records, user_id=auth_feed.USER_ID, **inputs)
+        .where("user_id IS NOT NULL AND auth_status IN ('FAILED', 'LOCKED', 'SUCCESS')")
+        .selectExpr(
+            "user_id",
+            "seq_no",
+            "if(auth_status = 'SUCCESS', 0L, 1L) AS failures",
+            "if(auth_status = 'SUCCESS', NULL, seq_no) AS first_failure_seq_no",
+            "ip_address",
+        )
     )
 
 
 def _streaks(attempts: DataFrame) -> DataFrame:
     """One row per run of a user's failures, together with the success that ends it, if any."""
-    is_success = F.col("failures") == 0
-    numbered = ordered.running(attempts, ["user_id"], ["seq_no"], streak=ordered.total(is_success))
-    return numbered.groupBy("user_id", "streak").agg(
-        F.max("seq_no").alias("seq_no"),
-        F.sum("failures").alias("failures"),
-        F.min("first_failure_seq_no").alias("first_failure_seq_no"),
-        F.max_by("ip_address", "seq_no").alias("ip_address"),
-        F.max_by("ip_address", F.when(~is_success, F.col("seq_no"))).alias("failed_from"),
-        F.bool_or(is_success).alias("ended"),
+    numbered = ordered.running(
+        attempts,
+        ["user_id"],
+        ["seq_no"],
+        streak=ordered.total("failures = 0"),
+        follows_failure=ordered.latest("failures > 0"),
+    )
+    figures = named(
+        seq_no="max(seq_no)",
+        failures="sum(failures)",
+        first_failure_seq_no="min(first_failure_seq_no)",
+        ip_address="max_by(ip_address, seq_no)",
+        failed_from="max_by(ip_address, if(failures > 0, seq_no, NULL))",
+        ended="bool_or(failures = 0)",
     )
+    in_streaks = numbered.where("failures > 0 OR follows_failure")
+    return in_streaks.groupBy("user_id", "streak").agg(*figures)
 
 
 def start_streak_alerts(
@@ -55,50 +76,35 @@ def start_streak_alerts(
     Records count in stream order, other statuses change nothing, and streaks never expire.
     """
     spark = records.sparkSession
-    alerts = TableSink(spark, output, ALERT_SCHEMA)
-    open_streaks = _open_streaks_table(spark, progress.state("streaks"))
-    failed = F.col("auth_status").isin("FAILED", "LOCKED")
-    attempts = (
-        auth_feed.read_records(records, "user_id")
-        .where(failed | (F.col("auth_status") == "SUCCESS"))
-        .select(
-            text_field("user_id").alias("user_id"),
-            "seq_no",
-            failed.cast("long").alias("failures"),
-            F.when(failed, F.col("seq_no")).alias("first_failure_seq_no"),
-            "ip_address",
-        )
-        .where("user_id IS NOT NULL")
-    )
+    alerts = streak_alerts_table(spark, output)
+    state = ["seq_no", "failures", "first_failure_seq_no", "ip_address"]
+    newest = by_key(["user_id"], **each("max_by({}, seq_no)", state))
+    open_streaks = MergeTable(spark, progress.state("streaks"), _ATTEMPT_SCHEMA, newest)
 
     def handle(batch: DataFrame, load: Load) -> None:
         if open_streaks.has(load):
             return
-        batch = materialize(batch)
-        earlier = open_streaks.read_keys(batch.select("user_id"))
-        streaks = materialize(_streaks(batch.unionByName(earlier)))
-        same_address = has_text("ip_address") & (F.col("ip_address") == F.col("failed_from"))
-        broken = streaks.where(F.col("ended") & (F.col("failures") >= threshold)).select(
-            "seq_no", "user_id", "failures", "first_failure_seq_no", same_address.alias("same_address")
-        )
-        alerts.write(broken, load)
-        left_open = streaks.select(
-            "user_id",
-            "seq_no",
-            F.when(F.col("ended"), 0).otherwise(F.col("failures")).alias("failures"),
-            F.when(~F.col("ended"), F.col("first_failure_seq_no")).alias("first_failure_seq_no"),
-            "ip_address",
-        )
-        open_streaks.merge(left_open, load)
-
-    return for_each_batch(attempts, progress, handle)
-
-
-def read_streak_alerts(spark: SparkSession, location: str) -> DataFrame:
-    return TableSink(spark, location, ALERT_SCHEMA).read()
+        attempts = batch.unionByName(open_streaks.read_keys(batch.select("user_id")))
+        with cached(batch), cached(_streaks(attempts)) as streaks:
+            broken = streaks.where(f"ended AND failures >= {threshold}").selectExpr(
+                *("seq_no", "user_id", "failures", "first_failure_seq_no"),
+                "ip_address != '' AND ip_address = failed_from AS same_address",
+            )
+            left_open = streaks.selectExpr(
+                "user_id",
+                "seq_no",
+                "if(ended, 0, failures) AS failures",
+                "if(ended, NULL, first_failure_seq_no) AS first_failure_seq_no",
+                "ip_address",
+            )
+            alerts.write(broken, load)
+            # This comes last, so that a repeated batch starts from the same streaks.
+            open_streaks.merge(left_open, load)
+
+    return for_each_batch(_attempts(records), progress, handle)
 
 
 def stream_success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful sign-ins that came after three or more failures of the same user in a row."""
-    records = read_table(spark, data_dir, "auth_stream")
-    return read_streak_alerts(spark, replay_records(records, start_streak_alerts))
+    records = recorded_in_order(spark, data_dir, "auth_stream")
+    return streak_alerts_table(spark, replay(start_streak_alerts, records)).read()

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from latchlog.functions.sql import columns, named
+from latchlog.streaming.runner import WALL_CLOCK
 
-def first_seen(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+
+def first_seen(stream: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key, in the batch in which the key first occurs. Run it in update mode.
 
     ``dropDuplicates`` would send every copy of a row to the same task, and can't choose among
@@ -15,9 +17,9 @@ def first_seen(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Col
     are equal only the first time.
     """
     return (
-        stream.withColumn("_batch", F.current_timestamp())
+        stream.withColumns(columns(_batch=WALL_CLOCK))
         .groupBy(*keys)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *aggregates)
+        .agg(*named(_is_new="min(_batch) = max(_batch)", **aggregates))
         .where("_is_new")
         .drop("_is_new")
     )

@@ -3,153 +3,173 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latchlog.functions.sql import columns, literal, named
 from latchlog.functions.text import decode_utf8
 from latchlog.operators import auth_feed, ordered, session_feed
+from latchlog.operators.fields import RECORD_ID
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import text_field
+from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sinks.files import TableSink
-from latchlog.sinks.kafka import folder_topics
-from latchlog.sinks.log import Sink
-from latchlog.sources.folders import stream_table
-from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
-from latchlog.storage.workspace import scratch
+from latchlog.sinks.kafka import BrokerSink, folder_topics
+from latchlog.sinks.kinesis import REPLY_SCHEMA, Publisher
+from latchlog.sources.kafka import Brokers
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import cached
 from latchlog.streaming.first_seen import first_seen
-from latchlog.streaming.replay import replay_records
+from latchlog.streaming.replay import recorded, recorded_in_order, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
 log = logging.getLogger(__name__)
 
 RELAY_SCHEMA = "seq_no bigint, partition_key string, key_position bigint, payload string"
+RECEIPT_SCHEMA = f"seq_no bigint, partition_key string, {REPLY_SCHEMA}, accepted boolean"
 PASSED_SCHEMA = (
     "seq_no bigint, record_id string, arrived_at timestamp, is_suspicious boolean, payload string"
 )
 ALERT_TOPIC = "risk-alerts"
-ALERT_LEVELS = ["HIGH", "CRITICAL"]
 ALERT_VALUE_SCHEMA = "seq_no bigint, risk_score int, risk_level string, reasons string"
 
 
+def relayed_table(spark: SparkSession, output: str) -> TableSink:
+    """A folder in the place of an output stream. ``key_position`` gives each key's order."""
+    return TableSink(spark, output, RELAY_SCHEMA)
+
+
 def start_relay(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Pass every record with a payload on to a folder, numbered in order within its routing key."""
     spark = records.sparkSession
-    relayed = TableSink(spark, output, RELAY_SCHEMA)
+    relayed = relayed_table(spark, output)
+    key = ["partition_key"]
     counters = MergeTable(
         spark,
         progress.state("key-counters"),
         "partition_key string, published bigint",
-        lambda rows: rows.groupBy("partition_key").agg(F.sum("published").alias("published")),
+        by_key(key, published="sum(published)"),
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if counters.has(load):
             return
-        keys = batch.select("partition_key")
-        placed = ordered.running(batch, keys.columns, ["seq_no"], ahead=ordered.total(F.lit(1)))
-        position = F.zeroifnull("published") + F.col("ahead") + 1
-        relayed.write(
-            lookup(placed, counters.read_keys(keys), keys.columns).select(
-                "seq_no", "partition_key", position.alias("key_position"), "payload"
-            ),
-            load,
-        )
-        counters.merge(keys.withColumn("published", F.lit(1)), load)
-
-    wanted = records.where("payload IS NOT NULL").select("seq_no", "partition_key", "payload")
+        with cached(batch):
+            placed = ordered.running(batch, key, ["seq_no"], ahead=ordered.total("1"))
+            numbered = lookup(placed, counters.read_keys(batch.select(key)), key).selectExpr(
+                "seq_no", *key, "coalesce(published, 0) + ahead + 1 AS key_position", "payload"
+            )
+            relayed.write(numbered, load)
+            counters.merge(batch.selectExpr(*key, "1 AS published"), load)
+
+    wanted = records.where("payload IS NOT NULL").select("seq_no", *key, "payload")
     return for_each_batch(wanted, progress, handle)
 
 
-def read_relayed(spark: SparkSession, location: str) -> DataFrame:
-    return TableSink(spark, location, RELAY_SCHEMA).read()
+def start_stream_relay(
+    records: DataFrame, output: str, progress: Progress, *, publisher: Publisher
+) -> StreamingQuery:
+    """Pass every record with a payload on to a record stream; ``output`` gets the receipts.
+
+    A stream knows no order but that of arrival, so one task sends each key's records in turn. The
+    service admits no more for a key than one shard takes, and keeps the order of calls but not
+    the order within a call; a batch size of 1 makes it strict.
+    """
+    receipts = TableSink(records.sparkSession, output, RECEIPT_SCHEMA)
+    wanted = records.where("payload IS NOT NULL")
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        in_order = batch.repartition("partition_key").sortWithinPartitions("seq_no")
+        receipts.write(publisher.sending(in_order), load)
+
+    keyed = wanted.selectExpr("seq_no", "partition_key", "binary(payload) AS data")
+    return for_each_batch(keyed, progress, handle)
 
 
 def stream_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the message stream unchanged, and show each record's place within its routing key."""
-    records = read_table(spark, data_dir, "message_stream")
-    return read_relayed(spark, replay_records(records, start_relay))
+    records = recorded_in_order(spark, data_dir, "message_stream")
+    return relayed_table(spark, replay(start_relay, records)).read()
+
+
+def passed_table(spark: SparkSession, output: str) -> TableSink:
+    return TableSink(spark, output, PASSED_SCHEMA)
 
 
 def start_resend_filter(records: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Append each usable session record once: the first of its id, however late the others come.
 
     Only ids and a few numbers enter the state store. The payloads travel beside it and are
-    matched to the winners within the batch.
+    matched to the winners within the batch. A record without an id has nothing to repeat.
     """
-    passed = TableSink(records.sparkSession, output, PASSED_SCHEMA)
-    identified = session_feed.usable_records(records, "id").withColumn("record_id", text_field("id"))
+    passed = passed_table(records.sparkSession, output)
+    identified = session_feed.usable_records(records, record_id=RECORD_ID)
     winners = first_seen(
-        identified,
-        ["record_id", F.when(F.col("record_id").isNull(), F.col("seq_no")).alias("unnamed")],
-        F.min("seq_no").alias("seq_no"),
-        F.min_by("is_suspicious", "seq_no").alias("is_suspicious"),
+        identified.withColumns(columns(unnamed="if(record_id IS NULL, seq_no, NULL)")),
+        ["record_id", "unnamed"],
+        seq_no="min(seq_no)",
+        is_suspicious="min_by(is_suspicious, seq_no)",
     )
     bodies = records.where("payload IS NOT NULL").select("seq_no", "arrived_at", "payload")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        won = batch.where("payload IS NULL").select("seq_no", "record_id", "is_suspicious")
-        passed.write(batch.where("payload IS NOT NULL").select(bodies.columns).join(won, "seq_no"), load)
+        with cached(batch):
+            won = batch.where("payload IS NULL").select("seq_no", "record_id", "is_suspicious")
+            arrived = batch.where("payload IS NOT NULL").select(bodies.columns)
+            passed.write(arrived.join(won, "seq_no"), load)
 
-    both = winners.unionByName(bodies, allowMissingColumns=True)
+    both = winners.drop("unnamed").unionByName(bodies, allowMissingColumns=True)
     return for_each_batch(both, progress, handle, "update")
 
 
-def read_passed(spark: SparkSession, location: str) -> DataFrame:
-    return TableSink(spark, location, PASSED_SCHEMA).read()
-
-
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session records that are left when senders' retries are held back."""
-    records = read_table(spark, data_dir, "session_stream")
-    return read_passed(spark, replay_records(records, start_resend_filter)).drop("payload")
+    records = recorded_in_order(spark, data_dir, "session_stream")
+    return passed_table(spark, replay(start_resend_filter, records)).read().drop("payload")
 
 
 def start_high_risk_publishing(
-    records: DataFrame, broker: Sink, progress: Progress, *, topic: str = ALERT_TOPIC
+    records: DataFrame,
+    output: str,
+    progress: Progress,
+    *,
+    brokers: Brokers | None = None,
+    topic: str = ALERT_TOPIC,
 ) -> StreamingQuery:
-    """Publish high and critical records as JSON messages keyed by user.
+    """Publish high and critical records to a topic, as JSON messages keyed by user.
 
-    A failed delivery is logged and stops the job, so that a restart tries the batch again.
+    ``output`` keeps track of the delivered batches, and without ``brokers`` it takes the messages
+    themselves. A failed delivery is logged and stops the job, so that a restart tries it again.
     """
-    risky = auth_feed.scored_objects(records, "user_id").where(F.col("risk_level").isin(ALERT_LEVELS))
-    value = F.to_json(F.struct("seq_no", "risk_score", "risk_level", "reasons"))
-    messages = risky.select(
-        F.lit(topic).alias("topic"),
-        text_field("user_id").cast("binary").alias("key"),
-        value.cast("binary").alias("value"),
+    spark = records.sparkSession
+    sink = BrokerSink(spark, brokers, output) if brokers else folder_topics(spark, output)
+    scored = auth_feed.scored_objects(records, user_id=auth_feed.USER_ID)
+    message = named(
+        topic=literal(topic),
+        key="binary(user_id)",
+        value="binary(to_json(struct(seq_no, risk_score, risk_level, reasons)))",
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
         try:
-            broker.write(batch, load)
+            sink.write(batch, load)
         except Exception:
             log.error("batch %d could not be delivered to topic %s", load.number, topic)
             raise
 
-    return for_each_batch(messages, progress, handle)
+    risky = scored.where(f"risk_score >= {LEVEL_FLOORS['HIGH']}")
+    return for_each_batch(risky.select(*message), progress, handle)
 
 
 def read_risk_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The published messages as a consumer decodes them."""
+    value = f"from_json({decode_utf8('value')}, '{ALERT_VALUE_SCHEMA}')"
     messages = folder_topics(spark, location).read()
-    decoded = messages.withColumn("value", F.from_json(decode_utf8("value"), ALERT_VALUE_SCHEMA))
-    return decoded.select(
-        "value.seq_no",
-        "topic",
-        decode_utf8("key").alias("msg_key"),
-        "value.risk_score",
-        "value.risk_level",
-        "value.reasons",
+    return messages.withColumns(columns(msg_key=decode_utf8("key"), value=value)).select(
+        "value.seq_no", "topic", "msg_key", "value.risk_score", "value.risk_level", "value.reasons"
     )
 
 
 def topic_publish_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the high-risk records to a topic, and show them as responders receive them."""
-    work = scratch(spark, "risk-alerts")
-    start_high_risk_publishing(
-        stream_table(spark, data_dir, "auth_stream"),
-        folder_topics(spark, work.path("broker")),
-        Progress(work.path("progress")),
-    ).awaitTermination()
-    return read_risk_alerts(spark, work.path("broker"))
+    records = recorded(spark, data_dir, "auth_stream")
+    return read_risk_alerts(spark, replay(start_high_risk_publishing, records))

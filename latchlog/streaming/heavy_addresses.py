@@ -5,16 +5,14 @@ With k counters, a count falls short of the truth by at most total / (k + 1), wh
 and batching of the stream.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latchlog.functions.text import has_text
+from latchlog.functions.sql import columns, named
 from latchlog.operators import auth_feed
-from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, VersionedTable
-from latchlog.storage.workspace import materialize
-from latchlog.streaming.replay import replay_records
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import VersionedTable
+from latchlog.streaming.replay import recorded, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
 COUNTERS = 2000
@@ -29,37 +27,42 @@ def start_address_tracking(
 ) -> StreamingQuery:
     """Fold each batch's counts per address into a stored summary of at most ``counters`` rows."""
     summary = VersionedTable(records.sparkSession, output, SUMMARY_SCHEMA)
-    addresses = auth_feed.read_records(records).select("ip_address").where(has_text("ip_address"))
+    read = auth_feed.read_records(records, ip_address=auth_feed.RULE_INPUTS["ip_address"])
+    sent = read.where("ip_address != ''").selectExpr(
+        "explode(array(ip_address, NULL)) AS ip_address", "1L AS records"
+    )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if summary.has(load):
             return
-        sent = batch.select(F.explode(F.array("ip_address", F.lit(None))), F.lit(1))
-        counts = materialize(
-            summary.read().union(sent).groupBy("ip_address").agg(F.sum("records").alias("records"))
+        # The first address that no longer fits is taken off all the others.
+        peers = "OVER (PARTITION BY ip_address IS NULL)"
+        excess = f"if(count(ip_address) {peers} > {counters}, min(records) {peers}, 0)"
+        kept = (
+            batch.union(summary.read())
+            .groupBy("ip_address")
+            .agg(*named(records="sum(records)"))
+            .orderBy("records", "ip_address", ascending=[False, True])
+            .limit(counters + 2)
+            .withColumns(columns(records=f"records - {excess}"))
         )
-        leaders = counts.dropna().orderBy(F.desc("records")).limit(counters + 1)
-        among_leaders = Window.partitionBy(F.col("ip_address").isNull())
-        is_full = F.count("*").over(among_leaders) > counters
-        excess = F.when(is_full, F.min("records").over(among_leaders)).otherwise(0)
-        kept = leaders.withColumn("records", F.col("records") - excess).where("records > 0")
-        summary.replace(kept.union(counts.where("ip_address IS NULL")), load)
+        summary.replace(kept.where("records > 0"), load)
 
-    return for_each_batch(addresses, progress, handle)
+    return for_each_batch(sent, progress, handle)
 
 
-def read_heavy_addresses(spark: SparkSession, location: str, share: float = HEAVY_SHARE) -> DataFrame:
+def read_heavy_addresses(spark: SparkSession, output: str, share: float = HEAVY_SHARE) -> DataFrame:
     """The addresses that are known to have sent at least ``share`` of all records."""
-    summary = VersionedTable(spark, location, SUMMARY_SCHEMA).read()
-    total = summary.where("ip_address IS NULL").select("records").scalar()
+    summary = VersionedTable(spark, output, SUMMARY_SCHEMA).read()
     return (
-        summary.dropna()
-        .select("ip_address", F.col("records").alias("estimated_records"), total.alias("total_records"))
-        .where(F.col("estimated_records") >= share * F.col("total_records"))
+        summary.where("ip_address IS NOT NULL")
+        .withColumnRenamed("records", "estimated_records")
+        .withColumn("total_records", summary.selectExpr("max(records)").scalar())
+        .where(f"estimated_records >= {share} * total_records")
     )
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that send a thousandth or more of the authentication stream, approximately."""
-    records = read_table(spark, data_dir, "auth_stream")
-    return read_heavy_addresses(spark, replay_records(records, start_address_tracking))
+    records = recorded(spark, data_dir, "auth_stream")
+    return read_heavy_addresses(spark, replay(start_address_tracking, records))

@@ -1,33 +1,31 @@
 """Continuous SQL over a typed table that is declared on a stream of JSON records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from latchlog.functions.json import KEEP_NULLS
+from latchlog.functions.sql import named
 from latchlog.functions.time import SQL_MILLIS
 from latchlog.operators.message_feed import DECLARED_LATENESS_MS, typed_messages
-from latchlog.sources.folders import stream_table
-from latchlog.storage.workspace import scratch
-from latchlog.streaming.runner import Progress, with_clock
+from latchlog.streaming.replay import recorded, replay
+from latchlog.streaming.runner import WALL_CLOCK, Progress
 
 INPUT_TABLE = "input_messages"
+INPUT_SCHEMA = "seq_no bigint, message string, event_time timestamp"
 OUTPUT_SCHEMA = "message string, processed_time timestamp"
 
 
 def declare_message_table(
-    records: DataFrame, name: str = INPUT_TABLE, clock: Column | None = None
+    records: DataFrame, name: str = INPUT_TABLE, clock: str = WALL_CLOCK
 ) -> None:
     """Register a streaming view (seq_no, message, event_time, clock) for SQL to query.
 
     It declares five seconds of lateness on event_time. That binds only queries that keep state,
     such as windows; a plain selection passes late rows on.
     """
-    table = with_clock(typed_messages(records), clock)
-    table.select("seq_no", "message", "event_time", "clock").withWatermark(
-        "event_time", f"{DECLARED_LATENESS_MS} milliseconds"
-    ).createOrReplaceTempView(name)
+    table = typed_messages(records).select("seq_no", "message", "event_time", *named(clock=clock))
+    lateness = f"{DECLARED_LATENESS_MS} milliseconds"
+    table.withWatermark("event_time", lateness).createOrReplaceTempView(name)
 
 
 class JsonTable:
@@ -39,8 +37,9 @@ class JsonTable:
     def start_insert(self, select: str, progress: Progress) -> StreamingQuery:
         """Keep inserting the result of a SQL query over streaming views, exactly once."""
         writer = self.spark.sql(select).to(self.schema).writeStream.format("json")
-        options = {"path": self.location, "timestampFormat": SQL_MILLIS, **KEEP_NULLS}
-        return progress.start(writer.options(**options))
+        return progress.start(
+            writer.options(path=self.location, timestampFormat=SQL_MILLIS, ignoreNullFields=False)
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).json(self.location, timestampFormat=SQL_MILLIS)
@@ -61,15 +60,12 @@ def start_message_query(
 
 def message_table_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a continuous query over the typed message table sees, late rows included."""
-    work = scratch(spark, "message-select")
-    records = stream_table(spark, data_dir, "message_stream")
-    start_message_query(records, work.path("rows"), Progress(work.path("progress"))).awaitTermination()
-    schema = "seq_no bigint, message string, event_time timestamp"
-    return spark.read.schema(schema).parquet(work.path("rows"))
+    output = replay(start_message_query, recorded(spark, data_dir, "message_stream"))
+    return spark.read.schema(INPUT_SCHEMA).parquet(output)
 
 
 def start_message_insert(
-    records: DataFrame, output: str, progress: Progress, *, clock: Column | None = None
+    records: DataFrame, output: str, progress: Progress, *, clock: str = WALL_CLOCK
 ) -> StreamingQuery:
     """Feed the JSON table (message, processed_time) from the message table."""
     declare_message_table(records, clock=clock)
@@ -77,14 +73,13 @@ def start_message_insert(
     return JsonTable(records.sparkSession, output, OUTPUT_SCHEMA).start_insert(select, progress)
 
 
+def count_inserted(spark: SparkSession, output: str) -> DataFrame:
+    """The distinct rows of the output table, and how often it holds each."""
+    written = JsonTable(spark, output, OUTPUT_SCHEMA).read()
+    return written.groupBy("message", "processed_time").agg(*named(copies="count(*)"))
+
+
 def message_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each message with its processing time in a JSON table, and count what that holds."""
-    work = scratch(spark, "message-insert")
-    start_message_insert(
-        stream_table(spark, data_dir, "message_stream"),
-        work.path("table"),
-        Progress(work.path("progress")),
-        clock=F.col("arrived_at"),
-    ).awaitTermination()
-    written = JsonTable(spark, work.path("table"), OUTPUT_SCHEMA).read()
-    return written.groupBy("message", "processed_time").agg(F.count("*").alias("copies"))
+    records = recorded(spark, data_dir, "message_stream")
+    return count_inserted(spark, replay(start_message_insert, records, clock="arrived_at"))

@@ -1,82 +1,68 @@
 """Recorded traffic played through a streaming job, to rehearse it or to rebuild its output."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from latchlog.functions.sql import columns
+from latchlog.sources.folders import stream_files
+from latchlog.sources.tables import SCHEMAS, read_table, table_path
 from latchlog.storage.workspace import scratch
 from latchlog.streaming.runner import Progress
 
-Job = Callable[[DataFrame, str, Progress], StreamingQuery]
+_ALL_FILES = 2**31 - 1
 
 
-def deliveries_by(recorded: DataFrame, position: Column, count: int = 2) -> Column:
-    """Numbers that cut the rows into ``count`` consecutive stretches of ``position``, nulls last."""
-    place = position.cast("double")
-    low, high = recorded.agg(F.min(place), F.max(place)).first()
-    if low == high:
-        return F.lit(0)
-    return F.least(F.width_bucket(place, F.lit(low), F.lit(high), count), F.lit(count))
+def recorded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the input tables as a stream, for jobs that take its rows in any order."""
+    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-class Replay:
-    """Recorded rows, held back and released into an inbox folder one delivery at a time."""
+def recorded_in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream for jobs that need batches to follow seq_no, as a live feed's do.
 
-    def __init__(self, recorded: DataFrame, delivery: Column):
-        self._work = scratch(recorded.sparkSession, "replay")
-        self._schema = recorded.schema
-        self._work.make("inbox")
-        self.inbox = self._work.path("inbox")
-        held = recorded.withColumn("delivery", delivery)
-        held.write.partitionBy("delivery").parquet(self._work.path("held"))
+    A recording's files may be divided in any way, so they all come in a single batch.
+    """
+    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table], _ALL_FILES)
+
+
+def recorded_in_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    """A table as a stream of several batches. One of too few files is first copied into more."""
+    location, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        location = scratch(spark, "replay").path(table)
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        rows = spark.read.schema(rows.schema).parquet(location)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return stream_files(spark, location, SCHEMAS[table], files_per_batch)
+
+
+def replay(start: Callable[..., StreamingQuery], *streams: DataFrame, **settings: Any) -> str:
+    """Run a job until it has worked off its streams; return the scratch folder of its output."""
+    work = scratch(streams[0].sparkSession, "job")
+    output = work.path("output")
+    start(*streams, output, Progress(work.path("progress")), **settings).awaitTermination()
+    return output
 
-    def stream(self) -> DataFrame:
-        return self._work.spark.readStream.schema(self._schema).parquet(self.inbox)
+
+class Inbox:
+    """A folder into which recorded rows are released, one numbered delivery at a time."""
+
+    def __init__(self, rows: DataFrame, delivery: str):
+        self._work = scratch(rows.sparkSession, "inbox")
+        self._work.make("arrived")
+        self.location = self._work.path("arrived")
+        held = rows.withColumns(columns(delivery=delivery))
+        held.write.partitionBy("delivery").parquet(self._work.path("held"))
 
     def release(self, number: int) -> None:
         """Let the rows of one delivery arrive."""
         for name in self._work.find(f"held/delivery={number}/part-*"):
-            self._work.move(name, f"inbox/{number}-{name.rpartition('/')[2]}")
-
-    def pending(self) -> set[int]:
-        """The deliveries that are still held back."""
-        names = self._work.find("held/delivery=*/part-*")
-        return {int(name.split("/")[1].removeprefix("delivery=")) for name in names}
+            self._work.move(name, f"arrived/{number}-{name.rpartition('/')[2]}")
 
     def close(self) -> None:
         self._work.close()
-
-
-def release_in_turn(*replays: Replay) -> Iterator[int]:
-    """Release the deliveries in order, pausing after each, and then clear the copies away."""
-    for number in sorted(set().union(*(each.pending() for each in replays))) or [0]:
-        for each in replays:
-            each.release(number)
-        yield number
-    for each in replays:
-        each.close()
-
-
-def replay(recorded: DataFrame, delivery: Column, start: Job) -> str:
-    """Run a job over each delivery in turn, restarting it from its checkpoint every time.
-
-    Returns the scratch folder that holds the job's output.
-    """
-    work = scratch(recorded.sparkSession, "job")
-    deliveries = Replay(recorded, delivery)
-    output, progress = work.path("output"), Progress(work.path("progress"))
-    for _ in release_in_turn(deliveries):
-        start(deliveries.stream(), output, progress).awaitTermination()
-    return output
-
-
-def replay_records(records: DataFrame, start: Job, count: int = 2) -> str:
-    """Replay a record stream in its own order."""
-    return replay(records, deliveries_by(records, F.col("seq_no"), count), start)
-
-
-def replay_events(events: DataFrame, start: Job, count: int = 2) -> str:
-    """Replay typed events in the order they were sent, so that late ones come late."""
-    return replay(events, deliveries_by(events, F.col("producer_meta.sent_at"), count), start)

@@ -1,63 +1,73 @@
 """The main job: score the authentication stream and archive it by day."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latchlog.functions.time import DAILY_FOLDER
+from latchlog.functions.sql import columns, each, named
+from latchlog.functions.time import DAILY_FOLDER, formatted
 from latchlog.operators import auth_feed
 from latchlog.operators.rules import STANDARD_RULES, VERDICT, VERDICT_SCHEMA, Rule
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink, TableSink
-from latchlog.sources.folders import stream_table
-from latchlog.storage.tables import Load
-from latchlog.storage.workspace import Workspace, scratch
-from latchlog.streaming.runner import Progress, for_each_batch, with_clock
+from latchlog.storage.loads import Load
+from latchlog.storage.workspace import Workspace, cached, scratch
+from latchlog.streaming.replay import recorded
+from latchlog.streaming.runner import WALL_CLOCK, Progress, for_each_batch
 
 LEDGER_SCHEMA = f"seq_no bigint, folder string, is_error boolean, {VERDICT_SCHEMA}"
 
 
+def verdict_ledger(spark: SparkSession, location: str) -> TableSink:
+    """Tells by seq_no how each record was judged and into which folder it went."""
+    return TableSink(spark, location, LEDGER_SCHEMA)
+
+
 def start_risk_scoring(
     records: DataFrame,
     output: str,
     progress: Progress,
     *,
-    clock: Column | None = None,
+    clock: str = WALL_CLOCK,
     rules: Sequence[Rule] = STANDARD_RULES,
     host: str = auth_feed.DEFAULT_HOST,
     max_file_bytes: int = MAX_FILE_BYTES,
     ledger: str | None = None,
 ) -> StreamingQuery:
-    """Write one JSON line per non-blank record below ``output``, in the folder of the clock's day.
+    """Score each non-blank record and write it as a JSON line into the folder of the clock's day.
 
-    Scored records and error envelopes share the output. ``ledger`` names an optional table that
-    tells by seq_no how each record was judged and where it went. Nothing is shuffled.
+    Scored records and error envelopes share the output. ``ledger`` names an optional
+    ``verdict_ledger``. Nothing is shuffled.
     """
     spark = records.sparkSession
     archive = LineSink(spark, output, suffix=".json", max_file_bytes=max_file_bytes)
-    verdicts = TableSink(spark, ledger, LEDGER_SCHEMA) if ledger else None
+    verdicts = verdict_ledger(spark, ledger) if ledger else None
+    judged = (
+        auth_feed.with_documents(auth_feed.scored_records(records, rules), clock, host)
+        .withColumns(columns(folder=formatted(clock, DAILY_FOLDER), value="document"))
+        .select(
+            *("folder", "value", "seq_no", "is_error"),
+            *named(**each("if(is_error, NULL, {})", VERDICT)),
+        )
+    )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        scored = auth_feed.score_records(batch, rules=rules).withColumn(
-            "folder", F.date_format("clock", DAILY_FOLDER)
-        )
-        lines = auth_feed.with_documents(scored, F.col("clock"), host)
-        archive.write(lines.select("folder", F.col("document").alias("value")), load)
-        if verdicts:
-            judged = (F.when(~F.col("is_error"), F.col(name)).alias(name) for name in VERDICT)
-            verdicts.write(scored.select("seq_no", "folder", "is_error", *judged), load)
+        with cached(batch) if verdicts else nullcontext():
+            archive.write(batch, load)
+            if verdicts:
+                verdicts.write(batch.drop("value"), load)
 
-    return for_each_batch(with_clock(records, clock), progress, handle)
+    return for_each_batch(judged, progress, handle)
 
 
 def archive_recorded(work: Workspace, data_dir: str, ledger: str | None = None) -> str:
     """Run the job over all of ``auth_stream`` on the arrival clock; return the archive's folder."""
     start_risk_scoring(
-        stream_table(work.spark, data_dir, "auth_stream"),
+        recorded(work.spark, data_dir, "auth_stream"),
         work.path("archive"),
         Progress(work.path("archive-progress")),
-        clock=F.col("arrived_at"),
+        clock="arrived_at",
         ledger=ledger,
     ).awaitTermination()
     return work.path("archive")
@@ -67,4 +77,4 @@ def risk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and archive the authentication stream, and show each record's verdict and folder."""
     work = scratch(spark, "risk-scoring")
     archive_recorded(work, data_dir, ledger=work.path("ledger"))
-    return TableSink(spark, work.path("ledger"), LEDGER_SCHEMA).read()
+    return verdict_ledger(spark, work.path("ledger")).read()

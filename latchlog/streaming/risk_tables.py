@@ -1,44 +1,53 @@
 """Tables that the scored authentication stream keeps current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latchlog.functions.sql import columns, each, literal, named
 from latchlog.operators import auth_feed
 from latchlog.operators.customers import current_profiles
+from latchlog.operators.fields import EVENT_TIME, RECORD_ID, Key
 from latchlog.operators.joins import lookup
-from latchlog.operators.records import TIME_KEY, event_time, text_field
 from latchlog.sinks.files import TableSink
-from latchlog.sources.folders import stream_table
 from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
-from latchlog.storage.workspace import cached, materialize, scratch
-from latchlog.streaming.replay import replay_records
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import cached, materialize
+from latchlog.streaming.replay import recorded, recorded_in_batches, replay
 from latchlog.streaming.runner import Progress, for_each_batch
 
+VERSION_SCHEMA = (
+    "record_id string, first_seq_no bigint, last_seq_no bigint, deliveries bigint,"
+    " auth_status string, risk_score int, risk_level string"
+)
 SET_ASIDE_SCHEMA = "seq_no bigint, problem string, payload string"
+WINDOW_SCHEMA = (
+    "window_start timestamp, risk_level string, record_count bigint, failed_records bigint,"
+    " score_sum bigint, max_score int"
+)
 ENRICHED_SCHEMA = (
     "seq_no bigint, user_id string, risk_score int, known_customer boolean, segment string,"
     " home_country string, is_abroad boolean"
 )
 _VERSION_COLUMNS = ("auth_status", "risk_score", "risk_level")
-_WINDOW_METRICS = ("record_count", "failed_records", "score_sum", "max_score")
+_WINDOW_METRICS = {
+    "record_count": "count(*)",
+    "failed_records": "count_if(is_failed_auth)",
+    "score_sum": "sum(risk_score)",
+    "max_score": "max(risk_score)",
+}
 
 
 def latest_versions_table(spark: SparkSession, output: str) -> MergeTable:
     """One row per record id: its latest scored version, and how often it was delivered."""
-    return MergeTable(
-        spark,
-        f"{output}/latest",
-        "record_id string, first_seq_no bigint, last_seq_no bigint, deliveries bigint,"
-        " auth_status string, risk_score int, risk_level string",
-        lambda rows: rows.groupBy("record_id").agg(
-            F.min("first_seq_no").alias("first_seq_no"),
-            F.max("last_seq_no").alias("last_seq_no"),
-            F.sum("deliveries").alias("deliveries"),
-            *(F.max_by(name, "last_seq_no").alias(name) for name in _VERSION_COLUMNS),
-        ),
+    latest = by_key(
+        ["record_id"],
+        first_seq_no="min(first_seq_no)",
+        last_seq_no="max(last_seq_no)",
+        deliveries="sum(deliveries)",
+        **each("max_by({}, last_seq_no)", _VERSION_COLUMNS),
     )
+    return MergeTable(spark, f"{output}/latest", VERSION_SCHEMA, latest)
 
 
 def set_aside_table(spark: SparkSession, output: str) -> TableSink:
@@ -50,46 +59,35 @@ def start_risk_upsert(records: DataFrame, output: str, progress: Progress) -> St
     """Merge scored records into a table by id, where a higher seq_no replaces a lower one."""
     spark = records.sparkSession
     latest, set_aside = latest_versions_table(spark, output), set_aside_table(spark, output)
-    scored = (
-        auth_feed.score_records(records, "id")
-        .withColumn("record_id", text_field("id"))
-        .withColumn("payload", F.when(F.col("record_id").isNull(), F.col("payload")))
-        .select("seq_no", "record_id", "is_error", "payload", *_VERSION_COLUMNS)
+    scored = auth_feed.scored_records(records, record_id=RECORD_ID).selectExpr(
+        "seq_no",
+        "record_id",
+        "if(record_id IS NULL, if(is_error, 'not_object', 'no_id'), NULL) AS problem",
+        "if(record_id IS NULL, payload, NULL) AS payload",
+        *_VERSION_COLUMNS,
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        problem = F.when(F.col("is_error"), "not_object").otherwise("no_id").alias("problem")
-        versions = batch.where("record_id IS NOT NULL").select(
-            "record_id",
-            F.col("seq_no").alias("first_seq_no"),
-            F.col("seq_no").alias("last_seq_no"),
-            F.lit(1).alias("deliveries"),
-            *_VERSION_COLUMNS,
-        )
+        delivery = named(first_seq_no="seq_no", last_seq_no="seq_no", deliveries="1")
         with cached(batch):
-            set_aside.write(batch.where("record_id IS NULL").select("seq_no", problem, "payload"), load)
-            latest.merge(versions, load)
+            unnamed, filed = batch.where("record_id IS NULL"), batch.where("record_id IS NOT NULL")
+            set_aside.write(unnamed.select("seq_no", "problem", "payload"), load)
+            latest.merge(filed.select("record_id", *delivery, *_VERSION_COLUMNS), load)
 
     return for_each_batch(scored, progress, handle)
 
 
-def risk_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_table_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The latest scored version of each record, after all resends and corrections."""
-    output = replay_records(read_table(spark, data_dir, "auth_stream"), start_risk_upsert, 3)
-    return latest_versions_table(spark, output).read()
+    records = recorded_in_batches(spark, data_dir, "auth_stream", batches)
+    return latest_versions_table(spark, replay(start_risk_upsert, records)).read()
 
 
 def risk_windows_table(spark: SparkSession, output: str) -> MergeTable:
     """Metrics per window and risk level. Of two versions, the one with more records is newer."""
-    return MergeTable(
-        spark,
-        output,
-        "window_start timestamp, risk_level string, record_count bigint, failed_records bigint,"
-        " score_sum bigint, max_score int",
-        lambda rows: rows.groupBy("window_start", "risk_level").agg(
-            *(F.max_by(name, "record_count").alias(name) for name in _WINDOW_METRICS)
-        ),
-    )
+    metrics = each("max_by({}, record_count)", _WINDOW_METRICS)
+    newest = by_key(["window_start", "risk_level"], **metrics)
+    return MergeTable(spark, output, WINDOW_SCHEMA, newest)
 
 
 def start_risk_windows(
@@ -100,16 +98,12 @@ def start_risk_windows(
     There is no watermark, so a late record corrects its window whenever it comes. State grows
     with the calendar, at five rows per window, and not with traffic.
     """
+    window_start = f"window(coalesce(time, arrived_at), {literal(width)}).start"
     metrics = (
-        auth_feed.scored_objects(records, TIME_KEY)
-        .withColumn("time", F.coalesce(event_time(), "arrived_at"))
-        .groupBy(F.window("time", width)["start"].alias("window_start"), "risk_level")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if("is_failed_auth").alias("failed_records"),
-            F.sum("risk_score").alias("score_sum"),
-            F.max("risk_score").alias("max_score"),
-        )
+        auth_feed.scored_objects(records, time=EVENT_TIME)
+        .withColumns(columns(window_start=window_start))
+        .groupBy("window_start", "risk_level")
+        .agg(*named(**_WINDOW_METRICS))
     )
     table = risk_windows_table(records.sparkSession, output)
     return for_each_batch(metrics, progress, table.merge, "update")
@@ -117,8 +111,12 @@ def start_risk_windows(
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live dashboard's counts and scores per risk level in five-minute windows."""
-    output = replay_records(read_table(spark, data_dir, "auth_stream"), start_risk_windows)
-    return risk_windows_table(spark, output).read()
+    records = recorded(spark, data_dir, "auth_stream")
+    return risk_windows_table(spark, replay(start_risk_windows, records)).read()
+
+
+def enriched_table(spark: SparkSession, output: str) -> TableSink:
+    return TableSink(spark, output, ENRICHED_SCHEMA)
 
 
 def start_customer_enrichment(
@@ -128,38 +126,33 @@ def start_customer_enrichment(
 
     ``customers`` is read once per start, so the remote database isn't asked for every batch.
     """
-    enriched = TableSink(records.sparkSession, output, ENRICHED_SCHEMA)
+    enriched = enriched_table(records.sparkSession, output)
     profiles = materialize(
         current_profiles(customers, "user_id", "segment", "home_country").withColumns(
-            {"home_country": F.upper("home_country"), "known_customer": F.lit(True)}
+            columns(home_country="upper(home_country)", known_customer="true")
         )
     )
-    scored = auth_feed.scored_objects(records, "user_id").select(
-        "seq_no",
-        text_field("user_id").alias("user_id"),
-        "risk_score",
-        F.upper(text_field("country")).alias("country"),
+    scored = auth_feed.scored_objects(
+        records, user_id=auth_feed.USER_ID, seen_in=Key("country").non_empty_string()
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        joined = lookup(batch, profiles, ["user_id"]).fillna(False, ["known_customer"])
-        is_abroad = F.col("country") != F.col("home_country")
-        enriched.write(joined.withColumn("is_abroad", is_abroad).drop("country"), load)
-
-    return for_each_batch(scored, progress, handle)
-
+        findings = columns(
+            known_customer="coalesce(known_customer, false)",
+            is_abroad="upper(seen_in) != home_country",
+        )
+        joined = lookup(batch, profiles, ["user_id"])
+        enriched.write(joined.withColumns(findings).drop("seen_in"), load)
 
-def read_enriched(spark: SparkSession, location: str) -> DataFrame:
-    return TableSink(spark, location, ENRICHED_SCHEMA).read()
+    narrow = scored.select("seq_no", "user_id", "risk_score", "seen_in")
+    return for_each_batch(narrow, progress, handle)
 
 
 def stream_customer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored records with the customer's segment and home country, and whether they are abroad."""
-    work = scratch(spark, "enrichment")
-    start_customer_enrichment(
-        stream_table(spark, data_dir, "auth_stream"),
-        work.path("enriched"),
-        Progress(work.path("progress")),
+    output = replay(
+        start_customer_enrichment,
+        recorded(spark, data_dir, "auth_stream"),
         customers=read_table(spark, data_dir, "remote_customers"),
-    ).awaitTermination()
-    return read_enriched(spark, work.path("enriched"))
+    )
+    return enriched_table(spark, output).read()

@@ -3,13 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from latchlog.session import configure
-from latchlog.storage.tables import Load
-from latchlog.storage.workspace import materialize, scratch_scope
+from latchlog.session import configure, overridden
+from latchlog.storage.folder import Folder
+from latchlog.storage.loads import Load
+from latchlog.storage.workspace import scratch_scope
+
+# On a stream this is the time of the batch, which a repeated batch keeps.
+WALL_CLOCK = "current_timestamp()"
 
 
 @dataclass(frozen=True)
@@ -32,11 +35,6 @@ class Progress:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def with_clock(stream: DataFrame, clock: Column | None) -> DataFrame:
-    """Add the column ``clock``, by default the batch's time, which a repeated batch keeps."""
-    return stream.withColumn("clock", F.current_timestamp() if clock is None else clock)
-
-
 def for_each_batch(
     stream: DataFrame,
     progress: Progress,
@@ -45,18 +43,21 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand every batch to ``handle``, with a load name that stays the same if it is repeated.
 
-    Scratch space that a batch uses is cleared when the batch ends.
+    ``handle`` runs with adaptive execution, which Spark turns off for streams with state. Scratch
+    space that it uses is cleared when the batch ends.
     """
+    spark = configure(stream.sparkSession)
+    may_repeat_state = mode != "append" and Folder(spark, progress.checkpoint).exists("offsets")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        nonlocal may_repeat_state
+        if may_repeat_state:
+            # State is saved only if the batch is read in full, even when every sink has it already.
+            batch.count()
+            may_repeat_state = False
         load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
-        with scratch_scope():
-            if mode != "append":
-                # Aggregation state is saved only if the batch is read in full, even when every
-                # sink already has it. Reading it back also restores adaptive execution.
-                batch = materialize(batch, stream.sparkSession)
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        with overridden(batch.sparkSession, adaptive), scratch_scope():
             handle(batch, load)
 
-    configure(stream.sparkSession)
     return progress.start(stream.writeStream.outputMode(mode).foreachBatch(run))

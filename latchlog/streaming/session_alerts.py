@@ -1,65 +1,73 @@
 """The alert job: flag failed sign-ins on money-moving paths in the session stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latchlog.functions.time import HOURLY_FOLDER
+from latchlog.functions.sql import named
+from latchlog.functions.time import HOURLY_FOLDER, formatted
 from latchlog.operators import session_feed
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink, TableSink
 from latchlog.sinks.log import CONSOLE, open_log
-from latchlog.sources.folders import stream_table
-from latchlog.storage.tables import Load
-from latchlog.storage.workspace import scratch
-from latchlog.streaming.runner import Progress, for_each_batch, with_clock
+from latchlog.storage.loads import Load
+from latchlog.storage.workspace import cached, scratch
+from latchlog.streaming.replay import recorded, replay
+from latchlog.streaming.runner import WALL_CLOCK, Progress, for_each_batch
 
 FILE_PREFIX = "banking-logs"
 FLAGS = ("is_error", "is_failed_auth", "is_successful", "is_suspicious")
 LEDGER_SCHEMA = f"seq_no bigint, {' boolean, '.join(FLAGS)} boolean, event_date string"
 
 
+def flag_ledger(spark: SparkSession, location: str) -> TableSink:
+    """Tells by seq_no how each record was flagged."""
+    return TableSink(spark, location, LEDGER_SCHEMA)
+
+
 def start_session_alerts(
     records: DataFrame,
     output: str,
     progress: Progress,
     *,
     log: str = CONSOLE,
-    clock: Column | None = None,
+    clock: str = WALL_CLOCK,
     hourly_folders: bool = False,
     max_file_bytes: int = MAX_FILE_BYTES,
     ledger: str | None = None,
 ) -> StreamingQuery:
     """Write each JSON record, flagged or wrapped as an error, to files named banking-logs*.json.
 
-    Audit, warning and alert lines go to ``log``. ``ledger`` names an optional table of each
-    record's flags by seq_no. Nothing is shuffled.
+    Audit, warning and alert lines go to ``log``. ``ledger`` names an optional ``flag_ledger``.
+    Nothing is shuffled.
     """
     spark = records.sparkSession
     files = LineSink(spark, output, FILE_PREFIX, ".json", max_file_bytes)
     operator_log = open_log(spark, log)
-    flags = TableSink(spark, ledger, LEDGER_SCHEMA) if ledger else None
-    folder = F.date_format("clock", HOURLY_FOLDER) if hourly_folders else F.lit("")
+    flags = flag_ledger(spark, ledger) if ledger else None
+    folder = formatted(clock, HOURLY_FOLDER) if hourly_folders else "''"
+    flagged = session_feed.flagged_records(records, **session_feed.LOG_FIELDS)
+    judged = session_feed.with_documents(flagged, clock).select(
+        *named(folder=folder, value="document"),
+        *("seq_no", "status", "event_date", *FLAGS, *session_feed.LOG_FIELDS),
+    )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        flagged = session_feed.flag_records(batch, *session_feed.LOG_KEYS)
-        documents = session_feed.with_documents(flagged, F.col("clock"))
-        files.write(documents.select(folder.alias("folder"), F.col("document").alias("value")), load)
-        operator_log.write(session_feed.log_lines(flagged).select(F.col("line").alias("value")), load)
-        if flags:
-            flags.write(flagged.select("seq_no", *FLAGS, "event_date"), load)
+        with cached(batch):
+            files.write(batch, load)
+            operator_log.write(session_feed.log_lines(batch).selectExpr("line AS value"), load)
+            if flags:
+                flags.write(batch.select("seq_no", *FLAGS, "event_date"), load)
 
-    return for_each_batch(with_clock(records, clock), progress, handle)
+    return for_each_batch(judged, progress, handle)
 
 
 def session_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag and file the session stream, raise its alerts, and show each record's flags."""
     work = scratch(spark, "session-alerts")
-    start_session_alerts(
-        stream_table(spark, data_dir, "session_stream"),
-        work.path("records"),
-        Progress(work.path("progress")),
+    replay(
+        start_session_alerts,
+        recorded(spark, data_dir, "session_stream"),
         log=work.path("log"),
-        clock=F.col("arrived_at"),
+        clock="arrived_at",
         ledger=work.path("ledger"),
-    ).awaitTermination()
-    return TableSink(spark, work.path("ledger"), LEDGER_SCHEMA).read()
+    )
+    return flag_ledger(spark, work.path("ledger")).read()

@@ -1,25 +1,31 @@
 """Jobs that consume broker topics: archive, echo, tally and keep the current state per key."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from latchlog.functions.sql import each, named
 from latchlog.functions.text import decode_utf8, tagged
-from latchlog.functions.time import HOURLY_FOLDER
+from latchlog.functions.time import HOURLY_FOLDER, formatted, timestamp
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink
 from latchlog.sinks.log import CONSOLE, ConsoleLog, open_log
 from latchlog.sources.archive import HOURLY_COLUMNS, read_lines
-from latchlog.sources.folders import LATEST, stream_messages, stream_table
+from latchlog.sources.folders import LATEST, stream_messages
 from latchlog.sources.tables import read_table
-from latchlog.storage.tables import Load, MergeTable
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
 from latchlog.storage.workspace import Workspace, materialize, scratch
-from latchlog.streaming.replay import Replay, deliveries_by, release_in_turn, replay
-from latchlog.streaming.runner import Progress, for_each_batch, with_clock
+from latchlog.streaming.replay import Inbox, recorded, recorded_in_batches, replay
+from latchlog.streaming.runner import WALL_CLOCK, Progress, for_each_batch
 
 LOG_TAG = "MSG"
 ECHO_PREFIX = "Processed: "
-ECHO_SCHEMA = "topic string, partition_no int, offset_no bigint, line string"
 PARTITION = ["topic", "partition_no"]
+ECHO_SCHEMA = "topic string, partition_no int, offset_no bigint, line string"
+TALLY_SCHEMA = (
+    "topic string, partition_no int, consumed bigint, value_bytes bigint, last_offset bigint"
+)
+KEYED_SCHEMA = "topic string, partition_no int, msg_key binary, offset_no bigint, msg_value binary"
 
 
 def start_topic_archive(
@@ -28,20 +34,20 @@ def start_topic_archive(
     progress: Progress,
     *,
     log: str = CONSOLE,
-    clock: Column | None = None,
+    clock: str = WALL_CLOCK,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> StreamingQuery:
     """Write every value as text into the folder of the clock's hour, and echo it to ``log``."""
     spark = messages.sparkSession
     archive = LineSink(spark, output, max_file_bytes=max_file_bytes, typical_line_bytes=256)
     echo = open_log(spark, log)
-    lines = with_clock(messages.where("msg_value IS NOT NULL"), clock).select(
-        F.date_format("clock", HOURLY_FOLDER).alias("folder"), decode_utf8("msg_value").alias("value")
+    lines = messages.where("msg_value IS NOT NULL").select(
+        *named(folder=formatted(clock, HOURLY_FOLDER), value=decode_utf8("msg_value"))
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        archive.write(batch if clock is None else _spread_by_folder(batch), load)
-        echo.write(batch.select(tagged(F.col("value"), LOG_TAG).alias("value")), load)
+        archive.write(batch if clock == WALL_CLOCK else _spread_by_folder(batch), load)
+        echo.write(batch.select(*named(value=tagged("value", LOG_TAG))), load)
 
     return for_each_batch(lines, progress, handle)
 
@@ -49,7 +55,7 @@ def start_topic_archive(
 def _spread_by_folder(lines: DataFrame) -> DataFrame:
     """Share a backlog's many hours among idle cores, without gathering a busy hour in one task."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if 2 * lines.rdd.getNumPartitions() > cores:
         return lines
     return lines.repartition(cores, "folder", F.spark_partition_id())
 
@@ -57,75 +63,70 @@ def _spread_by_folder(lines: DataFrame) -> DataFrame:
 def archive_recorded(work: Workspace, data_dir: str) -> str:
     """Archive all of ``topic_messages`` on the senders' clock; return the archive's folder."""
     start_topic_archive(
-        stream_table(work.spark, data_dir, "topic_messages"),
+        recorded(work.spark, data_dir, "topic_messages"),
         work.path("hourly"),
         Progress(work.path("hourly-progress")),
         log=work.path("log"),
-        clock=F.col("produced_at"),
+        clock="produced_at",
     ).awaitTermination()
     return work.path("hourly")
 
 
+def count_archived(spark: SparkSession, archive: str) -> DataFrame:
+    """The distinct lines of each hourly folder, and how often it holds each."""
+    lines = read_lines(spark, [archive], HOURLY_COLUMNS, exact=True)
+    return lines.groupBy("bucket", *named(line="value")).agg(*named(copies="count(*)"))
+
+
 def topic_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topics in hourly text folders, and count each distinct line they then hold."""
-    archive = archive_recorded(scratch(spark, "topic-archive"), data_dir)
-    lines = read_lines(spark, [archive], HOURLY_COLUMNS, keep_byte_order_marks=True)
-    return lines.groupBy("bucket", F.col("value").alias("line")).agg(F.count("*").alias("copies"))
+    return count_archived(spark, archive_recorded(scratch(spark, "topic-archive"), data_dir))
 
 
 def start_topic_echo(
     messages: DataFrame,
-    log: str,
+    output: str,
     progress: Progress,
     *,
     prefix: str = ECHO_PREFIX,
     tag: str | None = None,
 ) -> StreamingQuery:
-    """Echo every value to the console, or to a folder of JSON lines that also name the offset."""
-    lines = messages.where("msg_value IS NOT NULL").select(
-        *PARTITION, "offset_no", tagged(decode_utf8("msg_value"), tag, prefix).alias("line")
-    )
-    if log == CONSOLE:
-        return for_each_batch(lines.withColumnRenamed("line", "value"), progress, ConsoleLog().write)
-    return progress.start(lines.writeStream.format("json").option("path", log))
+    """Echo every value to 'console', or to a folder of JSON lines that also name the offset."""
+    line = named(line=tagged(decode_utf8("msg_value"), tag, prefix))
+    lines = messages.where("msg_value IS NOT NULL").select(*PARTITION, "offset_no", *line)
+    if output == CONSOLE:
+        return for_each_batch(lines.selectExpr("line AS value"), progress, ConsoleLog().write)
+    return progress.start(lines.writeStream.format("json").option("path", output))
+
+
+def read_echoed(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(ECHO_SCHEMA).json(output)
 
 
 def topic_echo_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Echo the topics to a log with a tag and a prefix, to show that every message arrives."""
-    work = scratch(spark, "topic-echo")
-    messages = stream_table(spark, data_dir, "topic_messages")
-    progress = Progress(work.path("progress"))
-    start_topic_echo(messages, work.path("log"), progress, tag=LOG_TAG).awaitTermination()
-    return spark.read.schema(ECHO_SCHEMA).json(work.path("log"))
+    messages = recorded(spark, data_dir, "topic_messages")
+    return read_echoed(spark, replay(start_topic_echo, messages, tag=LOG_TAG))
 
 
-def consumption_table(spark: SparkSession, location: str) -> MergeTable:
+def consumption_table(spark: SparkSession, output: str) -> MergeTable:
     """How much has been read from each topic partition."""
-    return MergeTable(
-        spark,
-        location,
-        "topic string, partition_no int, consumed bigint, value_bytes bigint, last_offset bigint",
-        lambda rows: rows.groupBy(*PARTITION).agg(
-            F.sum("consumed").alias("consumed"),
-            F.sum("value_bytes").alias("value_bytes"),
-            F.max("last_offset").alias("last_offset"),
-        ),
-    )
+    sums = each("sum({})", ["consumed", "value_bytes"])
+    add_up = by_key(PARTITION, **sums, last_offset="max(last_offset)")
+    return MergeTable(spark, output, TALLY_SCHEMA, add_up)
 
 
 def start_consumption_tally(messages: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Count the messages and bytes read from each partition."""
-    tallies = messages.select(
-        *PARTITION,
-        F.lit(1).alias("consumed"),
-        F.zeroifnull(F.length("msg_value")).alias("value_bytes"),
-        F.col("offset_no").alias("last_offset"),
+    tally = named(
+        consumed="1", value_bytes="coalesce(length(msg_value), 0)", last_offset="offset_no"
     )
-    return for_each_batch(tallies, progress, consumption_table(messages.sparkSession, output).merge)
+    table = consumption_table(messages.sparkSession, output)
+    return for_each_batch(messages.select(*PARTITION, *tally), progress, table.merge)
 
 
 def topic_consume_from_latest(
-    spark: SparkSession, data_dir: str, joined_at: str = "2026-01-01 00:00:00"
+    spark: SparkSession, data_dir: str, joined_at: str = "2026-01-01 00:00:00", start: str = LATEST
 ) -> DataFrame:
     """Join running topics at their latest offsets, stop, resume, and tally what was read.
 
@@ -133,46 +134,43 @@ def topic_consume_from_latest(
     arrive next, and the others while it is down.
     """
     messages = read_table(spark, data_dir, "topic_messages")
-    offset, start_after = F.col("offset_no"), F.col("start_after")
-    bounds = materialize(
-        messages.groupBy(*PARTITION).agg(
-            F.max(F.when(F.col("produced_at") < joined_at, offset)).alias("start_after"),
-            F.min(offset).alias("lowest"),
-            F.max(offset).alias("highest"),
-        )
+    offsets = named(
+        start_after=f"max(if(produced_at < {timestamp(joined_at)}, offset_no, NULL))",
+        lowest="min(offset_no)",
+        highest="max(offset_no)",
     )
-    halfway = F.coalesce(start_after, "lowest") / 2 + F.col("highest") / 2
-    delivery = F.when(offset <= start_after, 0).when(offset <= halfway, 1).otherwise(2)
+    bounds = materialize(messages.groupBy(*PARTITION).agg(*offsets))
+    delivery = """CASE WHEN offset_no <= start_after THEN 0
+        WHEN offset_no <= coalesce(start_after, lowest) / 2 + highest / 2 THEN 1 ELSE 2 END"""
     # One row per topic partition, however many messages there are.
-    broker = Replay(messages.join(F.broadcast(bounds), PARTITION), delivery)
+    broker = Inbox(messages.join(F.broadcast(bounds), PARTITION), delivery)
 
     work = scratch(spark, "topic-consumer")
     progress = Progress(work.path("progress"))
     broker.release(0)
-    stream_messages(spark, broker.inbox, progress.checkpoint, LATEST)
-    for _ in release_in_turn(broker):
-        resumed = stream_messages(spark, broker.inbox, progress.checkpoint, LATEST)
-        start_consumption_tally(resumed, work.path("tally"), progress).awaitTermination()
+    first_run = stream_messages(spark, broker.location, progress.checkpoint, start)
+    broker.release(1)
+    start_consumption_tally(first_run, work.path("tally"), progress).awaitTermination()
+    broker.release(2)
+    resumed = stream_messages(spark, broker.location, progress.checkpoint, start)
+    start_consumption_tally(resumed, work.path("tally"), progress).awaitTermination()
+    broker.close()
 
-    tally = consumption_table(spark, work.path("tally")).read()
     return (
         bounds.select(*PARTITION, "start_after")
-        .join(tally, PARTITION, "left")
+        .join(consumption_table(spark, work.path("tally")).read(), PARTITION, "left")
         .fillna(0, ["consumed", "value_bytes"])
     )
 
 
-def keyed_state_table(spark: SparkSession, location: str) -> MergeTable:
+def keyed_state_table(spark: SparkSession, output: str) -> MergeTable:
     """The deciding message of each key. Deletes stay, so that an older value can't come back."""
-    return MergeTable(
-        spark,
-        location,
-        "topic string, partition_no int, msg_key binary, offset_no bigint, msg_value binary",
-        lambda rows: rows.groupBy(*PARTITION, "msg_key").agg(
-            F.max("offset_no").alias("offset_no"),
-            F.max_by("msg_value", "offset_no").alias("msg_value"),
-        ),
+    deciding = by_key(
+        [*PARTITION, "msg_key"],
+        offset_no="max(offset_no)",
+        msg_value="max_by(msg_value, offset_no)",
     )
+    return MergeTable(spark, output, KEYED_SCHEMA, deciding)
 
 
 def start_keyed_state(messages: DataFrame, output: str, progress: Progress) -> StreamingQuery:
@@ -183,18 +181,18 @@ def start_keyed_state(messages: DataFrame, output: str, progress: Progress) -> S
     return for_each_batch(keyed, progress, keyed_state_table(messages.sparkSession, output).merge)
 
 
-def read_live_keys(spark: SparkSession, location: str) -> DataFrame:
-    live = keyed_state_table(spark, location).read().where("msg_value IS NOT NULL")
-    return live.select(
+def read_live_keys(spark: SparkSession, output: str) -> DataFrame:
+    """The keys that aren't deleted, in hexadecimal, with their decoded values."""
+    live = keyed_state_table(spark, output).read().where("msg_value IS NOT NULL")
+    return live.selectExpr(
         *PARTITION,
-        F.lower(F.hex("msg_key")).alias("key_hex"),
+        "lower(hex(msg_key)) AS key_hex",
         "offset_no",
-        decode_utf8("msg_value").alias("value_text"),
+        f"{decode_utf8('msg_value')} AS value_text",
     )
 
 
-def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_latest_per_key(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The current value of every key, after streaming the topics' updates and deletes."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    delivery = deliveries_by(messages, F.col("produced_at"), 3)
-    return read_live_keys(spark, replay(messages, delivery, start_keyed_state))
+    messages = recorded_in_batches(spark, data_dir, "topic_messages", batches)
+    return read_live_keys(spark, replay(start_keyed_state, messages))
