@@ -10,8 +10,13 @@ _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "operators"
 
 
+def expand(statement: str) -> str:
+    """A statement with the shared subqueries filled in."""
+    shared = {file.stem: f"({file.read_text('utf-8')})" for file in _SHARED.glob("*.sql")}
+    return statement.format_map(shared)
+
+
 def statements() -> dict[str, str]:
     """The SQL of every report or job that has some, by function name."""
-    shared = {file.stem: f"({file.read_text()})" for file in _SHARED.glob("*.sql")}
     files = sorted(file for file in _PACKAGE.rglob("*.sql") if file.parent != _SHARED)
-    return {file.stem: file.read_text().format_map(shared) for file in files}
+    return {file.stem: expand(file.read_text("utf-8")) for file in files}

@@ -132,8 +132,3 @@ _QUERIES: tuple[TableQuery, ...] = (
 )
 
 QUERIES = {query.__name__: query for query in _QUERIES}
-
-
-def purpose(name: str) -> str:
-    """What a query is for, in one line."""
-    return QUERIES[name].__doc__.partition("\n")[0]

@@ -8,6 +8,7 @@ import json
 import os
 import random
 
+from tests.by_hand import SENSITIVE
 from tests.support import at
 
 ABSENT = object()
@@ -15,20 +16,30 @@ USERS = [f"{n:012d}" for n in range(24)]
 ACCOUNTS = [f"0099{n:08d}" for n in range(6)]
 ADDRESSES = ["10.0.0.1", "172.200.7.x", "172.20.1.1", "172.32.0.1", "2001:db8::1", "203.0.113.9"]
 COUNTRIES = ["GB"] * 6 + ["gb", "FR", "ir", "K", "R,C", " CU", "NK", "é", ""]
-STATUSES = ["SUCCESS"] * 6 + ["FAILED"] * 6 + ["LOCKED", "locked", "success", " FAILED", "TIMEOUT", ""]
+STATUSES = ["SUCCESS", "FAILED"] * 6 + ["LOCKED", "locked", "success", " FAILED", "TIMEOUT", ""]
 TYPES = ["WEB-TXN"] * 4 + ["APP-LOGIN", "app-txn", ""]
-PATHS = ["/olb/transfer/initiate.do", "/olb/payment/neft.do"] * 3 + ["/home", "/OLB/PAYMENT/NEFT.DO"]
+PATHS = [*SENSITIVE * 3, "/home", SENSITIVE[0].upper(), f"{SENSITIVE[0]}?x=1"]
 DAYS = ["2025-12-01", "2025-12-28", "2025-12-31", "2026-01-04", "2026-01-09", "2026-01-11"]
-MISTYPED = [None, ABSENT, "", 0, 7, -2.5, 100.0, True, False, [], ["FAILED"], {}, {"z": 1, "a": "é"}]
-LOOSE_NUMBERS = ["4", " 3.9 ", "+1e4", "1,200", ".5e1", "5.", "0x10", "4d", "NaN", 3.9, -3.9, 1e12, -1e12]
+LAGS = [-1, 0, 5_000_999, 5_001_000, 9e11]
+SESSION_IDS = [None, "", *map(str, range(300))]
+MISTYPED = [
+    *(None, ABSENT, "", 0, 7, -2.5, 100.0, True, False, [], ["FAILED"], {}, {"z": 1, "a": "é"}),
+    *("true", "false", "null", "0", "7", "1.50", "[]", "{x", '"'),
+]
+LOOSE_NUMBERS = [
+    *("4", " 3.9 ", "+1e4", "1,200", ".5e1", "5.", "0x10", "4d", "NaN", "true"),
+    *(3.9, -3.9, 1e12, -1e12, True),
+]
 BROKEN_PAYLOADS = [
-    *(None, "", " \t\r\n", "\x0b\x0c", "\u00a0", "WARN plain text", "{'a':1}", '{"a":', '{"a":1,}'),
-    *("42", "42 x", "null", "true", '"text"', "[]", "[1,2]", "[1] x", "[1,2", "1,2", "01", "{}", " { } "),
-    *('{"amount":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{"auth_status":"\\x"}', "\ufeff{}", '{"a":1}]}'),
-    *('{"a":1},{"a":2}', '{"a":1}],"items":[{"a":2}', '{"a":1}}', '{"a":1}{"a":2}', "{} {}"),
-    *('"{}"', '"[{}]"', '"{} x"', '["{}",[{}],null,{"id":7},{"id":""}]', '{"_unreadable":"x","_seal":1}'),
-    '{"a.b":1,"a":{"b":2},"":0,"\\u0061\\"":[],"😀":1,"\uff5e":2,"riskLevel":"mine","task_id":"x"}',
+    *(None, "", " \t\r\n", "\x0b\x0c", " ", "WARN plain text", "{'a':1}", '{"a":', '{"a":1,}'),
+    *("42", "42 x", "null", "true", '"text"', '""', "[]", "[1,2]", "[1] x", "[1,2", "1,2", "01"),
+    *("{}", " { } ", '{"amount":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{"auth_status":"\\x"}'),
+    *("﻿{}", '{"a":1}]}', '{"a":1},{"a":2}', '{"a":1}],"b":[{"a":2}', '{"a":1}}', "{} {}"),
+    *('{"a":1}{"a":2}', '{"a":1} é', '"{}"', '"[{}]"', '"{} x"', '{"_broken":"x","_parsed":1}'),
+    '["{}",[{}],null,{"id":7},{"id":""}]',
+    '{"a.b":1,"a":{"b":2},"":0,"\\u0061\\"":[],"😀":1,"～":2,"riskLevel":"mine","task_id":"x"}',
     '{"auth_status":"failed","id":123456789012345678901234567890123456789,"x":0.10,"y":1e2}',
+    '{"a":"-1 \\\\\\" 2","a":[-0.5,{"3":-4E-2}],"b":false,"c":"$1\\\\"}\n',
 ]
 
 
@@ -60,7 +71,10 @@ class _Builder:
         if self.maybe(0.3):
             record[self.pick(list(record))] = self.pick(MISTYPED)
         record = {key: value for key, value in record.items() if value is not ABSENT}
-        text = json.dumps(record, ensure_ascii=self.maybe(0.5), indent=1 if self.maybe(0.1) else None)
+        indent = 1 if self.maybe(0.1) else None
+        text = json.dumps(record, ensure_ascii=self.maybe(0.5), indent=indent)
+        if self.maybe(0.1):
+            text = text.replace(*self.pick([("/olb/", r"\/olb\/"), (".do", r"\u002edo")]))
         if self.maybe(0.85):
             return text
         repeated = f'{{"{self.pick(list(record))}":"overridden",{text[1:]}'
@@ -86,8 +100,9 @@ class _Builder:
 
     def log_line(self):
         day = self.pick(["31-12-2025"] * 8 + ["30-02-2026", "1-1-2026"])
-        tail = self.pick(["GB;FAILED;u;1;-2;ip;/a b\r", "GB;SUCCESS;u;1;ip;/$1", ";;;;;", "a;b;c;d;e"])
-        slot, address = self.hot(["s-SLOT1", "é", "a b", "a\\b"]), self.hot(["1.2.3.4", "", "[ x", "a]b"])
+        tail = self.pick(["GB;FAILED;u;1;-2;ip;/a b\r", "GB;SUCCESS;u;1;ip;/$1", ";;;;;", ";;;;"])
+        slot = self.hot(["s-SLOT1", "é", "a b", "a\\b"])
+        address = self.hot(["1.2.3.4", "", "[ x", "a]b"])
         line = f"{day} 23:59:59.999 {slot}  T\\t1\t N/A\tu [l] [s] [{address}] [r] [t] {tail}"
         return self.pick([line] * 4 + [f"{line}\n\tat trace", line[:50], "2026-01-01 00:00:00"])
 
@@ -148,10 +163,10 @@ class _Builder:
             country=self.pick(COUNTRIES),
             app_url=self.pick(PATHS),
             hostname=self.hot(["host-a", "HOST-A", "host-b"]),
-            jvm_id=self.pick(["1", "2", ""]),
-            session_ids=self.random.choices([None, "", *map(str, range(300))], k=self.pick(range(4))) * 2,
+            jvm_id=self.pick(["1", "it's \\ ${spark.master}", ""]),
+            session_ids=self.random.choices(SESSION_IDS, k=self.pick(range(4))) * 2,
             producer_meta=dict(
-                sent_at=time + dt.timedelta(microseconds=self.pick([-1, 0, 5000999, 5001000, 9e11])),
+                sent_at=time + dt.timedelta(microseconds=self.pick(LAGS)),
                 record_no=self.pick([None, -1, number]),
             ),
         )
@@ -163,18 +178,18 @@ class _Builder:
     def events(self):
         events = [self.event(number) for number in range(1200)]
         # A chain of users, each sharing an address with the next, and a user named like an address.
-        links = [(f"chain-{n * 7 % 12}", f"link-{n + side}") for n in range(12) for side in (0, 1)]
+        links = [(f"chain-{n * 5 % 6}", f"link-{n + side}") for n in range(6) for side in (0, 1)]
         for number, (user, address) in enumerate([*links, ("link-3", "chain-0")], 2000):
             joined = dict(user_id=user, ip_address=address, auth_status="SUCCESS")
             events.append(self.event(number) | joined)
         return events
 
     def verdicts(self, events):
-        judged = self.random.choices([event["log_id"] for event in events[:300]] + ["unknown"], k=500)
+        judged = self.random.choices(["unknown", *(row["log_id"] for row in events[:300])], k=500)
         outcomes = [(log_id, self.pick([True, False, False, None])) for log_id in judged]
         return [
-            dict(review_id=-number, log_id=log_id, reviewed_at=at(self.pick(DAYS)), is_fraud=outcome)
-            for number, (log_id, outcome) in enumerate([*outcomes, (events[1200]["log_id"], True)])
+            dict(review_id=-number, log_id=log_id, reviewed_at=at(self.pick(DAYS)), is_fraud=fraud)
+            for number, (log_id, fraud) in enumerate([*outcomes, (events[1200]["log_id"], True)])
         ]
 
     def messages(self):
@@ -237,5 +252,5 @@ def build():
         "topic_messages": builder.messages(),
         "put_receipts": builder.receipts(),
         "remote_customers": builder.customers(),
-        "error_codes": [dict(code=code, detail=f"error {code}") for code in (0, 1101, 1104, 1200, 2**40)],
+        "error_codes": [dict(code=n, detail=f"error {n}") for n in (0, 1101, 1104, 1200, 2**40)],
     }

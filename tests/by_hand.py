@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 INVALID = object()
 WHITE_SPACE = " \t\n\r\x0b\x0c"
+LEVELS = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
 SENSITIVE = ("/olb/transfer/initiate.do", "/olb/payment/neft.do")
 
 
@@ -124,7 +125,7 @@ def judge(fields):
     ]
     r.score = sum(points for fires, points, _ in rules if fires)
     r.reasons = "; ".join(reason for fires, _, reason in rules if fires)
-    r.level = ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"][sum(r.score >= n for n in (1, 20, 40, 70))]
+    r.level = LEVELS[sum(r.score >= floor for floor in (1, 20, 40, 70))]
     r.suspicious = r.score > 0
     r.failed = r.status in ("FAILED", "LOCKED") or r.attempts >= 3 or 1101 <= r.code <= 1104
     return r
@@ -160,13 +161,16 @@ def _flags(fields):
             return None
         date = (source or "unknown")[:10]
     status = fields.get("auth_status", "").upper()
-    failed, sensitive = status in ("FAILED", "UNKNOWN", "TIMEOUT"), fields.get("url_path") in SENSITIVE
-    return dict(status=status, failed=failed, sensitive=sensitive, suspicious=failed and sensitive, date=date)
+    failed = status in ("FAILED", "UNKNOWN", "TIMEOUT")
+    sensitive = fields.get("url_path") in SENSITIVE
+    verdict = dict(failed=failed, sensitive=sensitive, suspicious=failed and sensitive)
+    return dict(status=status, date=date, **verdict)
 
 
 def session_records(tables):
     """The session records that are JSON, in stream order."""
-    records = [row for row in in_order(tables, "session_stream") if whole(row.payload) is not INVALID]
+    rows = in_order(tables, "session_stream")
+    records = [row for row in rows if whole(row.payload) is not INVALID]
     for record in records:
         record.fields = whole(record.payload)
         flags = _flags(record.fields)
@@ -201,7 +205,7 @@ def profiles(tables, key):
     rows = [row for row in tables.rows("remote_customers") if isinstance(whole(row.data), dict)]
     rows.sort(key=lambda row: (row.id is not None, row.id or 0, row.data))
     parsed = (whole(row.data) for row in rows)
-    return {fields[key]: fields for fields in parsed if text(fields, key) and text(fields, "user_id")}
+    return {found[key]: found for found in parsed if text(found, key) and text(found, "user_id")}
 
 
 def topic_values(tables):

@@ -5,29 +5,40 @@ from pathlib import Path
 
 import pytest
 
-from latchlog.session import build_session
+from latchlog.operators import ordered
+from latchlog.session import build_session, overridden
 from latchlog.storage.workspace import scratch_scope
 from tests import awkward
-from tests.support import SPREAD_OUT, Tables, settings
-
-# 'awkward' is built by the tests. Other names are folders below TEST_DATA_DIR.
-TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "awkward,sf0.01").split(",")
+from tests.support import Tables
+
+# 'awkward' and 'empty' are built by the tests. Other names are folders below TEST_DATA_DIR.
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "awkward").split(",")
+
+# The tests run thousands of tiny jobs, so the session is set up to start work quickly.
+QUICK_TO_START = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     root = str(Path(__file__).parent.parent)
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
-    session = build_session(
-        "latchlog-tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    folders = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Three cores, and a second attempt for a task that fails.
+    session = build_session("latchlog-tests", "local[3,2]", QUICK_TO_START | folders)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -40,9 +51,11 @@ def cleared_scratch_space():
 
 
 @pytest.fixture
-def spread_out(spark):
+def spread_out(spark, monkeypatch):
     """Plan as for large data, so that a few rows still cross slices and shuffled joins."""
-    with settings(spark, SPREAD_OUT):
+    monkeypatch.setattr(ordered, "LEAST_SLICE_ROWS", 10)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 8)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -51,6 +64,11 @@ def awkward_tables(tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("awkward"), **awkward.build())
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return Tables.write(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def recorded():
     """Opens a set of recorded tables by its folder's name."""
@@ -59,7 +77,7 @@ def recorded():
 
 @pytest.fixture(params=TABLE_SETS)
 def tables(request, recorded):
-    if request.param != "awkward":
+    if request.param not in ("awkward", "empty"):
         return recorded(request.param)
     request.getfixturevalue("spread_out")
-    return request.getfixturevalue("awkward_tables")
+    return request.getfixturevalue(f"{request.param}_tables")

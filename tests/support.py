@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 from collections import defaultdict
-from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +10,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-SPREAD_OUT = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 _TIME, _TEXT, _LONG, _INT = pa.timestamp("us", "UTC"), pa.string(), pa.int64(), pa.int32()
 _STREAM = dict(seq_no=_LONG, shard_id=_TEXT, partition_key=_TEXT, arrived_at=_TIME, payload=_TEXT)
 COLUMNS = {
@@ -107,6 +101,11 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def records_of(result):
+    """A frame's rows as objects with one attribute per column."""
+    return [SimpleNamespace(**row) for row in result.toArrow().to_pylist()]
+
+
 def _comparable(value):
     return value.replace(tzinfo=None) if isinstance(value, dt.datetime) else value
 
@@ -150,25 +149,11 @@ def data_files(folder):
 
 
 def lines_in(folder):
-    return [line.decode() for file in data_files(folder) for line in file.read_bytes().split(b"\n")[:-1]]
+    contents = (file.read_bytes().decode() for file in data_files(folder))
+    return [line for content in contents for line in content.split("\n")[:-1]]
 
 
 def final_plan(result):
     """The physical plan as it ran, after adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
