@@ -19,6 +19,8 @@ _FLAGGED = f"map({_STRICT}, 'columnNameOfCorruptRecord', '_broken')"
 
 # Skips whole strings and punctuation, and stops at the next number.
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# Skips text and sound escapes, and stops at the escape of half a character.
+_UP_TO_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\ud[89ab]\w\w\\ud[c-f]\w\w|\\(?!ud[89a-f]).)*+)\\u"
 
 
 def leading_object(text: str, fields: str) -> tuple[str, str]:
@@ -68,8 +70,8 @@ def type_name(variant_type: str) -> str:
 
 def elements(array: str) -> str:
     """The elements of a valid JSON array, each as JSON text."""
-    variants = f"from_json({_shield_numbers(array)}, 'array<variant>')"
-    return f"transform({variants}, element -> {_restore_numbers('to_json(element)')})"
+    variants = f"from_json({_shield(array)}, 'array<variant>')"
+    return f"transform({variants}, element -> {_restore('to_json(element)')})"
 
 
 def appended(text: str, added: str) -> str:
@@ -80,16 +82,16 @@ def appended(text: str, added: str) -> str:
 
 def merged(text: str, added: str) -> str:
     """The object with which a text begins, overwritten by ``added``: one line, each key once."""
-    own, new = (
-        f"from_json({source}, 'map<string, variant>')" for source in (_shield_numbers(text), added)
-    )
-    return _restore_numbers(f"to_json(map_concat({own}, {new}))")
+    own, new = (f"from_json({part}, 'map<string, variant>')" for part in (_shield(text), added))
+    return _restore(f"to_json(map_concat({own}, {new}))")
 
 
-def _shield_numbers(text: str) -> str:
-    """Turn numbers into marked strings, since a variant would round one as long as a record id."""
-    return f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"{BOUNDARY}$2"')"""
+def _shield(text: str) -> str:
+    """Turn into marked text what a variant would spoil: long numbers and cut-off characters."""
+    escapes_kept = f"regexp_replace({text}, {literal(_UP_TO_LONE_SURROGATE)}, '$1{BOUNDARY}u')"
+    return f"""regexp_replace({escapes_kept}, {literal(_UP_TO_NUMBER)}, '$1"{BOUNDARY}$2"')"""
 
 
-def _restore_numbers(text: str) -> str:
-    return f"""regexp_replace({text}, '"{BOUNDARY}([^"]*)"', '$1')"""
+def _restore(text: str) -> str:
+    with_escapes = rf"replace({text}, '{BOUNDARY}u', '\\u')"
+    return f"""regexp_replace({with_escapes}, '"{BOUNDARY}([^"]*)"', '$1')"""

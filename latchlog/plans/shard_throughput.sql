@@ -2,7 +2,9 @@ WITH records AS (
     SELECT feed, shard_id, partition_key, coalesce(strlen(payload), 0) AS bytes,
         date_trunc('hour', make_timestamp(epoch_us(arrived_at))) AS hour_start,
         date_trunc('second', make_timestamp(epoch_us(arrived_at))) AS second_start
-    FROM (SELECT 'auth' AS feed, * FROM auth_stream UNION ALL SELECT 'session', * FROM session_stream)
+    FROM (
+        SELECT 'auth' AS feed, * FROM auth_stream UNION ALL SELECT 'session', * FROM session_stream
+    )
 ), measured AS (
     SELECT *,
         sum(bytes) OVER (PARTITION BY feed, shard_id, second_start) AS second_bytes,

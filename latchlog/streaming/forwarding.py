@@ -13,7 +13,7 @@ from latchlog.operators.joins import lookup
 from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sinks.files import TableSink
 from latchlog.sinks.kafka import BrokerSink, folder_topics
-from latchlog.sinks.kinesis import REPLY_SCHEMA, Publisher
+from latchlog.sinks.kinesis import DEFAULT_KEY, REPLY_SCHEMA, Publisher
 from latchlog.sources.kafka import Brokers
 from latchlog.storage.loads import Load
 from latchlog.storage.tables import MergeTable, by_key
@@ -81,7 +81,9 @@ def start_stream_relay(
         in_order = batch.repartition("partition_key").sortWithinPartitions("seq_no")
         receipts.write(publisher.sending(in_order), load)
 
-    keyed = wanted.selectExpr("seq_no", "partition_key", "binary(payload) AS data")
+    # The service takes no empty key.
+    key = f"if(partition_key = '', '{DEFAULT_KEY}', partition_key)"
+    keyed = wanted.select("seq_no", *named(partition_key=key, data="binary(payload)"))
     return for_each_batch(keyed, progress, handle)
 
 

@@ -31,13 +31,13 @@ LOOSE_NUMBERS = [
     *(3.9, -3.9, 1e12, -1e12, True),
 ]
 BROKEN_PAYLOADS = [
-    *(None, "", " \t\r\n", "\x0b\x0c", " ", "WARN plain text", "{'a':1}", '{"a":', '{"a":1,}'),
+    *(None, "", " \t\r\n", "\x0b\x0c", "\u00a0", "WARN plain text", "{'a':1}", '{"a":', '{"a":1,}'),
     *("42", "42 x", "null", "true", '"text"', '""', "[]", "[1,2]", "[1] x", "[1,2", "1,2", "01"),
     *("{}", " { } ", '{"amount":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{"auth_status":"\\x"}'),
-    *("﻿{}", '{"a":1}]}', '{"a":1},{"a":2}', '{"a":1}],"b":[{"a":2}', '{"a":1}}', "{} {}"),
+    *("\ufeff{}", '{"a":1}]}', '{"a":1},{"a":2}', '{"a":1}],"b":[{"a":2}', '{"a":1}}', "{} {}"),
     *('{"a":1}{"a":2}', '{"a":1} é', '"{}"', '"[{}]"', '"{} x"', '{"_broken":"x","_parsed":1}'),
     '["{}",[{}],null,{"id":7},{"id":""}]',
-    '{"a.b":1,"a":{"b":2},"":0,"\\u0061\\"":[],"😀":1,"～":2,"riskLevel":"mine","task_id":"x"}',
+    '{"a.b":1,"a":{"b":2},"":0,"\\u0061\\"":[],"😀":1,"\uff5e":2,"riskLevel":"mine","task_id":"x"}',
     '{"auth_status":"failed","id":123456789012345678901234567890123456789,"x":0.10,"y":1e2}',
     '{"a":"-1 \\\\\\" 2","a":[-0.5,{"3":-4E-2}],"b":false,"c":"$1\\\\"}\n',
 ]
@@ -141,7 +141,7 @@ class _Builder:
         }
 
     def message_record(self):
-        seconds = self.pick(["00", "05", "05.001", "04.9999999", "10.123456789", "60", "00.", "00Z"])
+        seconds = self.pick("00 05 05.001 04.9999999 10.123456789 60 00. 00Z".split())
         time = f"2026-01-01 00:{self.pick(['00', '00', '01'])}:{seconds}"
         return {"message": self.pick(["hello", "two\nlines", "é"]), "event_time": time}
 
@@ -193,7 +193,8 @@ class _Builder:
         ]
 
     def messages(self):
-        values = [None, b"", b" padded ", b"a\r\nb\r", b"\n", b"caf\xe9", b"\xff\xfe", b"\xed\xa0\x80"]
+        values = [None, b"", b" padded ", b"a\r\nb\r", b"\n", b"caf\xe9", b"\xff\xfe"]
+        values += [b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xe2\x82x", b"\xc0\xaf", b"\xf4\x90\x80"]
         values += ["😀".encode() * 400, b"\xef\xbb\xbfmarked", b"pool waited 12 ms for a slot"]
         rows = [
             dict(

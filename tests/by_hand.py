@@ -193,7 +193,7 @@ def messages(tables):
     records = whole_objects(tables, "message_stream")
     for record in records:
         message, time = record.fields.get("message"), record.fields.get("event_time")
-        record.message = message if message is None or isinstance(message, str) else compact(message)
+        record.message = message if isinstance(message, str | None) else compact(message)
         record.time = None
         if fits(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?", time):
             record.time = real_time(f"{time[:19]}.{time[20:23] or 0}", "%Y-%m-%d %H:%M:%S.%f")

@@ -81,3 +81,10 @@ def tables(request, recorded):
         return recorded(request.param)
     request.getfixturevalue("spread_out")
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """A new SQL database that lives in the memory of the session's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"

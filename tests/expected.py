@@ -506,3 +506,10 @@ def risk_propagation(tables):
         means = {address: fmean(values[user] for user in its) for address, its in users.items()}
         values = {u: (base[u] + fmean(means[a] for a in its)) / 2 for u, its in addresses.items()}
     return [(user, base[user], value) for user, value in values.items()]
+
+
+@gives("seq_no bigint, routing_key string, accepted boolean")
+def session_publish_job(tables):
+    for r in by_hand.whole_objects(tables, "session_stream"):
+        key = text({"account_number": "default-partition"} | r.fields, "account_number")
+        yield r.seq_no, key, key is not None
