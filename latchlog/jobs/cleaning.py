@@ -14,7 +14,8 @@ from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
 from latchlog.operators.rules import VERDICT
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import scratch, write_table
+from latchlog.storage.frames import write_table
+from latchlog.storage.workspace import scratch
 
 # The statuses that the feed's schema documents.
 DOCUMENTED_STATUSES = ["SUCCESS", "FAILED", "TIMEOUT", "LOCKED", "UNKNOWN"]

@@ -12,6 +12,7 @@ from latchlog.sinks.files import LineSink
 from latchlog.sources.archive import (
     DAILY_COLUMNS,
     daily_folders,
+    read_archive,
     read_documents,
     read_lines,
     stream_lines,
@@ -125,7 +126,7 @@ def refile_by_event_day(spark: SparkSession, archive: str, output: str) -> None:
 def summarize_refiled(spark: SparkSession, refiled: str) -> DataFrame:
     """Lines per event day and arrival day, and how many days late they came."""
     return (
-        read_lines(spark, [refiled], REFILED_COLUMNS)
+        read_archive(spark, refiled, REFILED_COLUMNS)
         .groupBy("event_day", "arrival_day")
         .agg(*named(line_count="count(*)"))
         .withColumns(columns(days_late="date_diff(arrival_day, try_cast(event_day AS date))"))

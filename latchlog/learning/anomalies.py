@@ -1,9 +1,13 @@
-"""Scoring events by how far they stray from their user's habits, without any labels."""
+"""Scoring events by how far they stray from their user's habits, without any labels.
+
+The unit of evidence is a visit: a user's events on one day with the same habits. An event is
+judged by the user's other visits only, or an intruder's events would vouch for one another.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.numbers import is_finite
-from latchlog.functions.sql import columns, named
+from latchlog.functions.sql import columns, each, named
 from latchlog.functions.text import network_of
 from latchlog.operators.events import once_each, score_events
 from latchlog.operators.joins import lookup
@@ -16,50 +20,56 @@ HABITS = {
     "country": "nullif(upper(trim(country)), '')",
     "network": f"nullif({network_of('trim(ip_address)', parts=2)}, '')",
 }
-# A user's own history counts as much as everyone's once it has this many events.
-_PRIOR_EVENTS = 5
+# A user's own history counts as much as everyone's once it has this many visits or payments.
+_PRIOR = 2
 # Even a user who always pays the same is granted this variance of log amounts.
 _LEAST_VARIANCE = 0.25
 
+_VISIT = ["user_id", "day", *HABITS]
+# Sums from which the mean and variance of ``size``, the log of an amount, follow.
+_SPENDING = {
+    "payments": "count(size)",
+    "size_sum": "sum(coalesce(size, 0))",
+    "square_sum": "sum(coalesce(size * size, 0))",
+}
+
 
-def _habit_surprises(routines: DataFrame) -> DataFrame:
-    """Per user, habit and value: minus the log of how likely the user's other events make it.
+def _habit_surprises(visits: DataFrame) -> DataFrame:
+    """Per user, habit and value: minus the log of how likely the user's other visits make it.
 
-    The estimate leans on everyone's share of that value while the user has few events.
+    The estimate leans on everyone's share of that value while the user has few visits.
     """
     own = materialize(
-        routines.unpivot(["user_id", "events"], list(HABITS), "habit", "value")
+        visits.unpivot("user_id", list(HABITS), "habit", "value")
         .where("value IS NOT NULL")
         .groupBy("user_id", "habit", "value")
-        .agg(*named(own="sum(events)"))
+        .agg(*named(own="count(*)"))
     )
     totals = {"of_user": ["user_id", "habit"], "of_value": ["habit", "value"], "of_all": ["habit"]}
     known = own
     for name, keys in totals.items():
         known = lookup(known, own.groupBy(*keys).agg(*named(**{name: "sum(own)"})), keys, "inner")
-    others = f"(own - 1 + {_PRIOR_EVENTS} * of_value / of_all)"
-    surprise = f"ln((of_user - 1 + {_PRIOR_EVENTS}) / {others}) AS surprise"
-    return known.selectExpr("user_id", "habit", "value", surprise)
+    surprise = f"ln((of_user - 1 + {_PRIOR}) / (own - 1 + {_PRIOR} * of_value / of_all))"
+    return known.select("user_id", "habit", "value", *named(surprise=surprise))
 
 
-def _judge_routines(routines: DataFrame) -> DataFrame:
-    """The surprise of each habit, for every combination of habits that a user has shown."""
-    routine = ["user_id", *HABITS]
-    pairs = ", ".join(f"'{habit}', {habit}" for habit in HABITS)
-    habits = routines.selectExpr(*routine, f"stack({len(HABITS)}, {pairs}) AS (habit, value)")
-    surprises = {
-        f"{habit}_surprise": f"coalesce(max(if(habit = '{habit}', surprise, NULL)), 0)"
-        for habit in HABITS
-    }
-    judged = lookup(habits, _habit_surprises(routines), ["user_id", "habit", "value"])
-    return judged.groupBy(*routine).agg(*named(**surprises))
+def _judge_visits(visits: DataFrame) -> DataFrame:
+    """Each visit with the surprise of its habits, and the spending of the user's other visits."""
+    surprises = materialize(_habit_surprises(visits))
+    user_sums = {f"all_{name}": f"sum({name})" for name in _SPENDING}
+    judged = lookup(visits, visits.groupBy("user_id").agg(*named(**user_sums)), ["user_id"])
+    for habit in HABITS:
+        of_habit = surprises.where(f"habit = '{habit}'").drop("habit")
+        renamed = of_habit.toDF("user_id", habit, f"{habit}_surprise")
+        judged = lookup(judged, renamed, ["user_id", habit])
+    habit_parts = each("coalesce({}, 0)", [f"{habit}_surprise" for habit in HABITS])
+    return judged.select(*_VISIT, *named(**habit_parts, **each("all_{0} - {0}", _SPENDING)))
 
 
 def _amount_surprise() -> str:
-    """How far a log amount lies above the user's other amounts, as half a squared z-score."""
-    weight = f"(amounts - 1 + {_PRIOR_EVENTS})"
-    mean = f"((amount_sum - size + {_PRIOR_EVENTS} * usual.mean) / {weight})"
-    square = f"((square_sum - size * size + {_PRIOR_EVENTS} * usual.square) / {weight})"
+    """How far a log amount lies above those of other visits, as half a squared z-score."""
+    mean = f"((size_sum + {_PRIOR} * usual.mean) / (payments + {_PRIOR}))"
+    square = f"((square_sum + {_PRIOR} * usual.square) / (payments + {_PRIOR}))"
     variance = f"greatest({square} - pow({mean}, 2), {_LEAST_VARIANCE}D)"
     return f"pow(greatest(size - {mean}, 0), 2) / (2 * {variance})"
 
@@ -67,27 +77,23 @@ def _amount_surprise() -> str:
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each event strays from its user's usual hours, places and amounts, without labels.
 
-    Each part is a surprise in nats, judged by the user's other events, and 0 where the field is
-    missing. ``anomaly_score`` is their sum and ``main_factor`` names the largest. A high score
-    beside a ``risk_score`` of 0 is what the fixed rules miss.
+    Each part is a surprise in nats, and 0 where the field is missing. ``anomaly_score`` is their
+    sum and ``main_factor`` names the largest. A high score beside a ``risk_score`` of 0 is what
+    the fixed rules miss.
     """
     scored = score_events(read_table(spark, data_dir, "auth_events").where("user_id != ''"))
     size = f"if(amount > 0 AND {is_finite('amount')}, ln(amount), NULL)"
-    events = materialize(once_each(scored, "user_id", "risk_score", size=size, **HABITS))
-
-    payments = events.where("size IS NOT NULL")
-    spending = payments.groupBy("user_id").agg(
-        *named(amounts="count(*)", amount_sum="sum(size)", square_sum="sum(size * size)")
+    events = materialize(
+        once_each(scored, "user_id", "risk_score", day="date(event_time)", size=size, **HABITS)
     )
-    usual = payments.selectExpr("struct(avg(size) AS mean, avg(size * size) AS square)")
-    routines = materialize(events.groupBy("user_id", *HABITS).agg(*named(events="count(*)")))
-    expectations = lookup(_judge_routines(routines), spending, ["user_id"])
+    visits = materialize(events.groupBy(*_VISIT).agg(*named(**_SPENDING)))
+    usual = events.selectExpr("struct(avg(size) AS mean, avg(size * size) AS square)")
 
     factors = [*HABITS, "amount"]
     parts = [f"{factor}_surprise" for factor in factors]
     ranked = ", ".join(f"struct({name}_surprise AS part, '{name}' AS factor)" for name in factors)
     return (
-        lookup(events, expectations, ["user_id", *HABITS], "inner")
+        lookup(events, _judge_visits(visits), _VISIT)
         .withColumn("usual", usual.scalar())
         .withColumns(columns(amount_surprise=_amount_surprise()))
         .selectExpr(

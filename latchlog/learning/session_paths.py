@@ -6,7 +6,8 @@ from latchlog.functions.sql import named
 from latchlog.operators import ordered, session_feed
 from latchlog.operators.joins import lookup
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import materialize, scratch, write_table
+from latchlog.storage.frames import write_table
+from latchlog.storage.workspace import materialize, scratch
 
 MOVE = ["from_path", "to_path"]
 

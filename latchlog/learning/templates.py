@@ -16,8 +16,10 @@ LEAST_SURGE_LINES = 5
 SURGE_SCORE = 3.0
 
 # A run of characters between separators that holds a digit or begins with a slash.
-_SEPARATORS = r"""\s",=|()\[\]{}"""
+_SEPARATORS = r""" \t\r",=|()\[\]{}"""
 _VARIABLE = rf"(?<![^{_SEPARATORS}])(:?)(?:/|[^{_SEPARATORS}\d]*+\d)[^{_SEPARATORS}]*+"
+# Up to four words that are said again at once.
+_REPEATED_PHRASE = r"(?<= )((?:\S++ ){1,4}?)\1++"
 _BASELINE_HOURS = 24
 
 
@@ -30,15 +32,20 @@ def line_shape(line: str) -> str:
 def learn_templates(shapes: DataFrame) -> DataFrame:
     """The ``template`` of each distinct (topic, shape).
 
-    Masking misses variables that look like words. A word is taken for a variable if several
-    shapes differ in that word alone. Shapes are matched by a hash of their other words, which is
-    the hash of the whole with that word's part taken out, so the work is linear in the words.
+    A repeated phrase counts once, so that lists of any length share a template. Masking misses
+    variables that look like words, so a word is also taken for one if several shapes differ in
+    that word alone. Shapes are matched by a hash of their other words, which is the hash of the
+    whole with that word's part taken out, so the work is linear in the words.
     """
-    split = shapes.withColumns(columns(words="split(shape, ' ')", shape_id="md5(shape)"))
+    said_once = f"trim(regexp_replace(concat(' ', shape, ' '), {literal(_REPEATED_PHRASE)}, '$1'))"
+    split = shapes.withColumns(
+        columns(words=f"split({said_once}, ' ')", shape_id=f"md5({said_once})")
+    )
     whole = "aggregate(transform(words, (w, i) -> xxhash64(w, i)), 0L, (a, b) -> a ^ b) AS whole"
     words = (
         split.where(f"array_size(array_remove(words, '{WILDCARD}')) > {LEAST_FIXED_WORDS}")
         .selectExpr("topic", "shape_id", "words", whole)
+        .distinct()
         .selectExpr("topic", "shape_id", "whole", "posexplode(words) AS (place, word)")
         .withColumns(columns(context="whole ^ xxhash64(word, place)"))
     )

@@ -16,6 +16,8 @@ EVENT_ORDER = ("event_time", "log_id")
 IN_USER_HISTORY = "user_id != '' AND event_time IS NOT NULL"
 IN_HOST_HISTORY = "hostname != '' AND event_time IS NOT NULL"
 
+LATEST_VERDICT = "max_by(is_fraud, struct(reviewed_at, review_id))"
+
 _RULE_INPUTS = {
     "auth_status": "upper(coalesce(auth_status, 'UNKNOWN'))",
     "country": "upper(coalesce(country, ''))",
@@ -63,5 +65,5 @@ def has_status(*statuses: str) -> str:
 
 def fraud_labels(verdicts: DataFrame) -> DataFrame:
     """(log_id, label): each event's latest verdict, by time and then by highest review_id."""
-    latest = "max_by(is_fraud, struct(reviewed_at, review_id))"
-    return verdicts.where("is_fraud IS NOT NULL").groupBy("log_id").agg(*named(label=latest))
+    decided = verdicts.where("is_fraud IS NOT NULL")
+    return decided.groupBy("log_id").agg(*named(label=LATEST_VERDICT))

@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the ends of edges (a, b). A component is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): each node moves to the lowest-hashing node in its neighbourhood, and edges
-    inside a merged group vanish. Each pass removes a constant share of the nodes on average
-    whatever the shape, so even a long chain takes a logarithmic number of ever cheaper passes.
+    analysis", 2020): each node moves, twice over, to the lowest-hashing node in its neighbourhood,
+    and edges inside a merged group vanish. Each pass removes a constant share of the nodes on
+    average whatever the shape, so even a long chain takes a logarithmic number of passes.
     """
     edges = materialize(_simplified(edges))
     passes = []
     while True:
-        moves = _moves(edges, seed=len(passes))
+        moves = materialize(_moves(edges, seed=len(passes)))
         passes.append(moves)
         for end in ("a", "b"):
             moved = lookup(edges, moves.withColumnRenamed("node", end), [end], "inner")
@@ -56,7 +56,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b"))
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
-    return offers.groupBy("node").agg(*named(component="min(offer).node"))
+    steps = offers.groupBy("node").agg(*named(via="min(offer).node"))
+    return lookup(steps, steps.toDF("via", "component"), ["via"], "inner").drop("via")
 
 
 def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     hot_keys = [key for key, times in Counter(cut_keys).items() if times > 1]
     if not hot_keys:
         return None
-    # JSON rounds times, which is harmless: any cuts give the same result once they are sorted.
+    # JSON shortens times, which is harmless: any sorted cuts give the same result.
     layout = cuts.schema["cuts"].dataType.simpleString()
     places = f"sort_array(from_json({literal(text)}, '{layout}'))"
     return _Cuts(place, places, len(cut_keys), f"{key_hash} IN ({literals(hot_keys)})")

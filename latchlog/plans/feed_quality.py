@@ -60,6 +60,7 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kinds = named(field_name="key", json_type=json.type_name("type"))
     profile = materialize(members.groupBy("feed", *kinds).agg(*seen))
+    # One row for each of the two feeds.
     per_feed = profile.groupBy("feed").agg(*named(feed_objects="sum(objects)"))
     return (
         profile.where("field_name IS NOT NULL")

@@ -10,7 +10,8 @@ from latchlog.operators.events import IN_USER_HISTORY, once_each, score_events
 from latchlog.operators.joins import lookup
 from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sources.tables import read_table
-from latchlog.storage.workspace import scratch, write_table
+from latchlog.storage.frames import write_table
+from latchlog.storage.workspace import scratch
 
 CUBE_DIMENSIONS = ("event_day", "hostname", "event_type", "country")
 PATTERN_COLUMNS = ("hostname", "jvm_id", "event_type", "country", "app_url", "ip_address")

@@ -22,8 +22,10 @@ from latchlog.plans import (
     payments,
     risk_reports,
     rule_tuning,
+    score_monitoring,
     session_funnel,
     sign_in_attacks,
+    takeovers,
     transport,
 )
 from latchlog.sources import synthetic, tables
@@ -99,6 +101,12 @@ _QUERIES: tuple[TableQuery, ...] = (
     sign_in_attacks.new_address_logins,
     sign_in_attacks.lockout_episodes,
     sign_in_attacks.shared_session_ids,
+    takeovers.sprayed_account_entries,
+    takeovers.dormant_user_returns,
+    takeovers.payments_after_profile_change,
+    score_monitoring.risk_level_drift,
+    score_monitoring.risk_score_corrections,
+    score_monitoring.verdict_coverage,
     transport.delivery_summary,
     transport.delivery_reconciliation,
     transport.shard_throughput,

@@ -17,7 +17,6 @@ REQUIRED_SETTINGS = {
 
 # Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM only interprets longer methods, which is slower than not generating them at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task whose rows go to a few folders needn't sort them first.
@@ -30,6 +29,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Unlike Spark's default form of Parquet times, this one lets filters skip parts of a file.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -81,6 +83,7 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the call site of every Column makes building plans several times slower.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **PARQUET_TIMES,
             **(settings or {}),
         }
     )

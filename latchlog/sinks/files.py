@@ -14,9 +14,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.sql import named
-from latchlog.sources.archive import read_lines
+from latchlog.sources.archive import read_lines, with_byte_order_marks
 from latchlog.storage.folder import Folder
-from latchlog.storage.frames import no_rows
+from latchlog.storage.frames import no_rows, write_parquet
 from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
@@ -65,7 +65,7 @@ class TableSink(AppendSink):
         self.partition_by = [partition_by] if partition_by else []
 
     def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
-        rows.write.partitionBy(*self.partition_by).parquet(staging.path("rows"))
+        write_parquet(rows, staging.path("rows"), *self.partition_by)
         names = staging.find("rows/*/part-*" if self.partition_by else "rows/part-*")
         return {name: name.removeprefix("rows/") for name in names}
 
@@ -124,8 +124,8 @@ class LineSink(AppendSink):
         """Regroup files' lines by the half-limit stretch they start in; longer lines go alone."""
         half = max(self.max_file_bytes // 2, 1)
         paths = [staging.path(name) for name in names]
-        lines = read_lines(self.spark, paths, "target string", staging.path("whole"), exact=True)
-        measured = lines.selectExpr(
+        lines = read_lines(self.spark, paths, "target string", staging.path("whole"))
+        measured = with_byte_order_marks(lines).selectExpr(
             "value",
             "target",
             "substring_index(file, '/', -1) AS file",

@@ -23,23 +23,24 @@ _ORIGIN_COLUMNS = "file string, file_bytes bigint, block_start bigint"
 
 
 def read_lines(
-    spark: SparkSession,
-    paths: list[str],
-    folder_columns: str = "",
-    root: str | None = None,
-    exact: bool = False,
+    spark: SparkSession, paths: list[str], folder_columns: str = "", root: str | None = None
 ) -> DataFrame:
     """The lines in files or folders, as ``value`` with the ``file`` and its ``file_bytes``.
 
-    ``folder_columns`` declares the columns in the folder names below the paths, or below ``root``.
-    Only a line feed ends a line. ``exact`` also keeps byte order marks, for one more scan.
+    ``folder_columns`` declares the columns in the folder names below ``root``. Only a line feed
+    ends a line.
     """
     schema = _line_schema(folder_columns)
     if not paths:
         return no_rows(spark, f"{schema}, {_ORIGIN_COLUMNS}")
     reader = configure(spark).read.schema(schema).options(**({"basePath": root} if root else {}))
-    lines = reader.text(paths, lineSep="\n").withColumns(columns(**_ORIGIN))
-    return with_byte_order_marks(lines) if exact else lines
+    return reader.text(paths, lineSep="\n").withColumns(columns(**_ORIGIN))
+
+
+def read_archive(spark: SparkSession, archive: str, folder_columns: str) -> DataFrame:
+    """As ``read_lines``, for a whole archive, which may still be empty."""
+    paths = [archive] if Folder(spark, archive).has("*=*") else []
+    return read_lines(spark, paths, folder_columns, archive)
 
 
 def stream_lines(spark: SparkSession, archive: str, folder_columns: str) -> DataFrame:

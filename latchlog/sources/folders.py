@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latchlog.functions.sql import named
+from latchlog.operators.joins import lookup
 from latchlog.session import configure, task_count
 from latchlog.sources.tables import RECORD_STREAM, TOPIC_MESSAGES
 from latchlog.storage.folder import Folder
@@ -82,6 +82,5 @@ def _from_position(
     if not positions.version().number:
         backlog = spark.read.schema(stream.schema).parquet(location)
         positions.replace(backlog.groupBy(*partition).agg(*named(start_after=f"max({position})")))
-    # One row per shard or topic partition, however much each of them holds.
-    marked = stream.join(F.broadcast(positions.read()), list(partition), "left")
+    marked = lookup(stream, positions.read(), partition)
     return marked.where(f"start_after IS NULL OR {position} > start_after").select(stream.columns)

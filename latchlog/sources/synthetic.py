@@ -19,11 +19,23 @@ from latchlog.operators.session_feed import SENSITIVE_PATHS
 from latchlog.session import configure
 from latchlog.sources.tables import read_table
 
-# How many of a hundred authentication records have each status, and the error codes of failures.
+# How many of a hundred authentication records have each status.
 AUTH_STATUS_WEIGHTS = {"SUCCESS": 55, "FAILED": 25, "TIMEOUT": 8, "LOCKED": 7, "UNKNOWN": 5}
-ERROR_CODES = [1101, 1102, 1103, 1104, 1200, 1201, 1202, 1203, 9999]
 SESSION_STATUSES = ["IN", "OUT", "UNKNOWN", "FAILED", "TIMEOUT"]
 
+# The error codes of failed records, with their descriptions.
+ERROR_CODES = {
+    1101: "Invalid credentials supplied",
+    1102: "Account locked after repeated failures",
+    1103: "Session expired or invalid token",
+    1104: "Unauthorized access attempt",
+    1200: "Transaction limit exceeded",
+    1201: "Insufficient funds",
+    1202: "Beneficiary validation failed",
+    1203: "Duplicate transaction detected",
+    9999: "Unknown system error",
+}
+
 _DIGITS_PER_DRAW = 14
 
 
@@ -144,7 +156,7 @@ def auth_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = DEFAULT_POOLS)
         sessions=f"slice(array({', '.join(numbers)}), 1, int({dice.between('sessions', 2, 4)}))",
     )
     failed = "status IN ('FAILED', 'LOCKED', 'TIMEOUT')"
-    code = f"if({failed}, {dice.choice('code', ERROR_CODES)}, NULL)"
+    code, detail = (dice.choice("code", values) for values in zip(*ERROR_CODES.items()))
     fields = {
         "id": dice.digits("id", 39),
         "message": r"""concat(
@@ -157,8 +169,8 @@ def auth_traffic(ticks: DataFrame, seed: int = 0, pools: Pools = DEFAULT_POOLS)
         "auth_status": "status",
         "is_failed_auth": failed,
         "failed_attempts": f"if({failed}, {dice.between('attempts', 1, 5)}, 0)",
-        "ErrorMsgId": f"coalesce({code}, 0)",
-        "error_detail": f"concat('Error ', {code})",
+        "ErrorMsgId": f"if({failed}, {code}, 0)",
+        "error_detail": f"if({failed}, {detail}, NULL)",
         "ip_address": "address",
         "country": "country",
         "app_url": "path",

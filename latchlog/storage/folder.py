@@ -39,6 +39,10 @@ class Folder:
         start = len(self.uri) + 1
         return dict(sorted((m.getPath().toString()[start:], m.getLen()) for m in matches))
 
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob."""
+        return bool(self._fs.globStatus(self._entry(pattern)))
+
     def size(self, name: str) -> int:
         """The bytes of all files below an entry."""
         return self._fs.getContentSummary(self._entry(name)).getLength()

@@ -1,4 +1,4 @@
-"""Frames made from no rows, or from a few rows of metadata."""
+"""Making frames from no rows or a few rows of metadata, and writing frames as Parquet."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from latchlog.session import PARQUET_TIMES, overridden
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -19,3 +21,15 @@ def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFra
     fields = StructType.fromDDL(schema)
     values = [list(column) for column in zip(*rows, strict=True)]
     return spark.createDataFrame(pa.table(values, names=fields.names), fields)
+
+
+def write_parquet(rows: DataFrame, location: str, *partition_by: str, **options: int) -> None:
+    """Write a table into a folder that doesn't exist yet."""
+    with overridden(rows.sparkSession, PARQUET_TIMES):
+        rows.write.options(**options).partitionBy(*partition_by).parquet(location)
+
+
+def write_table(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """As ``write_parquet``, returning the table as read back."""
+    write_parquet(rows, location, *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.sql import columns, named
 from latchlog.storage.folder import Folder
-from latchlog.storage.frames import no_rows
+from latchlog.storage.frames import no_rows, write_parquet
 from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
@@ -93,7 +93,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         name = f"{self.new_data_folder().name}/rows"
-        rows.write.partitionBy(*partition_by).parquet(self.folder.path(name))
+        write_parquet(rows, self.folder.path(name), *partition_by)
         return name
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:

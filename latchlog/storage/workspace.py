@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.session import is_local, overridden
 from latchlog.storage.folder import Folder
+from latchlog.storage.frames import write_table
 
 _open_scope: ContextVar[list["Workspace"] | None] = ContextVar("scratch_scope", default=None)
 
@@ -84,12 +85,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch(rows.sparkSession, "step").path("rows"))
 
 
-def write_table(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table into a folder that doesn't exist yet, and return it as read back."""
-    rows.write.partitionBy(*partition_by).parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several actions in the block read it.

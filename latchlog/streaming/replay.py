@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from latchlog.functions.sql import columns
 from latchlog.sources.folders import stream_files
 from latchlog.sources.tables import SCHEMAS, read_table, table_path
+from latchlog.storage.frames import write_parquet
 from latchlog.storage.workspace import scratch
 from latchlog.streaming.runner import Progress
 
@@ -34,8 +35,7 @@ def recorded_in_batches(spark: SparkSession, data_dir: str, table: str, batches:
     location, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     if len(rows.inputFiles()) < batches:
         location = scratch(spark, "replay").path(table)
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+        write_parquet(rows, location, maxRecordsPerFile=math.ceil(rows.count() / batches))
         rows = spark.read.schema(rows.schema).parquet(location)
     files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
     return stream_files(spark, location, SCHEMAS[table], files_per_batch)
@@ -57,7 +57,7 @@ class Inbox:
         self._work.make("arrived")
         self.location = self._work.path("arrived")
         held = rows.withColumns(columns(delivery=delivery))
-        held.write.partitionBy("delivery").parquet(self._work.path("held"))
+        write_parquet(held, self._work.path("held"), "delivery")
 
     def release(self, number: int) -> None:
         """Let the rows of one delivery arrive."""

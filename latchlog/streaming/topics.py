@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from latchlog.functions.sql import each, named
 from latchlog.functions.text import decode_utf8, tagged
 from latchlog.functions.time import HOURLY_FOLDER, formatted, timestamp
+from latchlog.operators.joins import lookup
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink
 from latchlog.sinks.log import CONSOLE, ConsoleLog, open_log
-from latchlog.sources.archive import HOURLY_COLUMNS, read_lines
+from latchlog.sources.archive import HOURLY_COLUMNS, read_archive, with_byte_order_marks
 from latchlog.sources.folders import LATEST, stream_messages
 from latchlog.sources.tables import read_table
 from latchlog.storage.loads import Load
@@ -74,7 +75,7 @@ def archive_recorded(work: Workspace, data_dir: str) -> str:
 
 def count_archived(spark: SparkSession, archive: str) -> DataFrame:
     """The distinct lines of each hourly folder, and how often it holds each."""
-    lines = read_lines(spark, [archive], HOURLY_COLUMNS, exact=True)
+    lines = with_byte_order_marks(read_archive(spark, archive, HOURLY_COLUMNS))
     return lines.groupBy("bucket", *named(line="value")).agg(*named(copies="count(*)"))
 
 
@@ -142,8 +143,7 @@ def topic_consume_from_latest(
     bounds = materialize(messages.groupBy(*PARTITION).agg(*offsets))
     delivery = """CASE WHEN offset_no <= start_after THEN 0
         WHEN offset_no <= coalesce(start_after, lowest) / 2 + highest / 2 THEN 1 ELSE 2 END"""
-    # One row per topic partition, however many messages there are.
-    broker = Inbox(messages.join(F.broadcast(bounds), PARTITION), delivery)
+    broker = Inbox(lookup(messages, bounds, PARTITION), delivery)
 
     work = scratch(spark, "topic-consumer")
     progress = Progress(work.path("progress"))

@@ -17,7 +17,7 @@ ACCOUNTS = [f"0099{n:08d}" for n in range(6)]
 ADDRESSES = ["10.0.0.1", "172.200.7.x", "172.20.1.1", "172.32.0.1", "2001:db8::1", "203.0.113.9"]
 COUNTRIES = ["GB"] * 6 + ["gb", "FR", "ir", "K", "R,C", " CU", "NK", "é", ""]
 STATUSES = ["SUCCESS", "FAILED"] * 6 + ["LOCKED", "locked", "success", " FAILED", "TIMEOUT", ""]
-TYPES = ["WEB-TXN"] * 4 + ["APP-LOGIN", "app-txn", ""]
+TYPES = ["WEB-TXN"] * 4 + ["APP-LOGIN", "APP-PROFILE", "app-txn", ""]
 PATHS = [*SENSITIVE * 3, "/home", SENSITIVE[0].upper(), f"{SENSITIVE[0]}?x=1"]
 DAYS = ["2025-12-01", "2025-12-28", "2025-12-31", "2026-01-04", "2026-01-09", "2026-01-11"]
 LAGS = [-1, 0, 5_000_999, 5_001_000, 9e11]
@@ -182,6 +182,15 @@ class _Builder:
         for number, (user, address) in enumerate([*links, ("link-3", "chain-0")], 2000):
             joined = dict(user_id=user, ip_address=address, auth_status="SUCCESS")
             events.append(self.event(number) | joined)
+        # A calm hour on one host, and a day later an address that sprays it with passwords.
+        for number in range(20):
+            failed = number >= 14
+            spike = dict(
+                event_time=at("2026-01-10 03:30") + dt.timedelta(days=failed),
+                auth_status="FAILED" if failed else "SUCCESS",
+                user_id=USERS[number],
+            )
+            events.append(dict(spike, log_id=f"spike-{number}", hostname="calm", ip_address="::1"))
         return events
 
     def verdicts(self, events):

@@ -513,3 +513,12 @@ def session_publish_job(tables):
     for r in by_hand.whole_objects(tables, "session_stream"):
         key = text({"account_number": "default-partition"} | r.fields, "account_number")
         yield r.seq_no, key, key is not None
+
+
+@gives("""record_id string, seq_no bigint, risk_score int, risk_level string,
+    previous_seq_no bigint, previous_score int, previous_level string""")
+def risk_score_corrections(tables):
+    for name, rows in grouped(auth_objects(tables), lambda r: text(r.fields, "id")).items():
+        for old, new in pairwise(rows):
+            if name and old.score != new.score:
+                yield name, new.seq_no, new.score, new.level, old.seq_no, old.score, old.level

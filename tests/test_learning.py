@@ -11,6 +11,8 @@ from pyspark.ml.clustering import KMeansModel
 
 from latchlog import plain_sql
 from latchlog.learning import anomalies, forecast, fraud, peer_groups, rule_weights, templates
+from latchlog.operators.events import fraud_labels
+from latchlog.sources.tables import read_table
 from tests import by_hand
 from tests.support import Tables, assert_rows, at, grouped, records_of, rows_of
 
@@ -147,6 +149,14 @@ def test_events_that_break_a_habit_score_highest_and_name_it(spark, tmp_path):
     assert {(r.log_id, r.main_factor, r.risk_score) for r in highest} == {(f, f, 0) for f in strays}
 
 
+def test_anomaly_scores_find_fraud_that_no_rule_flags(spark, recorded):
+    data_dir = recorded("sf0.01").dir
+    labels = fraud_labels(read_table(spark, data_dir, "fraud_reviews"))
+    unflagged = anomalies.event_anomaly_scores(spark, data_dir).where("risk_score = 0")
+    areas = fraud.areas_under_roc(unflagged.join(labels, "log_id"), "anomaly_score")
+    assert areas["anomaly_score"] > 0.7
+
+
 def test_every_users_event_gets_one_finite_anomaly_score(spark, tables):
     rows = records_of(anomalies.event_anomaly_scores(spark, tables.dir))
     events = {event.log_id for event in tables.rows("auth_events") if event.user_id}
@@ -161,7 +171,7 @@ def test_templates_are_recovered_and_a_surge_is_flagged(spark, tmp_path):
         (hour, f"{draw.choice(['ledger', 'mail', 'batch'])} queue holds {draw.random()} entries")
         for hour in [*range(48)] * 2
     ]
-    lines += [(30, f"  disk /dev/d{number} is\tfull") for number in range(25)]
+    lines += [(30, f"  disk {'/dev/a ' * number}is\tfull") for number in range(1, 26)]
     messages = [
         dict(topic="t", produced_at=start + dt.timedelta(hours=hour), msg_value=line.encode())
         for hour, line in lines
