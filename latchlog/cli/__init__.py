@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 import latchlog
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         with scratch_scope():
             options.command(spark or build_session(master=options.master), options)
-    except (ConnectionError, RemoteTableError) as problem:
-        print(f"latchlog: {problem}", file=sys.stderr)
+    except (AnalysisException, ConnectionError, RemoteTableError) as problem:
+        print(f"latchlog: {str(problem).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0

@@ -1,12 +1,14 @@
 """The ``stream`` command: continuous jobs over live sources."""
 
 import inspect
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from latchlog.cli import options as shared
 from latchlog.functions.sql import literals
@@ -63,7 +65,7 @@ _TICKER = "synthetic:ticks"
 
 
 def open_records(spark: SparkSession, source: str, state: str, options: Namespace) -> DataFrame:
-    """a folder of stream records, kinesis://NAME, synthetic:auth or synthetic:session"""
+    """A folder of stream records, kinesis://NAME, synthetic:auth or synthetic:session."""
     if source in _GENERATORS:
         return _GENERATORS[source](synthetic.rate_ticks(spark, options.rate))
     if source.startswith(shared.KINESIS):
@@ -73,7 +75,7 @@ def open_records(spark: SparkSession, source: str, state: str, options: Namespac
 
 
 def open_messages(spark: SparkSession, source: str, state: str, options: Namespace) -> DataFrame:
-    """a folder of topic messages, kafka://HOST:PORT or synthetic:ticks"""
+    """A folder of topic messages, kafka://HOST:PORT or synthetic:ticks."""
     if source == _TICKER:
         return synthetic.transaction_ticker(synthetic.rate_ticks(spark, options.rate))
     if source.startswith(shared.KAFKA):
@@ -85,7 +87,7 @@ def open_messages(spark: SparkSession, source: str, state: str, options: Namespa
 
 
 def open_events(spark: SparkSession, source: str, state: str, options: Namespace) -> DataFrame:
-    """a folder of typed authentication events, read from its oldest file"""
+    """A folder of typed authentication events, read from its oldest file."""
     return folders.stream_files(spark, source, SCHEMAS["auth_events"])
 
 
@@ -153,4 +155,17 @@ def _run(start: Callable, spark: SparkSession, options: Namespace) -> None:
         arguments["publisher"] = shared.publisher_for(spark, options)
     if "customers" in takes:
         arguments["customers"] = _read_customers(spark, options)
-    start(output=options.output, progress=progress, **arguments).awaitTermination()
+    _wait_for(start(output=options.output, progress=progress, **arguments))
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    """Wait until the job ends, or stop it quietly at Ctrl-C; a restart carries on from there."""
+    interrupts = []
+    usual = signal.signal(signal.SIGINT, lambda number, frame: interrupts.append(number))
+    try:
+        while not query.awaitTermination(timeout=1):
+            if interrupts:
+                query.stop()
+                return
+    finally:
+        signal.signal(signal.SIGINT, usual)

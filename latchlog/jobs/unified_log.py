@@ -39,8 +39,13 @@ def unify(authentications: DataFrame, sessions: DataFrame, customers: DataFrame)
         sessions, address=session_feed.CLIENT_IP, url_path=session_feed.URL_PATH, **_SESSION_FIELDS
     )
     shape = (
-        *("seq_no", "event_time", "user_id", "address AS ip_address", "url_path"),
-        *("is_failed_auth", "is_suspicious"),
+        "seq_no",
+        "event_time",
+        "user_id",
+        "address AS ip_address",
+        "url_path",
+        "is_failed_auth",
+        "is_suspicious",
     )
     owned = _with_owners(flagged, customers).selectExpr("'session' AS feed", *shape)
     return scored.selectExpr("'auth' AS feed", *shape).union(owned)

@@ -97,7 +97,9 @@ def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("usual", usual.scalar())
         .withColumns(columns(amount_surprise=_amount_surprise()))
         .selectExpr(
-            *("log_id", "user_id", *parts),
+            "log_id",
+            "user_id",
+            *parts,
             f"{' + '.join(parts)} AS anomaly_score",
             f"greatest({ranked}).factor AS main_factor",
             "risk_score",

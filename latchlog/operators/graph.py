@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the ends of edges (a, b). A component is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): each node moves, twice over, to the lowest-hashing node in its neighbourhood,
-    and edges inside a merged group vanish. Each pass removes a constant share of the nodes on
-    average whatever the shape, so even a long chain takes a logarithmic number of passes.
+    analysis", 2020): each node moves to the lowest-hashing node of a neighbourhood, and edges
+    inside a merged group vanish. Each pass removes a constant share of the nodes on average
+    whatever the shape, so even a long chain takes a logarithmic number of ever cheaper passes.
     """
     edges = materialize(_simplified(edges))
     passes = []
@@ -54,10 +54,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b"))
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
-    steps = offers.groupBy("node").agg(*named(via="min(offer).node"))
-    return lookup(steps, steps.toDF("via", "component"), ["via"], "inner").drop("via")
+    """Where each node goes. It first steps to a neighbour, so a hub gathers its leaves at once."""
+    ranked = f"struct(xxhash64({seed}, {{0}}) AS rank, {{0}} AS node)"
+    steps = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(*named(best=f"min({ranked.format('neighbour')})"))
+    )
+    lowest = named(via="node", component=f"least(best, {ranked.format('node')}).node")
+    stepped = steps.selectExpr("node", "best.node AS via")
+    return lookup(stepped, steps.select(*lowest), ["via"], "inner").drop("via")
 
 
 def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:

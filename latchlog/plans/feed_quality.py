@@ -66,9 +66,13 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         profile.where("field_name IS NOT NULL")
         .join(F.broadcast(per_feed), "feed")
         .selectExpr(
-            *("feed", "field_name", "json_type", "record_count"),
+            "feed",
+            "field_name",
+            "json_type",
+            "record_count",
             "record_count / feed_objects AS share",
-            *("first_day", "last_day"),
+            "first_day",
+            "last_day",
         )
     )
 

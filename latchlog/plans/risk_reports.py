@@ -52,7 +52,11 @@ def top_risk_users_daily(spark: SparkSession, data_dir: str, size: int = 10) ->
         .groupBy(*named(event_day="date(event_time)"), "user_id")
         .agg(*totals)
         .selectExpr(
-            *("event_day", place, "user_id", "score_sum", "suspicious_events"),
+            "event_day",
+            place,
+            "user_id",
+            "score_sum",
+            "suspicious_events",
             "worst.log_id AS worst_log_id",
             "worst.reasons AS worst_reasons",
         )
@@ -70,7 +74,10 @@ def outcome_cube(events: DataFrame) -> DataFrame:
     sums = named(**each("sum({})", ["events", "failed", "suspicious", "score"]))
     distinct = once_each(
         score_events(events),
-        *("hostname", "event_type", "is_failed_auth", "risk_score"),
+        "hostname",
+        "event_type",
+        "is_failed_auth",
+        "risk_score",
         event_day="date(event_time)",
         country="upper(country)",
         user_id="nullif(user_id, '')",

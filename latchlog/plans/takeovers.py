@@ -84,7 +84,9 @@ def payments_after_profile_change(
         ordered.running(steps, ["user_id"], EVENT_ORDER, drop_copies=True, change=change)
         .where(f"NOT is_change AND event_time <= {shifted('change.event_time', within)}")
         .selectExpr(
-            *("log_id", "user_id", "amount"),
+            "log_id",
+            "user_id",
+            "amount",
             "change.log_id AS change_log_id",
             f"{millis_between('change.event_time', 'event_time')} AS gap_ms",
         )

@@ -45,8 +45,10 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
-def _local_settings(cores: int) -> dict[str, str]:
+def _local_settings(spark: SparkSession) -> dict[str, str]:
     """Replacements for defaults that suit a cluster but slow a single machine down."""
+    cores = spark.sparkContext.defaultParallelism
+    language = spark._jvm.System.getProperty("user.language")
     return {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
@@ -56,6 +58,8 @@ def _local_settings(cores: int) -> dict[str, str]:
         ),
         # The local file system keeps checksums of its own.
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # ICU takes seconds to load, and only in these languages has the JVM its own upper case.
+        "spark.sql.icu.caseMappings.enabled": str(language in ("az", "lt", "tr")),
     }
 
 
@@ -63,7 +67,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Every source calls this."""
     preferred = dict(PREFERRED_SETTINGS)
     if is_local(spark):
-        preferred |= _local_settings(spark.sparkContext.defaultParallelism)
+        preferred |= _local_settings(spark)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

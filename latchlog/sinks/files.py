@@ -37,7 +37,7 @@ class AppendSink(ABC):
         """Write the rows, and map each file's name in ``staging`` to its name in the folder."""
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        note = f"_loads/{load.writer}-{load.number}.json"
+        note = f"_loads/{load.writer}-{load.number}"
         if self.folder.exists(note):
             moves = self.folder.read_note(note)
             self._publish({name: to for name, to in moves.items() if self.folder.exists(name)})

@@ -12,7 +12,7 @@ from latchlog.storage.folder import Folder
 from latchlog.storage.tables import VersionedTable
 
 EARLIEST, LATEST = "earliest", "latest"
-_BATCH_BYTES_PER_TASK = 256 << 20
+_BATCH_BYTES_PER_TASK = 128 << 20
 
 
 def check_start(start: str) -> str:

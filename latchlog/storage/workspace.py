@@ -16,6 +16,12 @@ from latchlog.session import is_local, overridden
 from latchlog.storage.folder import Folder
 from latchlog.storage.frames import write_table
 
+# So short a stay doesn't repay compression, and whole payloads make large blocks.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+}
+
 _open_scope: ContextVar[list["Workspace"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -87,11 +93,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached while several actions in the block read it.
-
-    Lost partitions are computed again. So short a stay doesn't repay compressing the rows.
-    """
-    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    """Keep a frame cached while several actions read it. Lost partitions are computed again."""
+    with overridden(rows.sparkSession, _BRIEF_CACHE):
         rows.persist()
         try:
             yield rows

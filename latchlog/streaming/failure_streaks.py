@@ -87,7 +87,10 @@ def start_streak_alerts(
         attempts = batch.unionByName(open_streaks.read_keys(batch.select("user_id")))
         with cached(batch), cached(_streaks(attempts)) as streaks:
             broken = streaks.where(f"ended AND failures >= {threshold}").selectExpr(
-                *("seq_no", "user_id", "failures", "first_failure_seq_no"),
+                "seq_no",
+                "user_id",
+                "failures",
+                "first_failure_seq_no",
                 "ip_address != '' AND ip_address = failed_from AS same_address",
             )
             left_open = streaks.selectExpr(

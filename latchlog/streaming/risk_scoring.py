@@ -47,7 +47,10 @@ def start_risk_scoring(
         auth_feed.with_documents(auth_feed.scored_records(records, rules), clock, host)
         .withColumns(columns(folder=formatted(clock, DAILY_FOLDER), value="document"))
         .select(
-            *("folder", "value", "seq_no", "is_error"),
+            "folder",
+            "value",
+            "seq_no",
+            "is_error",
             *named(**each("if(is_error, NULL, {})", VERDICT)),
         )
     )

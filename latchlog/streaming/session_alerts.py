@@ -47,7 +47,11 @@ def start_session_alerts(
     flagged = session_feed.flagged_records(records, **session_feed.LOG_FIELDS)
     judged = session_feed.with_documents(flagged, clock).select(
         *named(folder=folder, value="document"),
-        *("seq_no", "status", "event_date", *FLAGS, *session_feed.LOG_FIELDS),
+        "seq_no",
+        "status",
+        "event_date",
+        *FLAGS,
+        *session_feed.LOG_FIELDS,
     )
 
     def handle(batch: DataFrame, load: Load) -> None:

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import shlex
+import signal
 import subprocess
 import sys
 
@@ -10,6 +11,7 @@ import pytest
 
 from latchlog.cli import build_parser, main, streams
 from latchlog.registry import QUERIES
+from latchlog.sinks.files import LineSink
 from tests.support import at, data_files, lines_in, write_rows
 
 
@@ -107,6 +109,29 @@ def test_a_failed_connection_ends_with_one_line_and_no_secret(spark, capsys, tmp
     assert "cannot read customers" in complaint and "hunter2" not in complaint
 
 
+def test_a_missing_table_ends_with_one_line(spark, capsys, tmp_path):
+    assert main(f"run country_hops --data {tmp_path}".split(), spark) == 1
+    (complaint,) = capsys.readouterr().err.splitlines()
+    assert "auth_events.parquet" in complaint
+
+
+def test_a_continuous_job_stops_quietly_when_interrupted(spark, run, tmp_path, monkeypatch):
+    write = LineSink.write
+
+    def write_then_interrupt(*arguments):
+        write(*arguments)
+        if data_files(tmp_path / "archive"):
+            monkeypatch.undo()
+            signal.raise_signal(signal.SIGINT)
+
+    monkeypatch.setattr(LineSink, "write", write_then_interrupt)
+    run(
+        "stream risk-scoring --records synthetic:auth --interval '1 second'"
+        f" --output {tmp_path}/archive --checkpoint {tmp_path}/progress"
+    )
+    assert lines_in(tmp_path / "archive") and not spark.streams.active
+
+
 def test_an_inventory_is_written(run, tmp_path):
     assert "empty" in run(f"inventory --database gone --fallback default --report {tmp_path}")
     assert json.loads(*lines_in(tmp_path / "tables"))["database_name"] == "default"
