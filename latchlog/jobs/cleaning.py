@@ -78,7 +78,11 @@ def validate_records(records: DataFrame, error_codes: DataFrame) -> DataFrame:
 def auth_validation_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Divide the authentication records into a typed clean table and a quarantine with reasons."""
+    """Divide the authentication records into a typed clean table and a quarantine with reasons.
+
+    The risk job accepts almost anything. This tells senders what to fix, and gives everyone else a
+    table they can trust. The result shows each record's problems, '' for a clean one.
+    """
     checked = validate_records(
         read_table(spark, data_dir, "auth_stream"), read_table(spark, data_dir, "error_codes")
     )
@@ -126,7 +130,11 @@ def recover_records(records: DataFrame) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover and score the records that senders batched or encoded twice; quarantine the rest."""
+    """Recover and score the records that senders batched or encoded twice; quarantine the rest.
+
+    There is a row per recovered object, with its place in the array it came in. A payload that
+    yields nothing has one row, numbered 0, with the outcome 'unrecoverable'.
+    """
     recovered = recover_records(read_table(spark, data_dir, "auth_stream"))
     output = output or scratch(spark, "recovery").path("records")
     return write_table(recovered, output, "verdict").select(

@@ -26,6 +26,7 @@ _PROFILE_SCHEMA = (
 # A sketch has 2 ** 15 registers, takes about 16 KiB and errs by about 0.6%.
 _SKETCH_BITS = 15
 _SKETCHED = {"users": "user_id", "addresses": "ip_address"}
+_UNITED_ESTIMATE = "hll_sketch_estimate(hll_union_agg({}))"
 
 
 def scored_history_table(spark: SparkSession, location: str) -> DayTable:
@@ -106,22 +107,22 @@ def _sketches_table(spark: SparkSession, location: str) -> MergeTable:
     return MergeTable(spark, location, "event_day date, users binary, addresses binary", united)
 
 
-def merge_activity_sketches(events: DataFrame, location: str, load_name: str) -> None:
-    """Add events to the stored HyperLogLog sketches of each day's users and addresses."""
+def merge_activity_sketches(events: DataFrame, location: str) -> None:
+    """Add events to each day's stored HyperLogLog sketches. A value added twice counts once."""
     sketches = {
         name: f"hll_sketch_agg(binary(nullif({column}, '')), {_SKETCH_BITS})"
         for name, column in _SKETCHED.items()
     }
     days = events.where("event_time IS NOT NULL").groupBy(*named(event_day="date(event_time)"))
     table = _sketches_table(events.sparkSession, location)
-    table.merge(days.agg(*named(**sketches)), Load(load_name))
+    table.merge(days.agg(*named(**sketches)))
 
 
 def read_active_counts(spark: SparkSession, location: str) -> DataFrame:
     """Distinct users and addresses per day and trailing week, from the stored sketches alone."""
     estimates = {
         "day": "max(if(event_day = week_end, hll_sketch_estimate({}), NULL))",
-        "week": "hll_sketch_estimate(hll_union_agg({}))",
+        "week": _UNITED_ESTIMATE,
     }
     counts = {
         f"{name}_{span}": estimate.format(name)
@@ -139,8 +140,19 @@ def read_active_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and addresses per day and per trailing week."""
-    location = scratch(spark, "activity").uri
-    merge_activity_sketches(read_table(spark, data_dir, "auth_events"), location, "history")
+def count_active(spark: SparkSession, location: str, first: dt.date, last: dt.date) -> DataFrame:
+    """One row with the distinct ``users`` and ``addresses`` of any range of days."""
+    sketches = _sketches_table(spark, location).read()
+    in_range = sketches.where(f"event_day BETWEEN DATE '{first}' AND DATE '{last}'")
+    return in_range.agg(*named(**each(_UNITED_ESTIMATE, _SKETCHED)))
+
+
+def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct users and addresses per day and per trailing week.
+
+    Distinct counts can't be added up over days, but the daily sketches in ``output`` can be
+    united.
+    """
+    location = output or scratch(spark, "activity").uri
+    merge_activity_sketches(read_table(spark, data_dir, "auth_events"), location)
     return read_active_counts(spark, location)

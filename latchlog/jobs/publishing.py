@@ -32,7 +32,10 @@ def publish_events(events: DataFrame, publisher: Publisher, receipts: str) -> De
 
 
 def auth_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse publishing the events to a service that refuses some, and show every receipt."""
+    """Rehearse publishing the events to a service that refuses some, and show every receipt.
+
+    Repeated events are offered as often as they occur, and a refused one isn't offered again.
+    """
     work = scratch(spark, "publish-events")
     service = FolderService(work.path("stream"), refuses=_REHEARSED_REFUSAL.match)
     publisher = Publisher("auth-logs", service.connect)

@@ -57,7 +57,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def unified_auth_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write both feeds as one table by event day, each with its own meaning of failed."""
+    """Write both feeds as one table by event day, each with its own meaning of failed.
+
+    Session records know only an account, and get their user from the account's newest profile.
+    Records without a valid time are kept in a folder of their own.
+    """
     table = DayTable(spark, output or scratch(spark, "unified").uri, UNIFIED_SCHEMA)
     table.replace_days(unify(*_inputs(spark, data_dir)), "date(event_time)")
     return table.read()

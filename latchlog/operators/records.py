@@ -51,13 +51,14 @@ def read_members(records: DataFrame) -> DataFrame:
 def write_documents(
     records: DataFrame, members: Mapping[str, str], envelope: Mapping[str, str]
 ) -> DataFrame:
-    """Add ``document``, one line of JSON, and its sorted top-level ``document_keys``.
+    """Add ``document``, one line of JSON, and ``field_names``, its top-level keys in order.
 
     Where ``is_error`` holds, the document is the ``envelope``. Elsewhere it is the payload's
     object plus or overwritten by ``members``; a null member leaves the object's own value alone.
     Usually the payload is one line that ends with its object and no key would come twice. The
     members are then appended to the original text, and only other objects are rebuilt.
     """
+    # The marker shows up among the keys only if the payload's last byte closes its object.
     marker = literal(f'{{"{json.BOUNDARY}":0}}')
     added_keys = (f"nvl2({sql}, {literal(key)}, NULL)" for key, sql in members.items())
     own_keys = f"json_object_keys({json.appended('payload', marker)})"
@@ -73,11 +74,10 @@ def write_documents(
     document = f"""CASE WHEN is_error THEN _added
         WHEN _appends THEN {json.appended('payload', '_added')}
         ELSE {json.merged('payload', '_added')} END"""
-    known_keys = f"array_except(_keys, array('{json.BOUNDARY}', NULL))"
-    keys = f"sort_array(if(_appends, {known_keys}, json_object_keys(document)))"
+    keys = f"if(_appends, array_remove(_keys, '{json.BOUNDARY}'), json_object_keys(document))"
     return (
         prepared.withColumns(columns(_appends=appends))
         .withColumns(columns(document=document))
-        .withColumns(columns(document_keys=keys))
+        .withColumns(columns(field_names=f"array_join(sort_array({keys}), ',')"))
         .drop("_added", "_keys", "_appends")
     )

@@ -25,7 +25,7 @@ def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1)
     ranked = materialize(_rarest_first(memberships, least_size))
     candidates = _candidates(ranked, threshold - _ROUNDING_SLACK)
     members = ranked.select("owner", "member")
-    offered = lookup(candidates, members.toDF("small", "member"), ["small"], "inner")
+    offered = candidates.join(members.toDF("small", "member"), "small")
     return (
         lookup(offered, members.toDF("large", "member"), ["large", "member"], "left_semi")
         .groupBy(*named(a="least(small, large)", b="greatest(small, large)"))

@@ -16,11 +16,14 @@ _LOG_LINE = (
     rf"\t N/A\t({_WORD}) {_BRACKETED} {_BRACKETED} \[([^\]]*+)\] {_BRACKETED} {_BRACKETED} (.*)"
 )
 _FIXED_TAIL_PIECES = 5
-_FIELD_NAMES = "array_join(document_keys, ',') AS field_names"
 
 
 def auth_rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the risk rules read, taken leniently from each authentication object."""
+    """The fields that the risk rules read, taken leniently from each authentication object.
+
+    A bad field never fails a record. Missing text takes a default, numbers may come as strings or
+    booleans, and whatever is still unreadable counts as 0, so no column is null.
+    """
     records = read_table(spark, data_dir, "auth_stream")
     objects = auth_feed.read_records(records, **auth_feed.RULE_INPUTS).where("is_object")
     return objects.select("seq_no", *auth_feed.RULE_INPUTS)
@@ -29,12 +32,16 @@ def auth_rule_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def auth_output_documents(
     spark: SparkSession, data_dir: str, host: str = auth_feed.DEFAULT_HOST
 ) -> DataFrame:
-    """The risk job's JSON line for each record: enriched, or wrapped whole as an error."""
+    """The risk job's JSON line for each record: enriched, or wrapped whole as an error.
+
+    ``kind`` is 'enriched', 'not_object' for other valid JSON, or 'malformed'. ``field_names``
+    lists the line's keys, and the arrival time stands in for the processing clock.
+    """
     scored = auth_feed.scored_records(read_table(spark, data_dir, "auth_stream"))
     return auth_feed.with_documents(scored, "arrived_at", host).selectExpr(
         "seq_no",
         "kind",
-        _FIELD_NAMES,
+        "field_names",
         "processing_timestamp",
         "if(is_error, payload, NULL) AS raw_payload",
         "document",
@@ -42,10 +49,14 @@ def auth_output_documents(
 
 
 def session_output_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert job's JSON line for each record: flagged, or shortened into an error envelope."""
+    """The alert job's JSON line for each record: flagged, or shortened into an error envelope.
+
+    Payloads that aren't JSON have no line. ``field_names`` lists the line's keys, and the arrival
+    time stands in for the processing clock.
+    """
     flagged = session_feed.flagged_records(read_table(spark, data_dir, "session_stream"))
     return session_feed.with_documents(flagged, "arrived_at").selectExpr(
-        "seq_no", "is_error", _FIELD_NAMES, "processing_timestamp", "raw_record", "document"
+        "seq_no", "is_error", "field_names", "processing_timestamp", "raw_record", "document"
     )
 
 

@@ -20,7 +20,11 @@ _FATES = ("blank", "dropped", "envelopes", "enriched")
 
 
 def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of both feeds per day: blank, dropped, wrapped as an error or enriched."""
+    """Every record of both feeds per day: blank, dropped, wrapped as an error or enriched.
+
+    The four fates add up to ``received``, which proves that no record vanishes unexplained. Only
+    the session feed drops records; ``suspicious`` is each feed's own verdict.
+    """
 
     def fates(feed: str, records: DataFrame, is_enriched: str, is_dropped: str) -> DataFrame:
         fate = f"""CASE WHEN {is_enriched} THEN 'enriched' WHEN {is_blank('payload')} THEN 'blank'
@@ -44,7 +48,11 @@ def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types that each feed's objects carry, how often, and from when to when."""
+    """The keys and types that each feed's objects carry, how often, and from when to when.
+
+    Senders add and retype keys without notice, and this shows when they did. ``share`` is the part
+    of the feed's objects that have the key with that type. An explicit null is a type of its own.
+    """
     members = (
         read_members(read_both_feeds(spark, data_dir))
         .selectExpr("feed", _ARRIVAL_DAY, "members")
@@ -78,7 +86,11 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the sender, the risk job and the alert rule disagree on what a failed sign-in is."""
+    """Where the sender, the risk job and the alert rule disagree on what a failed sign-in is.
+
+    Dashboards built on different definitions can be reconciled with these counts. ``by_sender`` is
+    null where the record gives no boolean, and ``agree`` then compares the other two.
+    """
     scored = auth_feed.scored_objects(
         read_table(spark, data_dir, "auth_stream"),
         by_sender=Key("is_failed_auth", typed=True).boolean(),
@@ -96,7 +108,11 @@ def failed_definition_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many messages fall behind earlier ones, and beyond the declared lateness."""
+    """Per day, how many messages fall behind earlier ones, and beyond the declared lateness.
+
+    A message is behind by the time between its own event time and the newest that came before it
+    in the whole stream. The ``late`` ones are those that a watermark could cost a windowed job.
+    """
     messages = typed_messages(read_table(spark, data_dir, "message_stream"))
     timed = ordered.running(
         materialize(messages.selectExpr("seq_no", _ARRIVAL_DAY, "event_time")),

@@ -15,7 +15,11 @@ LATE_AFTER_MS = 5000
 
 
 def host_failure_spikes(spark: SparkSession, data_dir: str, least_failures: int = 5) -> DataFrame:
-    """Hours in which a host's failure rate is over one and a half times that of its last day."""
+    """Hours in which a host's failure rate is over one and a half times that of its last day.
+
+    The baseline is the host's own 24 hours before, so hosts with different clienteles compare
+    fairly. Hours with fewer than ``least_failures``, or without a baseline, are left out.
+    """
     events = score_events(read_table(spark, data_dir, "auth_events").where(IN_HOST_HISTORY))
     # The window sees one row per hour, however busy the host is.
     day_before = """OVER (PARTITION BY hostname ORDER BY unix_seconds(hour_start) div 3600

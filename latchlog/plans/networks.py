@@ -17,7 +17,11 @@ def _links(events: DataFrame, status: str = "SUCCESS") -> DataFrame:
 
 
 def user_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ring: everyone connected to them by a chain of shared addresses."""
+    """Each user's ring: everyone connected to them by a chain of shared addresses.
+
+    Users share an address if both have succeeded from it. A ring is named after its smallest
+    user_id and comes with its numbers of users and addresses. A loner is a ring of one.
+    """
     links = _links(read_table(spark, data_dir, "auth_events"))
     # Tying an address's users to its first user connects them all without pairing them.
     first_users = links.groupBy("ip_address").agg(*named(first_user="min(user_id)"))
@@ -35,7 +39,11 @@ def user_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared addresses lie between each user and the nearest user with confirmed fraud."""
+    """How many shared addresses lie between each user and the nearest user with confirmed fraud.
+
+    Fraud is confirmed by the latest verdict on any of the user's events, and such users have 0
+    hops. Of several equally near, the smallest user_id is named. Unconnected users have no row.
+    """
     events = read_table(spark, data_dir, "auth_events")
     confirmed = fraud_labels(read_table(spark, data_dir, "fraud_reviews")).where("label")
     defrauded = lookup(events.where("user_id != ''"), confirmed, ["log_id"], "left_semi")
@@ -45,7 +53,11 @@ def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_propagation(
     spark: SparkSession, data_dir: str, passes: int = 10, own_weight: float = 0.5
 ) -> DataFrame:
-    """Users' highest risk scores spread through shared addresses, so that neighbours stand out."""
+    """Users' highest risk scores spread through shared addresses, so that neighbours stand out.
+
+    ``base_score`` is the user's own highest score, and ``own_weight`` the part of ``spread_score``
+    that stays with it in every pass. A user who shares no address keeps their base score.
+    """
     events = read_table(spark, data_dir, "auth_events")
     scores = score_events(events).groupBy("user_id").agg(*named(base_score="max(risk_score)"))
     return graph.spread_scores(_links(events), scores, passes, own_weight)
@@ -54,7 +66,11 @@ def risk_propagation(
 def approx_similar_attackers(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, least_targets: int = 5
 ) -> DataFrame:
-    """Pairs of addresses that fail against largely the same users: one campaign, one list."""
+    """Pairs of addresses that fail against largely the same users: one campaign, one list.
+
+    ``similarity`` is the part of the two addresses' targets that both have failed against.
+    Addresses with fewer than ``least_targets`` are left out; among the others, no pair is missed.
+    """
     targets = _links(read_table(spark, data_dir, "auth_events"), "FAILED")
     pairs = similar_sets(targets.toDF("member", "owner"), threshold, least_targets)
     return pairs.toDF("address_a", "address_b", "shared_users", "similarity")

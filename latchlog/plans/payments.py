@@ -54,7 +54,11 @@ def transaction_velocity(
 def duplicate_transactions(
     spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(seconds=60)
 ) -> DataFrame:
-    """Payments submitted again right after succeeding, and whether the bank stopped them."""
+    """Payments submitted again right after succeeding, and whether the bank stopped them.
+
+    The original is the nearest earlier success with the same user and amount. The ``outcome`` is
+    'charged_again' for another success, 'stopped' for the bank's duplicate error, or else 'other'.
+    """
     outcome = f"""CASE WHEN {has_status('SUCCESS')} THEN 'charged_again'
         WHEN error_msg_id = {DUPLICATE_CHECK_CODE} THEN 'stopped' ELSE 'other' END AS outcome"""
     attempts = _transactions(spark, data_dir).where(IN_USER_HISTORY)
@@ -71,7 +75,11 @@ def duplicate_transactions(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of amounts per country, to judge the fixed high-amount threshold."""
+    """Estimated percentiles of amounts per country, to judge the fixed high-amount threshold.
+
+    Each estimate is an amount that really occurred. Beside it stand the exact numbers of the
+    country's transactions, and of those that reach the threshold.
+    """
     shares = ", ".join(f"{percent} / 100" for percent in AMOUNT_PERCENTS)
     figures = named(
         pct=f"array({literals(AMOUNT_PERCENTS)})",

@@ -18,7 +18,11 @@ PATTERN_COLUMNS = ("hostname", "jvm_id", "event_type", "country", "app_url", "ip
 
 
 def risk_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many authentication records, failures and users fall in each risk level."""
+    """How many authentication records, failures and users fall in each risk level.
+
+    Every level has a row, even if empty. Resends count again, as they do in the risk job's output,
+    while blank records and errors don't count at all.
+    """
     records = read_table(spark, data_dir, "auth_stream")
     scored = auth_feed.scored_objects(records, user_id=auth_feed.USER_ID)
     # A row without a score counts nowhere, but makes its level appear.
@@ -38,7 +42,11 @@ def risk_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_users_daily(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Each day's riskiest users by total score, with the worst event of each."""
+    """Each day's riskiest users by total score, with the worst event of each.
+
+    This is the analysts' work queue. Equal totals are ordered by user_id, and of equally bad
+    events the earliest is shown.
+    """
     scored = score_events(read_table(spark, data_dir, "auth_events").where(IN_USER_HISTORY))
     totals = named(
         score_sum="sum(risk_score)",
@@ -113,7 +121,11 @@ def outcome_cube(events: DataFrame) -> DataFrame:
 
 
 def auth_outcome_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write dashboard metrics for every combination of day, host, event type and country."""
+    """Write dashboard metrics for every combination of day, host, event type and country.
+
+    ``grouped_by`` names the dimensions that a row fixes, which tells a total from a value that is
+    itself null. ``user_count`` is exact in every row, so it can't be added up across rows.
+    """
     cube = outcome_cube(read_table(spark, data_dir, "auth_events"))
     return write_table(cube, output or scratch(spark, "cube").path("metrics"))
 
@@ -172,7 +184,10 @@ def _leading_failure_values(scored: DataFrame, per_column: int) -> tuple[int, li
 
 
 def error_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event with the description of its error code, exposing codes that the list lacks."""
+    """Each event with the description of its error code, exposing codes that the list lacks.
+
+    The ``outcome`` is 'no_error' for a code that is null or 0, and otherwise 'known' or 'unknown'.
+    """
     events = once_each(read_table(spark, data_dir, "auth_events"), "error_msg_id")
     codes = read_table(spark, data_dir, "error_codes").where("code != 0")
     outcome = """CASE WHEN coalesce(error_msg_id, 0) = 0 THEN 'no_error'

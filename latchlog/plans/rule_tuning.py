@@ -70,7 +70,11 @@ def risk_rule_change_impact(
     old_rules: Sequence[Rule] = STANDARD_RULES,
     new_rules: Sequence[Rule] = STRICT_RULES,
 ) -> DataFrame:
-    """How past events would move between risk levels under another rule set."""
+    """How past events would move between risk levels under another rule set.
+
+    There is a row for each pair of old and new level that occurs. ``changed_events`` also counts
+    events whose score moves within a level.
+    """
     moves = named(
         event_count="count(*)",
         changed_events="count_if(old != new)",
@@ -86,7 +90,11 @@ def risk_rule_change_impact(
 def risk_threshold_backtest(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
-    """Precision and recall of every score threshold, measured against analysts' verdicts."""
+    """Precision and recall of every score threshold, measured against analysts' verdicts.
+
+    Every score that occurs is tried as the lowest to flag. ``flagged`` is the workload that this
+    would bring, over all events; the other figures count only events that have a verdict.
+    """
     labels = fraud_labels(read_table(spark, data_dir, "fraud_reviews"))
     # These windows see one row per possible score, a few dozen at most.
     at_or_above = "OVER (ORDER BY threshold DESC)"

@@ -24,7 +24,11 @@ def _user_events(spark: SparkSession, data_dir: str, *statuses: str) -> DataFram
 
 
 def password_spray_sources(spark: SparkSession, data_dir: str, least_users: int = 5) -> DataFrame:
-    """Addresses that fail against many different users within an hour, and how many got in."""
+    """Addresses that fail against many different users within an hour, and how many got in.
+
+    Trying one password on many users stays below every limit per user. ``entered_users`` counts
+    all who succeeded from the address in that hour, whether or not they also failed.
+    """
     failed = has_status("FAILED")
     # Successes aren't counted, so they lose their identity and collapse before the shuffle.
     attempts = _user_events(spark, data_dir, "FAILED", "SUCCESS").selectExpr(
@@ -60,7 +64,11 @@ def password_spray_sources(spark: SparkSession, data_dir: str, least_users: int
 def country_hops(
     spark: SparkSession, data_dir: str, within: dt.timedelta = dt.timedelta(hours=1)
 ) -> DataFrame:
-    """Impossible travel: a user's consecutive successes from two countries in too short a time."""
+    """Impossible travel: a user's consecutive successes from two countries in too short a time.
+
+    Each row is the later success, with the one before it and the time between them. Successes that
+    name no country are passed over.
+    """
     successes = _user_events(spark, data_dir, "SUCCESS").where("country != ''")
     paired = ordered.running(
         successes.selectExpr("log_id", "user_id", "event_time", "upper(country) AS country"),
@@ -81,7 +89,11 @@ def country_hops(
 
 
 def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A known user's first success from an address, and how many other users got there earlier."""
+    """A known user's first success from an address, and how many other users got there earlier.
+
+    A user's very first address isn't news, so ``known_addresses`` is at least 1. Many
+    ``earlier_users`` point to a shared gateway, or to someone working through accounts.
+    """
     first_uses = materialize(
         _user_events(spark, data_dir, "SUCCESS")
         .where("ip_address != ''")
@@ -96,7 +108,11 @@ def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a user was locked out: each run of locks, up to the next success."""
+    """The periods in which a user was locked out: each run of locks, up to the next success.
+
+    Other statuses neither begin nor end an episode. Episodes are numbered per user from 1, and one
+    that still lasts has no ``unlocked_at``.
+    """
     turns = _user_events(spark, data_dir, "LOCKED", "SUCCESS").selectExpr(
         "log_id",
         "user_id",
@@ -135,7 +151,11 @@ def lockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session ids used by several users or from several addresses: hijacked or shared sessions."""
+    """Session ids used by several users or from several addresses: hijacked or shared sessions.
+
+    An event counts once for each id in its list. ``max_score`` is the highest risk score among an
+    id's events, to help tell an attack from a change of network.
+    """
     visit = ("session_ids", "user_id", "ip_address")
     scored = score_events(read_table(spark, data_dir, "auth_events"))
     per_visit = named(

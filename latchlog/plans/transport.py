@@ -12,7 +12,11 @@ PARTITION = ["topic", "partition_no"]
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records attempted, sent and failed per batch, per run of the sender and in total."""
+    """Records attempted, sent and failed per batch, per run of the sender and in total.
+
+    ``grain`` is 'batch', 'run' or 'total'. A record was sent if its receipt has no error code, and
+    a receipt that was logged twice counts once.
+    """
     per_batch = named(
         attempted="count(*)",
         sent="count_if(is_sent)",
@@ -43,7 +47,11 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that were acknowledged but never arrived, or arrived without an acknowledgement."""
+    """Records that were acknowledged but never arrived, or arrived without an acknowledgement.
+
+    The ``finding`` is 'lost', with the time of sending, or 'unacknowledged', with the time of
+    arrival. The latter mostly follow a timeout, and are what a retrying sender would duplicate.
+    """
     arrived = read_table(spark, data_dir, "auth_stream").select("seq_no", "arrived_at")
     return (
         read_table(spark, data_dir, "put_receipts")
@@ -61,7 +69,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and bytes per shard and hour, with the busiest second and the busiest routing key."""
+    """Records and bytes per shard and hour, with the busiest second and the busiest routing key.
+
+    Stream services throttle by shard and second, so ``peak_second_bytes`` shows how near a shard
+    came to its limit. ``record_share`` is the shard's part of its feed's hour.
+    """
     shard_hour = ["feed", "shard_id", "hour_start"]
     hours = columns(hour_start=hour_start("arrived_at"))
     records = read_both_feeds(spark, data_dir).withColumns(hours)
@@ -91,7 +103,11 @@ def shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset gaps, clock reversals and resent messages in each topic partition."""
+    """Offset gaps, clock reversals and resent messages in each topic partition.
+
+    Gaps and reversals are found between neighbours in offset order. A resend is a message with the
+    same time, key and value as one at a lower offset.
+    """
     messages = read_table(spark, data_dir, "topic_messages")
     neighbours = ordered.running(
         messages.select(*PARTITION, "offset_no", "produced_at"),

@@ -87,6 +87,9 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the call site of every Column makes building plans several times slower.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Together, these let every batch and every pass reuse the code compiled for the last.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **PARQUET_TIMES,
             **(settings or {}),
         }

@@ -55,16 +55,19 @@ class ShardReader(DataSourceStreamReader):
     connect: Callable[[], Any]
     origin_ms: int
     settle_ms: int
+    reached_ms: int = 0
 
     def initialOffset(self) -> dict:
         return {"until_ms": None}
 
     def latestOffset(self) -> dict:
+        # A clock that is set back must not bring a stretch of time again.
+        self.reached_ms = max(self.reached_ms, int(time.time() * 1000) - self.settle_ms)
         # Spark saves this offset but not the initial one, so the origin travels here.
-        settled = int(time.time() * 1000) - self.settle_ms
-        return {"origin_ms": self.origin_ms, "until_ms": settled}
+        return {"origin_ms": self.origin_ms, "until_ms": self.reached_ms}
 
     def partitions(self, start: dict, end: dict) -> list[ShardSpan]:
+        self.reached_ms = max(self.reached_ms, end["until_ms"])
         since = end["origin_ms"] if start["until_ms"] is None else start["until_ms"]
         shards = list(self._shard_ids())
         if len(shards) > 1 << _SHARD_BITS:

@@ -46,7 +46,7 @@ class VersionedTable:
         self._written: list[Workspace] = []
 
     def version(self) -> Version:
-        """The newest committed version."""
+        """The newest committed version, found in growing steps rather than by listing them all."""
         number, step = self._known.number, 1
         while step:
             if self.folder.exists(_note_name(number + step)):
@@ -129,9 +129,9 @@ class MergeTable(VersionedTable):
         super().__init__(spark, location, schema)
         self.combine = combine
 
-    def merge(self, rows: DataFrame, load: Load) -> None:
+    def merge(self, rows: DataFrame, load: Load | None = None) -> None:
         """Fold ``rows`` into the table, unless this load is already in it."""
-        if self.has(load):
+        if load and self.has(load):
             return
         folders = list(self.version().parts.values())
         sizes = [self.folder.size(name) for name in folders]

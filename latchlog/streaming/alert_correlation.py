@@ -129,6 +129,10 @@ def start_alert_correlation(
 
 
 def stream_alert_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensitive-path alerts whose address also failed authentication in the ten minutes before."""
+    """Sensitive-path alerts whose address also failed authentication in the ten minutes before.
+
+    Each alert comes with the number of such failures, their highest risk score and the time of the
+    last. Both ends of the ten minutes count, and so do resends.
+    """
     feeds = [recorded(spark, data_dir, table) for table in ("session_stream", "auth_stream")]
     return escalations_table(spark, replay(start_alert_correlation, *feeds)).read()

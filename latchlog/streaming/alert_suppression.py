@@ -73,6 +73,10 @@ def start_alert_suppression(
 
 
 def stream_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents that remain when an account notifies at most once in fifteen minutes."""
+    """The incidents that remain when an account notifies at most once in fifteen minutes.
+
+    The time runs from the arrival of the alert that opened the incident, and later alerts don't
+    extend it. Every alert belongs to exactly one incident.
+    """
     records = recorded_in_order(spark, data_dir, "session_stream")
     return incidents_table(spark, replay(start_alert_suppression, records)).read()

@@ -65,6 +65,9 @@ def start_failure_bursts(
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses with three or more failed sign-ins in a sliding ten-minute window."""
+    """Addresses with three or more failed sign-ins in a sliding ten-minute window.
+
+    Windows begin every five minutes, so each failure lies in two. Copies of an event count once.
+    """
     events = recorded(spark, data_dir, "auth_events")
     return bursts_table(spark, replay(start_failure_bursts, events)).read()

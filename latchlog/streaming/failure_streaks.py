@@ -108,6 +108,9 @@ def start_streak_alerts(
 
 
 def stream_success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successful sign-ins that came after three or more failures of the same user in a row."""
+    """The successful sign-ins that came after three or more failures of the same user in a row.
+
+    ``same_address`` says whether the success came from where the last failure did.
+    """
     records = recorded_in_order(spark, data_dir, "auth_stream")
     return streak_alerts_table(spark, replay(start_streak_alerts, records)).read()

@@ -63,6 +63,9 @@ def read_heavy_addresses(spark: SparkSession, output: str, share: float = HEAVY_
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that send a thousandth or more of the authentication stream, approximately."""
+    """The addresses that send a thousandth or more of the authentication stream, approximately.
+
+    An estimate is never too high, and at most half a thousandth of ``total_records`` too low.
+    """
     records = recorded(spark, data_dir, "auth_stream")
     return read_heavy_addresses(spark, replay(start_address_tracking, records))

@@ -149,7 +149,11 @@ def start_customer_enrichment(
 
 
 def stream_customer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored records with the customer's segment and home country, and whether they are abroad."""
+    """Scored records with the customer's segment and home country, and whether they are abroad.
+
+    A record whose user has no profile is kept, with ``known_customer`` false. ``is_abroad`` is
+    null unless both countries are known.
+    """
     output = replay(
         start_customer_enrichment,
         recorded(spark, data_dir, "auth_stream"),

@@ -193,6 +193,9 @@ def read_live_keys(spark: SparkSession, output: str) -> DataFrame:
 
 
 def topic_latest_per_key(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """The current value of every key, after streaming the topics' updates and deletes."""
+    """The current value of every key, after streaming the topics' updates and deletes.
+
+    Keys are bytes and belong to one topic partition. An empty value is a value; only null deletes.
+    """
     messages = recorded_in_batches(spark, data_dir, "topic_messages", batches)
     return read_live_keys(spark, replay(start_keyed_state, messages))

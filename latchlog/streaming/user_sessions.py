@@ -77,6 +77,10 @@ def start_user_sessions(
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions, which end after thirty quiet minutes, with failures and risk."""
+    """Each user's sessions, which end after thirty quiet minutes, with failures and risk.
+
+    A session reaches from its first event to its last, and sessions that may still go on are shown
+    too. Copies of an event count once.
+    """
     events = recorded(spark, data_dir, "auth_events")
     return sessions_table(spark, replay(start_user_sessions, events)).read()

@@ -7,10 +7,11 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from latchlog.jobs import publishing
 from latchlog.sinks.files import TableSink
-from latchlog.sinks.kafka import producer_options
+from latchlog.sinks.kafka import BrokerSink, producer_options
 from latchlog.sinks.kinesis import Publisher
 from latchlog.sinks.rehearsal import FolderService
 from latchlog.sources import folders, kafka, kinesis
@@ -18,6 +19,7 @@ from latchlog.sources.catalog import Inventory, Request
 from latchlog.sources.jdbc import Connection, RemoteTableError, read_remote_table
 from latchlog.sources.tables import RECORD_STREAM, read_table
 from latchlog.storage.frames import few_rows
+from latchlog.storage.loads import Load
 from latchlog.streaming import forwarding
 from latchlog.streaming.replay import recorded, replay
 from latchlog.streaming.runner import Progress, for_each_batch
@@ -142,6 +144,15 @@ def test_broker_options_carry_security_and_never_show_secrets():
         kafka.consumer_options(brokers, ["a"], "yesterday")
 
 
+def test_a_delivered_load_is_not_sent_to_the_brokers_again(spark, tmp_path, monkeypatch):
+    sends = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sends.append(writer))
+    for number in (0, 0, 1):
+        sink = BrokerSink(spark, kafka.Brokers("broker.invalid:9092"), str(tmp_path))
+        sink.write(spark.range(1), Load("job", number))
+    assert len(sends) == 2
+
+
 def test_consumed_rows_take_the_columns_of_topic_messages(spark):
     consumed = few_rows(
         spark,

@@ -27,15 +27,16 @@ def test_active_users_and_addresses(spark, tables):
             assert abs(estimate - true) <= 0.05 * true
 
 
-def test_a_days_sketch_stays_small_and_takes_overlapping_loads(spark, tmp_path):
-    for first in (0, 200_000):
+def test_sketches_stay_small_and_answer_any_range_of_days(spark, tmp_path):
+    for day, first in ((1, 0), (1, 200_000), (20, 400_000), (21, 900_000)):
         events = spark.range(first, first + 400_000).selectExpr(
-            "timestamp('2026-01-01') AS event_time", "string(id) AS user_id", "'' AS ip_address"
+            f"timestamp('2026-01-{day}') AS event_time", "string(id) AS user_id", "'' AS ip_address"
         )
-        history.merge_activity_sketches(events, str(tmp_path), f"from {first}")
-    (day,) = records_of(history.read_active_counts(spark, str(tmp_path)))
-    assert abs(day.users_day - 600_000) < 12_000 and day.addresses_week == 0
-    assert max(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+        history.merge_activity_sketches(events, str(tmp_path))
+    days = dt.date(2026, 1, 1), dt.date(2026, 1, 20)
+    (active,) = records_of(history.count_active(spark, str(tmp_path), *days))
+    assert abs(active.users - 800_000) < 16_000 and active.addresses == 0
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 100_000
 
 
 def test_amount_quantiles(spark, tables):
