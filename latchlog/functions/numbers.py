@@ -1,10 +1,34 @@
-"""Amounts that may be infinite or not a number."""
+"""Doubles that may be huge, infinite or not a number."""
 
+# From this size on, Java 17 often uses needless digits, and spells 1e23 as 9.999999999999999E22.
+_HUGE = "1E16"
+# Enough places to spell any small double without an exponent.
+_PLAIN_LAYOUT = "concat('0.', repeat('#', 340))"
 
-def is_finite(amount: str) -> str:
+
+def is_finite(number: str) -> str:
     """False for infinities and for NaN, which Spark orders above every number."""
-    return f"(abs({amount}) < double('inf'))"
+    return f"(abs({number}) < double('inf'))"
+
+
+def finite_or_zero(number: str) -> str:
+    return f"if({is_finite(number)}, {number}, 0D)"
+
+
+def shortest_text(number: str) -> str:
+    """The fewest digits that give the double back: like 10000.0, from ten million like 1.0E7."""
+    huge = rf"regexp_replace({_scientific(number)}, r'(\.\d+?)0*e\+', '$1E')"
+    return f"if(abs({number}) < {_HUGE}, string({number}), {huge})"
+
+
+def plain_text(number: str) -> str:
+    """As ``shortest_text``, but without an exponent or a fraction of zero."""
+    huge = f"string(try_cast({_scientific(number)} AS decimal(38)))"
+    usual = f"format_number({number}, {_PLAIN_LAYOUT})"
+    return f"coalesce(if(abs({number}) < {_HUGE}, NULL, {huge}), {usual})"
 
 
-def finite_or_zero(amount: str) -> str:
-    return f"if({is_finite(amount)}, {amount}, 0D)"
+def _scientific(number: str) -> str:
+    """The first form with 15, 16 or 17 digits that gives the double back."""
+    tries = (f"WHEN double(format_string('%.{n}e', {number})) THEN '%.{n}e'" for n in (14, 15))
+    return f"format_string(CASE {number} {' '.join(tries)} ELSE '%.16e' END, {number})"

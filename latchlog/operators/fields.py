@@ -7,7 +7,7 @@ true, or an absent key from a null. Only for such values is the payload looked a
 from dataclasses import dataclass
 
 from latchlog.functions import json
-from latchlog.functions.numbers import finite_or_zero
+from latchlog.functions.numbers import finite_or_zero, plain_text
 from latchlog.functions.sql import literal
 from latchlog.functions.text import matches
 from latchlog.functions.time import parse_iso_millis
@@ -15,8 +15,6 @@ from latchlog.functions.time import parse_iso_millis
 # What the parser can make of a value that is no string.
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 _DECIMAL_TEXT = r"\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+"
-# Enough places to spell any double without an exponent.
-_PLAIN_DIGITS = "concat('0.', repeat('#', 340))"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -89,13 +87,12 @@ class Key:
 
     def lenient_text(self, default: str = "") -> Field:
         """Any value as text: scalars plainly, containers as '', absent or null as the default."""
-        exact = json.member("payload", self.name)
         return self.field(
             f"""CASE WHEN {self.text} IS NULL THEN {literal(default)}
                 WHEN {self.type} IN ('STRING', 'BOOLEAN', 'BIGINT') THEN {self.text}
                 WHEN substring({self.text}, 1, 1) IN ('[', '{{') THEN ''
-                WHEN contains({self.text}, '.') THEN format_number(double({exact}), {_PLAIN_DIGITS})
-                ELSE {self.text} END"""
+                WHEN contains({self.text}, '.') THEN {plain_text(f'double({self.text})')}
+                ELSE replace({self.text}, '"') END"""
         )
 
     def lenient_number(self) -> Field:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from latchlog.functions.numbers import shortest_text
 from latchlog.functions.sql import columns, literal
 
 
@@ -60,7 +61,7 @@ def _transaction_from(prefixes: Sequence[str]) -> str:
 
 
 STANDARD_RULES = (
-    Rule("HIGH_TRANSACTION_AMOUNT", f"amount >= {HIGH_AMOUNT}", 30, "amount"),
+    Rule("HIGH_TRANSACTION_AMOUNT", f"amount >= {HIGH_AMOUNT}", 30, shortest_text("amount")),
     Rule("RESTRICTED_COUNTRY", "country != '' AND contains('NK,IR,CU', country)", 40, "country"),
     Rule(
         "REPEATED_FAILED_AUTH",

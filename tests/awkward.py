@@ -11,6 +11,7 @@ import random
 from tests.by_hand import SENSITIVE
 from tests.support import at
 
+SEED = int(os.environ.get("TEST_SEED", "1"))
 ABSENT = object()
 USERS = [f"{n:012d}" for n in range(24)]
 ACCOUNTS = [f"0099{n:08d}" for n in range(6)]
@@ -81,6 +82,24 @@ class _Builder:
         wrapped = [json.dumps(text), f"[{text},1,{text}]"]
         return self.pick([f"{text} #eof", f"{text}{{}}", f"\r\n {text}\t\n", repeated, *wrapped])
 
+    def letters(self, alphabet, most):
+        return "".join(self.random.choices(alphabet, k=self.random.randint(0, most)))
+
+    def any_value(self, depth=2):
+        def text():
+            return self.letters('{}[]",:\\ 1.e-true\né😀\x00', 5)
+
+        if depth and self.maybe(0.3):
+            items = [self.any_value(depth - 1) for _ in range(self.pick(range(3)))]
+            return items if self.maybe(0.5) else {text(): item for item in items}
+        whole = self.random.randint(-9, 9) ** self.pick([1, 5, 50])
+        fraction = float(f"{self.random.uniform(-9, 9):.3f}e{self.random.randint(-30, 30)}")
+        return self.pick([None, True, False, whole, fraction, text(), text()])
+
+    def corrupted(self, text):
+        start = self.random.randrange(len(text) + 1)
+        return text[:start] + self.letters('{}[]",:\\ ', 2) + text[start + self.pick(range(3)) :]
+
     def stream(self, make_record, count):
         payloads = BROKEN_PAYLOADS + [self.payload(make_record()) for _ in range(count)]
         payloads += self.random.choices(payloads, k=count // 10)
@@ -248,9 +267,20 @@ class _Builder:
         return rows + rows[-3:]
 
 
+def arbitrary_payloads(count):
+    """Objects with values of any shape, each also in several deliberately corrupted forms."""
+    builder = _Builder(SEED)
+    keys = ["auth_status", "amount", "country", "riskScore", "Timestamp", "event_date", "other"]
+    for _ in range(count):
+        members = {key: builder.any_value() for key in builder.random.sample(keys, 4)}
+        text = json.dumps(members, ensure_ascii=builder.maybe(0.5))
+        yield text
+        yield from (builder.corrupted(text) for _ in range(4))
+
+
 def build():
-    """The rows of every table. TEST_SEED picks another draw."""
-    builder = _Builder(int(os.environ.get("TEST_SEED", "1")))
+    """The rows of every table."""
+    builder = _Builder(SEED)
     events = builder.events()
     copies = builder.random.choices(events, k=100) + events[5:6] * 300
     return {

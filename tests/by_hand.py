@@ -75,9 +75,10 @@ def _loose_text(value, default=""):
         return default
     if isinstance(value, (list, dict)):
         return ""
-    if is_number(value):
-        return format(Decimal(repr(value)).normalize(), "f") if value else "0"
-    return value if isinstance(value, str) else json.dumps(value)
+    if isinstance(value, float):
+        return format(Decimal(repr(value)).normalize(), "f")
+    # Half a character has no form in UTF-8.
+    return value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value)
 
 
 def _loose_number(value):
@@ -150,7 +151,7 @@ def auth_objects(tables):
     return [record for record in auth_records(tables) if not record.is_error]
 
 
-def _flags(fields):
+def flags(fields):
     if not isinstance(fields, dict) or not isinstance(fields.get("auth_status", ""), str):
         return None
     if "event_date" in fields:
@@ -173,8 +174,8 @@ def session_records(tables):
     records = [row for row in rows if whole(row.payload) is not INVALID]
     for record in records:
         record.fields = whole(record.payload)
-        flags = _flags(record.fields)
-        vars(record).update(flags or {}, is_error=flags is None)
+        found = flags(record.fields)
+        vars(record).update(found or {}, is_error=found is None)
     return records
 
 

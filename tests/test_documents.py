@@ -4,14 +4,12 @@ import json
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
-from hypothesis import strategies as st
 
 from latchlog.operators import auth_feed, session_feed
 from latchlog.operators.fields import Key
 from latchlog.operators.records import read_objects
 from latchlog.plans import documents
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.support import frame, records_of, stream_rows
 
 
@@ -99,38 +97,23 @@ def test_a_key_cannot_be_read_in_two_forms(spark):
         read_objects(records, a=Key("id").string(), b=Key("id", typed=True).string())
 
 
-_VALUES = st.recursive(
-    st.none()
-    | st.booleans()
-    | st.integers()
-    | st.floats(allow_nan=False, allow_infinity=False)
-    | st.text('{}[]",:\\ 1.e-true\né😀'),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),
-    max_leaves=6,
-)
-_KEYS = st.sampled_from(["auth_status", "amount", "country", "riskScore", "Timestamp", "other"])
-_OBJECTS = st.dictionaries(_KEYS, _VALUES, max_size=5).map(json.dumps)
-_DAMAGE = st.tuples(st.integers(0, 80), st.integers(0, 2), st.text('{}[]",:\\ 0', max_size=3))
-
-
-def _damaged(text, damage):
-    start, length, filler = damage
-    return text[:start] + filler + text[start + length :]
-
-
-@settings(
-    max_examples=4,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
-@given(st.lists(st.tuples(_OBJECTS, st.lists(_DAMAGE, min_size=4, max_size=4)), min_size=50))
-def test_any_object_whole_or_damaged_is_read_as_a_strict_parser_reads_it(spark, cases):
-    texts = [text for whole, cuts in cases for text in (whole, *(_damaged(whole, c) for c in cuts))]
-    payloads = [text for text in texts if not by_hand.is_blank(text)]
+def test_a_number_in_a_text_field_becomes_its_shortest_plain_text(spark):
+    spellings = {
+        "100.0": "100",
+        "-2.50": "-2.5",
+        "1e-7": "0.0000001",
+        "3222442045404682.5": "3222442045404682.5",
+        "3.360777107126339e+16": "33607771071263390",
+        "1e23": "1" + "0" * 23,
+        "9" * 50: "9" * 50,
+        "1e999": "Infinity",
+    }
+    rows = auth_documents(spark, [f'{{"event_type":{number}}}' for number in spellings])
+    assert [row.event_type for row in rows] == list(spellings.values())
 
+
+def test_any_auth_payload_is_read_as_a_strict_parser_reads_it(spark):
+    payloads = list(awkward.arbitrary_payloads(4000))
     for row, payload in zip(auth_documents(spark, payloads), payloads, strict=True):
         fields = by_hand.leading_object(payload)
         assert row.is_error == (fields is None), payload
@@ -140,6 +123,11 @@ def test_any_object_whole_or_damaged_is_read_as_a_strict_parser_reads_it(spark,
             wanted = fields | {"auth_status": judged.status, "riskScore": judged.score}
             assert json.loads(row.document).items() >= wanted.items(), payload
 
-    sessions = session_feed.flagged_records(frame(spark, "session_stream", stream_rows(payloads)))
+
+def test_any_session_payload_is_read_as_a_strict_parser_reads_it(spark):
+    payloads = list(awkward.arbitrary_payloads(4000))
+    flagged = session_feed.flagged_records(frame(spark, "session_stream", stream_rows(payloads)))
     valid = [payload for payload in payloads if by_hand.whole(payload) is not by_hand.INVALID]
-    assert [row.payload for row in sessions.orderBy("seq_no").collect()] == valid
+    for row, payload in zip(records_of(flagged.orderBy("seq_no")), valid, strict=True):
+        wanted = by_hand.flags(by_hand.whole(payload))
+        assert (row.payload, row.is_error) == (payload, wanted is None)

@@ -25,6 +25,7 @@ SCORED = [
     ({}, False, 0, "NONE", ""),
     (dict(amount=9999.99), False, 0, "NONE", ""),
     (dict(amount=10000), False, 30, "MEDIUM", "HIGH_TRANSACTION_AMOUNT:10000.0"),
+    (dict(amount=1e23), False, 30, "MEDIUM", "HIGH_TRANSACTION_AMOUNT:1.0E23"),
     (dict(country="ir"), False, 40, "HIGH", "RESTRICTED_COUNTRY:IR"),
     (dict(country="K"), False, 40, "HIGH", "RESTRICTED_COUNTRY:K"),
     (dict(country="KP"), False, 0, "NONE", ""),
