@@ -126,6 +126,12 @@ def session_steps(records: DataFrame, **fields: Field) -> DataFrame:
     return steps.where("session_id IS NOT NULL AND time IS NOT NULL")
 
 
+def with_iso_dates(flagged: DataFrame) -> DataFrame:
+    """Spell every derived ``event_date`` as yyyy-MM-dd, whichever of the two times it came from."""
+    year_first = r"regexp_replace(event_date, r'\A(\d\d)-(\d\d)-(\d{4})\z', '$3-$2-$1')"
+    return flagged.withColumns(columns(event_date=f"if(date.is_given, event_date, {year_first})"))
+
+
 def with_documents(flagged: DataFrame, clock: str) -> DataFrame:
     """Add ``processing_timestamp``, ``raw_record`` and the JSON line ``document``."""
     stamps = columns(

@@ -33,15 +33,20 @@ def start_risk_scoring(
     rules: Sequence[Rule] = STANDARD_RULES,
     host: str = auth_feed.DEFAULT_HOST,
     max_file_bytes: int = MAX_FILE_BYTES,
+    errors: str | None = None,
     ledger: str | None = None,
 ) -> StreamingQuery:
     """Score each non-blank record and write it as a JSON line into the folder of the clock's day.
 
-    Scored records and error envelopes share the output. ``ledger`` names an optional
-    ``verdict_ledger``. Nothing is shuffled.
+    Error envelopes share the output, unless ``errors`` names an archive of their own. ``ledger``
+    names an optional ``verdict_ledger``. ``clock`` is a SQL expression, such as arrived_at.
     """
     spark = records.sparkSession
-    archive = LineSink(spark, output, suffix=".json", max_file_bytes=max_file_bytes)
+    routes = {"NOT is_error": output, "is_error": errors} if errors else {"true": output}
+    archives = {
+        takes: LineSink(spark, location, suffix=".json", max_file_bytes=max_file_bytes)
+        for takes, location in routes.items()
+    }
     verdicts = verdict_ledger(spark, ledger) if ledger else None
     judged = (
         auth_feed.with_documents(auth_feed.scored_records(records, rules), clock, host)
@@ -56,8 +61,9 @@ def start_risk_scoring(
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch) if verdicts else nullcontext():
-            archive.write(batch, load)
+        with cached(batch) if ledger or errors else nullcontext():
+            for takes, archive in archives.items():
+                archive.write(batch.where(takes), load)
             if verdicts:
                 verdicts.write(batch.drop("value"), load)
 

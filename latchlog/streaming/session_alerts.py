@@ -31,13 +31,14 @@ def start_session_alerts(
     log: str = CONSOLE,
     clock: str = WALL_CLOCK,
     hourly_folders: bool = False,
+    iso_dates: bool = False,
     max_file_bytes: int = MAX_FILE_BYTES,
     ledger: str | None = None,
 ) -> StreamingQuery:
     """Write each JSON record, flagged or wrapped as an error, to files named banking-logs*.json.
 
     Audit, warning and alert lines go to ``log``. ``ledger`` names an optional ``flag_ledger``.
-    Nothing is shuffled.
+    A missing event_date is cut from the record's time, day first or not, unless ``iso_dates``.
     """
     spark = records.sparkSession
     files = LineSink(spark, output, FILE_PREFIX, ".json", max_file_bytes)
@@ -45,6 +46,8 @@ def start_session_alerts(
     flags = flag_ledger(spark, ledger) if ledger else None
     folder = formatted(clock, HOURLY_FOLDER) if hourly_folders else "''"
     flagged = session_feed.flagged_records(records, **session_feed.LOG_FIELDS)
+    if iso_dates:
+        flagged = session_feed.with_iso_dates(flagged)
     judged = session_feed.with_documents(flagged, clock).select(
         *named(folder=folder, value="document"),
         "seq_no",

@@ -70,6 +70,11 @@ def event_time(fields):
     return None
 
 
+def as_utf8(value):
+    """Text as a column can hold it: half a character has no form in UTF-8."""
+    return value.encode(errors="replace").decode()
+
+
 def _loose_text(value, default=""):
     if value is None:
         return default
@@ -77,8 +82,7 @@ def _loose_text(value, default=""):
         return ""
     if isinstance(value, float):
         return format(Decimal(repr(value)).normalize(), "f")
-    # Half a character has no form in UTF-8.
-    return value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value)
+    return as_utf8(value) if isinstance(value, str) else json.dumps(value)
 
 
 def _loose_number(value):

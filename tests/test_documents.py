@@ -120,8 +120,10 @@ def test_any_auth_payload_is_read_as_a_strict_parser_reads_it(spark):
         if fields is not None:
             judged = by_hand.judge(fields)
             assert (row.country, row.amount) == (judged.country, judged.amount), payload
-            wanted = fields | {"auth_status": judged.status, "riskScore": judged.score}
-            assert json.loads(row.document).items() >= wanted.items(), payload
+            found = json.loads(row.document)
+            assert by_hand.as_utf8(found["auth_status"]) == judged.status, payload
+            wanted = fields | {"auth_status": found["auth_status"], "riskScore": judged.score}
+            assert found.items() >= wanted.items(), payload
 
 
 def test_any_session_payload_is_read_as_a_strict_parser_reads_it(spark):

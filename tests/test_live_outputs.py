@@ -1,6 +1,7 @@
 """What the outputs of continuous jobs show while the stream goes on. All events are made up."""
 
 import json
+from functools import partial
 from itertools import count
 
 import pytest
@@ -9,9 +10,11 @@ from latchlog.sources.folders import stream_files
 from latchlog.sources.tables import SCHEMAS
 from latchlog.streaming import failure_bursts, message_tables, risk_tables, silent_hosts
 from latchlog.streaming.replay import recorded_in_batches
+from latchlog.streaming.risk_scoring import start_risk_scoring
 from latchlog.streaming.runner import Progress, for_each_batch
+from latchlog.streaming.session_alerts import start_session_alerts
 from latchlog.streaming.user_sessions import sessions_table, start_user_sessions
-from tests.support import assert_rows, at, stream_rows, write_rows
+from tests.support import assert_rows, at, lines_in, stream_rows, write_rows
 
 
 def time(clock):
@@ -82,6 +85,21 @@ def test_records_without_an_id_are_set_aside_whole(spark, feed):
     assert_rows(set_aside, [(1, "no_id", '{"id":1}'), (2, "not_object", "not JSON")])
 
 
+def test_error_envelopes_can_have_an_archive_of_their_own(feed, tmp_path):
+    job = partial(start_risk_scoring, errors=str(tmp_path / "errors"))
+    output = feed(job, stream_rows(['{"id":"1"}', "[]"]), "auth_stream")
+    assert [json.loads(line)["id"] for line in lines_in(output)] == ["1"]
+    assert [json.loads(line)["rawPayload"] for line in lines_in(tmp_path / "errors")] == ["[]"]
+
+
+def test_session_files_can_lie_in_hourly_folders_with_dates_year_first(feed, tmp_path):
+    choices = dict(clock="arrived_at", hourly_folders=True, iso_dates=True)
+    rows = stream_rows(['{"Timestamp":"31-12-2025 10:00"}', '{"event_date":"30-12-2025"}'])
+    job = partial(start_session_alerts, log=str(tmp_path / "log"), **choices)
+    lines = lines_in(f"{feed(job, rows, 'session_stream')}/bucket=2026-01-01--12")
+    assert [json.loads(line)["event_date"] for line in lines] == ["2025-12-31", "30-12-2025"]
+
+
 def test_a_table_of_one_file_can_still_be_played_in_batches(spark, awkward_tables, tmp_path):
     stream, sizes = recorded_in_batches(spark, awkward_tables.dir, "topic_messages", 3), []
     progress = Progress(str(tmp_path))
