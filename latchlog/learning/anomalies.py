@@ -87,7 +87,10 @@ def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         once_each(scored, "user_id", "risk_score", day="date(event_time)", size=size, **HABITS)
     )
     visits = materialize(events.groupBy(*_VISIT).agg(*named(**_SPENDING)))
-    usual = events.selectExpr("struct(avg(size) AS mean, avg(size * size) AS square)")
+    usual = visits.selectExpr(
+        """struct(try_divide(sum(size_sum), sum(payments)) AS mean,
+            try_divide(sum(square_sum), sum(payments)) AS square)"""
+    )
 
     factors = [*HABITS, "amount"]
     parts = [f"{factor}_surprise" for factor in factors]
