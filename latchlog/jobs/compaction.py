@@ -1,7 +1,7 @@
 """Rewriting the raw archive's many small hourly files into a few large ones per day."""
 
 import math
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from latchlog.sources.archive import (
 )
 from latchlog.storage.loads import Load
 from latchlog.storage.tables import VersionedTable
-from latchlog.storage.workspace import cached, scratch
+from latchlog.storage.workspace import scratch
 from latchlog.streaming.runner import Progress, for_each_batch
 from latchlog.streaming.topics import archive_recorded
 
@@ -25,12 +25,13 @@ class LinesLost(RuntimeError):
     """Rewritten files don't hold what went in. Nothing has been replaced."""
 
 
-class _Volume(NamedTuple):
+@dataclass(frozen=True)
+class _Volume:
     """A day's lines, the bytes of its files, and the bytes of the lines as they were read."""
 
     lines: int
     stored_bytes: int
-    read_bytes: int
+    read_bytes: int = field(compare=False)
 
 
 class CompactedArchive:
@@ -73,14 +74,13 @@ class CompactedArchive:
         folders = self._table.version().parts
         touched = new_lines.select("day").distinct().collect() if folders else []
         earlier = self._read({day: folders[day] for (day,) in touched if day in folders})
-        with cached(new_lines.unionByName(earlier)) as lines:
-            before = _volumes(lines)
-            if any(volume.read_bytes < volume.stored_bytes for volume in before.values()):
-                lines = with_byte_order_marks(lines)
-            rewritten = self._rewrite(lines, before)
-        after = _volumes(self._read(rewritten))
-        if {day: v[:2] for day, v in before.items()} != {day: v[:2] for day, v in after.items()}:
-            raise LinesLost(f"the rewritten days in {self._table.folder.uri} differ in size")
+        lines = new_lines.unionByName(earlier)
+        volumes = _volumes(lines)
+        if any(volume.read_bytes < volume.stored_bytes for volume in volumes.values()):
+            lines = with_byte_order_marks(lines)
+        rewritten = self._rewrite(lines, volumes)
+        if _volumes(self._read(rewritten)) != volumes:
+            raise LinesLost(f"the rewritten days in {self._table.folder.uri} have other totals")
         self._table.commit(folders | rewritten, load)
 
     def _rewrite(self, lines: DataFrame, volumes: dict[str, _Volume]) -> dict[str, str]:

@@ -104,15 +104,14 @@ def spread_scores(links: DataFrame, scores: DataFrame, passes: int, own_weight:
     users = materialize(
         degrees.join(scores, "user_id").selectExpr("*", "double(base_score) AS spread_score")
     )
-    mean = "(shared_sum + unshared * spread_score) / addresses"
-    blend = f"{own_weight}D * base_score + {1 - own_weight}D * {mean} AS spread_score"
+    mean = "(sum(mean) + unshared * spread_score) / addresses"
+    blend = named(blended=f"{own_weight}D * base_score + {1 - own_weight}D * {mean}")
     sharing = users.where("unshared < addresses")
     for done in range(1, passes + 1):
         values = lookup(shared, sharing, ["user_id"], "inner")
         means = values.groupBy("ip_address").agg(*named(mean="avg(spread_score)"))
-        offered = lookup(shared, means, ["ip_address"], "inner")
-        sums = offered.groupBy("user_id").agg(*named(shared_sum="sum(mean)"))
-        sharing = sharing.join(sums, "user_id").selectExpr(*users.columns[:-1], blend)
+        offered = lookup(values, means, ["ip_address"], "inner").groupBy(users.columns)
+        sharing = offered.agg(*blend).drop("spread_score").toDF(*users.columns)
         if done % _PASSES_PER_CUT == 0 and done < passes:
             sharing = materialize(sharing)
     return sharing.union(users.where("unshared = addresses")).drop("addresses", "unshared")

@@ -47,11 +47,11 @@ def task_count(spark: SparkSession) -> int:
 
 def _local_settings(spark: SparkSession) -> dict[str, str]:
     """Replacements for defaults that suit a cluster but slow a single machine down."""
-    cores = spark.sparkContext.defaultParallelism
     language = spark._jvm.System.getProperty("user.language")
     return {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Local files are quick to list and to open.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.sql.files.openCostInBytes": "1MB",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"

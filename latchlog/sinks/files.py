@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.sql import named
+from latchlog.session import task_count
 from latchlog.sources.archive import read_lines, with_byte_order_marks
 from latchlog.storage.folder import Folder
 from latchlog.storage.frames import no_rows, write_parquet
@@ -21,7 +22,7 @@ from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
 MAX_FILE_BYTES = 128 << 20
-_MOVING_THREADS = 8
+_MOST_MOVES_AT_ONCE = 64
 
 
 class AppendSink(ABC):
@@ -50,7 +51,7 @@ class AppendSink(ABC):
         staging.close()
 
     def _publish(self, moves: dict[str, str]) -> None:
-        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        with ThreadPoolExecutor(min(task_count(self.spark), _MOST_MOVES_AT_ONCE)) as pool:
             list(pool.map(self.folder.move, moves.keys(), moves.values()))
 
 

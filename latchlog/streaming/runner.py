@@ -46,8 +46,8 @@ def for_each_batch(
     ``handle`` runs with adaptive execution, which Spark turns off for streams with state. Scratch
     space that it uses is cleared when the batch ends.
     """
-    spark = configure(stream.sparkSession)
-    may_repeat_state = mode != "append" and Folder(spark, progress.checkpoint).exists("offsets")
+    checkpoint = Folder(configure(stream.sparkSession), progress.checkpoint)
+    may_repeat_state = mode != "append" and checkpoint.exists("offsets")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_repeat_state
@@ -55,7 +55,8 @@ def for_each_batch(
             # State is saved only if the batch is read in full, even when every sink has it already.
             batch.count()
             may_repeat_state = False
-        load = Load(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+        # The query's id lasts exactly as long as its checkpoint, and so as its batch numbers.
+        load = Load(checkpoint.read_note("metadata")["id"], batch_id)
         adaptive = {"spark.sql.adaptive.enabled": "true"}
         with overridden(batch.sparkSession, adaptive), scratch_scope():
             handle(batch, load)

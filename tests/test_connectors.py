@@ -210,6 +210,7 @@ def database(spark, tmp_path):
 def test_an_inventory_turns_failures_into_statuses(spark, database, tmp_path):
     for table in ("good", "broken"):
         spark.range(3).write.saveAsTable(f"{database}.{table}")
+    spark.sql(f"CREATE TABLE {database}.unfilled (id bigint) USING parquet")
     (tmp_path / "database/broken/damaged.parquet").write_text("deliberately no Parquet")
     spark.range(1).createOrReplaceTempView("temporary")
     requests = [Request("gone"), Request("old", fallback=database)]
@@ -220,8 +221,9 @@ def test_an_inventory_turns_failures_into_statuses(spark, database, tmp_path):
         spark.read.json(f"{tmp_path}/report/tables").select(*shown),
         [
             ("gone", "N/A", "not_found", 0, 0, 0),
-            ("old", "broken", "error", 1, 2, 0),
-            ("old", "good", "ok", 2, 2, 3),
+            ("old", "broken", "error", 1, 3, 0),
+            ("old", "good", "ok", 2, 3, 3),
+            ("old", "unfilled", "ok", 3, 3, 0),
         ],
     )
     described = spark.read.json(f"{tmp_path}/report/databases")
