@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,6 +39,11 @@ class FolderService:
         return spark.read.schema("PartitionKey string, Data binary").parquet(self.location)
 
 
+def _as_uri(location: str) -> str:
+    """Hadoop leaves a location unescaped, while Arrow wants that only of a bare path."""
+    return location if location.startswith("/") else quote(location, safe=":/@")
+
+
 class _FolderClient:
     """Keeps a task's records in one file, which a repeat of the task replaces."""
 
@@ -45,7 +51,7 @@ class _FolderClient:
         task = TaskContext.get()
         self.service = service
         self.shard = f"shard-{task.stageId()}-{task.partitionId()}" if task else None
-        self.files, self.folder = FileSystem.from_uri(service.location)
+        self.files, self.folder = FileSystem.from_uri(_as_uri(service.location))
         self.draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
         self.writer: pq.ParquetWriter | None = None
         self.pending: list[dict] = []

@@ -46,15 +46,22 @@ class Workspace(Folder):
 
 
 def shared_directory(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it."""
+    """The folder that every executor can reach, as spark.checkpoint.dir names it.
+
+    Where that is unset, a single process uses a temporary folder. A cluster uses its warehouse,
+    unless each machine would have its own.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not is_local(spark):
+    if is_local(spark):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="latchlog-"))
+        return context.getCheckpointDir()
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri.startswith("file:") and not context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="latchlog-"))
-    return context.getCheckpointDir()
+    return warehouse.path("latchlog-scratch")
 
 
 def scratch(spark: SparkSession, label: str) -> Workspace:

@@ -80,7 +80,7 @@ def test_a_ticker_is_archived_and_compacted(run, tmp_path):
 def test_publishing_reports_its_totals(run, tmp_path):
     run(f"generate session --count 40 --output {tmp_path}/in")
     totals = run(
-        f"publish sessions --input {tmp_path}/in --stream {tmp_path}/stream --batch-size 7"
+        f"publish sessions --input {tmp_path}/in --stream '{tmp_path}/a stream' --batch-size 7"
         f" --receipts {tmp_path}/receipts"
     )
     assert totals.strip() == "attempted 40, sent 40, failed 0"

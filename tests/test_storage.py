@@ -127,12 +127,15 @@ def test_scratch_space_lies_in_the_named_shared_folder_until_its_scope_ends(spar
     assert not path.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
+def test_a_cluster_never_falls_back_on_a_folder_of_one_machine(spark, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": "/data/warehouse"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, *default: settings.get(key))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch(spark, "anything")
+        workspace.shared_directory(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    assert workspace.shared_directory(spark) == "file:/data/warehouse/latchlog-scratch"
 
 
 def test_tuning_yields_to_the_sessions_own_choice_but_the_time_zone_does_not(spark):
