@@ -76,6 +76,8 @@ class CompactedArchive:
         earlier = self._read({day: folders[day] for (day,) in touched if day in folders})
         lines = new_lines.unionByName(earlier)
         volumes = _volumes(lines)
+        if not volumes:
+            return
         if any(volume.read_bytes < volume.stored_bytes for volume in volumes.values()):
             lines = with_byte_order_marks(lines)
         rewritten = self._rewrite(lines, volumes)
@@ -89,7 +91,7 @@ class CompactedArchive:
             day: math.ceil(2 * volume.stored_bytes / self.max_file_bytes)
             for day, volume in volumes.items()
         }
-        per_day = ", ".join(f"{literal(day)}, {count}" for day, count in {"": 1, **pieces}.items())
+        per_day = ", ".join(f"{literal(day)}, {count}" for day, count in pieces.items())
         # Lines are dealt by position, not content, so that countless copies of one still spread.
         piece = f"pmod(xxhash64(monotonically_increasing_id()), map({per_day})[day])"
         dealt = lines.select("value", *named(folder="day", piece=piece))

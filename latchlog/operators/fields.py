@@ -87,6 +87,7 @@ class Key:
 
     def lenient_text(self, default: str = "") -> Field:
         """Any value as text: scalars plainly, containers as '', absent or null as the default."""
+        # The parser puts quotes around the Infinity that it makes of too large a number.
         return self.field(
             f"""CASE WHEN {self.text} IS NULL THEN {literal(default)}
                 WHEN {self.type} IN ('STRING', 'BOOLEAN', 'BIGINT') THEN {self.text}

@@ -13,7 +13,7 @@ from latchlog.operators.joins import lookup
 from latchlog.storage.workspace import materialize
 
 _PASSES_PER_CUT = 2
-_LAYERS_PER_CUT = 16
+_LAYERS_PER_CUT = 7
 
 
 def with_sharing(links: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """(user_id, hops, nearest_source) for the users that ``sources`` (user_id) can reach.
 
     A breadth-first search from all sources at once. The neighbours of a layer lie in that layer,
-    the one before or the one after, so only two layers are needed to tell who is new.
+    the one before or the one after, so only two layers are needed to tell who is new. Every few
+    layers the settled users' links are dropped, so that following a long chain scans little.
     """
     links = materialize(with_sharing(links).where("is_shared").drop("is_shared"))
     layer = materialize(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))
@@ -85,7 +86,9 @@ def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
         layer = materialize(new.selectExpr("user_id", f"{hops} AS hops", "nearest_source"))
         found.append(layer)
         if len(found) == _LAYERS_PER_CUT:
-            found = [materialize(reduce(DataFrame.union, found))]
+            settled = materialize(reduce(DataFrame.union, found[:-1]))
+            links = materialize(lookup(links, settled, ["user_id"], "left_anti"))
+            found = [settled, layer]
     return reduce(DataFrame.union, found)
 
 

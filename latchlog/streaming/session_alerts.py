@@ -38,7 +38,8 @@ def start_session_alerts(
     """Write each JSON record, flagged or wrapped as an error, to files named banking-logs*.json.
 
     Audit, warning and alert lines go to ``log``. ``ledger`` names an optional ``flag_ledger``.
-    A missing event_date is cut from the record's time, day first or not, unless ``iso_dates``.
+    A missing event_date is cut from the record's time as that spells it, which may be day first;
+    ``iso_dates`` makes it yyyy-MM-dd.
     """
     spark = records.sparkSession
     files = LineSink(spark, output, FILE_PREFIX, ".json", max_file_bytes)
