@@ -56,16 +56,19 @@ class Folder:
         if not self._fs.rename(self._entry(name), target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def write_note(self, name: str, content: Any) -> None:
-        """Create a JSON file, which appears whole or not at all."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
 
+    def write_note(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
     def read_note(self, name: str) -> Any:
         stream = self._fs.open(self._entry(name))
         try:
