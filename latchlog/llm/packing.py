@@ -13,11 +13,11 @@ from latchlog.functions.sql import named
 from latchlog.llm.arrays import as_binaries, bounds_of, ranges, row_of
 from latchlog.llm.bin_plan import Plan, plan_bins
 from latchlog.llm.prefix_sums import PrefixSums
-from latchlog.llm.tasks import arrow_schema, columns_except, quoted, spread, stored, text_column
+from latchlog.llm.tasks import as_table, columns_except, layout, quoted, spread, stored, text_column
 from latchlog.llm.vocabularies import text_tokenizer
 from latchlog.storage.frames import few_rows
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = layout(doc_id="int64", piece="int32", start="int64", length="int64", ids="binary")
 _SLOTS = "group long, first_rank long, end_rank long, first_bin long, per_bin long, start long"
 
 
@@ -28,7 +28,6 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     before the piece. ``ids`` holds little-endian unsigned 32-bit numbers. A null or blank text
     is the end id alone. Every row gives its own pieces, also with a null or repeated id.
     """
-    schema = arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
             length = np.minimum(sizes[doc] - piece * capacity, capacity)
             packed = as_binaries(ids.astype("<u4"), bounds_of(length))
             columns = [batch["doc_id"].take(doc), piece, piece * capacity, length, packed]
-            yield pa.record_batch(columns, schema=schema)
+            yield from as_table(columns, _PIECES).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_column())
     return spread(texts).mapInArrow(cut, _PIECES)

@@ -8,14 +8,30 @@ and mark it, so that their result also shows how well they do on unseen text.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchlog.llm import language, mixing, packing, personal_data
-from latchlog.llm.tasks import read_corpus_table
+from latchlog.functions.sql import named
+from latchlog.llm import (
+    language,
+    likelihood,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    toxicity,
+)
+from latchlog.llm.neighbour_graph import build_graph
+from latchlog.llm.tasks import read_corpus_table, stored, text_column
 from latchlog.llm.vocabularies import tokenizer_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 4096
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+QUALITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+TOXIC_SCORE = 0.3
+NEIGHBOURS = 20
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
@@ -69,3 +85,55 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*sure)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with insults learned from three quarters of the labels."""
+    docs, held_out = _documents(spark, data_dir), _held_out(4, 2)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of nine tenths of the corpus."""
+    docs, held_out = _documents(spark, data_dir), _held_out(10, 0)
+    scored = likelihood.score_documents(docs, likelihood.train_ngram_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long and varied enough, and tokenise like the prose of their language."""
+    files = map(tokenizer_path, QUALITY_VOCABULARIES)
+    measured = quality.measure_quality(_documents(spark, data_dir, "lang"), *files)
+    measured = stored(measured.drop("text"))
+    judged = quality.judge_quality(measured, quality.fit_bands(measured))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    measures = "script", "chars_per_token", "byte_fallback_share", "token_entropy"
+    outside = F.array_join("outside", ",").alias("outside")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *measures, outside)
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its smallest id."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all vectors for every vector whose id is divisible by twenty."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    graph = build_graph(vectors, NEIGHBOURS)
+    return neighbours.nearest_neighbours(graph, vectors.where("vec_id % 20 = 0"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 50-byte strings of earlier documents are cut from it."""
+    cut = repeats.remove_repeats(_documents(spark, data_dir))
+    cut = cut.withColumn("n_bytes", F.octet_length(text_column()).cast("long"))
+    digest = named(
+        n_removed="n_bytes - length(kept)",
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept, 256)",
+    )
+    return cut.select("doc_id", "n_bytes", *digest)

@@ -7,9 +7,9 @@ from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 import latchlog
@@ -82,6 +82,19 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_column()) + 1)).first()[0] or 0
 
 
+def in_blocks(docs: DataFrame, blocks: int) -> GroupedData:
+    """(block, doc_id, text_hash, text, copies), grouped into blocks of about equal size.
+
+    A row's block follows from its content, so one pass can send out questions for a block and
+    another, or a retry, can meet the answers. Repeated rows come once, with their number.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), text_column())
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks)))
+    once = rows.repartition("block").groupBy("block", "doc_id", "text_hash")
+    return once.agg(F.first("text").alias("text"), F.count("*").alias("copies")).groupBy("block")
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -93,8 +106,13 @@ def columns_except(rows: DataFrame, replaced: Iterable[str], inside: str = "") -
     return [F.col(prefix + quoted(name)) for name in rows.columns if name.lower() not in taken]
 
 
-def arrow_schema(fields: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(fields))
+def layout(**fields: str | pa.DataType) -> StructType:
+    """The columns that a task returns, by their Arrow types. Unlike DDL, this needs no session."""
+    return from_arrow_schema(pa.schema(fields))
+
+
+def as_table(columns: Sequence, fields: StructType) -> pa.Table:
+    return pa.table(list(columns), schema=to_arrow_schema(fields))
 
 
 def annotate(
@@ -104,12 +122,12 @@ def annotate(
 
     Only the text goes to Python, with null as empty. Columns of the same names are replaced.
     """
-    schema = arrow_schema(fields)
+    schema = StructType.fromDDL(fields)
 
-    @F.arrow_udf(StructType.fromDDL(fields))
+    @F.arrow_udf(schema)
     def measured(texts: pa.Array) -> pa.Array:
-        parts = (list(measure(texts[rows])) for rows in slices(texts, step))
-        return pa.concat_arrays([pa.record_batch(p, schema=schema).to_struct_array() for p in parts])
+        parts = [as_table(measure(texts[rows]), schema) for rows in slices(texts, step)]
+        return pa.concat_tables(parts).to_struct_array().combine_chunks()
 
     # Behind a generator, a later filter on the new columns can't make Spark compute them twice.
     added = F.inline(F.array(measured(text_column())))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from latchlog.llm.arrays import combine, from_binaries, runs
+from latchlog.llm.arrays import GOLDEN, bounds_of, combine, from_binaries, mix, ranges, runs
 
 # Words are separated by ASCII white space only.
 SPACE = r"[\x20\x09-\x0D]"
@@ -47,7 +47,20 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     return hashes, np.searchsorted(starts, text_bounds)
 
 
+def window_hashes(
+    hashes: np.ndarray, bounds: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all windows of ``width`` consecutive words of each text, as ragged data."""
+    count = max(len(hashes) - width + 1, 0)
+    windows = np.zeros(count, np.uint64)
+    for place in range(width):
+        windows *= GOLDEN
+        windows += hashes[place : place + count]
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    return mix(windows[ranges(bounds[:-1], counts)]), bounds_of(counts)
+
+
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Divide texts into stretches of about ``size`` bytes. No text is cut."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     return (rows for _, rows in runs(np.cumsum(lengths, dtype=np.int64) // size))
