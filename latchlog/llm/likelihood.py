@@ -69,21 +69,21 @@ def _context_tallies(rows: pa.Table, ngrams: Ngrams, levels: np.ndarray) -> pa.T
     """How many n-grams, and how many different ones, follow the contexts of each order and level."""
     copies = np.repeat(rows["copies"].to_numpy(), np.diff(ngrams.bounds))
     types, tokens = np.zeros((2, len(levels) - 1, LEVELS))
-    for n, (shorter, longer) in enumerate(zip(levels, levels[1:])):
-        contexts = np.roll(shorter, 1)
+    for n, (contexts, longer) in enumerate(zip(ngrams.contexts(levels), levels[1:])):
         types[n] = np.bincount(contexts, copies / TYPICAL_COUNTS[longer], LEVELS)
         tokens[n] = np.bincount(contexts, copies, LEVELS)
     seen = np.flatnonzero(tokens)
     return pa.table({"context": seen, "types": types.flat[seen], "tokens": tokens.flat[seen]})
 
 
-def _probabilities(levels: np.ndarray, backoff: np.ndarray, tokens: int, types: int) -> np.ndarray:
+def _probabilities(
+    ngrams: Ngrams, levels: np.ndarray, backoff: np.ndarray, tokens: int, types: int
+) -> np.ndarray:
     """Each token's probability after those before it. All unseen words count as one more word."""
     if not tokens:
         return np.ones(levels.shape[1])
     chances = (TYPICAL_COUNTS[levels[0]] - 1 + types / (types + 1)) / tokens
-    for shares, shorter, longer in zip(backoff, levels, levels[1:]):
-        contexts = np.roll(shorter, 1)
+    for shares, contexts, longer in zip(backoff, ngrams.contexts(levels), levels[1:]):
         own = (TYPICAL_COUNTS[longer] - 1) / TYPICAL_COUNTS[contexts]
         chances = own + shares[contexts] * chances
     return np.minimum(chances, 1)
@@ -118,7 +118,7 @@ def score_documents(docs: DataFrame, model: NgramModel, common_words: int = 1 <<
         words, places = distinct(ngrams.tokens.view(np.int64))
         counts = look_up(*common.value, words)[places]
         rare = np.flatnonzero(counts == 0)
-        logs = np.log10(_probabilities(levels, backoff, tokens, types))
+        logs = np.log10(_probabilities(ngrams, levels, backoff, tokens, types))
         common_logs = np.log10(counts + _PSEUDO_COUNT) * (counts > 0)
         return pa.table(
             {

@@ -38,6 +38,10 @@ class Ngrams:
             longer = arrays.combine(np.roll(self.hashes[n - 1], 1), self.tokens)
             self.hashes[n] = longer * (place >= n - 1)
 
+    def contexts(self, levels: np.ndarray) -> np.ndarray:
+        """From the second order on: the level of each n-gram without its last token."""
+        return np.roll(levels[:-1], 1, axis=1) * (self.hashes[1:] > 0)
+
 
 # Takes rows with doc_id, text and copies, their n-grams, and the level of each of those.
 Reader = Callable[[pa.Table, Ngrams, np.ndarray], pa.Table]
