@@ -6,11 +6,13 @@ stuffing need more tokens per character, fall back on raw bytes, or use few diff
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latchlog.functions.sql import named
@@ -31,12 +33,29 @@ _SCRIPTS = "Latin Greek Cyrillic Hebrew Arabic Devanagari Bengali Thai Hangul Hi
 _FIRST_LETTER = regex.compile("|".join([*(rf"(\p{{{name}}})" for name in _SCRIPTS), r"(\p{L})"]))
 _SCRIPT_NAMES = [*_SCRIPTS, "Other", "None"]
 
-# The scale on which each measure is banded, and the least spread to assume on it: that of
-# sampling so few words, or of the most even prose.
-_SCALES = {
-    "chars_per_token": ("ln(greatest(chars_per_token, 0.1))", "hypot(0.009, 0.25 / sqrt(n_words))"),
-    "byte_fallback_share": ("byte_fallback_share", "hypot(0.01, 0.1 / sqrt(n_words))"),
-    "token_entropy": ("token_entropy", "hypot(0.07, 1 / sqrt(n_words))"),
+
+class _Banded(NamedTuple):
+    """SQL for a measure's scale, for which of a group's bands applies, and for its least spread.
+
+    That spread is what sampling so few words causes, together with that of the most even prose.
+    """
+
+    scale: str
+    band: str
+    least_spread: str
+
+
+_BANDED = {
+    "chars_per_token": _Banded(
+        "ln(greatest(chars_per_token, 0.1))", "'fertility'", "hypot(0.009, 0.25 / sqrt(n_words))"
+    ),
+    "byte_fallback_share": _Banded(
+        "byte_fallback_share", "'fallback'", "hypot(0.01, 0.1 / sqrt(n_words))"
+    ),
+    # Entropy grows with length, so it has a band for every doubling.
+    "token_entropy": _Banded(
+        "token_entropy", "'entropy/' || floor(log2(n_words))", "hypot(0.07, 1 / sqrt(n_words))"
+    ),
 }
 
 
@@ -122,7 +141,7 @@ class Rules:
 
     least_words: int = 10
     most_repeat_percent: int = 20
-    below: float = 5.0
+    below: float = 4.0
     above: float = 10.0
     least_group: int = 10
 
@@ -133,13 +152,9 @@ class Rules:
 
 
 def _groups(measured: DataFrame) -> dict[str, str]:
-    """A text's peers by language and by script. Entropy grows with length, so that counts too."""
+    """A text's peers by language, if it names one, and by script."""
     language = "string(lang)" if "lang" in measured.columns else "string(NULL)"
-    length = "'/' || floor(log2(n_words))"
-    return {
-        "by_language": f"'lang:' || {language} || {length}",
-        "by_script": f"'script:' || script || {length}",
-    }
+    return {"by_language": f"'lang:' || {language}", "by_script": "'script:' || script"}
 
 
 def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -150,10 +165,11 @@ def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     side doesn't widen the band.
     """
     groups = _groups(measured)
-    texts = measured.where(f"NOT {rules.base_failed}").select(*named(**groups), *_SCALES).distinct()
-    scaled = ", ".join(f"'{name}', round({scale}, 3)" for name, (scale, _) in _SCALES.items())
+    texts = measured.where(f"n_words > 0 AND NOT {rules.base_failed}")
+    texts = texts.select(*named(**groups), "n_words", *_BANDED).distinct()
+    scaled = ", ".join(f"{band}, round({scale}, 3)" for scale, band, _ in _BANDED.values())
     values = texts.selectExpr("*", f"explode(array_compact(array({', '.join(groups)}))) AS group")
-    values = values.selectExpr("group", f"stack({len(_SCALES)}, {scaled}) AS (measure, value)")
+    values = values.selectExpr("group", f"stack({len(_BANDED)}, {scaled}) AS (measure, value)")
     histogram = Window.partitionBy("group", "measure")
     counts = values.groupBy("group", "measure", "value").count()
     counts = counts.withColumn("texts", F.sum("count").over(histogram))
@@ -173,19 +189,18 @@ def judge_quality(measured: DataFrame, bands: DataFrame, rules: Rules = Rules())
     are replaced.
     """
     groups = _groups(measured)
-    scaled = {name: scale for name, (scale, _) in _SCALES.items()}
+    scaled = {name: banded.scale for name, banded in _BANDED.items()}
     facts = named(base_failed=rules.base_failed, n_words="greatest(n_words, 1)", **groups, **scaled)
     rows = measured.select(F.struct("*").alias("row"), *facts)
     for group in groups:
         rows = lookup(rows, bands.toDF(group, f"bands_{group}"), [group])
-    rows = rows.withColumn("bands", F.coalesce(*(f"bands_{group}" for group in groups)))
-
-    checks = (
-        f"""if(({name} - bands['{name}'].median) / greatest(bands['{name}'].spread, {least_spread})
-               NOT BETWEEN -{rules.below} AND {rules.above}, '{name}', NULL)"""
-        for name, (_, least_spread) in _SCALES.items()
-    )
-    rows = rows.withColumn("outside", F.array_compact(F.array(*map(F.expr, checks))))
+
+    def if_outside(name: str, banded: _Banded) -> Column:
+        band = F.coalesce(*(F.expr(f"bands_{group}[{banded.band}]") for group in groups))
+        spreads = (F.col(name) - band.median) / F.greatest(band.spread, F.expr(banded.least_spread))
+        return F.when(~spreads.between(-rules.below, rules.above), name)
+
+    rows = rows.withColumn("outside", F.array_compact(F.array(*starmap(if_outside, _BANDED.items()))))
     rows = rows.withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
     added = ["base_failed", "outside", "kept"]
     return rows.select(*columns_except(measured, added, inside="row"), *added)

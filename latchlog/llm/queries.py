@@ -137,3 +137,20 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         kept_sha256="sha2(kept, 256)",
     )
     return cut.select("doc_id", "n_bytes", *digest)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        document_languages,
+        packed_sequences,
+        toxicity_scores,
+        language_model_scores,
+        source_mix,
+        quality_verdicts,
+        duplicate_classes,
+        embedding_neighbours,
+        personal_data_spans,
+        repeat_removal,
+    )
+}
