@@ -51,7 +51,7 @@ def with_reverse_links(nearest: np.ndarray, rng: np.random.Generator) -> np.ndar
     source, rank = np.divmod(np.arange(nearest.size), degree)
     target = nearest.ravel()
     one_way = ~(nearest[target] == source[:, None].astype(np.int32)).any(axis=1)
-    order = np.flatnonzero(one_way)[np.argsort(target[one_way] * degree + rank[one_way], kind="stable")]
+    order = np.flatnonzero(one_way)[np.argsort((target * degree + rank)[one_way], kind="stable")]
     place = ranges(0, np.bincount(target[order], minlength=nodes))
     fits = place < degree - 1
     reverse = rng.integers(nodes, size=nearest.shape)

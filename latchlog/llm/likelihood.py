@@ -66,7 +66,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _context_tallies(rows: pa.Table, ngrams: Ngrams, levels: np.ndarray) -> pa.Table:
-    """How many n-grams, and how many different ones, follow the contexts of each order and level."""
+    """How many n-grams, and how many different ones, follow contexts of each order and level."""
     copies = np.repeat(rows["copies"].to_numpy(), np.diff(ngrams.bounds))
     types, tokens = np.zeros((2, len(levels) - 1, LEVELS))
     for n, (contexts, longer) in enumerate(zip(ngrams.contexts(levels), levels[1:])):
@@ -141,12 +141,13 @@ def score_documents(docs: DataFrame, model: NgramModel, common_words: int = 1 <<
 
     unknown = F.size("rare") - F.coalesce("rare_known", F.lit(0))
     logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0)) + unknown * log10(_PSEUDO_COUNT)
-    rows = scored.join(known, "row", "left").withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    whole = log10(tokens + _PSEUDO_COUNT * (types + 1))
+    rows = scored.join(known, "row", "left").selectExpr("*", "explode(sequence(1, copies))")
     return rows.select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * log10(tokens + _PSEUDO_COUNT * (types + 1))).alias("base_score"),
+        (logs - F.col("n_tokens") * whole).alias("base_score"),
         "score",
     )

@@ -16,7 +16,9 @@ from latchlog.llm import graph_walk
 from latchlog.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries, ranges, row_of
 from latchlog.llm.tasks import as_table, layout, parts_for, prepare, stored
 
-_GRAPH = layout(shard="int64", node="int32", links="binary", via=pa.list_(pa.int32()), gained="int32")
+_GRAPH = layout(
+    shard="int64", node="int32", links="binary", via=pa.list_(pa.int32()), gained="int32"
+)
 # Within a shard, a node is a 16-bit number.
 _LINK = np.uint16
 _MOST_SHARD_SIZE = 50_000
@@ -88,7 +90,8 @@ def build_graph(
     prepare(vectors.sparkSession)
     turn = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     leading = usable(vectors).withColumn("turn", turn).where(F.col("turn") <= most_results + 1)
-    different = stored(leading.groupBy("embedding").agg(*named(ids="sort_array(collect_set(vec_id))")))
+    ids = named(ids="sort_array(collect_set(vec_id))")
+    different = stored(leading.groupBy("embedding").agg(*ids))
     centres = _fit_centres(different, descent)
     nodes, cell_sizes = _in_shards(different, centres, descent.shard_size)
 

@@ -34,7 +34,7 @@ def nearest_neighbours(
     beam: int = 48,
     recall_sample: int = 200,
 ) -> DataFrame:
-    """``search``, widened until brute force confirms ``least_recall`` on a sample of the queries."""
+    """``search``, widened until brute force confirms ``least_recall`` on a sample of queries."""
     queries = usable(queries).distinct()
     sample = stored(queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(recall_sample))
     truth = stored(exact_search(graph, sample, recall_sample))

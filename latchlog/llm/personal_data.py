@@ -54,7 +54,8 @@ class Recognizer:
                 yield Span(self.kind, *match.span(), self._score_at(text, *match.span()))
 
     def _score_at(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        around = f"{before} {text[end : end + _CONTEXT_CHARS]}"
         near = set(_LETTERS.findall(around.lower()))
         lean = near.isdisjoint(self.opposing.split()) - near.isdisjoint(self.supporting.split())
         return round(min(1.0, max(0.0, self.score + lean * _CONTEXT_EFFECT)), 6)
@@ -172,7 +173,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![\w+.-]|[0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,6}){0,3}\b",
+        r"(?<![\w+.-]|[0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+        r"[0-9]{2,8}(?:[ .-][0-9]{2,6}){0,3}\b",
         trace="[0-9]{2}[) ./-]+[0-9]{2}",
         score=0.3,
         confirm=_is_phone_number,
@@ -187,7 +189,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "secret",
-        r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"']{8,}(?<![.,;])""",
+        r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
+        r"""[^\s"']{8,}(?<![.,;])""",
         trace="[=:]",
         score=0.4,
         confirm=_looks_random,

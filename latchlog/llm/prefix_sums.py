@@ -23,7 +23,8 @@ class PrefixSums:
         self._rows = rows.withColumn("cell", cell)
         totals = self._rows.groupBy("cell").agg(F.sum("amount").alias("amount"))
         in_group = Window.partitionBy("group").orderBy("cell.range")
-        self.ranges = stored(totals.select("*", "cell.group").withColumn("start", _before(in_group)))
+        totals = totals.select("*", "cell.group")
+        self.ranges = stored(totals.withColumn("start", _before(in_group)))
 
     def totals(self) -> DataFrame:
         """(group, total)."""

@@ -63,7 +63,8 @@ def _base_counts(texts: pa.Array) -> np.ndarray:
     data, text_bounds = from_binaries(texts)
     words, bounds = word_hashes(texts)
     windows, window_bounds = window_hashes(words, bounds, _REPEAT_WORDS)
-    number = pa.array(combine(windows, row_of(window_bounds))).dictionary_encode().indices.to_numpy()
+    in_text = pa.array(combine(windows, row_of(window_bounds)))
+    number = in_text.dictionary_encode().indices.to_numpy()
     repeated = ranges(bounds[:-1], np.diff(window_bounds))[np.bincount(number)[number] > 1]
     is_repeat = np.zeros(len(words), bool)
     is_repeat[repeated[:, None] + np.arange(_REPEAT_WORDS)] = True
@@ -200,7 +201,8 @@ def judge_quality(measured: DataFrame, bands: DataFrame, rules: Rules = Rules())
         spreads = (F.col(name) - band.median) / F.greatest(band.spread, F.expr(banded.least_spread))
         return F.when(~spreads.between(-rules.below, rules.above), name)
 
-    rows = rows.withColumn("outside", F.array_compact(F.array(*starmap(if_outside, _BANDED.items()))))
+    outside = F.array(*starmap(if_outside, _BANDED.items()))
+    rows = rows.withColumn("outside", F.array_compact(outside))
     rows = rows.withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
     added = ["base_failed", "outside", "kept"]
     return rows.select(*columns_except(measured, added, inside="row"), *added)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latchlog.functions.sql import columns, named
+from latchlog.functions.sql import columns, each, named
 from latchlog.llm.darts import shingle_sets
 from latchlog.llm.grammar import SEED_WORDS, Role, abuse_grammar
 from latchlog.llm.tasks import annotate, stored, text_column
@@ -119,7 +119,8 @@ def train_toxicity_model(
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel()
     model = ToxicityModel(_learn_lexicon(sample, most_terms))
-    fitted = score_toxicity(sample, model).selectExpr("evidence", "length(text)", "toxic", "stands_for")
+    facts = "evidence", "length(text)", "toxic", "stands_for"
+    fitted = score_toxicity(sample, model).selectExpr(*facts)
     evidence, chars, toxic, weights = map(np.asarray, fitted.toArrow().columns)
     return replace(model, scale=_fit_scale(_features(evidence, chars), toxic, weights, model.scale))
 
@@ -150,10 +151,10 @@ def _extreme_shingles(texts: pa.Array) -> list:
 
 
 def _learn_lexicon(sample: DataFrame, most_terms: int) -> dict[str, tuple[Role, float]]:
-    """The seeds, with the words and stems that toxic texts use far more often than chance allows."""
+    """The seeds, with the words and stems that toxic texts use far more than chance allows."""
     words = annotate(sample, "words array<string>", _different_words)
     uses = words.select("doc_id", "toxic", F.explode("words").alias("word"))
-    sums = named(toxic="sum(bigint(toxic))", clean="sum(bigint(clean))", low="min(low)", high="max(high)")
+    sums = named(**each("sum(bigint({}))", ["toxic", "clean"]), low="min(low)", high="max(high)")
     ids = "if(toxic, doc_id, NULL)"
     words = uses.withColumns(columns(clean="NOT toxic", low=ids, high=ids)).groupBy("word")
     words = stored(words.agg(*sums))

@@ -19,7 +19,7 @@ Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
 Ragged = tuple[np.ndarray, np.ndarray]
 
 # How byte-level vocabularies in the .tiktoken format expect text to be divided.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACING_PROBE = " Two  words,\tit 's\n\n12 3.\r\x0b\x0će "
 _BYTES_PER_CALL = 1 << 17
 
