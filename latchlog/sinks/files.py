@@ -6,16 +6,19 @@ over and writes nothing again. The result is a plain folder of finished files th
 read, which Spark's own file sink doesn't give, as it also can't name files or bound their bytes.
 """
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latchlog.functions.sql import named
 from latchlog.session import task_count
-from latchlog.sources.archive import read_lines, with_byte_order_marks
 from latchlog.storage.folder import Folder
 from latchlog.storage.frames import no_rows, write_parquet
 from latchlog.storage.loads import Load
@@ -37,22 +40,32 @@ class AppendSink(ABC):
     def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
         """Write the rows, and map each file's name in ``staging`` to its name in the folder."""
 
+    def finish(self, load: Load) -> bool:
+        """Whether a load has been written. If a stop cut its publishing short, complete that."""
+        if not self.folder.exists(_note_name(load)):
+            return False
+        moves = self.folder.read_note(_note_name(load))
+        self._publish({name: to for name, to in moves.items() if self.folder.exists(name)})
+        return True
+
     def write(self, rows: DataFrame, load: Load) -> None:
-        note = f"_loads/{load.writer}-{load.number}"
-        if self.folder.exists(note):
-            moves = self.folder.read_note(note)
-            self._publish({name: to for name, to in moves.items() if self.folder.exists(name)})
+        if self.finish(load):
             return
         staging = Workspace(self.spark, self.folder.uri, "_staging")
         staged = self._stage(rows, staging, stem=f"{load.number:06d}-{staging.name[-16:]}")
         moves = {f"{staging.name}/{name}": to for name, to in staged.items()}
-        self.folder.write_note(note, moves)
+        self.folder.write_note(_note_name(load), moves)
         self._publish(moves)
         staging.close()
 
     def _publish(self, moves: dict[str, str]) -> None:
         with ThreadPoolExecutor(min(task_count(self.spark), _MOST_MOVES_AT_ONCE)) as pool:
-            list(pool.map(self.folder.move, moves.keys(), moves.values()))
+            list(pool.map(self.folder.make, {to.rpartition("/")[0] for to in moves.values()}))
+            list(pool.map(self.folder.rename, moves.keys(), moves.values()))
+
+
+def _note_name(load: Load) -> str:
+    return f"_loads/{load.writer}-{load.number}"
 
 
 class TableSink(AppendSink):
@@ -83,13 +96,49 @@ class TableSink(AppendSink):
         return reader.parquet(*paths)
 
 
+class OrderedSink(TableSink):
+    """A table that a file stream reads in the order of ``seq_no``, whatever its batch size.
+
+    Each load becomes up to ``files`` consecutive ranges, which are dated and published in turn.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        files: int,
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, location, schema, partition_by)
+        self.files = files
+
+    def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
+        moves = super()._stage(rows.repartitionByRange(self.files, "seq_no"), staging, stem)
+        return {name: moves[name] for name in _in_writing_order(moves)}
+
+    def _publish(self, moves: dict[str, str]) -> None:
+        for name, to in moves.items():
+            time.sleep(0.001)
+            self.folder.set_modified(name, time.time_ns() // 1_000_000)
+            self.folder.move(name, to)
+
+
+def _in_writing_order(names: Iterable[str]) -> list[str]:
+    """Spark's numbers in file names outgrow their padding, so longer names come later."""
+    return sorted(names, key=lambda name: (len(name), name))
+
+
 class LineSink(AppendSink):
     """UTF-8 text files of bounded size, named ``<prefix>-...<suffix>``.
 
     Rows have a ``value``, and optionally the relative ``folder`` it goes to and a ``piece`` that
-    keeps it apart from other pieces' lines. Each task writes its own rows without a shuffle,
-    starting a new file after as many lines as ``typical_line_bytes`` suggests will fit. A file
-    that still turns out too large is divided, so only a single line can exceed the limit.
+    keeps it apart from other pieces' lines. Each task writes its own rows in their order, without
+    a shuffle. Files end only between values, and only a single value can exceed the limit.
+
+    A task starts a new file after as many values as ``typical_line_bytes`` suggests will fit.
+    The first time that this makes a file too large, that load and all later ones are instead
+    cut by counting bytes. Set ``many_folders`` if a task may write to more than a few.
     """
 
     def __init__(
@@ -100,43 +149,63 @@ class LineSink(AppendSink):
         suffix: str = ".txt",
         max_file_bytes: int = MAX_FILE_BYTES,
         typical_line_bytes: int = 2048,
+        many_folders: bool = False,
     ):
         super().__init__(spark, location)
         self.prefix, self.suffix = prefix, suffix
         self.max_file_bytes = max_file_bytes
         self.lines_per_file = max(max_file_bytes // typical_line_bytes, 1)
+        self.many_folders = many_folders
+        self._counts_bytes = False
 
     def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
         piece, folder = (name if name in rows.columns else "''" for name in ("piece", "folder"))
-        targeted = rows.select("value", *named(target=f"concat(string({piece}), '@', {folder})"))
-        sizes = self._write(targeted, staging, "whole")
-        too_large = [name for name, size in sizes.items() if size > self.max_file_bytes]
-        names = [name for name, size in sizes.items() if size <= self.max_file_bytes]
-        if too_large:
-            names += self._write(self._divided(staging, too_large), staging, "divided")
-        return {name: self._final_name(name, f"{stem}-{n:05d}") for n, name in enumerate(names)}
-
-    def _write(self, targeted: DataFrame, staging: Workspace, name: str) -> dict[str, int]:
-        writer = targeted.write.option("maxRecordsPerFile", self.lines_per_file)
+        lines = rows.select("value", *named(target=f"concat(string({piece}), '@', {folder})"))
+        if not self._counts_bytes:
+            sizes = self._write(lines, staging, "by-lines", self.lines_per_file)
+            self._counts_bytes = max(sizes.values(), default=0) > self.max_file_bytes
+        if self._counts_bytes:
+            number = F.format_string("%09d-", _file_numbers(self.max_file_bytes))
+            lines = lines.withColumn("target", F.concat(number, "target"))
+            sizes = self._write(lines, staging, "by-bytes", lines_per_file=0)
+        names = enumerate(_in_writing_order(sizes))
+        return {name: self._final_name(name, f"{stem}-{n:05d}") for n, name in names}
+
+    def _write(
+        self, lines: DataFrame, staging: Workspace, name: str, lines_per_file: int
+    ) -> dict[str, int]:
+        if self.many_folders or self._counts_bytes:
+            # The writer would group so many targets by itself, but not keep each one's order.
+            numbered = lines.withColumn("place", F.monotonically_increasing_id())
+            lines = numbered.sortWithinPartitions("target", "place").drop("place")
+        writer = lines.write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("target").text(staging.path(name), compression="none", lineSep="\n")
         return staging.find(f"{name}/*/part-*")
 
-    def _divided(self, staging: Workspace, names: list[str]) -> DataFrame:
-        """Regroup files' lines by the half-limit stretch they start in; longer lines go alone."""
-        half = max(self.max_file_bytes // 2, 1)
-        paths = [staging.path(name) for name in names]
-        lines = read_lines(self.spark, paths, "target string", staging.path("whole"))
-        measured = with_byte_order_marks(lines).selectExpr(
-            "value",
-            "target",
-            "substring_index(file, '/', -1) AS file",
-            "octet_length(value) + 1 AS size",
-        )
-        end = "sum(size) OVER (PARTITION BY target, file ORDER BY value ROWS UNBOUNDED PRECEDING)"
-        stretch = f"if(size > {half}, -{end}, ({end} - size) div {half})"
-        return measured.select("value", *named(target=f"concat_ws('_', file, {stretch}, target)"))
-
     def _final_name(self, staged: str, stem: str) -> str:
         folder = unquote(staged.split("/")[1]).partition("@")[2]
         name = f"{self.prefix}-{stem}{self.suffix}"
         return f"{folder}/{name}" if folder else name
+
+
+def _file_numbers(limit: int) -> Column:
+    """Which of its target's files, within its task, each value goes to. Python sees only sizes."""
+
+    @F.arrow_udf("long")
+    def number(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        open_files: dict[str, tuple[int, int]] = {}
+        for targets, sizes in batches:
+            numbers = np.empty(len(sizes), np.int64)
+            by_target = sizes.to_pandas().groupby(targets.fill_null("").to_pandas())
+            for target, rows in by_target.indices.items():
+                file, used = open_files.get(target, (0, 0))
+                ends, first, start = sizes.take(rows).to_numpy().cumsum() + used, 0, 0
+                while ends[-1] - start > limit and (used or first < len(rows) - 1):
+                    last = max(np.searchsorted(ends, start + limit, "right"), first + (not used))
+                    numbers[rows[first:last]] = file
+                    file, first, start, used = file + 1, last, ends[last - 1] if last else used, 0
+                numbers[rows[first:]] = file
+                open_files[target] = file, ends[-1] - start
+            yield pa.array(numbers)
+
+    return number("target", F.expr("coalesce(octet_length(value), 0) + 1L"))

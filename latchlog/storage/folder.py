@@ -49,13 +49,19 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. An existing target is an error and is never replaced."""
-        target = self._entry(new_name)
-        if self._fs.exists(target):
+        if self.exists(new_name):
             raise FileExistsError(self.path(new_name))
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._entry(name), target):
+        self.make(new_name.rpartition("/")[0])
+        self.rename(name, new_name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """As ``move``, for a name known to be new in a folder known to exist."""
+        if not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._fs.setTimes(self._entry(name), epoch_millis, -1)
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Sinks, changing tables and scratch space keep their promises when runs repeat or stop midway."""
 
 import datetime as dt
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -36,6 +37,23 @@ def test_only_a_single_line_may_make_a_file_exceed_the_limit(spark, tmp_path):
         assert 0 < file.stat().st_size <= 1000 or file.read_bytes().count(b"\n") == 1
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "1000"])
+def test_files_are_cut_between_whole_values_and_keep_their_order(spark, tmp_path, batch_rows):
+    draw = random.Random(1)
+    values = [f"{99 - n} failed\n  at {'f' * draw.choice([9, 200, 480, 1500])}" for n in range(60)]
+    folders = draw.choices("ab", k=len(values))
+    rows = few_rows(spark, list(zip(values, folders)), "value string, folder string").coalesce(1)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        sink = LineSink(spark, str(tmp_path), max_file_bytes=1000, typical_line_bytes=10)
+        sink.write(rows, Load("once"))
+    for folder in "ab":
+        wanted = []
+        for line in (f"{value}\n" for value, its in zip(values, folders) if its == folder):
+            fits = wanted and len(wanted[-1] + line) <= 1000
+            wanted.append(wanted.pop() + line if fits else line)
+        assert [file.read_text() for file in data_files(tmp_path / folder)] == wanted
+
+
 def test_a_failed_load_shows_nothing_and_its_repeat_shows_everything_once(spark, tmp_path):
     sink, numbers = LineSink(spark, str(tmp_path)), spark.range(0, 30, 1, 3)
     with pytest.raises(Exception, match="unlucky"):
