@@ -43,7 +43,7 @@ class CompactedArchive:
         self._table = VersionedTable(spark, location, "value string")
 
     def absorb(self, hourly: str) -> None:
-        """Rewrite the days that have hourly files not yet absorbed, and swap them in at once.
+        """Rewrite new hourly files with their days' small files, and swap the result in at once.
 
         The hourly archive is read as a stream of files, so no later run counts a file again. Its
         owner may delete the absorbed files once this has returned.
@@ -71,10 +71,15 @@ class CompactedArchive:
     def _absorb_lines(self, new_lines: DataFrame, load: Load) -> None:
         if self._table.has(load):
             return
-        folders = self._table.version().parts
-        touched = new_lines.select("day").distinct().collect() if folders else []
-        earlier = self._read({day: folders[day] for (day,) in touched if day in folders})
-        lines = new_lines.unionByName(earlier)
+        files = self._table.version().parts
+        touched = {day for (day,) in new_lines.select("day").distinct().collect()} if files else ()
+        small = {
+            label: name
+            for label, name in files.items()
+            if label.partition("/")[0] in touched
+            and 4 * self._table.folder.size(name) < self.max_file_bytes
+        }
+        lines = new_lines.unionByName(self._read(small))
         volumes = _volumes(lines)
         if not volumes:
             return
@@ -83,7 +88,8 @@ class CompactedArchive:
         rewritten = self._rewrite(lines, volumes)
         if _volumes(self._read(rewritten)) != volumes:
             raise LinesLost(f"the rewritten days in {self._table.folder.uri} have other totals")
-        self._table.commit(folders | rewritten, load)
+        kept = {label: name for label, name in files.items() if label not in small}
+        self._table.commit(kept | rewritten, load)
 
     def _rewrite(self, lines: DataFrame, volumes: dict[str, _Volume]) -> dict[str, str]:
         """Deal each day's lines out evenly over files of about half the limit."""
@@ -101,10 +107,10 @@ class CompactedArchive:
         limit = self.max_file_bytes
         sink = LineSink(self.spark, written.uri, max_file_bytes=limit, typical_line_bytes=1)
         sink.write(dealt.repartition(tasks, "folder", "piece"), Load("compaction"))
-        return {day: f"{written.name}/{day}" for day in volumes}
+        return {label: f"{written.name}/{label}" for label in written.find("*/part-*")}
 
-    def _read(self, folders: dict[str, str]) -> DataFrame:
-        lines = read_lines(self.spark, [self._table.folder.path(name) for name in folders.values()])
+    def _read(self, files: dict[str, str]) -> DataFrame:
+        lines = read_lines(self.spark, [self._table.folder.path(name) for name in files.values()])
         return lines.withColumns(columns(day="substring(substring_index(file, '/', -2), 1, 10)"))
 
 

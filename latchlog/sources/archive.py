@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latchlog.functions.sql import columns, named
 from latchlog.operators.joins import lookup
 from latchlog.session import configure
+from latchlog.sources.folders import ANY_FILE_AGE
 from latchlog.storage.folder import Folder
 from latchlog.storage.frames import no_rows
 
@@ -46,7 +47,8 @@ def read_archive(spark: SparkSession, archive: str, folder_columns: str) -> Data
 def stream_lines(spark: SparkSession, archive: str, folder_columns: str) -> DataFrame:
     """As ``read_lines``, for the files of an archive as they appear."""
     reader = configure(spark).readStream.schema(_line_schema(folder_columns))
-    return reader.text(archive, lineSep="\n").withColumns(columns(**_ORIGIN))
+    lines = reader.options(**ANY_FILE_AGE).text(archive, lineSep="\n")
+    return lines.withColumns(columns(**_ORIGIN))
 
 
 def _line_schema(folder_columns: str) -> str:

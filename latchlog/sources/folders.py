@@ -12,7 +12,9 @@ from latchlog.storage.folder import Folder
 from latchlog.storage.tables import VersionedTable
 
 EARLIEST, LATEST = "earliest", "latest"
-_BATCH_BYTES_PER_TASK = 128 << 20
+# By default, Spark's file source ignores a new file that is a week older than one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+BATCH_BYTES_PER_TASK = 128 << 20
 
 
 def check_start(start: str) -> str:
@@ -29,11 +31,11 @@ def stream_files(
     Unless ``files_per_batch`` says otherwise, a backlog is worked off in batches whose size
     follows that of the cluster.
     """
-    reader = configure(spark).readStream.schema(schema)
+    reader = configure(spark).readStream.schema(schema).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * task_count(spark))
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     if Folder(spark, location).is_file():
         # The file source refuses the path of a file, but takes a pattern that matches only it.
         location = f"{location[:-1]}[{location[-1]}]"
