@@ -61,6 +61,13 @@ def member(text: str, key: str) -> str:
     return f"from_json({text}, '`{key}` variant', map({_STRICT})).`{key}`"
 
 
+def member_text(text: str, key: str) -> str:
+    """A member that is no string, as compact JSON whose numbers keep all their digits."""
+    shielded = f"from_json({_shield(text)}, '`{key}` string', map({_STRICT})).`{key}`"
+    # A number on its own comes back without the quotes by which it is otherwise restored.
+    return f"replace({_restore(shielded)}, '{BOUNDARY}')"
+
+
 def type_name(variant_type: str) -> str:
     """The JSON name for the start of what ``schema_of_variant`` returns, before any '<'."""
     return f"""CASE {variant_type}

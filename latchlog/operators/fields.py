@@ -61,6 +61,11 @@ class Key:
     def as_text(self) -> Field:
         return self.field(self.text)
 
+    def as_written(self) -> Field:
+        """As ``as_text``, with every number spelled as the payload spells it."""
+        exact = json.member_text("payload", self.name)
+        return self.field(f"if({self.type} != 'STRING', {exact}, {self.text})")
+
     def is_present(self) -> Field:
         """True also for an explicit null."""
         return self.field(f"({self.text} IS NOT NULL OR {self.type} IS NOT NULL)")
@@ -106,6 +111,8 @@ class Key:
 
     def _any_number(self) -> str:
         return f"""CASE WHEN {matches(self.text, _DECIMAL_TEXT)} THEN double({self.text})
+            WHEN {self.text} IN ('"Infinity"', '"-Infinity"')
+            THEN if({self.type} = 'STRING', 0D, double(replace({self.text}, '"')))
             WHEN {self.text} = 'true' THEN if({self.type} = 'BOOLEAN', 1D, 0D) ELSE 0D END"""
 
 

@@ -15,7 +15,6 @@ def typed_messages(records: DataFrame) -> DataFrame:
     A message that is no string becomes compact JSON, and an unreadable time becomes null.
     """
     time = Key("event_time")
-    read = read_objects(
-        records, message=Key("message").as_text(), event_time=time.field(parse_sql_time(time.text))
-    )
+    event_time = time.field(parse_sql_time(time.text))
+    read = read_objects(records, message=Key("message").as_written(), event_time=event_time)
     return read.where("is_object").drop("is_object", "payload")

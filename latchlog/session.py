@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 # Results, or the handling of hot keys, depend on these, so they are always applied.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.icu.caseMappings.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
@@ -47,7 +48,6 @@ def task_count(spark: SparkSession) -> int:
 
 def _local_settings(spark: SparkSession) -> dict[str, str]:
     """Replacements for defaults that suit a cluster but slow a single machine down."""
-    language = spark._jvm.System.getProperty("user.language")
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Local files are quick to list and to open.
@@ -59,8 +59,6 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
         ),
         # The local file system keeps checksums of its own.
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        # ICU takes seconds to load, and only in these languages has the JVM its own upper case.
-        "spark.sql.icu.caseMappings.enabled": str(language in ("az", "lt", "tr")),
     }
 
 
