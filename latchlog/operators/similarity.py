@@ -1,11 +1,13 @@
-"""Finding similar sets without comparing all pairs.
+"""Finding similar sets without comparing all pairs, exactly or nearly so.
 
-This is prefix filtering with length and position bounds (Xiao et al., "Efficient similarity joins
-for near duplicate detection", 2008). With members ordered rarest first, two sets can be similar
-only if they share a member near the start of both. A member that is in very many sets comes last
-in them, and so brings no pairs together.
+The exact way is prefix filtering with length and position bounds (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008). With members ordered rarest first, two sets
+can be similar only if they share a member near the start of both. It needs rare members: when all
+sets draw from one small pool, it tries a large share of all pairs. MinHash bands don't mind that.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from latchlog.functions.sql import columns, named
@@ -14,6 +16,9 @@ from latchlog.operators.joins import lookup
 from latchlog.storage.workspace import materialize
 
 _ROUNDING_SLACK = 1e-9
+_BAND_WIDTH = 4
+_MISS_RATE = 0.01
+_SETS_PER_BLOCK = 256
 
 
 def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1) -> DataFrame:
@@ -24,7 +29,60 @@ def similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1)
     """
     ranked = materialize(_rarest_first(memberships, least_size))
     candidates = _candidates(ranked, threshold - _ROUNDING_SLACK)
-    members = ranked.select("owner", "member")
+    return _verified(candidates, ranked.select("owner", "member"), threshold)
+
+
+def likely_similar_sets(memberships: DataFrame, threshold: float, least_size: int = 1) -> DataFrame:
+    """As ``similar_sets``, with exact values, but missing one in a hundred pairs at the threshold.
+
+    More similar pairs are missed far more rarely, and equal sets never: they are searched as one.
+    """
+    prints = (f"bit_xor(xxhash64({seed}, member))" for seed in (-1, -2))
+    content = named(content=f"struct(count(*) AS size, {', '.join(prints)})")
+    sets = memberships.groupBy("owner").agg(*content)
+    sets = materialize(sets.where(f"content.size >= {least_size}"))
+    firsts = sets.groupBy("content").agg(*named(first="min(owner)"))
+    owners = lookup(sets, firsts, ["content"], "inner")
+    owners = materialize(owners.selectExpr("owner", "first", "content.size"))
+    members = materialize(lookup(memberships, owners.where("owner = first"), ["owner"], "inner"))
+
+    candidates = _banded_candidates(members, threshold)
+    pairs = _verified(candidates, members.select("owner", "member"), threshold)
+    equal = owners.where("owner != first").selectExpr("first", "first", "size", "1D").distinct()
+    return (
+        pairs.union(equal)
+        .join(owners.selectExpr("first AS a", "owner AS one"), "a")
+        .join(owners.selectExpr("first AS b", "owner AS other"), "b")
+        .where("a != b OR one < other")
+        .select(*named(a="least(one, other)", b="greatest(one, other)"), "shared", "similarity")
+    )
+
+
+def _banded_candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that agree in all MinHashes of some band. A full bucket is shared among many tasks."""
+    agreement = min(threshold, 0.99) ** _BAND_WIDTH
+    bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - agreement))
+    least = ", ".join(f"min(xxhash64(band, {row}, member))" for row in range(_BAND_WIDTH))
+    banded = members.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    buckets = banded.groupBy("owner", "size", "band").agg(*named(bucket=f"xxhash64({least})"))
+    buckets = materialize(buckets.drop("band"))
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    entries = lookup(buckets, shared, ["bucket"], "inner")
+
+    def side(name: str, block: str) -> DataFrame:
+        return entries.select("bucket", *named(block=block, **{name: "struct(size, owner)"}))
+
+    blocks = f"ceil(count / {_SETS_PER_BLOCK})"
+    return (
+        side("one", f"pmod(xxhash64(owner), {blocks})")
+        .join(side("other", f"explode(sequence(0, {blocks} - 1))"), ["bucket", "block"])
+        .where(f"one < other AND one.size >= {threshold - _ROUNDING_SLACK}D * other.size")
+        .select(*named(small="one.owner", large="other.owner", both_sizes="one.size + other.size"))
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     offered = candidates.join(members.toDF("small", "member"), "small")
     return (
         lookup(offered, members.toDF("large", "member"), ["large", "member"], "left_semi")
@@ -42,7 +100,7 @@ def _rarest_first(memberships: DataFrame, least_size: int) -> DataFrame:
     # Members of a single set come first in it and can't be shared, so they need only be counted.
     common = sets.groupBy("member").agg(*named(owners="count(*)")).where("owners > 1")
     commonest_first = ordered.running(
-        lookup(sets, common, ["member"], "inner"),
+        materialize(lookup(sets, common, ["member"], "inner")),
         ["owner"],
         ["-owners", "member"],
         commoner=ordered.total("1"),

@@ -6,10 +6,30 @@ from latchlog.functions.sql import columns, named
 from latchlog.operators import graph
 from latchlog.operators.events import fraud_labels, has_status, score_events
 from latchlog.operators.joins import lookup
-from latchlog.operators.similarity import similar_sets
+from latchlog.operators.similarity import likely_similar_sets, similar_sets
 from latchlog.sources.tables import read_table
 from latchlog.storage.workspace import materialize
 
+# Every pair that ``approx_similar_attackers`` looks for, in plain DuckDB SQL.
+ALL_SIMILAR_ATTACKERS_SQL = """
+WITH targets AS (
+    SELECT *, count(*) OVER (PARTITION BY ip_address) AS size
+    FROM (
+        SELECT DISTINCT ip_address, user_id
+        FROM auth_events
+        WHERE upper(auth_status) = 'FAILED' AND user_id <> '' AND ip_address <> ''
+    )
+    QUALIFY size >= 5
+)
+SELECT a.ip_address AS address_a, b.ip_address AS address_b,
+    count(*) AS shared_users,
+    count(*) / (max(a.size + b.size) - count(*)) AS similarity
+FROM targets a
+JOIN targets b ON a.user_id = b.user_id AND a.ip_address < b.ip_address
+GROUP BY ALL
+HAVING similarity >= 0.5
+"""
+
 
 def _links(events: DataFrame, status: str = "SUCCESS") -> DataFrame:
     linked = events.where(f"user_id != '' AND ip_address != '' AND {has_status(status)}")
@@ -64,13 +84,19 @@ def risk_propagation(
 
 
 def approx_similar_attackers(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, least_targets: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.5,
+    least_targets: int = 5,
+    exact: bool = False,
 ) -> DataFrame:
     """Pairs of addresses that fail against largely the same users: one campaign, one list.
 
     ``similarity`` is the part of the two addresses' targets that both have failed against.
-    Addresses with fewer than ``least_targets`` are left out; among the others, no pair is missed.
+    Addresses with fewer than ``least_targets`` are left out. A pair right at the threshold is
+    missed once in a hundred times, unless the search is ``exact``, which can take far longer.
     """
     targets = _links(read_table(spark, data_dir, "auth_events"), "FAILED")
-    pairs = similar_sets(targets.toDF("member", "owner"), threshold, least_targets)
+    search = similar_sets if exact else likely_similar_sets
+    pairs = search(targets.toDF("member", "owner"), threshold, least_targets)
     return pairs.toDF("address_a", "address_b", "shared_users", "similarity")

@@ -103,7 +103,9 @@ def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     earlier = ordered.total("1")
     by_user = ordered.running(first_uses, ["user_id"], EVENT_ORDER, known_addresses=earlier)
-    by_both = ordered.running(by_user, ["ip_address"], EVENT_ORDER, earlier_users=earlier)
+    by_both = ordered.running(
+        materialize(by_user), ["ip_address"], EVENT_ORDER, earlier_users=earlier
+    )
     return by_both.where("known_addresses > 0")
 
 

@@ -7,6 +7,7 @@ from latchlog.functions.text import decode_utf8
 from latchlog.functions.time import hour_start
 from latchlog.operators import ordered
 from latchlog.sources.tables import read_both_feeds, read_table
+from latchlog.storage.workspace import materialize
 
 PARTITION = ["topic", "partition_no"]
 
@@ -128,7 +129,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             time_reversals="count_if(produced_at < previous_time)",
         )
     )
-    contents = messages.drop("offset_no").distinct()
+    # Digests stand in for the bytes in the shuffle. That of null is null, unlike that of nothing.
+    digests = named(key="unhex(sha2(msg_key, 256))", value="unhex(sha2(msg_value, 256))")
+    contents = messages.select(*PARTITION, "produced_at", *digests).distinct()
     originals = contents.groupBy(*PARTITION).agg(*named(originals="count(*)"))
     return sequence.join(originals, PARTITION).selectExpr(
         "* EXCEPT (originals)", "message_count - originals AS resends"
@@ -139,10 +142,15 @@ def topic_peek(spark: SparkSession, data_dir: str, count: int = 5, width: int =
     """The first few messages of each topic, decoded and shortened, to see what it carries."""
     # Spark applies a limit on row_number before the shuffle, so no task sees a whole topic.
     place = "row_number() OVER (PARTITION BY topic ORDER BY partition_no, offset_no)"
+    messages, address = read_table(spark, data_dir, "topic_messages"), [*PARTITION, "offset_no"]
+    ranked = messages.select(*address, *named(place=place))
+    first = materialize(ranked.where(f"place <= {count}"))
+    # These bounds reach the scan, which then skips nearly all values.
+    partition, offset = first.selectExpr("max(partition_no)", "max(offset_no)").fillna(0).first()
+    early = messages.where(f"partition_no <= {partition} AND offset_no <= {offset}")
     preview = f"substring({decode_utf8('msg_value')}, 1, {width}) AS preview"
     return (
-        read_table(spark, data_dir, "topic_messages")
-        .withColumns(columns(place=place))
-        .where(f"place <= {count}")
-        .selectExpr("topic", "place", "partition_no", "offset_no", preview)
+        early.selectExpr(*address, preview)
+        .join(first, address)
+        .select("topic", "place", "partition_no", "offset_no", "preview")
     )

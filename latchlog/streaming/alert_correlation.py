@@ -1,7 +1,7 @@
 """Escalating session alerts whose address has just been failing authentication.
 
 A stream-to-stream join would need a watermark, and would pair every alert of a busy address with
-every one of its failures. Here both feeds are kept in a history by day, and each batch works out
+every one of its failures. Here both feeds are kept in a history by hour, and each batch works out
 again, with running totals, the stretches of time that it touched.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latchlog.functions.sql import columns, each, named
-from latchlog.functions.time import shifted, slot_start
+from latchlog.functions.time import micros, shifted, slot_start
 from latchlog.operators import auth_feed, session_feed
 from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
@@ -26,7 +26,7 @@ LOOK_BACK = dt.timedelta(minutes=10)
 ESCALATION_SCHEMA = (
     "alert_seq_no bigint, ip_address string, failures bigint, max_score int, last_failure timestamp"
 )
-_HISTORY_SCHEMA = "address string, time timestamp, alert_seq_no bigint, risk_score int, day date"
+_HISTORY_SCHEMA = "address string, time timestamp, alert_seq_no bigint, risk_score int, hour long"
 _MATCH_METRICS = ("failures", "max_score", "last_failure")
 _STRETCH = ["address", "slot"]
 
@@ -92,12 +92,15 @@ def _matches(marks: DataFrame) -> DataFrame:
     )
 
 
-def _days_around(sightings: DataFrame, look_back: dt.timedelta) -> list[str]:
-    """The days that can hold a sighting which shares a slot with one of these."""
-    first, last = (f"date({shifted('time', reach * look_back)})" for reach in (-2, 2))
-    days = sightings.selectExpr(f"{first} AS first", f"{last} AS last").distinct()
-    spans = days.selectExpr("CAST(sequence(first, last) AS array<string>)").collect()
-    return sorted({day for (span,) in spans for day in span})
+def _hour(time: str) -> str:
+    return f"floor(unix_micros({time}) / {micros(dt.timedelta(hours=1))})"
+
+
+def _hours_around(sightings: DataFrame, look_back: dt.timedelta) -> list[str]:
+    """The hours that can hold a sighting which shares a slot with one of these."""
+    first, last = (_hour(shifted("time", reach * look_back)) for reach in (-2, 2))
+    hours = sightings.selectExpr(f"explode(sequence({first}, {last}))").distinct()
+    return [str(hour) for (hour,) in hours.collect()]
 
 
 def start_alert_correlation(
@@ -114,16 +117,17 @@ def start_alert_correlation(
     """
     spark = sessions.sparkSession
     escalations = escalations_table(spark, output)
-    history = TableSink(spark, progress.state("sightings"), _HISTORY_SCHEMA, "day")
+    history = TableSink(spark, progress.state("sightings"), _HISTORY_SCHEMA, "hour")
 
     def handle(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             new = _marks(batch, look_back)
-            nearby = history.read_partitions(_days_around(batch, look_back)).drop("day")
+            nearby = history.read_partitions(_hours_around(batch, look_back)).drop("hour")
             touched = new.select(_STRETCH).distinct()
             earlier = lookup(_marks(nearby, look_back), touched, _STRETCH, "left_semi")
             escalations.merge(_matches(new.union(earlier)), load)
-            history.write(batch.withColumns(columns(day="date(time)")), load)
+            by_hour = batch.withColumns(columns(hour=_hour("time")))
+            history.write(by_hour.hint("rebalance", "hour"), load)
 
     return for_each_batch(_sightings(sessions, authentications), progress, handle)
 

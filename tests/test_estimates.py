@@ -6,9 +6,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from latchlog.jobs import history
+from latchlog.plans import networks
 from latchlog.registry import QUERIES
 from tests import by_hand
-from tests.support import grouped, records_of, rows_of
+from tests.support import assert_rows, grouped, records_of, rows_of
 
 
 def test_active_users_and_addresses(spark, tables):
@@ -65,3 +66,12 @@ def test_heavy_addresses(spark, tables):
     for address, estimate, all_records in rows:
         assert all_records == total and true[address] >= 0.001 * total
         assert abs(estimate - true[address]) <= 0.001 * total
+
+
+def test_similar_attackers(spark, tables):
+    _, every_pair = tables.sql(networks.ALL_SIMILAR_ATTACKERS_SQL)
+    assert_rows(networks.approx_similar_attackers(spark, tables.dir, exact=True), every_pair)
+    found = rows_of(networks.approx_similar_attackers(spark, tables.dir))
+    assert set(found) <= set(every_pair) and len(found) == len(set(found))
+    assert len(found) >= int(0.9 * len(every_pair))
+    assert set(found) >= {pair for pair in every_pair if pair[3] >= 0.7}

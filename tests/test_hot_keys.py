@@ -9,7 +9,13 @@ import pytest
 from latchlog.operators import graph, ordered
 from latchlog.operators.incidents import fold_into_incidents
 from latchlog.operators.joins import lookup
-from latchlog.operators.similarity import _candidates, _rarest_first, similar_sets
+from latchlog.operators.similarity import (
+    _banded_candidates,
+    _candidates,
+    _rarest_first,
+    likely_similar_sets,
+    similar_sets,
+)
 from latchlog.session import overridden
 from latchlog.storage.frames import few_rows
 from tests.support import assert_rows, at, final_plan, grouped, rows_of
@@ -121,3 +127,17 @@ def test_a_member_of_every_set_pairs_none_of_them(spark):
     numbers = spark.range(50_000)
     memberships = numbers.selectExpr("id div 5 AS owner", "if(id % 5 = 0, -1, id) AS member")
     assert _candidates(_rarest_first(memberships, least_size=5), threshold=0.5).isEmpty()
+
+
+def test_sets_drawn_from_one_small_pool_give_few_candidates(spark):
+    draw = random.Random(4)
+    rows = [(owner, member, 20) for owner in range(8000) for member in draw.sample(range(1000), 20)]
+    members = few_rows(spark, rows, "owner int, member int, size int")
+    assert _banded_candidates(members, threshold=0.5).count() < 5000
+
+
+def test_equal_sets_are_searched_as_one_but_reported_pair_by_pair(spark):
+    sets = {1: "abcd", 2: "abcd", 3: "abcd", 4: "abcde", 5: "wxyz"}
+    rows = [(owner, member) for owner, members in sets.items() for member in members]
+    found = likely_similar_sets(few_rows(spark, rows, "owner int, member string"), 0.5)
+    assert_rows(found, [(a, b, 4, 0.8 if b == 4 else 1.0) for a, b in combinations(range(1, 5), 2)])

@@ -7,6 +7,7 @@ import pytest
 
 from latchlog.operators import auth_feed, session_feed
 from latchlog.operators.events import on_days
+from latchlog.plans import transport
 from latchlog.registry import QUERIES
 from latchlog.sources.tables import read_table
 from tests.support import final_plan
@@ -65,12 +66,25 @@ def test_a_range_of_days_reaches_the_scan(spark, awkward_tables):
     assert "GreaterThanOrEqual(event_time" in pushed and "LessThan(event_time" in pushed
 
 
+@pytest.fixture
+def in_one_plan(monkeypatch):
+    """Keep the steps of the transport reports together, so that one plan shows them all."""
+    monkeypatch.setattr(transport, "materialize", lambda rows: rows)
+
+
 @pytest.mark.parametrize("name", ["top_risk_users_daily", "topic_peek"])
-def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_tables, name):
+def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_tables, in_one_plan, name):
     plan = final_plan(QUERIES[name](spark, awkward_tables.dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["topic_offset_audit", "topic_peek"])
+def test_message_values_are_neither_sorted_nor_shuffled(spark, awkward_tables, in_one_plan, name):
+    plan = explained(QUERIES[name](spark, awkward_tables.dir))
+    moved = re.findall(r"\) (?:Sort|Exchange)\nInput (.*)", plan)
+    assert moved and "msg_value" not in " ".join(moved)
+
+
 def test_a_preview_stops_after_a_few_rows(spark, awkward_tables):
     preview = QUERIES["remote_table_preview"](spark, awkward_tables.dir)
     assert "CollectLimit 5" in final_plan(preview)
