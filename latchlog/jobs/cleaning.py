@@ -1,7 +1,7 @@
 """Jobs that sort out bad authentication records: strict validation, and recovery of errors.
 
 Both write one table with a folder per ``verdict`` in a single pass, so that every row lands in
-exactly one of the folders.
+exactly one of the folders. Each run publishes it as a new edition of its output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from latchlog.operators.fields import EVENT_TIME, Key
 from latchlog.operators.joins import lookup
 from latchlog.operators.rules import VERDICT
 from latchlog.sources.tables import read_table
-from latchlog.storage.frames import write_table
+from latchlog.storage.tables import publish
 from latchlog.storage.workspace import scratch
 
 # The statuses that the feed's schema documents.
@@ -87,7 +87,7 @@ def auth_validation_quarantine(
         read_table(spark, data_dir, "auth_stream"), read_table(spark, data_dir, "error_codes")
     )
     output = output or scratch(spark, "validation").path("records")
-    written = write_table(checked, output, "verdict")
+    written = publish(checked, output, "verdict")
     return written.selectExpr("seq_no", "verdict = 'clean' AS is_valid", "problems")
 
 
@@ -137,6 +137,6 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
     """
     recovered = recover_records(read_table(spark, data_dir, "auth_stream"))
     output = output or scratch(spark, "recovery").path("records")
-    return write_table(recovered, output, "verdict").select(
+    return publish(recovered, output, "verdict").select(
         "seq_no", "element_no", "outcome", "record_id", "risk_score", "risk_level"
     )

@@ -10,6 +10,7 @@ from latchlog.functions.sql import each, named
 from latchlog.functions.time import timestamp
 from latchlog.operators.events import on_days, once_each, score_events
 from latchlog.operators.rules import STANDARD_RULES, VERDICT, VERDICT_SCHEMA, Rule
+from latchlog.sinks.files import TableSink
 from latchlog.sources.tables import read_table
 from latchlog.storage.loads import Load
 from latchlog.storage.tables import DayTable, MergeTable, by_key
@@ -22,6 +23,7 @@ _PROFILE_SCHEMA = (
     " first_seen timestamp,"
     " latest struct<event_time: timestamp, log_id: string, auth_status: string>"
 )
+_LEDGER_SCHEMA = f"log_id string, sent_at timestamp, {_PROFILE_SCHEMA}, load_no bigint"
 
 # A sketch has 2 ** 15 registers, takes about 16 KiB and errs by about 0.6%.
 _SKETCH_BITS = 15
@@ -63,20 +65,40 @@ def _profiles_table(spark: SparkSession, location: str) -> MergeTable:
     return MergeTable(spark, location, _PROFILE_SCHEMA, add_up)
 
 
-def merge_profiles(events: DataFrame, location: str, load_name: str) -> None:
-    """Merge a load of events into the stored profiles. A name that is known changes nothing."""
-    scored = score_events(events.where("user_id != ''"))
-    kept = ("user_id", "event_time", "auth_status", "is_failed_auth", "risk_score")
+def merge_profiles(events: DataFrame, location: str, sent_within: str = "true") -> None:
+    """Merge into the stored profiles those events of a load that they don't hold yet.
+
+    Each load's new events first enter a ledger, so loads may overlap, repeat or grow. A condition
+    on ``sent_at`` picks the load, and limits the search of the ledger's ids to the same span.
+    """
+    profiles = _profiles_table(events.sparkSession, location)
+    ledger = TableSink(events.sparkSession, f"{location}/ledger", _LEDGER_SCHEMA, "load_no")
+
+    def next_load() -> Load:
+        return Load("events", profiles.version().number)
+
+    def absorb(load: Load) -> None:
+        entered = ledger.read_partitions([str(load.number)])
+        profiles.merge(entered.drop("log_id", "sent_at", "load_no"), load)
+
+    if ledger.finish(next_load()):
+        absorb(next_load())
+    scored = score_events(events.where("user_id != ''")).select("*", "producer_meta.sent_at")
+    kept = ("user_id", "sent_at", "event_time", "auth_status", "is_failed_auth", "risk_score")
+    known = ledger.read().where(sent_within).select("log_id")
+    new = once_each(scored.where(sent_within), *kept).join(known, "log_id", "left_anti")
+    load = next_load()
     profile = named(
-        event_count="1",
-        failed_events="int(is_failed_auth)",
-        score_sum="risk_score",
+        event_count="1L",
+        failed_events="bigint(is_failed_auth)",
+        score_sum="bigint(risk_score)",
         max_score="risk_score",
         first_seen="event_time",
         latest="struct(event_time, log_id, auth_status)",
+        load_no=str(load.number),
     )
-    increments = once_each(scored, *kept).select("user_id", *profile)
-    _profiles_table(events.sparkSession, location).merge(increments, Load(load_name))
+    ledger.write(new.select("log_id", "sent_at", "user_id", *profile), load)
+    absorb(load)
 
 
 def read_profiles(spark: SparkSession, location: str) -> DataFrame:
@@ -93,12 +115,11 @@ def user_risk_profile_merge(
     ``cuts`` divide the events into loads by sending time; those without one join the last load.
     """
     output = output or scratch(spark, "profiles").uri
-    events, sent_at = read_table(spark, data_dir, "auth_events"), "producer_meta.sent_at"
+    events = read_table(spark, data_dir, "auth_events")
     for since, until in pairwise([None, *cuts, None]):
-        load = events.where(f"{sent_at} < {timestamp(until)}") if until else events
-        if since:
-            load = load.where(f"{sent_at} >= {timestamp(since)} OR {sent_at} IS NULL")
-        merge_profiles(load, output, f"sent from {since} until {until}")
+        after = f"(sent_at >= {timestamp(since)} OR sent_at IS NULL)" if since else "true"
+        before = f"sent_at < {timestamp(until)}" if until else "true"
+        merge_profiles(events, output, f"{after} AND {before}")
     return read_profiles(spark, output)
 
 

@@ -15,7 +15,7 @@ from latchlog.operators.events import fraud_labels, once_each, rule_inputs
 from latchlog.operators.joins import lookup
 from latchlog.operators.rules import STANDARD_RULES, risk_score
 from latchlog.sources.tables import read_table
-from latchlog.storage.folder import Folder
+from latchlog.storage.tables import new_edition
 from latchlog.storage.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
@@ -94,20 +94,19 @@ def fraud_classifier(
 ) -> DataFrame:
     """Learn a fraud probability from what was known before a cut, and score the later events.
 
-    ``output`` gets the ``model`` and ``evaluation.json``, which sets the model's area under the
-    ROC curve beside that of the rule score.
+    ``output`` gets a new edition with the ``model`` and ``evaluation.json``, which sets the model's
+    area under the ROC curve beside that of the rule score.
     """
-    folder = Folder(spark, output) if output else scratch(spark, "fraud")
     events = read_table(spark, data_dir, "auth_events")
     verdicts = read_table(spark, data_dir, "fraud_reviews")
     known_then = fraud_labels(verdicts.where(f"reviewed_at < {timestamp(cut)}"))
     model = train_fraud_model(events.where(f"event_time < {timestamp(cut)}"), known_then)
-    model.save(folder.path("model"))
-
-    saved = PipelineModel.load(folder.path("model"))
-    later = score_fraud(events.where(f"event_time >= {timestamp(cut)}"), saved)
-    scored = materialize(later.join(fraud_labels(verdicts), "log_id", "left"))
-    areas = areas_under_roc(scored, "fraud_probability", "risk_score")
-    log.info("area under the ROC curve: %s", areas)
-    folder.write_note("evaluation.json", {"area_under_roc": areas})
+    with new_edition(spark, output or scratch(spark, "fraud").uri) as folder:
+        model.save(folder.path("model"))
+        saved = PipelineModel.load(folder.path("model"))
+        later = score_fraud(events.where(f"event_time >= {timestamp(cut)}"), saved)
+        scored = materialize(later.join(fraud_labels(verdicts), "log_id", "left"))
+        areas = areas_under_roc(scored, "fraud_probability", "risk_score")
+        log.info("area under the ROC curve: %s", areas)
+        folder.write_note("evaluation.json", {"area_under_roc": areas})
     return scored.drop("risk_score")

@@ -9,6 +9,7 @@ from latchlog.functions.sql import each, named, struct
 from latchlog.operators.events import once_each, score_events
 from latchlog.operators.rules import IS_TRANSACTION
 from latchlog.sources.tables import read_table
+from latchlog.storage.tables import new_edition
 from latchlog.storage.workspace import cached, materialize, scratch
 
 # Each share of a user's events, and the events that count toward it.
@@ -57,13 +58,14 @@ def user_behaviour_clusters(
 ) -> DataFrame:
     """Users in peer groups by behaviour, each with the distance to their group's mean.
 
-    The centres are saved in ``model``, from where ``KMeansModel.load`` can place new users.
+    The centres become a new edition of ``model``, which ``KMeansModel.load`` reads for new users.
     """
     users = materialize(behaviour_shares(read_table(spark, data_dir, "auth_events")))
     if users.isEmpty():
         return users.selectExpr("*", "0 AS cluster_no", "0D AS distance")
     trained = train_peer_groups(users, groups)
-    trained.save(model or scratch(spark, "peer-groups").path("model"))
+    with new_edition(spark, model or scratch(spark, "peer-groups").uri) as folder:
+        trained.save(folder.path("model"))
 
     assigned = assign_peer_groups(users, trained)
     # One row per group.

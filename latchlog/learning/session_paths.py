@@ -6,7 +6,7 @@ from latchlog.functions.sql import named
 from latchlog.operators import ordered, session_feed
 from latchlog.operators.joins import lookup
 from latchlog.sources.tables import read_table
-from latchlog.storage.frames import write_table
+from latchlog.storage.tables import publish
 from latchlog.storage.workspace import materialize, scratch
 
 MOVE = ["from_path", "to_path"]
@@ -29,14 +29,14 @@ def session_path_surprise(
 ) -> DataFrame:
     """How unusual each session's route is: its mean negative log probability per move.
 
-    The learned counts of moves are saved as a table in ``model``.
+    The learned counts of moves are published as a new edition of ``model``.
     """
     views = materialize(page_views(read_table(spark, data_dir, "session_stream")))
     routes = ordered.running(
         views, ["session_id"], ["time", "seq_no"], from_path=ordered.latest("to_path")
     )
     moves = materialize(routes.where("from_path IS NOT NULL").select("session_id", *MOVE))
-    counts = write_table(
+    counts = publish(
         moves.groupBy(*MOVE).agg(*named(move_count="count(*)")),
         model or scratch(spark, "paths").path("move-counts"),
     )

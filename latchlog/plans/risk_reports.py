@@ -10,7 +10,7 @@ from latchlog.operators.events import IN_USER_HISTORY, once_each, score_events
 from latchlog.operators.joins import lookup
 from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sources.tables import read_table
-from latchlog.storage.frames import write_table
+from latchlog.storage.tables import publish
 from latchlog.storage.workspace import scratch
 
 CUBE_DIMENSIONS = ("event_day", "hostname", "event_type", "country")
@@ -127,7 +127,7 @@ def auth_outcome_cube(spark: SparkSession, data_dir: str, output: str | None = N
     itself null. ``user_count`` is exact in every row, so it can't be added up across rows.
     """
     cube = outcome_cube(read_table(spark, data_dir, "auth_events"))
-    return write_table(cube, output or scratch(spark, "cube").path("metrics"))
+    return publish(cube, output or scratch(spark, "cube").path("metrics"))
 
 
 def failure_patterns(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from latchlog.functions.sql import named
 from latchlog.storage.frames import few_rows
+from latchlog.storage.tables import new_edition
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +85,11 @@ class Inventory:
         return few_rows(self.spark, rows, INVENTORY_SCHEMA)
 
     def write_report(self, requests: Sequence[Request], report: str) -> DataFrame:
-        """Write ``databases`` and ``tables`` as JSON lines below ``report``; return the latter."""
+        """Publish an edition with ``databases`` and ``tables`` as JSON lines; return the latter."""
         tables = self.tables(requests)
-        self.databases().coalesce(1).write.json(f"{report}/databases")
-        tables.coalesce(1).write.json(f"{report}/tables")
+        with new_edition(self.spark, report) as folder:
+            self.databases().coalesce(1).write.json(folder.path("databases"))
+            tables.coalesce(1).write.json(folder.path("tables"))
         return tables
 
     def _describe(self, database: str) -> tuple:

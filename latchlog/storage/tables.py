@@ -8,14 +8,15 @@ A table has one writer at a time.
 
 import datetime as dt
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latchlog.functions.sql import columns, named
 from latchlog.storage.folder import Folder
-from latchlog.storage.frames import no_rows, write_parquet
+from latchlog.storage.frames import no_rows, write_parquet, write_table
 from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
@@ -103,6 +104,29 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+@contextmanager
+def new_edition(spark: SparkSession, location: str) -> Iterator[Folder]:
+    """A folder for a report or a model, which becomes the current one if the block ends well."""
+    editions = VersionedTable(spark, location, schema="")
+    folder = editions.new_data_folder()
+    yield folder
+    editions.commit({"all": folder.name})
+
+
+def current_edition(spark: SparkSession, location: str) -> Folder:
+    """The folder that the latest ``new_edition`` at a location filled."""
+    editions = VersionedTable(spark, location, schema="")
+    if not editions.version().number:
+        raise FileNotFoundError(f"nothing has been published in {location}")
+    return Folder(spark, editions.folder.path(editions.version().parts["all"]))
+
+
+def publish(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Write the table ``rows`` of a new edition, and return it as read back."""
+    with new_edition(rows.sparkSession, location) as folder:
+        return write_table(rows, folder.path("rows"), *partition_by)
+
+
 def by_key(keys: Sequence[str], **folds: str) -> Callable[[DataFrame], DataFrame]:
     """The usual way to combine the rows of a ``MergeTable``: one aggregate per other column."""
     return lambda rows: rows.groupBy(*keys).agg(*named(**folds))

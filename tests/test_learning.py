@@ -1,7 +1,6 @@
 """The learned jobs are accurate on held-out data, and never peek at what they predict."""
 
 import datetime as dt
-import json
 import random
 from collections import Counter
 
@@ -13,6 +12,7 @@ from latchlog import plain_sql
 from latchlog.learning import anomalies, forecast, fraud, peer_groups, rule_weights, templates
 from latchlog.operators.events import fraud_labels
 from latchlog.sources.tables import read_table
+from latchlog.storage.tables import current_edition
 from tests import by_hand
 from tests.support import Tables, assert_rows, at, grouped, records_of, rows_of
 
@@ -27,7 +27,7 @@ def area_under_roc(rows):
 
 def test_fraud_model_ranks_later_frauds_better_than_the_rules(spark, recorded, tmp_path):
     rows = records_of(fraud.fraud_classifier(spark, recorded("sf0.1").dir, str(tmp_path)))
-    reported = json.loads((tmp_path / "evaluation.json").read_text())["area_under_roc"]
+    reported = current_edition(spark, str(tmp_path)).read_note("evaluation.json")["area_under_roc"]
     assert reported["fraud_probability"] == pytest.approx(area_under_roc(rows))
     assert reported["fraud_probability"] > max(0.8, reported["risk_score"])
 
@@ -77,7 +77,8 @@ def test_peer_groups_explain_most_of_the_variation(spark, recorded, tmp_path):
     points = np.array([row[1:5] for row in rows])
     assert sum(row[6] ** 2 for row in rows) <= 0.45 * np.square(points - points.mean(axis=0)).sum()
     users = result.drop("cluster_no", "distance")
-    placed_again = peer_groups.assign_peer_groups(users, KMeansModel.load(saved))
+    model = KMeansModel.load(current_edition(spark, saved).path("model"))
+    placed_again = peer_groups.assign_peer_groups(users, model)
     assert_rows(placed_again, [row[:6] for row in rows])
 
 
