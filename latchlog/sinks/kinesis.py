@@ -6,8 +6,11 @@ The client is injected: ``connect`` returns an object with the calls ``describe_
 
 import logging
 import sys
+import time
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -21,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SIZE, MAX_BATCH_SIZE = 25, 500
+# The service's limit on the keys and data of one call.
+MAX_CALL_BYTES = 5 << 20
 DEFAULT_KEY = "default-partition"
 REPLY_SCHEMA = "shard_id string, sequence_no string, error_code string"
 _REPLY_KEYS = {"shard_id": "ShardId", "sequence_no": "SequenceNumber", "error_code": "ErrorCode"}
@@ -37,12 +42,16 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class Publisher:
-    """Sends records in calls of up to ``batch_size``. A dry run only writes the receipts."""
+    """Sends records in calls of up to ``batch_size``. A dry run only writes the receipts.
+
+    ``retry_pauses`` are the seconds to wait before each further try, where order is kept.
+    """
 
     stream_name: str
     connect: Callable[[], Any]
     batch_size: int = DEFAULT_BATCH_SIZE
     dry_run: bool = False
+    retry_pauses: tuple[float, ...] = (0.1, 0.5, 2, 8)
 
     def __post_init__(self) -> None:
         if not 1 <= self.batch_size <= MAX_BATCH_SIZE:
@@ -54,17 +63,21 @@ class Publisher:
         except Exception as problem:
             raise ConnectionError(f"stream {self.stream_name} is not reachable") from problem
 
-    def sending(self, records: DataFrame) -> DataFrame:
+    def sending(self, records: DataFrame, keep_order: bool = False) -> DataFrame:
         """Receipts that, when computed, offer each row's ``data`` under its ``partition_key``.
 
         A receipt has the row's other columns, the service's reply and ``accepted``. A refused
         record or a failed call is logged and not tried again, and the run goes on. Only a task
         that Spark has to repeat sends its records again.
+
+        With ``keep_order``, a record goes out only once the one before it of its key has been
+        accepted. A refused one is tried again, and fails the task if that doesn't help.
         """
         if not self.dry_run:
             self.check_reachable()
         kept = records.drop("data").schema.toDDL()
-        replies = records.mapInArrow(self._send_partition, f"{kept}, {REPLY_SCHEMA}")
+        send = partial(self._send_partition, keep_order=keep_order)
+        replies = records.mapInArrow(send, f"{kept}, {REPLY_SCHEMA}")
         return replies.selectExpr("*", "sequence_no IS NOT NULL AS accepted")
 
     def publish(self, records: DataFrame, receipts: str) -> Delivery:
@@ -76,14 +89,19 @@ class Publisher:
         log.info("published to %s: %s", self.stream_name, totals.get)
         return Delivery(rows.sparkSession.read.schema(rows.schema).parquet(receipts), **totals.get)
 
-    def _send_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _send_partition(
+        self, batches: Iterator[pa.RecordBatch], keep_order: bool
+    ) -> Iterator[pa.RecordBatch]:
         client = None if self.dry_run else self.connect()
+        send = self._insist if keep_order else self._send
         for batch in batches:
             keyed = zip(batch["partition_key"].to_pylist(), batch["data"].to_pylist(), strict=True)
             records = [{"PartitionKey": key, "Data": data} for key, data in keyed]
-            replies = []
-            for first in range(0, len(records), self.batch_size):
-                replies += self._send(client, records[first : first + self.batch_size])
+            replies = [{"ErrorCode": "NO_KEY"}] * len(records)
+            for call in self._calls(records, keep_order):
+                answers = send(client, [records[place] for place in call])
+                for place, reply in zip(call, answers, strict=True):
+                    replies[place] = reply
             errors = [reply["ErrorCode"] for reply in replies if "ErrorCode" in reply]
             if errors:
                 log.warning("%d sends to %s failed: %s", len(errors), self.stream_name, set(errors))
@@ -95,14 +113,45 @@ class Publisher:
         if client:
             client.close()
 
+    def _calls(self, records: list[dict], keep_order: bool) -> Iterator[list[int]]:
+        """The places of each call's records. Those without a key stay back, or they would fail it.
+
+        The service keeps the order of calls but not that within one. So to keep order, every
+        key's first record goes out in a first turn, its second in the next, and so on.
+        """
+        turns, waiting = Counter(), []
+        for place, record in enumerate(records):
+            if key := record["PartitionKey"]:
+                waiting.append((turns[key], place, len(key.encode()) + len(record["Data"] or b"")))
+                turns[key] += keep_order
+        call, call_turn, call_bytes = [], 0, 0
+        for turn, place, size in sorted(waiting):
+            is_full = len(call) == self.batch_size or call_bytes + size > MAX_CALL_BYTES
+            if call and (is_full or turn != call_turn):
+                yield call
+                call, call_bytes = [], 0
+            call.append(place)
+            call_turn, call_bytes = turn, call_bytes + size
+        if call:
+            yield call
+
     def _send(self, client: Any, records: list[dict]) -> list[dict]:
-        """One reply per record. Those without a key stay back, or they would fail the call."""
-        keyed = [record for record in records if record["PartitionKey"]]
-        replies: list[dict] = [{}] * len(keyed)
-        if client and keyed:
-            try:
-                replies = client.put_records(StreamName=self.stream_name, Records=keyed)["Records"]
-            except Exception as problem:
-                replies = [{"ErrorCode": type(problem).__name__}] * len(keyed)
-        answers = iter(replies)
-        return [next(answers) if r["PartitionKey"] else {"ErrorCode": "NO_KEY"} for r in records]
+        """One call, and one reply per record."""
+        if not client:
+            return [{}] * len(records)
+        try:
+            return client.put_records(StreamName=self.stream_name, Records=records)["Records"]
+        except Exception as problem:
+            return [{"ErrorCode": type(problem).__name__}] * len(records)
+
+    def _insist(self, client: Any, records: list[dict]) -> list[dict]:
+        """As ``_send``, until every record is accepted."""
+        replies, refused = {}, range(len(records))
+        for pause in (0, *self.retry_pauses):
+            time.sleep(pause)
+            replies.update(zip(refused, self._send(client, [records[n] for n in refused])))
+            refused = [place for place in refused if "ErrorCode" in replies[place]]
+            if not refused:
+                return list(replies.values())
+        error = replies[refused[0]]["ErrorCode"]
+        raise ConnectionError(f"stream {self.stream_name} keeps refusing a record: {error}")

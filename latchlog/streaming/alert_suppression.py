@@ -13,7 +13,7 @@ from latchlog.storage.loads import Load
 from latchlog.storage.tables import MergeTable, by_key
 from latchlog.storage.workspace import cached
 from latchlog.streaming.replay import recorded_in_order, replay
-from latchlog.streaming.runner import Progress, for_each_batch
+from latchlog.streaming.runner import Progress, for_each_batch_in_order
 
 HOLD = dt.timedelta(minutes=15)
 OPENING_SCHEMA = "account_number string, seq_no bigint, arrived_at timestamp"
@@ -60,7 +60,7 @@ def start_alert_suppression(
     def handle(batch: DataFrame, load: Load) -> None:
         if current.has(load):
             return
-        with cached(batch), cached(_changes(batch, current, hold)) as changes:
+        with cached(_changes(batch, current, hold)) as changes:
             openers = changes.selectExpr("first_seq_no AS seq_no")
             openings = batch.join(openers, "seq_no", "left_semi")
             notifications.write(openings, load)
@@ -69,14 +69,14 @@ def start_alert_suppression(
             current.merge(openings.where(f"{ACCOUNT} IS NOT NULL"), load)
 
     alerts = session_feed.alerts(records, account_number=session_feed.ACCOUNT_NUMBER)
-    return for_each_batch(alerts.select(ACCOUNT, "seq_no", "arrived_at"), progress, handle)
+    return for_each_batch_in_order(alerts.select(ACCOUNT, "seq_no", "arrived_at"), progress, handle)
 
 
-def stream_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_suppression(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The incidents that remain when an account notifies at most once in fifteen minutes.
 
     The time runs from the arrival of the alert that opened the incident, and later alerts don't
     extend it. Every alert belongs to exactly one incident.
     """
-    records = recorded_in_order(spark, data_dir, "session_stream")
+    records = recorded_in_order(spark, data_dir, "session_stream", batches)
     return incidents_table(spark, replay(start_alert_suppression, records)).read()

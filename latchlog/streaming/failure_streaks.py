@@ -14,7 +14,7 @@ from latchlog.storage.loads import Load
 from latchlog.storage.tables import MergeTable, by_key
 from latchlog.storage.workspace import cached
 from latchlog.streaming.replay import recorded_in_order, replay
-from latchlog.streaming.runner import Progress, for_each_batch
+from latchlog.streaming.runner import Progress, for_each_batch_in_order
 
 STREAK_THRESHOLD = 3
 ALERT_SCHEMA = (
@@ -85,7 +85,7 @@ def start_streak_alerts(
         if open_streaks.has(load):
             return
         attempts = batch.unionByName(open_streaks.read_keys(batch.select("user_id")))
-        with cached(batch), cached(_streaks(attempts)) as streaks:
+        with cached(_streaks(attempts)) as streaks:
             broken = streaks.where(f"ended AND failures >= {threshold}").selectExpr(
                 "seq_no",
                 "user_id",
@@ -104,13 +104,15 @@ def start_streak_alerts(
             # This comes last, so that a repeated batch starts from the same streaks.
             open_streaks.merge(left_open, load)
 
-    return for_each_batch(_attempts(records), progress, handle)
+    return for_each_batch_in_order(_attempts(records), progress, handle)
 
 
-def stream_success_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_success_after_failures(
+    spark: SparkSession, data_dir: str, batches: int = 2
+) -> DataFrame:
     """The successful sign-ins that came after three or more failures of the same user in a row.
 
     ``same_address`` says whether the success came from where the last failure did.
     """
-    records = recorded_in_order(spark, data_dir, "auth_stream")
+    records = recorded_in_order(spark, data_dir, "auth_stream", batches)
     return streak_alerts_table(spark, replay(start_streak_alerts, records)).read()

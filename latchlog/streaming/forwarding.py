@@ -13,14 +13,13 @@ from latchlog.operators.joins import lookup
 from latchlog.operators.rules import LEVEL_FLOORS
 from latchlog.sinks.files import TableSink
 from latchlog.sinks.kafka import BrokerSink, folder_topics
-from latchlog.sinks.kinesis import DEFAULT_KEY, REPLY_SCHEMA, Publisher
+from latchlog.sinks.kinesis import REPLY_SCHEMA, Publisher
 from latchlog.sources.kafka import Brokers
 from latchlog.storage.loads import Load
 from latchlog.storage.tables import MergeTable, by_key
-from latchlog.storage.workspace import cached
 from latchlog.streaming.first_seen import first_seen
 from latchlog.streaming.replay import recorded, recorded_in_order, replay
-from latchlog.streaming.runner import Progress, for_each_batch
+from latchlog.streaming.runner import Progress, for_each_batch, for_each_batch_in_order
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +52,15 @@ def start_relay(records: DataFrame, output: str, progress: Progress) -> Streamin
     def handle(batch: DataFrame, load: Load) -> None:
         if counters.has(load):
             return
-        with cached(batch):
-            placed = ordered.running(batch, key, ["seq_no"], ahead=ordered.total("1"))
-            numbered = lookup(placed, counters.read_keys(batch.select(key)), key).selectExpr(
-                "seq_no", *key, "coalesce(published, 0) + ahead + 1 AS key_position", "payload"
-            )
-            relayed.write(numbered, load)
-            counters.merge(batch.selectExpr(*key, "1 AS published"), load)
+        placed = ordered.running(batch, key, ["seq_no"], ahead=ordered.total("1"))
+        numbered = lookup(placed, counters.read_keys(batch.select(key)), key).selectExpr(
+            "seq_no", *key, "coalesce(published, 0) + ahead + 1 AS key_position", "payload"
+        )
+        relayed.write(numbered, load)
+        counters.merge(batch.selectExpr(*key, "1 AS published"), load)
 
     wanted = records.where("payload IS NOT NULL").select("seq_no", *key, "payload")
-    return for_each_batch(wanted, progress, handle)
+    return for_each_batch_in_order(wanted, progress, handle)
 
 
 def start_stream_relay(
@@ -70,26 +68,25 @@ def start_stream_relay(
 ) -> StreamingQuery:
     """Pass every record with a payload on to a record stream; ``output`` gets the receipts.
 
-    A stream knows no order but that of arrival, so one task sends each key's records in turn. The
-    service admits no more for a key than one shard takes, and keeps the order of calls but not
-    the order within a call; a batch size of 1 makes it strict.
+    A stream knows no order but that of arrival, so one task sends each key's records in turn; the
+    service admits no more for a key than one shard takes anyway. A record that is refused again
+    and again stops the job, and a restart sends its whole batch anew. The service takes no empty
+    key: such records are set aside, with the error NO_KEY in their receipts.
     """
     receipts = TableSink(records.sparkSession, output, RECEIPT_SCHEMA)
     wanted = records.where("payload IS NOT NULL")
 
     def handle(batch: DataFrame, load: Load) -> None:
         in_order = batch.repartition("partition_key").sortWithinPartitions("seq_no")
-        receipts.write(publisher.sending(in_order), load)
+        receipts.write(publisher.sending(in_order, keep_order=True), load)
 
-    # The service takes no empty key.
-    key = f"if(partition_key = '', '{DEFAULT_KEY}', partition_key)"
-    keyed = wanted.select("seq_no", *named(partition_key=key, data="binary(payload)"))
-    return for_each_batch(keyed, progress, handle)
+    keyed = wanted.select("seq_no", "partition_key", *named(data="binary(payload)"))
+    return for_each_batch_in_order(keyed, progress, handle)
 
 
-def stream_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_relay_job(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Relay the message stream unchanged, and show each record's place within its routing key."""
-    records = recorded_in_order(spark, data_dir, "message_stream")
+    records = recorded_in_order(spark, data_dir, "message_stream", batches)
     return relayed_table(spark, replay(start_relay, records)).read()
 
 
@@ -114,18 +111,17 @@ def start_resend_filter(records: DataFrame, output: str, progress: Progress) ->
     bodies = records.where("payload IS NOT NULL").select("seq_no", "arrived_at", "payload")
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            won = batch.where("payload IS NULL").select("seq_no", "record_id", "is_suspicious")
-            arrived = batch.where("payload IS NOT NULL").select(bodies.columns)
-            passed.write(arrived.join(won, "seq_no"), load)
+        won = batch.where("payload IS NULL").select("seq_no", "record_id", "is_suspicious")
+        arrived = batch.where("payload IS NOT NULL").select(bodies.columns)
+        passed.write(arrived.join(won, "seq_no"), load)
 
     both = winners.drop("unnamed").unionByName(bodies, allowMissingColumns=True)
-    return for_each_batch(both, progress, handle, "update")
+    return for_each_batch_in_order(both, progress, handle, "update")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The session records that are left when senders' retries are held back."""
-    records = recorded_in_order(spark, data_dir, "session_stream")
+    records = recorded_in_order(spark, data_dir, "session_stream", batches)
     return passed_table(spark, replay(start_resend_filter, records)).read().drop("payload")
 
 

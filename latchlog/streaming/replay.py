@@ -8,26 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latchlog.functions.sql import columns
-from latchlog.sources.folders import stream_files
+from latchlog.session import task_count
+from latchlog.sinks.files import OrderedSink
+from latchlog.sources.folders import BATCH_BYTES_PER_TASK, stream_files
 from latchlog.sources.tables import SCHEMAS, read_table, table_path
+from latchlog.storage.folder import Folder
 from latchlog.storage.frames import write_parquet
+from latchlog.storage.loads import Load
 from latchlog.storage.workspace import scratch
 from latchlog.streaming.runner import Progress
 
-_ALL_FILES = 2**31 - 1
-
 
 def recorded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables as a stream, for jobs that take its rows in any order."""
     return stream_files(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-def recorded_in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream for jobs that need batches to follow seq_no, as a live feed's do.
+def recorded_in_order(
+    spark: SparkSession, data_dir: str, table: str, batches: int = 2
+) -> DataFrame:
+    """A table as a stream of at least so many batches that follow seq_no, as a live feed's do.
 
-    A recording's files may be divided in any way, so they all come in a single batch.
+    A recording's files may be divided in any way, so they are first rewritten by ranges.
     """
-    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table], _ALL_FILES)
+    size = Folder(spark, table_path(data_dir, table)).size("")
+    files = max(math.ceil(size / BATCH_BYTES_PER_TASK), batches)
+    location = scratch(spark, "replay").path(table)
+    in_order = OrderedSink(spark, location, SCHEMAS[table], files)
+    in_order.write(read_table(spark, data_dir, table), Load("replay"))
+    return stream_files(spark, location, SCHEMAS[table], min(files // batches, task_count(spark)))
 
 
 def recorded_in_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:

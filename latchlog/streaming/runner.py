@@ -9,12 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from latchlog.session import configure, overridden
 from latchlog.storage.folder import Folder
 from latchlog.storage.loads import Load
-from latchlog.storage.workspace import scratch_scope
+from latchlog.storage.workspace import cached, scratch_scope
 
 # On a stream this is the time of the batch, which a repeated batch keeps.
 WALL_CLOCK = "current_timestamp()"
 
 
+class OutOfOrder(RuntimeError):
+    """A job that depends on stream order was given records from before an earlier batch's."""
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a job saves its progress, and how often it runs a batch.
@@ -30,6 +34,11 @@ class Progress:
         """A folder for a table that the job needs only to carry on, kept with its checkpoint."""
         return f"{self.checkpoint}/tables/{name}"
 
+    @property
+    def log(self) -> str:
+        """Where the job logs unless it is told another place."""
+        return f"{self.checkpoint}/log"
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
@@ -62,3 +71,29 @@ def for_each_batch(
             handle(batch, load)
 
     return progress.start(stream.writeStream.outputMode(mode).foreachBatch(run))
+
+
+def for_each_batch_in_order(
+    stream: DataFrame,
+    progress: Progress,
+    handle: Callable[[DataFrame, Load], None],
+    mode: str = "append",
+) -> StreamingQuery:
+    """As ``for_each_batch``, with a cached batch whose ``seq_no`` all lie beyond those before.
+
+    Any other batch stops the job before it has written anything of it.
+    """
+    marks = Folder(stream.sparkSession, progress.state("high-water-marks"))
+
+    def checked(batch: DataFrame, load: Load) -> None:
+        before, own = f"{load.number - 1}.json", f"{load.number}.json"
+        reached = marks.read_note(before) if marks.exists(before) else None
+        with cached(batch):
+            lowest, highest = batch.selectExpr("min(seq_no)", "max(seq_no)").first()
+            if None not in (lowest, reached) and lowest <= reached:
+                raise OutOfOrder(f"seq_no {lowest} came after the job had passed {reached}")
+            handle(batch, load)
+        if not marks.exists(own):
+            marks.write_note(own, reached if highest is None else highest)
+
+    return for_each_batch(stream, progress, checked, mode)
