@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from latchlog.functions import json
-from latchlog.functions.sql import columns, literal
+from latchlog.functions.sql import columns, literal, named
 from latchlog.functions.text import is_blank
 from latchlog.functions.time import ISO_SECONDS, formatted
 from latchlog.operators.fields import Field, Key
@@ -51,14 +51,21 @@ def scored_objects(
     return apply_rules(read_records(records, **RULE_INPUTS, **fields).where("is_object"), rules)
 
 
-def scored_records(
+def classify_records(
     records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **fields: Field
 ) -> DataFrame:
-    """Every non-blank record, with ``is_error``. The verdict of an error row means nothing."""
+    """Every record, with ``is_error`` and its ``fate``. The verdict of an error means nothing."""
     sent_status = Key("auth_status").string()
     read = read_records(records, sent_status=sent_status, **RULE_INPUTS, **fields)
-    kept = read.where(f"is_object OR NOT {is_blank('payload')}")
-    return apply_rules(kept.withColumns(columns(is_error="NOT is_object")), rules)
+    fate = f"if(is_object, 'enriched', if({is_blank('payload')}, 'blank', 'envelopes'))"
+    return apply_rules(read.withColumns(columns(is_error="NOT is_object", fate=fate)), rules)
+
+
+def scored_records(
+    records: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **fields: Field
+) -> DataFrame:
+    """The classified records that aren't blank."""
+    return classify_records(records, rules, **fields).where("fate != 'blank'")
 
 
 def with_documents(scored: DataFrame, clock: str, host: str = DEFAULT_HOST) -> DataFrame:
@@ -88,3 +95,19 @@ def with_documents(scored: DataFrame, clock: str, host: str = DEFAULT_HOST) -> D
             "processingTimestamp": "processing_timestamp",
         },
     )
+
+
+def log_entries(documented: DataFrame) -> DataFrame:
+    """An entry of the operating log for each record that was skipped or wrapped."""
+    entry = named(
+        feed="'auth'",
+        seq_no="seq_no",
+        kind="kind",
+        level="if(kind = 'malformed', 'ERROR', 'WARNING')",
+        message="""CASE kind WHEN 'blank' THEN 'Received blank record — skipping'
+            WHEN 'not_object' THEN 'Record is not a JSON object — wrapping as-is'
+            ELSE 'Failed to enrich record' END""",
+        raw_text="if(kind = 'malformed', payload, NULL)",
+    )
+    errors = documented.where("is_error")
+    return errors.withColumns(columns(kind="if(fate = 'blank', fate, kind)")).select(*entry)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from latchlog.functions import json
 from latchlog.functions.sql import columns, literal, literals, named
+from latchlog.functions.text import is_blank
 from latchlog.functions.time import ISO_MICROS, formatted
 from latchlog.operators.fields import EVENT_TIME, Field, Key
 from latchlog.operators.records import read_objects, write_documents
@@ -78,7 +79,7 @@ LOG_FIELDS = {
 
 
 def classify_records(records: DataFrame, **fields: Field) -> DataFrame:
-    """Judge every record, and add the given fields.
+    """Judge every record, and add its ``fate`` and the given fields.
 
     ``is_json`` is false for a payload that isn't exactly one JSON value. ``is_error`` marks
     those, non-objects, and objects whose status or time has an unusable type. The other rows get
@@ -89,7 +90,7 @@ def classify_records(records: DataFrame, **fields: Field) -> DataFrame:
     )
     is_usable = "is_object AND status IS NOT NULL AND (date.is_given OR date.value IS NOT NULL)"
     is_failed = f"status IN ({literals(FAILED_STATUSES)})"
-    return read.withColumns(
+    judged = read.withColumns(
         columns(
             is_json=f"is_object OR {json.is_value('payload')}",
             is_error=f"NOT ({is_usable})",
@@ -99,6 +100,9 @@ def classify_records(records: DataFrame, **fields: Field) -> DataFrame:
             is_suspicious=f"if({is_usable}, {is_failed} AND is_sensitive, NULL)",
         )
     )
+    fate = f"""CASE WHEN NOT is_error THEN 'enriched' WHEN is_json THEN 'envelopes'
+        WHEN {is_blank('payload')} THEN 'blank' ELSE 'dropped' END"""
+    return judged.withColumns(columns(fate=fate))
 
 
 def flagged_records(records: DataFrame, **fields: Field) -> DataFrame:
@@ -162,7 +166,13 @@ def with_documents(flagged: DataFrame, clock: str) -> DataFrame:
 
 
 def log_lines(flagged: DataFrame) -> DataFrame:
-    """(seq_no, kind, line): an audit line per usable record, and a warning and an alert if due.
+    """(seq_no, kind, line): an audit line per usable record, and a warning and an alert if due."""
+    entries = log_entries(flagged.where("NOT is_error"))
+    return entries.selectExpr("seq_no", "kind", "message AS line")
+
+
+def log_entries(classified: DataFrame) -> DataFrame:
+    """The operating log: the ``log_lines``, and an entry for each dropped or wrapped record.
 
     The records must have been classified with ``LOG_FIELDS``.
     """
@@ -174,13 +184,20 @@ def log_lines(flagged: DataFrame) -> DataFrame:
         '[ALERT] Suspicious transaction: account=', coalesce(shown_account, 'None'),
         ' ip=', coalesce(shown_address, 'None'), ' path=', shown_path,
         ' timestamp=', coalesce(shown_time, 'None'))"""
-    lines = """stack(3,
-        'audit', audit,
-        'warning', if(alert IS NULL, NULL, concat('SUSPICIOUS ACTIVITY DETECTED: ', audit)),
-        'alert', alert) AS (kind, line)"""
+    entries = """stack(5,
+        'audit', 'INFO', audit, NULL,
+        'warning', 'WARNING', nvl2(alert, 'SUSPICIOUS ACTIVITY DETECTED: ' || audit, NULL), NULL,
+        'alert', 'WARNING', alert, NULL,
+        'dropped', 'WARNING', if(fate = 'dropped', 'Dropping invalid JSON', NULL), left(raw, 100),
+        'failed', 'ERROR', if(fate = 'envelopes', 'Error enriching record', NULL), raw
+        ) AS (kind, level, message, raw_text)"""
+    parts = named(
+        audit=f"if(is_error, NULL, {audit})",
+        alert=f"if(is_suspicious, {alert}, NULL)",
+        raw="if(is_error, left(payload, 200), NULL)",
+    )
     return (
-        flagged.where("NOT is_error")
-        .select("seq_no", *named(audit=audit, alert=f"if(is_suspicious, {alert}, NULL)"))
-        .selectExpr("seq_no", lines)
-        .where("line IS NOT NULL")
+        classified.select("seq_no", "fate", *parts)
+        .selectExpr("'session' AS feed", "seq_no", entries)
+        .where("message IS NOT NULL")
     )

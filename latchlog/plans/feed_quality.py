@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from latchlog.functions import json
 from latchlog.functions.sql import columns, each, literals, named
-from latchlog.functions.text import is_blank
 from latchlog.functions.time import millis_between
 from latchlog.operators import auth_feed, ordered, session_feed
 from latchlog.operators.fields import Key
 from latchlog.operators.message_feed import DECLARED_LATENESS_MS, typed_messages
 from latchlog.operators.records import read_members
-from latchlog.operators.rules import apply_rules
 from latchlog.sources.tables import read_both_feeds, read_table
 from latchlog.storage.workspace import materialize
 
@@ -25,23 +23,17 @@ def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     The four fates add up to ``received``, which proves that no record vanishes unexplained. Only
     the session feed drops records; ``suspicious`` is each feed's own verdict.
     """
-
-    def fates(feed: str, records: DataFrame, is_enriched: str, is_dropped: str) -> DataFrame:
-        fate = f"""CASE WHEN {is_enriched} THEN 'enriched' WHEN {is_blank('payload')} THEN 'blank'
-            WHEN {is_dropped} THEN 'dropped' ELSE 'envelopes' END AS fate"""
-        return records.selectExpr(f"'{feed}' AS feed", _ARRIVAL_DAY, fate, "is_suspicious")
-
-    auth = read_table(spark, data_dir, "auth_stream")
-    scored = apply_rules(auth_feed.read_records(auth, **auth_feed.RULE_INPUTS))
-    flagged = session_feed.classify_records(read_table(spark, data_dir, "session_stream"))
+    auth = auth_feed.classify_records(read_table(spark, data_dir, "auth_stream"))
+    sessions = session_feed.classify_records(read_table(spark, data_dir, "session_stream"))
+    facts = _ARRIVAL_DAY, "fate", "is_suspicious"
     counts = named(
         received="count(*)",
         **each("count_if(fate = '{}')", _FATES),
         suspicious="count_if(is_suspicious)",
     )
     return (
-        fates("auth", scored, is_enriched="is_object", is_dropped="false")
-        .union(fates("session", flagged, is_enriched="NOT is_error", is_dropped="NOT is_json"))
+        auth.selectExpr("'auth' AS feed", *facts)
+        .union(sessions.selectExpr("'session' AS feed", *facts))
         .groupBy("feed", "arrival_day")
         .agg(*counts)
     )

@@ -1,32 +1,93 @@
 """Log outputs, for lines that operators read and search."""
 
+import logging
+import sys
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
+from latchlog.functions.sql import literals, named
 from latchlog.sinks.files import LineSink
+from latchlog.storage.folder import Folder
+from latchlog.storage.frames import no_rows
 from latchlog.storage.loads import Load, Sink
 
+log = logging.getLogger(__name__)
+
 CONSOLE = "console"
+LEVELS = ("INFO", "WARNING", "ERROR")
+ENTRY_SCHEMA = (
+    "feed string, seq_no bigint, kind string, level string, message string, raw_text string"
+)
+COUNTS_SCHEMA = (
+    "feed string, batch_no bigint, received bigint, blank bigint, dropped bigint, envelopes bigint"
+)
 
 
 class ConsoleLog:
-    """Prints each line where it was computed, so that it lands in that executor's log.
+    """Prints lines, thousands at a time, where they were computed: into that executor's log.
 
     Spark's console sink would gather the whole batch in one process and show only its first
     rows. A load that is repeated after a failure is printed again.
     """
 
     def write(self, rows: DataFrame, load: Load) -> None:
-        def print_lines(lines: Iterator[Row]) -> None:
-            for line in lines:
-                print(line.value, flush=True)
+        def print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lines = pa.ListArray.from_arrays([0, len(batch)], batch["value"].fill_null(""))
+                sys.stdout.write(f"{pc.binary_join(lines, '\n')[0]}\n")
+                sys.stdout.flush()
+            yield from ()
 
-        rows.select("value").foreachPartition(print_lines)
+        printed = rows.select("value").mapInArrow(print_lines, "value string")
+        printed.write.format("noop").mode("append").save()
 
 
-def open_log(spark: SparkSession, target: str) -> Sink:
+def open_log(spark: SparkSession, target: str, typical_line_bytes: int = 256) -> Sink:
     """A sink for rows with a ``value``: 'console', or a folder that gets each line once."""
     if target == CONSOLE:
         return ConsoleLog()
-    return LineSink(spark, target, prefix="log", suffix=".log", typical_line_bytes=256)
+    return LineSink(spark, target, "log", ".log", typical_line_bytes=typical_line_bytes)
+
+
+class OperatingLog:
+    """A job's log entries as JSON lines, and what became of each batch's records.
+
+    ``target`` is 'console' or a folder, in which each level has a folder of its own, so that
+    warnings and errors can be routed apart. Entries below ``least_level`` are left out.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, least_level: str = LEVELS[0]):
+        if least_level not in LEVELS:
+            raise ValueError(f"the log level is one of {', '.join(LEVELS)}, not {least_level!r}")
+        self.spark = spark
+        self._levels = LEVELS[LEVELS.index(least_level) :]
+        self._lines = open_log(spark, target, typical_line_bytes=2048)
+        self._folder = None if target == CONSOLE else Folder(spark, target)
+
+    def write(self, entries: DataFrame, load: Load) -> None:
+        line = named(folder="lower(level)", value="to_json(struct(*))")
+        self._lines.write(entries.where(f"level IN ({literals(self._levels)})").select(*line), load)
+
+    def report(self, feed: str, records: DataFrame, load: Load) -> None:
+        """Count a batch's records by their ``fate``, so that a feed gone bad shows at any level."""
+        fates = {fate: f"count_if(fate = '{fate}')" for fate in ("blank", "dropped", "envelopes")}
+        counts = records.agg(*named(received="count(*)", **fates)).first().asDict()
+        log.info("%s batch %d: %s", feed, load.number, counts)
+        note = f"counts/{load.writer}-{load.number}.json"
+        if self._folder and not self._folder.exists(note):
+            self._folder.write_note(note, {"feed": feed, "batch_no": load.number, **counts})
+
+    def entries(self) -> DataFrame:
+        return self._read(ENTRY_SCHEMA, *map(str.lower, self._levels))
+
+    def batch_counts(self) -> DataFrame:
+        return self._read(COUNTS_SCHEMA, "counts")
+
+    def _read(self, schema: str, *names: str) -> DataFrame:
+        paths = [self._folder.path(name) for name in names if self._folder.exists(name)]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).json(paths, lineSep="\n")

@@ -1,7 +1,6 @@
 """The main job: score the authentication stream and archive it by day."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +10,7 @@ from latchlog.functions.time import DAILY_FOLDER, formatted
 from latchlog.operators import auth_feed
 from latchlog.operators.rules import STANDARD_RULES, VERDICT, VERDICT_SCHEMA, Rule
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink, TableSink
+from latchlog.sinks.log import OperatingLog
 from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace, cached, scratch
 from latchlog.streaming.replay import recorded
@@ -35,37 +35,50 @@ def start_risk_scoring(
     max_file_bytes: int = MAX_FILE_BYTES,
     errors: str | None = None,
     ledger: str | None = None,
+    log: str | None = None,
+    log_level: str = "INFO",
 ) -> StreamingQuery:
     """Score each non-blank record and write it as a JSON line into the folder of the clock's day.
 
     Error envelopes share the output, unless ``errors`` names an archive of their own. ``ledger``
     names an optional ``verdict_ledger``. ``clock`` is a SQL expression, such as arrived_at.
+    Skipped and wrapped records are noted in ``log``: 'console' or a folder, by default with the
+    checkpoint.
     """
     spark = records.sparkSession
-    routes = {"NOT is_error": output, "is_error": errors} if errors else {"true": output}
+    routes = {"fate != 'blank'": output}
+    if errors:
+        routes = {"fate = 'enriched'": output, "fate = 'envelopes'": errors}
     archives = {
         takes: LineSink(spark, location, suffix=".json", max_file_bytes=max_file_bytes)
         for takes, location in routes.items()
     }
     verdicts = verdict_ledger(spark, ledger) if ledger else None
+    operating_log = OperatingLog(spark, log or progress.log, log_level)
     judged = (
-        auth_feed.with_documents(auth_feed.scored_records(records, rules), clock, host)
+        auth_feed.with_documents(auth_feed.classify_records(records, rules), clock, host)
         .withColumns(columns(folder=formatted(clock, DAILY_FOLDER), value="document"))
         .select(
             "folder",
             "value",
             "seq_no",
             "is_error",
+            "fate",
+            "kind",
+            *named(payload="if(is_error, payload, NULL)"),
             *named(**each("if(is_error, NULL, {})", VERDICT)),
         )
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(batch) if ledger or errors else nullcontext():
+        with cached(batch):
             for takes, archive in archives.items():
                 archive.write(batch.where(takes), load)
             if verdicts:
-                verdicts.write(batch.drop("value"), load)
+                written = batch.where("fate != 'blank'")
+                verdicts.write(written.select("seq_no", "folder", "is_error", *VERDICT), load)
+            operating_log.write(auth_feed.log_entries(batch), load)
+            operating_log.report("auth", batch, load)
 
     return for_each_batch(judged, progress, handle)
 

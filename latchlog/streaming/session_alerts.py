@@ -7,7 +7,7 @@ from latchlog.functions.sql import named
 from latchlog.functions.time import HOURLY_FOLDER, formatted
 from latchlog.operators import session_feed
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink, TableSink
-from latchlog.sinks.log import CONSOLE, open_log
+from latchlog.sinks.log import OperatingLog
 from latchlog.storage.loads import Load
 from latchlog.storage.workspace import cached, scratch
 from latchlog.streaming.replay import recorded, replay
@@ -28,7 +28,8 @@ def start_session_alerts(
     output: str,
     progress: Progress,
     *,
-    log: str = CONSOLE,
+    log: str | None = None,
+    log_level: str = "INFO",
     clock: str = WALL_CLOCK,
     hourly_folders: bool = False,
     iso_dates: bool = False,
@@ -37,21 +38,24 @@ def start_session_alerts(
 ) -> StreamingQuery:
     """Write each JSON record, flagged or wrapped as an error, to files named banking-logs*.json.
 
-    Audit, warning and alert lines go to ``log``. ``ledger`` names an optional ``flag_ledger``.
+    Audit lines, alerts and rejected records go to ``log``: 'console' or a folder, by default with
+    the checkpoint. ``ledger`` names an optional ``flag_ledger``.
+
     A missing event_date is cut from the record's time as that spells it, which may be day first;
     ``iso_dates`` makes it yyyy-MM-dd.
     """
     spark = records.sparkSession
     files = LineSink(spark, output, FILE_PREFIX, ".json", max_file_bytes)
-    operator_log = open_log(spark, log)
+    operating_log = OperatingLog(spark, log or progress.log, log_level)
     flags = flag_ledger(spark, ledger) if ledger else None
     folder = formatted(clock, HOURLY_FOLDER) if hourly_folders else "''"
-    flagged = session_feed.flagged_records(records, **session_feed.LOG_FIELDS)
+    flagged = session_feed.classify_records(records, **session_feed.LOG_FIELDS)
     if iso_dates:
         flagged = session_feed.with_iso_dates(flagged)
     judged = session_feed.with_documents(flagged, clock).select(
-        *named(folder=folder, value="document"),
+        *named(folder=folder, value="document", payload="if(is_error, payload, NULL)"),
         "seq_no",
+        "fate",
         "status",
         "event_date",
         *FLAGS,
@@ -60,10 +64,12 @@ def start_session_alerts(
 
     def handle(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            files.write(batch, load)
-            operator_log.write(session_feed.log_lines(batch).selectExpr("line AS value"), load)
+            written = batch.where("fate IN ('enriched', 'envelopes')")
+            files.write(written, load)
             if flags:
-                flags.write(batch.select("seq_no", *FLAGS, "event_date"), load)
+                flags.write(written.select("seq_no", *FLAGS, "event_date"), load)
+            operating_log.write(session_feed.log_entries(batch), load)
+            operating_log.report("session", batch, load)
 
     return for_each_batch(judged, progress, handle)
 
@@ -74,7 +80,6 @@ def session_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         start_session_alerts,
         recorded(spark, data_dir, "session_stream"),
-        log=work.path("log"),
         clock="arrived_at",
         ledger=work.path("ledger"),
     )

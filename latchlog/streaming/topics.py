@@ -34,20 +34,25 @@ def start_topic_archive(
     output: str,
     progress: Progress,
     *,
-    log: str = CONSOLE,
+    log: str | None = None,
     clock: str = WALL_CLOCK,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> StreamingQuery:
-    """Write every value as text into the folder of the clock's hour, and echo it to ``log``."""
+    """Write every value as text into the folder of the clock's hour, and echo it to ``log``.
+
+    The log is 'console' or a folder, by default with the checkpoint.
+    """
     spark = messages.sparkSession
-    archive = LineSink(spark, output, max_file_bytes=max_file_bytes, typical_line_bytes=256)
-    echo = open_log(spark, log)
+    is_backlog = clock != WALL_CLOCK
+    sizes = dict(max_file_bytes=max_file_bytes, typical_line_bytes=256)
+    archive = LineSink(spark, output, many_folders=is_backlog, **sizes)
+    echo = open_log(spark, log or progress.log)
     lines = messages.where("msg_value IS NOT NULL").select(
         *named(folder=formatted(clock, HOURLY_FOLDER), value=decode_utf8("msg_value"))
     )
 
     def handle(batch: DataFrame, load: Load) -> None:
-        archive.write(batch if clock == WALL_CLOCK else _spread_by_folder(batch), load)
+        archive.write(_spread_by_folder(batch) if is_backlog else batch, load)
         echo.write(batch.select(*named(value=tagged("value", LOG_TAG))), load)
 
     return for_each_batch(lines, progress, handle)
@@ -67,7 +72,6 @@ def archive_recorded(work: Workspace, data_dir: str) -> str:
         recorded(work.spark, data_dir, "topic_messages"),
         work.path("hourly"),
         Progress(work.path("hourly-progress")),
-        log=work.path("log"),
         clock="produced_at",
     ).awaitTermination()
     return work.path("hourly")
