@@ -38,6 +38,7 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--input", required=True, help="a Parquet file or folder")
     parser.add_argument("--receipts", required=True, metavar="FOLDER")
     shared.add_publisher_options(parser)
+    shared.add_client_options(parser)
 
     parser = shared.add_command(commands, "remote", read_remote, read_remote)
     parser.add_argument("--url", required=True, help="the JDBC URL")

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import inspect
+import pkgutil
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -15,7 +17,7 @@ from latchlog.sinks.kinesis import DEFAULT_BATCH_SIZE, Publisher
 from latchlog.sinks.rehearsal import FolderService
 from latchlog.sources.jdbc import Connection
 from latchlog.sources.kafka import Brokers
-from latchlog.sources.kinesis import aws_client
+from latchlog.sources.shards import aws_client
 from latchlog.storage.folder import Folder
 
 KINESIS, KAFKA = "kinesis://", "kafka://"
@@ -103,6 +105,21 @@ def brokers_for(address: str, options: Namespace) -> Brokers:
     return Brokers(address.removeprefix(KAFKA), options.security, options.client_settings)
 
 
+def add_client_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--region", help="of the record stream; default: the environment's")
+    parser.add_argument(
+        "--client",
+        metavar="MODULE:FUNCTION",
+        type=pkgutil.resolve_name,
+        default=aws_client,
+        help="makes the record stream's client for a region; default: by boto3",
+    )
+
+
+def client_for(options: Namespace) -> Callable[[], Any]:
+    return partial(options.client, options.region)
+
+
 def add_publisher_options(parser: ArgumentParser) -> None:
     parser.add_argument("--stream", required=True, help=f"{KINESIS}NAME, or a folder to rehearse")
     parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="at most 500")
@@ -111,7 +128,7 @@ def add_publisher_options(parser: ArgumentParser) -> None:
 
 def publisher_for(spark: SparkSession, options: Namespace) -> Publisher:
     if options.stream.startswith(KINESIS):
-        name, connect = options.stream.removeprefix(KINESIS), aws_client
+        name, connect = options.stream.removeprefix(KINESIS), client_for(options)
     else:
         name, connect = options.stream, FolderService(Folder(spark, options.stream).uri).connect
     return Publisher(name, connect, options.batch_size, options.dry_run)

@@ -5,6 +5,7 @@ import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from latchlog.sources import folders, kafka, kinesis, synthetic
 from latchlog.sources.jdbc import read_remote_table
 from latchlog.sources.tables import SCHEMAS
 from latchlog.streaming import (
+    account_states,
     alert_correlation,
     alert_suppression,
     failure_bursts,
@@ -55,6 +57,7 @@ JOBS = {
     "silent-hosts": silent_hosts.start_silence_watch,
     "alert-correlation": alert_correlation.start_alert_correlation,
     "alert-suppression": alert_suppression.start_alert_suppression,
+    "account-states": account_states.start_account_state_check,
 }
 
 _GENERATORS = {
@@ -69,8 +72,14 @@ def open_records(spark: SparkSession, source: str, state: str, options: Namespac
     if source in _GENERATORS:
         return _GENERATORS[source](synthetic.rate_ticks(spark, options.rate))
     if source.startswith(shared.KINESIS):
-        name = source.removeprefix(shared.KINESIS)
-        return kinesis.stream_shards(spark, name, start=options.start)
+        stream = source.removeprefix(shared.KINESIS), shared.client_for(options)
+        reading = options.start, options.batch_records
+        consumer = kinesis.ShardConsumer(spark, *stream, state, *reading)
+        if options.once:
+            consumer.drain()
+        else:
+            consumer.follow(options.interval)
+        return consumer.records()
     return folders.stream_records(spark, source, state, options.start)
 
 
@@ -80,7 +89,9 @@ def open_messages(spark: SparkSession, source: str, state: str, options: Namespa
         return synthetic.transaction_ticker(synthetic.rate_ticks(spark, options.rate))
     if source.startswith(shared.KAFKA):
         brokers = shared.brokers_for(source, options)
-        consumer = kafka.consumer_options(brokers, options.topics, options.start, options.group)
+        consumer = kafka.consumer_options(
+            brokers, options.topics, options.start, options.group, options.batch_records
+        )
         return kafka.stream_topics(spark, consumer)
     messages = folders.stream_messages(spark, source, state, options.start)
     return messages.where(f"topic IN ({literals(options.topics)})") if options.topics else messages
@@ -121,6 +132,14 @@ def _add_job_options(parser: ArgumentParser, start: Callable) -> None:
         positions = [folders.EARLIEST, folders.LATEST]
         parser.add_argument("--start", choices=positions, default=folders.EARLIEST)
         parser.add_argument("--rate", type=int, default=5, help="synthetic records per second")
+        parser.add_argument(
+            "--batch-records",
+            type=int,
+            default=kinesis.BATCH_RECORDS,
+            help="the most that a batch takes from a service",
+        )
+    if open_records in sources.values():
+        shared.add_client_options(parser)
     if "messages" in sources:
         parser.add_argument("--topics", nargs="+", default=[])
         parser.add_argument("--group", help="the Kafka consumer group")
@@ -146,6 +165,7 @@ def _run(start: Callable, spark: SparkSession, options: Namespace) -> None:
     takes = inspect.signature(start).parameters
     progress = Progress(options.checkpoint, None if options.once else options.interval)
     arguments = shared.settings_for(start, options)
+    others = {query.runId for query in spark.streams.active}
     for name in takes.keys() & _INPUTS.keys():
         source = getattr(options, name)
         arguments[name] = _INPUTS[name](spark, source, progress.state(name), options)
@@ -155,17 +175,19 @@ def _run(start: Callable, spark: SparkSession, options: Namespace) -> None:
         arguments["publisher"] = shared.publisher_for(spark, options)
     if "customers" in takes:
         arguments["customers"] = _read_customers(spark, options)
-    _wait_for(start(output=options.output, progress=progress, **arguments))
+    feeders = [query for query in spark.streams.active if query.runId not in others]
+    _wait_for([start(output=options.output, progress=progress, **arguments), *feeders])
 
 
-def _wait_for(query: StreamingQuery) -> None:
-    """Wait until the job ends, or stop it quietly at Ctrl-C; a restart carries on from there."""
+def _wait_for(queries: list[StreamingQuery]) -> None:
+    """Wait until a job or what feeds it ends, or stop quietly at Ctrl-C; a restart carries on."""
     interrupts = []
     usual = signal.signal(signal.SIGINT, lambda number, frame: interrupts.append(number))
     try:
-        while not query.awaitTermination(timeout=1):
-            if interrupts:
-                query.stop()
+        for query in cycle(queries):
+            if query.awaitTermination(timeout=1) or interrupts:
                 return
     finally:
+        for query in queries:
+            query.stop()
         signal.signal(signal.SIGINT, usual)

@@ -1,141 +1,127 @@
-"""A Kinesis stream as a Spark stream of records, with one task per shard.
+"""A Kinesis stream as a Spark stream of records, fetched by one task per shard.
+
+The service can't say where a shard ends without handing out its records, so a batch can't be
+planned ahead and then repeated exactly. Records are therefore landed in a table first, batch by
+batch, and each shard resumes after the last sequence number that has landed. Jobs read that table.
 
 The client is injected: ``connect`` returns an object with the calls of boto3's Kinesis client.
 """
 
 import datetime as dt
-import time
-import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-from latchlog.session import configure
-from latchlog.sources.folders import LATEST, check_start
+from pyspark.sql.streaming import StreamingQuery
+
+from latchlog.functions.sql import columns, each
+from latchlog.operators import ordered
+from latchlog.session import configure, task_count
+from latchlog.sinks.files import OrderedSink
+from latchlog.sources.folders import LATEST, check_start, stream_files
+from latchlog.sources.shards import FETCHED_SCHEMA, ShardReader, ShardRequest
 from latchlog.sources.tables import RECORD_STREAM
+from latchlog.storage.folder import Folder
+from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, by_key
+from latchlog.storage.workspace import materialize, scratch_scope
 
-# seq_no is the arrival millisecond, then the shard, then a count within that millisecond. The
-# service admits at most 1,000 records per shard and second.
-_SHARD_BITS, _COUNT_BITS = 12, 10
-# The service allows five reads per shard and second.
-_READ_PAUSE_SECONDS = 0.2
-
-
-def aws_client() -> Any:
-    """A client with the region and credentials of the environment it runs in."""
-    try:
-        import boto3
-    except ImportError as missing:
-        raise RuntimeError("install boto3 on all machines, or supply your own client") from missing
-    return boto3.client("kinesis")
-
-
-@dataclass
-class ShardSpan(InputPartition):
-    """The records that one shard took in from ``since_ms`` until just before ``until_ms``."""
+BATCH_RECORDS = 1_000_000
 
-    shard_id: str
-    shard_no: int
-    since_ms: int
-    until_ms: int
+_LANDED_SCHEMA = f"{RECORD_STREAM}, shard_position bigint, sequence_no string, batch_no bigint"
+_POSITION_SCHEMA = "shard_id string, shard_position bigint, seq_no bigint, sequence_no string"
+_RECORDS_PER_FILE = 100_000
 
 
-@dataclass
-class ShardReader(DataSourceStreamReader):
-    """Marks progress by arrival time, which needs no record read to plan a batch.
+class ShardConsumer:
+    """Lands a stream's records below ``location``, at most ``batch_records`` at a time.
 
-    Shards that split or merge need no bookkeeping either. A batch ends ``settle_ms`` in the past,
-    so that no record can still turn up inside it.
+    ``start`` counts only the first time, and only for the shards listed then; any other shard is
+    read from its oldest record, once the shards that it came from are used up. The service's
+    sequence numbers are too long for ``seq_no``, so records are numbered as they land: by arrival,
+    but never against their shard's order. ``keep_numbers`` is for a service with short ones.
     """
 
-    stream_name: str
-    connect: Callable[[], Any]
-    origin_ms: int
-    settle_ms: int
-    reached_ms: int = 0
-
-    def initialOffset(self) -> dict:
-        return {"until_ms": None}
-
-    def latestOffset(self) -> dict:
-        # A clock that is set back must not bring a stretch of time again.
-        self.reached_ms = max(self.reached_ms, int(time.time() * 1000) - self.settle_ms)
-        # Spark saves this offset but not the initial one, so the origin travels here.
-        return {"origin_ms": self.origin_ms, "until_ms": self.reached_ms}
-
-    def partitions(self, start: dict, end: dict) -> list[ShardSpan]:
-        self.reached_ms = max(self.reached_ms, end["until_ms"])
-        since = end["origin_ms"] if start["until_ms"] is None else start["until_ms"]
-        shards = list(self._shard_ids())
-        if len(shards) > 1 << _SHARD_BITS:
-            raise ValueError(f"{self.stream_name} has more than {1 << _SHARD_BITS} shards")
-        return [ShardSpan(shard, no, since, end["until_ms"]) for no, shard in enumerate(shards)]
-
-    def read(self, partition: ShardSpan) -> Iterator[tuple]:
-        clock, count = partition.since_ms, 0
-        for record in self._records(partition):
-            arrived_at = record["ApproximateArrivalTimestamp"]
-            arrived_ms = round(arrived_at.timestamp() * 1000)
-            if arrived_ms >= partition.until_ms:
-                return
-            if arrived_ms > clock:
-                clock, count = arrived_ms, 0
-            seq_no = (((clock << _SHARD_BITS) | partition.shard_no) << _COUNT_BITS) | count
-            count += 1
-            payload = record["Data"].decode("utf-8", "replace")
-            yield seq_no, partition.shard_id, record["PartitionKey"], arrived_at, payload
-
-    def _shard_ids(self) -> Iterator[str]:
-        client = self.connect()
-        request = {"StreamName": self.stream_name}
-        while request:
-            page = client.list_shards(**request)
-            yield from (shard["ShardId"] for shard in page["Shards"])
-            request = {"NextToken": page["NextToken"]} if page.get("NextToken") else None
-
-    def _records(self, span: ShardSpan) -> Iterator[dict]:
-        client = self.connect()
-        cursor = client.get_shard_iterator(
-            StreamName=self.stream_name,
-            ShardId=span.shard_id,
-            ShardIteratorType="AT_TIMESTAMP",
-            Timestamp=dt.datetime.fromtimestamp(span.since_ms / 1000, dt.UTC),
-        )["ShardIterator"]
-        while cursor:
-            page = client.get_records(ShardIterator=cursor)
-            yield from page["Records"]
-            if not page["Records"] and page["MillisBehindLatest"] == 0:
-                return
-            cursor = page.get("NextShardIterator")
-            time.sleep(_READ_PAUSE_SECONDS)
-
-
-def stream_shards(
-    spark: SparkSession,
-    stream_name: str,
-    connect: Callable[[], Any] = aws_client,
-    start: str = LATEST,
-    settle: dt.timedelta = dt.timedelta(seconds=10),
-) -> DataFrame:
-    """All shards of a stream in the columns of a record stream; ``start`` counts only once."""
-    settle_ms = settle // dt.timedelta(milliseconds=1)
-    origin_ms = int(time.time() * 1000) - settle_ms if check_start(start) == LATEST else 0
-    reader = ShardReader(stream_name, connect, origin_ms, settle_ms)
-    format_name = f"shards_{uuid.uuid4().hex}"
-
-    class Shards(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return format_name
-
-        def schema(self) -> str:
-            return RECORD_STREAM
-
-        def streamReader(self, schema) -> ShardReader:
-            return reader
-
-    configure(spark).dataSource.register(Shards)
-    return spark.readStream.format(format_name).load()
+    def __init__(
+        self,
+        spark: SparkSession,
+        stream_name: str,
+        connect: Callable[[], Any],
+        location: str,
+        start: str = LATEST,
+        batch_records: int = BATCH_RECORDS,
+        keep_numbers: bool = False,
+    ):
+        self.spark = configure(spark)
+        self.batch_records, self.keep_numbers = batch_records, keep_numbers
+        self._reader = ShardReader(stream_name, connect)
+        files = min(task_count(spark), 1 + batch_records // _RECORDS_PER_FILE)
+        self._landed = OrderedSink(spark, f"{location}/records", _LANDED_SCHEMA, files, "batch_no")
+        last = each("max_by({}, shard_position)", ["shard_position", "seq_no", "sequence_no"])
+        furthest = by_key(["shard_id"], **last)
+        self._positions = MergeTable(spark, f"{location}/shards", _POSITION_SCHEMA, furthest)
+
+        folder = Folder(spark, location)
+        if not folder.exists("start.json"):
+            skipped = self._reader.shards() if check_start(start) == LATEST else ()
+            now = dt.datetime.now(dt.UTC).isoformat()
+            folder.write_note("start.json", dict.fromkeys(skipped, now))
+        self._joined_at = folder.read_note("start.json")
+
+    def records(self) -> DataFrame:
+        """The landed records as a stream, each also with its 1-based ``shard_position``."""
+        landed = stream_files(self.spark, self._landed.folder.uri, _LANDED_SCHEMA)
+        return landed.drop("sequence_no", "batch_no")
+
+    def drain(self) -> None:
+        """Land batch after batch until each listed shard has been read to its present end."""
+        behind = self._reader.shards()
+        while behind:
+            ready = [shard for shard, parents in behind.items() if not parents & behind.keys()]
+            with scratch_scope():
+                for shard in self._land(ready[: self.batch_records]):
+                    del behind[shard]
+
+    def follow(self, interval: str) -> StreamingQuery:
+        """Keep draining, once per interval, until stopped."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.trigger(processingTime=interval)
+        return writer.foreachBatch(lambda tick, number: self.drain()).start()
+
+    def _land(self, shards: list[str]) -> list[str]:
+        """Land one batch from some shards, and return those that had no more to give."""
+        load = Load("consumer", self._positions.version().number)
+        if self._landed.finish(load):
+            self._advance(load)
+            return []
+        # One row per shard.
+        reached = {row.shard_id: row for row in self._positions.read().collect()}
+        share = self.batch_records // len(shards)
+        requests = [
+            ShardRequest(shard, share, reached[shard].shard_position, reached[shard].sequence_no)
+            if shard in reached
+            else ShardRequest(shard, share, since=self._joined_at.get(shard))
+            for shard in shards
+        ]
+        tasks = self.spark.range(0, len(requests), 1, len(requests))
+        fetched = materialize(tasks.mapInArrow(self._reader.fetching(requests), FETCHED_SCHEMA))
+        counts = dict(fetched.groupBy("shard_id").count().collect())
+        if counts:
+            last_number = max((row.seq_no for row in reached.values()), default=0)
+            self._landed.write(self._numbered(fetched, last_number, load), load)
+            self._advance(load)
+        return [shard for shard in shards if counts.get(shard, 0) < share]
+
+    def _numbered(self, fetched: DataFrame, last_number: int, load: Load) -> DataFrame:
+        number = "bigint(sequence_no)"
+        if not self.keep_numbers:
+            order = ["shard_clock", "shard_id", "shard_position"]
+            fetched = ordered.running(fetched, [], order, ahead=ordered.total("1"))
+            number = f"{last_number} + ahead + 1"
+        numbered = fetched.withColumns(columns(seq_no=number, batch_no=str(load.number)))
+        return numbered.drop("shard_clock", "ahead")
+
+    def _advance(self, load: Load) -> None:
+        """Positions follow what has landed, which after a stop may differ from a new fetch."""
+        landed = self._landed.read_partitions([str(load.number)])
+        self._positions.merge(landed.select(self._positions.read().columns), load)

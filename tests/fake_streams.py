@@ -11,12 +11,15 @@ PAGE = 2
 
 @dataclass
 class ShardFiles:
-    """Reads shards from files with one JSON record per line, in pages as the service does."""
+    """Reads shards from files with one JSON record per line, in pages as the service does.
+
+    The shard NAME.x is one that was split from the shard NAME.
+    """
 
     folder: Path
 
-    def add(self, shard, *payloads):
-        now = int(time.time() * 1000)
+    def add(self, shard, *payloads, seconds_late=0):
+        now = int((time.time() - seconds_late) * 1000)
         with (self.folder / shard).open("a") as file:
             file.writelines(f"{json.dumps([now, payload.hex()])}\n" for payload in payloads)
         time.sleep(0.01)
@@ -26,27 +29,34 @@ class ShardFiles:
 
     def list_shards(self, **request):
         shards, first = sorted(self.folder.glob("shard*")), int(request.get("NextToken", 0))
-        page = {"Shards": [{"ShardId": file.name} for file in shards[first : first + PAGE]]}
+        listed = [dict(ShardId=s.name, ParentShardId=s.stem if s.suffix else None) for s in shards]
+        page = {"Shards": listed[first : first + PAGE]}
         return page | ({"NextToken": str(first + PAGE)} if shards[first + PAGE :] else {})
 
     def get_shard_iterator(self, **request):
-        times = (r["ApproximateArrivalTimestamp"] for r in self._records(request["ShardId"]))
-        return {"ShardIterator": (request["ShardId"], sum(t < request["Timestamp"] for t in times))}
+        records, skipped = self._records(request["ShardId"]), 0
+        if request["ShardIteratorType"] == "AT_TIMESTAMP":
+            skipped = sum(r["ApproximateArrivalTimestamp"] < request["Timestamp"] for r in records)
+        if request["ShardIteratorType"] == "AFTER_SEQUENCE_NUMBER":
+            skipped = sum(r["SequenceNumber"] <= request["StartingSequenceNumber"] for r in records)
+        return {"ShardIterator": (request["ShardId"], skipped)}
 
     def get_records(self, **request):
         shard, first = request["ShardIterator"]
-        page = self._records(shard)[first : first + PAGE]
+        page = self._records(shard)[first : first + min(PAGE, request["Limit"])]
         onward = shard, first + len(page)
         return dict(Records=page, NextShardIterator=onward, MillisBehindLatest=0)
 
     def _records(self, shard):
+        stored = map(json.loads, (self.folder / shard).read_text().splitlines())
         return [
             dict(
                 ApproximateArrivalTimestamp=dt.datetime.fromtimestamp(millis / 1000, dt.UTC),
+                SequenceNumber=str(10**55 + 7 * number),
                 PartitionKey="key",
                 Data=bytes.fromhex(data),
             )
-            for millis, data in map(json.loads, (self.folder / shard).read_text().splitlines())
+            for number, (millis, data) in enumerate(stored)
         ]
 
 
@@ -65,3 +75,36 @@ class CallSizes:
 
     def close(self):
         pass
+
+
+@dataclass
+class Reluctant:
+    """Keeps each call's records in a file, backwards, and refuses "b" the first few times."""
+
+    file: Path
+    refusals: int
+
+    def connect(self):
+        return self
+
+    def describe_stream_summary(self, **request):
+        pass
+
+    def put_records(self, **request):
+        return {"Records": [self._take(record) for record in request["Records"][::-1]][::-1]}
+
+    def _take(self, record):
+        if record["Data"] == b"b" and self.refusals:
+            self.refusals -= 1
+            return {"ErrorCode": "THROTTLED"}
+        with self.file.open("ab") as file:
+            file.write(record["Data"])
+        return {"ShardId": "shard", "SequenceNumber": "1"}
+
+    def close(self):
+        pass
+
+
+def shards_in(region):
+    """A client for the command line, whose region is the folder of its shards."""
+    return ShardFiles(Path(region))

@@ -12,6 +12,8 @@ import pytest
 from latchlog.cli import build_parser, main, streams
 from latchlog.registry import QUERIES
 from latchlog.sinks.files import LineSink
+from latchlog.storage.tables import current_edition
+from tests.fake_streams import ShardFiles
 from tests.support import at, data_files, lines_in, write_rows
 
 
@@ -115,7 +117,9 @@ def test_a_missing_table_ends_with_one_line(spark, capsys, tmp_path):
     assert "auth_events.parquet" in complaint
 
 
-def test_a_continuous_job_stops_quietly_when_interrupted(spark, run, tmp_path, monkeypatch):
+@pytest.mark.parametrize("source", ["synthetic:auth", "kinesis://logs"])
+def test_a_continuous_job_stops_quietly_when_interrupted(spark, run, tmp_path, monkeypatch, source):
+    ShardFiles(tmp_path).add("shard-0", b"{}")
     write = LineSink.write
 
     def write_then_interrupt(*arguments):
@@ -126,15 +130,17 @@ def test_a_continuous_job_stops_quietly_when_interrupted(spark, run, tmp_path, m
 
     monkeypatch.setattr(LineSink, "write", write_then_interrupt)
     run(
-        "stream risk-scoring --records synthetic:auth --interval '1 second'"
+        f"stream risk-scoring --records {source} --interval '1 second'"
+        f" --client tests.fake_streams:shards_in --region {tmp_path}"
         f" --output {tmp_path}/archive --checkpoint {tmp_path}/progress"
     )
     assert lines_in(tmp_path / "archive") and not spark.streams.active
 
 
-def test_an_inventory_is_written(run, tmp_path):
+def test_an_inventory_is_written(spark, run, tmp_path):
     assert "empty" in run(f"inventory --database gone --fallback default --report {tmp_path}")
-    assert json.loads(*lines_in(tmp_path / "tables"))["database_name"] == "default"
+    report = current_edition(spark, str(tmp_path))
+    assert json.loads(*lines_in(report.path("tables")))["database_name"] == "default"
 
 
 def test_the_module_echoes_a_topic_to_the_console(spark, tmp_path):

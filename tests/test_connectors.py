@@ -1,6 +1,5 @@
 """Reading from and writing to outside systems. All names and credentials here are made up."""
 
-import datetime as dt
 import json
 import uuid
 from collections import Counter
@@ -20,36 +19,61 @@ from latchlog.sources.jdbc import Connection, RemoteTableError, read_remote_tabl
 from latchlog.sources.tables import RECORD_STREAM, read_table
 from latchlog.storage.frames import few_rows
 from latchlog.storage.loads import Load
+from latchlog.storage.tables import MergeTable, current_edition
 from latchlog.streaming import forwarding
 from latchlog.streaming.replay import recorded, replay
-from latchlog.streaming.runner import Progress, for_each_batch
+from latchlog.streaming.runner import Progress, for_each_batch_in_order
 from tests import by_hand
-from tests.fake_streams import CallSizes, ShardFiles
+from tests.fake_streams import CallSizes, Reluctant, ShardFiles
 from tests.support import assert_rows, at, frame, grouped, rows_of, stream_rows, write_rows
 
 
 def drained(stream, folder):
     """Work off a stream of records, and return all that this and earlier runs have read."""
     sink = TableSink(stream.sparkSession, str(folder / "read"), RECORD_STREAM)
-    for_each_batch(stream, Progress(str(folder / "progress")), sink.write).awaitTermination()
+    progress = Progress(str(folder / "progress"))
+    for_each_batch_in_order(stream, progress, sink.write).awaitTermination()
     return [payload for (payload,) in rows_of(sink.read().orderBy("seq_no").select("payload"))]
 
 
+def consumed(consumer, folder):
+    consumer.drain()
+    return drained(consumer.records(), folder)
+
+
 @pytest.mark.parametrize(("start", "backlog"), [("earliest", ["old"]), ("latest", [])])
 def test_shards_are_read_once_in_order_and_the_start_counts_once(spark, tmp_path, start, backlog):
     service = ShardFiles(tmp_path)
 
     def subscribe():
-        return kinesis.stream_shards(spark, "logs", service.connect, start, settle=dt.timedelta())
+        return kinesis.ShardConsumer(spark, "logs", service.connect, f"{tmp_path}/landed", start)
 
     service.add("shard-0", b"old")
-    stream = subscribe()
+    consumer = subscribe()
     service.add("shard-1", b"a", b"b", b"caf\xe9")
     service.add("shard-0", b"c")
     so_far = [*backlog, "a", "b", "caf\N{REPLACEMENT CHARACTER}", "c"]
-    assert drained(stream, tmp_path) == so_far
+    assert consumed(consumer, tmp_path) == so_far
     service.add("shard-2", b"while down")
-    assert drained(subscribe(), tmp_path) == [*so_far, "while down"]
+    assert consumed(subscribe(), tmp_path) == [*so_far, "while down"]
+
+
+def test_shards_resume_exactly_after_a_crash_a_split_and_a_clock_that_goes_back(spark, tmp_path):
+    service, landed = ShardFiles(tmp_path), f"{tmp_path}/landed"
+
+    def subscribe():
+        return kinesis.ShardConsumer(spark, "logs", service.connect, landed, "earliest", 3)
+
+    service.add("shard-1", b"a", b"b")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MergeTable, "merge", lambda *arguments: 1 / 0)
+        subscribe().drain()
+    service.add("shard-1", b"c", b"d", seconds_late=60)
+    service.add("shard-1", b"e", b"f", seconds_late=600)
+    service.add("shard-1.half", b"g", seconds_late=6000)
+    assert consumed(subscribe(), tmp_path) == list("abcdefg")
+    batches = spark.read.parquet(f"{landed}/records").groupBy("batch_no").count()
+    assert max(count for _, count in rows_of(batches)) == 3
 
 
 def test_a_folder_read_from_the_latest_skips_only_the_first_backlog(spark, tmp_path):
@@ -118,15 +142,37 @@ def test_sessions_are_published_under_their_accounts(spark, awkward_tables, tmp_
 def test_a_relay_to_a_stream_keeps_each_keys_order(spark, awkward_tables, tmp_path):
     service = FolderService(str(tmp_path / "stream"))
     records = recorded(spark, awkward_tables.dir, "message_stream")
-    replay(forwarding.start_stream_relay, records, publisher=Publisher("out", service.connect))
-    rows = by_hand.in_order(awkward_tables, "message_stream")
-    sent = [
-        (row.partition_key or "default-partition", row.payload.encode())
-        for row in rows
-        if row.payload is not None
-    ]
+    publisher = Publisher("out", service.connect)
+    output = replay(forwarding.start_stream_relay, records, publisher=publisher)
+    receipts = spark.read.parquet(output)
+    rows = [r for r in by_hand.in_order(awkward_tables, "message_stream") if r.payload is not None]
+    sent = [(row.partition_key, row.payload.encode()) for row in rows if row.partition_key]
     held = rows_of(service.read(spark))
     assert grouped(held, lambda row: row[0]) == grouped(sent, lambda row: row[0])
+    set_aside = [(row.seq_no, "NO_KEY") for row in rows if not row.partition_key]
+    assert_rows(receipts.where("NOT accepted").select("seq_no", "error_code"), set_aside)
+
+
+def test_a_relay_insists_on_a_refused_record_before_it_sends_the_next(spark, tmp_path):
+    write_rows(tmp_path / "in/records.parquet", "message_stream", stream_rows("abc"))
+
+    def relay(refusals, held):
+        records = folders.stream_files(spark, f"{tmp_path}/in", RECORD_STREAM)
+        publisher = Publisher("out", Reluctant(held, refusals).connect, retry_pauses=(0,))
+        places = f"{tmp_path}/receipts", Progress(f"{tmp_path}/progress")
+        forwarding.start_stream_relay(records, *places, publisher=publisher).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="keeps refusing a record: THROTTLED"):
+        relay(2, tmp_path / "first")
+    relay(1, tmp_path / "second")
+    assert set((tmp_path / "first").read_text()) == {"a"}
+    assert (tmp_path / "second").read_text() == "abc"
+
+
+def test_a_call_stays_within_the_services_size_limit(spark, tmp_path):
+    records = keyed(spark, [b"x" * 30_000] * 200)
+    delivery = Publisher("logs", CallSizes, 500).publish(records, str(tmp_path / "receipts"))
+    assert Counter(rows_of(delivery.receipts.select("shard_id"))) == {("174",): 174, ("26",): 26}
 
 
 def test_broker_options_carry_security_and_never_show_secrets():
@@ -214,11 +260,13 @@ def test_an_inventory_turns_failures_into_statuses(spark, database, tmp_path):
     (tmp_path / "database/broken/damaged.parquet").write_text("deliberately no Parquet")
     spark.range(1).createOrReplaceTempView("temporary")
     requests = [Request("gone"), Request("old", fallback=database)]
-    Inventory(spark).write_report(requests, str(tmp_path / "report"))
+    for asked in (requests[:1], requests):
+        Inventory(spark).write_report(asked, str(tmp_path / "report"))
+    report = current_edition(spark, str(tmp_path / "report"))
 
     shown = ("requested", "table_name", "status", "ordinal", "table_total", "row_count")
     assert_rows(
-        spark.read.json(f"{tmp_path}/report/tables").select(*shown),
+        spark.read.json(report.path("tables")).select(*shown),
         [
             ("gone", "N/A", "not_found", 0, 0, 0),
             ("old", "broken", "error", 1, 3, 0),
@@ -226,7 +274,7 @@ def test_an_inventory_turns_failures_into_statuses(spark, database, tmp_path):
             ("old", "unfilled", "ok", 3, 3, 0),
         ],
     )
-    described = spark.read.json(f"{tmp_path}/report/databases")
+    described = spark.read.json(report.path("databases"))
     assert_rows(
         described.select("database_name", "description", "catalog_id"),
         [(database, "N/A", "spark_catalog"), ("default", "default database", "spark_catalog")],
