@@ -4,7 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latchlog.jobs import cleaning, compaction, daily_archive, history, publishing, unified_log
+from latchlog.jobs import (
+    cleaning,
+    compaction,
+    daily_archive,
+    erasure,
+    history,
+    publishing,
+    unified_log,
+)
 from latchlog.learning import (
     anomalies,
     forecast,
@@ -28,8 +36,9 @@ from latchlog.plans import (
     takeovers,
     transport,
 )
-from latchlog.sources import synthetic, tables
+from latchlog.sources import tables
 from latchlog.streaming import (
+    account_states,
     alert_correlation,
     alert_suppression,
     failure_bursts,
@@ -37,6 +46,7 @@ from latchlog.streaming import (
     forwarding,
     heavy_addresses,
     message_tables,
+    operations_log,
     risk_scoring,
     risk_tables,
     session_alerts,
@@ -112,9 +122,6 @@ _QUERIES: tuple[TableQuery, ...] = (
     transport.shard_throughput,
     transport.topic_offset_audit,
     transport.topic_peek,
-    synthetic.synth_auth_logs,
-    synthetic.synth_session_logs,
-    synthetic.synth_transactions,
     tables.remote_table_preview,
     failure_bursts.stream_failure_bursts,
     user_sessions.stream_user_sessions,
@@ -137,6 +144,9 @@ _QUERIES: tuple[TableQuery, ...] = (
     topics.topic_echo_job,
     topics.topic_consume_from_latest,
     topics.topic_latest_per_key,
+    erasure.archive_account_erasure,
+    operations_log.operations_log_job,
+    account_states.stream_account_state_check,
 )
 
 QUERIES = {query.__name__: query for query in _QUERIES}

@@ -17,7 +17,6 @@ from latchlog.functions.sql import columns, literal, literals, named, struct
 from latchlog.functions.time import DISPLAY_TIME, ISO_MILLIS, formatted, micros, timestamp
 from latchlog.operators.session_feed import SENSITIVE_PATHS
 from latchlog.session import configure
-from latchlog.sources.tables import read_table
 
 # How many of a hundred authentication records have each status.
 AUTH_STATUS_WEIGHTS = {"SUCCESS": 55, "FAILED": 25, "TIMEOUT": 8, "LOCKED": 7, "UNKNOWN": 5}
@@ -223,23 +222,3 @@ def transaction_ticker(ticks: DataFrame, seed: int = 0, topic: str = "ticks") ->
         msg_value=f"binary(concat('Transaction-', seq_no, ' | Amount: ', {amount}))",
     )
     return ticks.select(*message)
-
-
-def _recorded_ticks(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).select("seq_no", "arrived_at")
-
-
-def synth_auth_logs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A load-test twin of the authentication stream: its exact timing, with invented content."""
-    return auth_traffic(_recorded_ticks(spark, data_dir, "auth_stream"), seed)
-
-
-def synth_session_logs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A load-test twin of the session stream: its exact timing, with invented content."""
-    return session_traffic(_recorded_ticks(spark, data_dir, "session_stream"), seed)
-
-
-def synth_transactions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A ticker of invented transactions that follows the bursts of the message stream."""
-    ticker = transaction_ticker(_recorded_ticks(spark, data_dir, "message_stream"), seed)
-    return ticker.selectExpr("offset_no", "produced_at", "string(msg_value) AS line")

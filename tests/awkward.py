@@ -239,6 +239,20 @@ class _Builder:
         only_new = rows[0] | dict(topic="new", produced_at=at("2026-01-01"))
         return [*rows, only_old, only_new, only_new | dict(offset_no=only_new["offset_no"] + 1)]
 
+    def account_states(self):
+        values = [b'{"state":"%s"}' % state for state in b"open,held,frozen,HELD,".split(b",")]
+        values += [None, None, b"", b'{"state":7}', b'{"state":"held"} x', b'{"state":"held\xff"}']
+        keys = [None, b"\xff", ACCOUNTS[1].encode() + b"\n", *map(str.encode, ACCOUNTS[:5])]
+        changes = [(self.pick([0, 1]), self.pick(keys), self.pick(values)) for _ in range(120)]
+        # In the end two accounts are deleted everywhere, and one in a single partition only.
+        changes += [(partition, key, None) for partition in (0, 1) for key in keys[-3:]]
+        changes += [(1, keys[-1], b"")]
+        return [
+            dict(offset_no=number, topic="account-state", produced_at=self.time("milliseconds"))
+            | dict(partition_no=partition, msg_key=key, msg_value=value)
+            for number, (partition, key, value) in enumerate(changes)
+        ]
+
     def receipts(self):
         rows = [
             dict(
@@ -283,7 +297,7 @@ def build():
     builder = _Builder(SEED)
     events = builder.events()
     copies = builder.random.choices(events, k=100) + events[5:6] * 300
-    return {
+    tables = {
         "auth_stream": builder.stream(builder.auth_record, 500),
         "session_stream": builder.stream(builder.session_record, 600),
         "message_stream": builder.stream(builder.message_record, 200),
@@ -294,3 +308,5 @@ def build():
         "remote_customers": builder.customers(),
         "error_codes": [dict(code=n, detail=f"error {n}") for n in (0, 1101, 1104, 1200, 2**40)],
     }
+    tables["topic_messages"] += builder.account_states()
+    return tables

@@ -522,3 +522,77 @@ def risk_score_corrections(tables):
         for old, new in pairwise(rows):
             if name and old.score != new.score:
                 yield name, new.seq_no, new.score, new.level, old.seq_no, old.score, old.level
+
+
+@gives("feed string, seq_no bigint, kind string, level string, message string, raw_text string")
+def operations_log_job(tables):
+    for r in tables.rows("auth_stream"):
+        if by_hand.is_blank(r.payload):
+            yield "auth", r.seq_no, "blank", "WARNING", "Received blank record — skipping", None
+        elif by_hand.leading_object(r.payload) is not None:
+            continue
+        elif by_hand.whole(r.payload) is by_hand.INVALID:
+            yield "auth", r.seq_no, "malformed", "ERROR", "Failed to enrich record", r.payload
+        else:
+            message = "Record is not a JSON object — wrapping as-is"
+            yield "auth", r.seq_no, "not_object", "WARNING", message, None
+    for r in tables.rows("session_stream"):
+        value, place = by_hand.whole(r.payload), ("session", r.seq_no)
+        if value is by_hand.INVALID and not by_hand.is_blank(r.payload):
+            yield *place, "dropped", "WARNING", "Dropping invalid JSON", r.payload[:100]
+        elif value is not by_hand.INVALID and not by_hand.flags(value):
+            yield *place, "failed", "ERROR", "Error enriching record", r.payload[:200]
+    for seq_no, kind, line in session_log_lines(tables):
+        yield "session", seq_no, kind, "INFO" if kind == "audit" else "WARNING", line, None
+
+
+def _state_messages(tables):
+    rows = (row for row in tables.rows("topic_messages") if row.topic == "account-state")
+    return grouped(rows, lambda row: row.msg_key)
+
+
+def _state_in(value):
+    try:
+        fields = by_hand.whole(value.decode())
+    except UnicodeDecodeError:
+        return None
+    return isinstance(fields, dict) and text(fields, "state")
+
+
+@gives("""seq_no bigint, account_number string, paid_at timestamp, account_state string,
+    state_since timestamp, is_violation boolean""")
+def stream_account_state_check(tables):
+    changes = _state_messages(tables)
+    for r in (r for r in session_objects(tables) if r.status == "IN" and r.sensitive):
+        account, paid_at = text(r.fields, "account_number"), event_time(r.fields) or r.arrived_at
+        own = changes[account.encode()] if account else []
+        known = [message for message in own if message.produced_at <= paid_at]
+        state, since = "unknown", None
+        if known:
+            last = max(known, key=lambda m: (m.produced_at, m.partition_no, m.offset_no))
+            state = "deleted" if last.msg_value is None else _state_in(last.msg_value)
+            state, since = state or "unreadable", last.produced_at
+        yield r.seq_no, account, paid_at, state, since, state in ("held", "frozen", "deleted")
+
+
+@gives("""feed string, archive_day date, lines_before bigint, lines_erased bigint,
+    lines_after bigint""")
+def archive_account_erasure(tables):
+    names, owners = set(), by_hand.profiles(tables, "account_number")
+    for key, rows in _state_messages(tables).items():
+        final = {m.partition_no: m.msg_value for m in sorted(rows, key=lambda m: m.offset_no)}
+        if re.fullmatch(rb"\d{12}", key or b"") and set(final.values()) == {None}:
+            names |= {key.decode(), owners.get(key.decode(), {}).get("user_id")} - {None}
+    patterns = (rf"(?<![0-9]){re.escape(name)}(?![0-9])" for name in names)
+    named = re.compile("|".join(patterns) or "(?!)")
+
+    keys, fates = ("user_id", "account_number", "message", "rawPayload", "raw_record"), []
+    feeds = ("auth", auth_records(tables), None), ("session", by_hand.session_records(tables), 500)
+    for feed, records, kept_chars in feeds:
+        for r in records:
+            values = [r.payload[:kept_chars]] if r.is_error else map(r.fields.get, keys)
+            goes = any(type(value) in (str, int) and named.search(str(value)) for value in values)
+            fates.append((feed, r.arrived_at.date(), goes))
+    for (feed, day), lines in grouped(fates, lambda fate: fate[:2]).items():
+        erased = sum(goes for *_, goes in lines)
+        yield feed, day, len(lines), erased, len(lines) - erased

@@ -2,20 +2,24 @@
 
 import datetime as dt
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from latchlog.jobs import cleaning, daily_archive, history
+from latchlog.jobs import cleaning, daily_archive, erasure, history
 from latchlog.jobs.compaction import CompactedArchive
 from latchlog.operators.rules import Rule
+from latchlog.registry import QUERIES
 from latchlog.sinks.files import LineSink
+from latchlog.storage.frames import few_rows
+from latchlog.storage.tables import MergeTable, current_edition
 from latchlog.storage.workspace import scratch
 from tests import by_hand
 from tests.expected import assert_result
-from tests.support import assert_rows, data_files, lines_in, records_of, rows_of
+from tests.support import Tables, assert_rows, data_files, lines_in, records_of, rows_of
 
 
 def put(root, name, lines):
@@ -85,7 +89,7 @@ def test_compaction_checks_before_it_swaps_and_absorbs_each_file_once(spark, tmp
     put(hourly, "bucket=2026-01-01--07/b.txt", later)
     with monkeypatch.context() as patch:
         write = LineSink.write
-        patch.setattr(LineSink, "write", lambda sink, rows, load: write(sink, rows.limit(5), load))
+        patch.setattr(LineSink, "write", lambda sink, rows, load: write(sink, rows.limit(1), load))
         with pytest.raises(StreamingQueryException, match="LinesLost"):
             daily.absorb(str(hourly))
     assert held() == Counter([*first, "\ufeffalone"])
@@ -114,8 +118,9 @@ def test_merging_the_same_loads_again_changes_no_profile(spark, awkward_tables,
 
 def test_each_record_is_either_typed_or_quarantined_whole(spark, awkward_tables, tmp_path):
     cleaning.auth_validation_quarantine(spark, awkward_tables.dir, str(tmp_path / "checked"))
+    written = current_edition(spark, str(tmp_path / "checked"))
     clean, quarantine = (
-        records_of(spark.read.parquet(f"{tmp_path}/checked/verdict={verdict}"))
+        records_of(spark.read.parquet(written.path(f"rows/verdict={verdict}")))
         for verdict in ("clean", "quarantine")
     )
     payloads = {row.seq_no: row.payload for row in awkward_tables.rows("auth_stream")}
@@ -130,7 +135,8 @@ def test_each_record_is_either_typed_or_quarantined_whole(spark, awkward_tables,
 def test_recovered_records_become_lines_and_the_rest_stay_whole(spark, awkward_tables, tmp_path):
     cleaning.dead_letter_replay(spark, awkward_tables.dir, str(tmp_path / "retried"))
     payloads = {row.seq_no: row.payload for row in awkward_tables.rows("auth_stream")}
-    for row in records_of(spark.read.parquet(str(tmp_path / "retried"))):
+    written = current_edition(spark, str(tmp_path / "retried"))
+    for row in records_of(spark.read.parquet(written.path("rows"))):
         if row.verdict == "quarantine":
             assert row.payload == payloads[row.seq_no]
             continue
@@ -138,3 +144,81 @@ def test_recovered_records_become_lines_and_the_rest_stay_whole(spark, awkward_t
         sent = wrapper[row.element_no - 1] if row.outcome == "array" else json.loads(wrapper)
         wanted = sent | {"auth_status": row.auth_status, "riskScore": row.risk_score}
         assert json.loads(row.document).items() >= wanted.items()
+
+
+def test_a_file_that_looks_a_month_old_is_still_compacted_and_refiled(spark, tmp_path):
+    daily = CompactedArchive(spark, f"{tmp_path}/compacted")
+    for name, age in (("new", 0), ("restored", 30 * 86_400)):
+        put(tmp_path, f"hourly/bucket=2026-01-01--00/{name}", [name])
+        put_day(tmp_path / "daily", "2026-01-01", [name], name)
+        for file in tmp_path.rglob(name):
+            os.utime(file, (0, file.stat().st_mtime - age))
+        daily.absorb(f"{tmp_path}/hourly")
+        daily_archive.refile_by_event_day(spark, f"{tmp_path}/daily", f"{tmp_path}/refiled")
+    assert_rows(daily.lines().select("value"), [("new",), ("restored",)])
+    assert lines_in(tmp_path / "refiled") == ["new", "restored"]
+
+
+def test_a_late_line_leaves_its_days_full_files_alone(spark, tmp_path):
+    daily, files = CompactedArchive(spark, f"{tmp_path}/daily", 2000), []
+    for name, lines in (("a", ["full"] * 600), ("b", ["late"]), ("c", ["later"])):
+        put(tmp_path, f"hourly/bucket=2026-01-01--00/{name}", lines)
+        daily.absorb(f"{tmp_path}/hourly")
+        files.append(set(daily.lines().inputFiles()))
+    assert files[0] < files[2] and len(files[2]) == len(files[0]) + 1
+    assert daily.lines().count() == 602
+
+
+def test_profiles_of_a_grown_table_equal_one_load_under_any_cuts(spark, awkward_tables, tmp_path):
+    some = [vars(row) for row in awkward_tables.rows("auth_events")[::2]]
+    earlier, output = Tables.write(tmp_path / "earlier", auth_events=some), f"{tmp_path}/profiles"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MergeTable, "merge", lambda *arguments: 1 / 0)
+        history.user_risk_profile_merge(spark, earlier.dir, output)
+    history.user_risk_profile_merge(spark, earlier.dir, output, cuts=[])
+    profiles = history.user_risk_profile_merge(spark, awkward_tables.dir, output, ["2026-01-05"])
+    assert_result("user_risk_profile_merge", profiles, awkward_tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "auth_outcome_cube",
+        "auth_validation_quarantine",
+        "dead_letter_replay",
+        "fraud_classifier",
+        "session_path_surprise",
+        "user_behaviour_clusters",
+    ],
+)
+def test_a_second_run_publishes_a_new_edition(spark, awkward_tables, tmp_path, name):
+    first = rows_of(QUERIES[name](spark, awkward_tables.dir, str(tmp_path)))
+    earlier = current_edition(spark, str(tmp_path))
+    assert_rows(QUERIES[name](spark, awkward_tables.dir, str(tmp_path)), first)
+    assert current_edition(spark, str(tmp_path)).uri != earlier.uri and earlier.exists()
+
+
+def test_an_erasure_that_was_stopped_is_finished_and_spares_all_other_lines(spark):
+    work = scratch(spark, "archive")
+    gone = [{"user_id": "007"}, {"user_id": -42}, {"message": "a\t007."}, {"raw_record": "(x.y)"}]
+    gone += [{"rawPayload": "u-7 x"}]
+    kept = [{"user_id": "0071"}, {"note": "007"}, {"message": ["007"]}, {"user_id": 42.5}]
+    kept += [{"message": "xzy u-71 é"}] * 2
+    stamp = {"processingTimestamp": "2026-01-01T00:00:00Z"}
+    gone, kept = ([json.dumps(fields | stamp) for fields in own] for own in (gone, kept))
+    files = {"a b%.json": kept[:3] + gone + kept[3:], "b.json": gone, "c.json": kept}
+    files["d.json"] = kept + gone
+    for name, lines in files.items():
+        put_day(work.uri, "2026-01-01", lines, name)
+    untouched = {file: time for file, time in state_of(work.uri).items() if file.name == "c.json"}
+    names = few_rows(spark, [("007",), ("42",), ("x.y",), ("u-7",)], "identifier string")
+
+    def discard_and_stop(location):
+        work.discard(location)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        erasure.erase(work.uri, names, discard_and_stop)
+    assert_rows(erasure.erase(work.uri, names, work.discard), [(dt.date(2026, 1, 1), 18, 0, 18)])
+    assert lines_in(work.uri) == kept * 3 and not work.has("_*")
+    assert state_of(work.uri).items() > untouched.items()

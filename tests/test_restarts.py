@@ -1,6 +1,7 @@
 """Streaming jobs give the same result when their input comes in pieces and they crash midway."""
 
 import datetime as dt
+import os
 from collections import Counter
 from contextlib import contextmanager
 from functools import partial
@@ -8,10 +9,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from latchlog.registry import QUERIES
+from latchlog.sinks.log import OperatingLog
 from latchlog.sources.folders import stream_files
 from latchlog.sources.tables import SCHEMAS, read_table
 from latchlog.storage.folder import Folder
 from latchlog.streaming import (
+    account_states,
     alert_correlation,
     alert_suppression,
     failure_bursts,
@@ -27,9 +31,18 @@ from latchlog.streaming import (
     topics,
     user_sessions,
 )
+from latchlog.streaming.replay import replay
 from tests import by_hand, expected
 from tests.expected import assert_result
-from tests.support import data_files, lines_in, rows_of, write_rows
+from tests.support import (
+    assert_rows,
+    data_files,
+    grouped,
+    lines_in,
+    rows_of,
+    stream_rows,
+    write_rows,
+)
 
 DELIVERIES = 3
 
@@ -130,6 +143,11 @@ IN_ANY_ORDER = {
         stored(alert_correlation.escalations_table),
         ["session_stream", "auth_stream"],
     ),
+    "stream_account_state_check": (
+        account_states.start_account_state_check,
+        account_states.read_checked_payments,
+        ["session_stream", "topic_messages"],
+    ),
     "topic_latest_per_key": (topics.start_keyed_state, topics.read_live_keys, ["topic_messages"]),
 }
 IN_STREAM_ORDER = {
@@ -153,6 +171,14 @@ def test_result_survives_batching_and_crashes(spark, tables, run_roughly, name):
     assert_result(name, read(spark, output), tables)
 
 
+def assert_logged_once(feed, log, tables):
+    """The log has the feed's entries, and its batches' counts add up to the feed's accounts."""
+    assert_rows(log.entries(), (e for e in expected.operations_log_job(tables) if e[0] == feed))
+    days = [row[2:6] for row in expected.record_accounting(tables) if row[0] == feed]
+    batches = rows_of(log.batch_counts().drop("feed", "batch_no"))
+    assert list(map(sum, zip(*batches))) == list(map(sum, zip(*days, [0] * 4)))
+
+
 def test_risk_job_archives_each_record_once_in_its_day(spark, tables, run_roughly, tmp_path):
     ledger = str(tmp_path / "ledger")
     job = partial(risk_scoring.start_risk_scoring, clock="arrived_at", ledger=ledger)
@@ -161,15 +187,15 @@ def test_risk_job_archives_each_record_once_in_its_day(spark, tables, run_roughl
     per_folder = Counter(row[1] for row in expected.risk_scoring_job(tables))
     assert {folder: len(lines_in(f"{output}/{folder}")) for folder in per_folder} == per_folder
     assert len(lines_in(output)) == per_folder.total()
+    assert_logged_once("auth", OperatingLog(spark, str(tmp_path / "progress/log")), tables)
 
 
-def test_alert_job_files_and_logs_each_record_once(tables, run_roughly, tmp_path):
+def test_alert_job_files_and_logs_each_record_once(spark, tables, run_roughly, tmp_path):
     job = partial(session_alerts.start_session_alerts, log=str(tmp_path / "log"))
     output = run_roughly(job, "session_stream")
     assert all(file.match("output/banking-logs*.json") for file in data_files(output))
     assert len(lines_in(output)) == len(by_hand.session_records(tables))
-    logged = (line for *_, text in expected.session_log_lines(tables) for line in text.split("\n"))
-    assert Counter(lines_in(tmp_path / "log")) == Counter(logged)
+    assert_logged_once("session", OperatingLog(spark, str(tmp_path / "log")), tables)
 
 
 def test_topic_archive_keeps_and_echoes_each_value_once(spark, tables, run_roughly, tmp_path):
@@ -252,3 +278,41 @@ def test_stateless_jobs_go_on_where_they_stopped(spark, tables, tmp_path, name,
         stream = stream_files(spark, str(tmp_path / "in"), SCHEMAS[table])
         start(stream, output, runner.Progress(str(tmp_path / "progress"))).awaitTermination()
     assert_result(name, read(spark, output), tables)
+
+
+ORDERED_JOBS = {
+    "stream_relay_job": (forwarding.start_relay, "message_stream"),
+    "stream_drop_resends": (forwarding.start_resend_filter, "session_stream"),
+    "stream_success_after_failures": (failure_streaks.start_streak_alerts, "auth_stream"),
+    "stream_alert_suppression": (alert_suppression.start_alert_suppression, "session_stream"),
+}
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_interleaved_files_are_replayed_in_order_but_stop_a_live_job(
+    spark, awkward_tables, tmp_path, name
+):
+    start, table = ORDERED_JOBS[name]
+    folder = tmp_path / f"{table}.parquet"
+    for shard, rows in grouped(awkward_tables.rows(table), lambda row: row.seq_no % 3).items():
+        write_rows(folder / f"{shard}.parquet", table, list(map(vars, rows)))
+    assert_result(name, QUERIES[name](spark, str(tmp_path), batches=3), awkward_tables)
+
+    live = stream_files(spark, str(folder), SCHEMAS[table], files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        replay(start, live)
+
+
+def test_a_file_that_looks_a_month_old_is_scored_once_and_the_log_level_holds(spark, tmp_path):
+    progress = runner.Progress(f"{tmp_path}/progress")
+    for number, days_old in enumerate([0, 30, 0]):
+        file = tmp_path / "in" / f"{number}.parquet"
+        write_rows(file, "auth_stream", stream_rows([f'{{"id":{number}}}', "", "{"], 3 * number))
+        os.utime(file, (0, file.stat().st_mtime - 86_400 * days_old))
+        records = stream_files(spark, f"{tmp_path}/in", SCHEMAS["auth_stream"])
+        output = f"{tmp_path}/out"
+        job = risk_scoring.start_risk_scoring(records, output, progress, log_level="ERROR")
+        job.awaitTermination()
+    ids = [by_hand.whole(line).get("id") for line in lines_in(tmp_path / "out")]
+    assert ids == [0, None, 1, None, 2, None]
+    assert_rows(OperatingLog(spark, progress.log).entries().select("kind"), [("malformed",)] * 3)

@@ -58,15 +58,8 @@ def test_session_traffic_raises_its_share_of_alerts(ticks):
     assert usable == 5000 and alerts / usable == pytest.approx(3 / 5 * 2 / 7, abs=0.02)
 
 
-@pytest.mark.parametrize("feed", ["auth", "session"])
-def test_a_twin_keeps_the_timing_of_its_stream(spark, awkward_tables, feed):
-    twin = QUERIES[f"synth_{feed}_logs"](spark, awkward_tables.dir)
-    timing = [(row.seq_no, row.arrived_at) for row in awkward_tables.rows(f"{feed}_stream")]
-    assert_rows(twin.select("seq_no", "arrived_at"), timing)
-
-
-def test_ticker_lines_name_their_number_and_an_amount_below_a_thousand(spark, awkward_tables):
-    rows = rows_of(QUERIES["synth_transactions"](spark, awkward_tables.dir))
-    assert len(rows) == len(awkward_tables.rows("message_stream"))
-    for number, _, line in rows:
+def test_ticker_lines_name_their_number_and_an_amount_below_a_thousand(ticks):
+    rows = rows_of(synthetic.transaction_ticker(ticks).selectExpr("offset_no", "string(msg_value)"))
+    assert len(rows) == 5000
+    for number, line in rows:
         assert re.fullmatch(rf"Transaction-{number} \| Amount: \d{{1,3}}\.\d\d?", line)
