@@ -13,14 +13,12 @@ from latchlog.llm.tasks import read_corpus_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and those in which no language of the corpus has half a share.
+    """Drop texts without a letter, and those in which no language has half a share.
 
-    The network learns from the documents' own ``lang``; where that is null, it fills it in.
+    The network learns its languages from the documents' own ``lang``.
     """
     rows = docs.select(F.struct("*").alias("row"), "text")
-    kept = language.keep_identified(rows, language.train_language_model(docs))
-    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return kept.select(row.alias("row")).select("row.*")
+    return language.keep_identified(rows, language.train_language_model(docs)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
