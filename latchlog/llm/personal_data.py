@@ -37,7 +37,8 @@ class Recognizer:
     ``pattern`` proposes its leftmost matches that don't overlap, and ``confirm`` drops false
     ones. A match starts at ``score``, which rises if one of the ``supporting`` words stands near
     and falls if one of the ``opposing`` ones does. ``trace`` is a simple RE2 pattern that every
-    text with a match contains; it spares the other texts the search.
+    text with a match contains; it spares the other texts the search. A ``second_look`` reports
+    only what no earlier recognizer has covered.
     """
 
     kind: str
@@ -47,6 +48,7 @@ class Recognizer:
     confirm: Callable[[str], bool] = bool
     supporting: str = ""
     opposing: str = ""
+    second_look: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
         for match in regex.finditer(self.pattern, text):
@@ -103,6 +105,8 @@ def _looks_random(found: str) -> bool:
     return len(set(found)) >= 6 and any(map(str.isdigit, found))
 
 
+_CARD_WORDS = "card credit debit visa mastercard karte carte tarjeta"
+_ARTICLE_WORDS = "isbn order invoice part tracking serial"
 _PHONE_WORDS = "phone tel telephone mobile cell fax call telefon téléphone teléfono"
 
 # Forms so distinctive that no context takes them below the default threshold.
@@ -130,8 +134,8 @@ DISTINCTIVE = (
         trace="[0-9][0-9 -]{11}",
         score=0.85,
         confirm=is_card_number,
-        supporting="card credit debit visa mastercard karte carte tarjeta",
-        opposing="isbn order invoice tracking serial",
+        supporting=_CARD_WORDS,
+        opposing=_ARTICLE_WORDS,
     ),
     Recognizer(
         "phone",
@@ -153,6 +157,26 @@ RECOGNIZERS = (
         confirm=is_iban,
         supporting="iban account bank konto compte cuenta",
     ),
+    # A number right beside another is read together with it above, and then fails its check.
+    Recognizer(
+        "embedded_card",
+        r"(?<![0-9.])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?![0-9])",
+        trace="[0-9][0-9 -]{14}",
+        score=0.7,
+        confirm=is_card_number,
+        supporting=_CARD_WORDS,
+        opposing=_ARTICLE_WORDS,
+        second_look=True,
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{3,4}){2}(?![0-9])",
+        trace=r"\+[0-9]",
+        score=0.7,
+        confirm=_is_phone_number,
+        supporting=_PHONE_WORDS,
+        second_look=True,
+    ),
     Recognizer(
         "ipv6",
         r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])",
@@ -169,7 +193,7 @@ RECOGNIZERS = (
         score=0.5,
         confirm=_is_issued_ssn,
         supporting="ssn social security",
-        opposing="order invoice part serial",
+        opposing=_ARTICLE_WORDS,
     ),
     Recognizer(
         "local_phone",
@@ -179,6 +203,7 @@ RECOGNIZERS = (
         score=0.3,
         confirm=_is_phone_number,
         supporting=_PHONE_WORDS,
+        second_look=True,
     ),
     Recognizer(
         "access_key",
@@ -205,10 +230,18 @@ def _spans(texts: pa.Array, recognizers: Sequence[Recognizer], least: float) ->
     suspect_texts = texts.take(suspects)
     for recognizer in recognizers:
         for row in suspects[_rows_with(suspect_texts, recognizer.trace)]:
-            found[row] += (s for s in recognizer.find(texts[row].as_py()) if s.score >= least)
+            spans = [span for span in recognizer.find(texts[row].as_py()) if span.score >= least]
+            found[row] += _uncovered(spans, found[row]) if recognizer.second_look else spans
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
+def _uncovered(spans: list[Span], known: list[Span]) -> list[Span]:
+    is_covered = np.zeros(spans[-1].end if spans else 0, bool)
+    for span in known:
+        is_covered[span.start : span.end] = True
+    return [span for span in spans if not is_covered[span.start : span.end].all()]
+
+
 def _rows_with(texts: pa.Array, pattern: str) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
 
