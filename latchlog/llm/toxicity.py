@@ -120,7 +120,7 @@ def train_toxicity_model(
         return ToxicityModel()
     model = ToxicityModel(_learn_lexicon(sample, most_terms))
     facts = "evidence", "length(text)", "toxic", "stands_for"
-    fitted = score_toxicity(sample, model).selectExpr(*facts)
+    fitted = score_toxicity(sample, model).selectExpr(*facts).limit(sample_size)
     evidence, chars, toxic, weights = map(np.asarray, fitted.toArrow().columns)
     return replace(model, scale=_fit_scale(_features(evidence, chars), toxic, weights, model.scale))
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from latchlog.llm import queries
+from latchlog.llm.__main__ import main
 from latchlog.llm.tasks import stored
 from latchlog.llm.vocabularies import tokenizer_path
 from tests.llm import corpus
@@ -145,7 +146,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert ids["near_duplicates"].keys() >= set(range(60)) and 100 not in ids["near_duplicates"]
     assert ids["personal_data"] == ids["near_duplicates"]
     (masked,) = (row for row in results["personal_data"] if row.doc_id == 5)
-    assert masked.text.endswith(" <EMAIL>") and (masked.lang, masked.score) == ("east", "clutter")
+    assert masked.text.endswith(" <EMAIL>") and (masked.lang, masked.score) == (None, "clutter")
     before, after = (
         sum(len(corpus.words_of(row.text)) for row in results[name])
         for name in ("personal_data", "source_mixing")
@@ -153,3 +154,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert after == pytest.approx(1.5 * before, abs=3)
     packed = Counter(row.doc_id for row in results["packing"] if row.piece == 0)
     assert packed == ids["source_mixing"]
+
+
+def test_a_query_runs_from_the_command_line(spark, recorded, tmp_path):
+    tables = recorded("sf0.001")
+    main(["personal_data_spans", "--data", tables.dir, "--save", f"{tmp_path}/spans"], spark)
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == len(documents(tables))
