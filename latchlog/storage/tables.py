@@ -21,6 +21,7 @@ from latchlog.storage.loads import Load
 from latchlog.storage.workspace import Workspace
 
 UNDATED = "undated"
+_MOST_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class VersionedTable:
         paths = [self.folder.path(name) for name in folders]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 @contextmanager
@@ -139,9 +140,13 @@ class MergeTable(VersionedTable):
     merged only with the small, recent parts of the table, and a large part is rewritten once as
     much has piled up after it. The cost of a load thus follows its own size rather than the
     table's, and a reader combines a number of parts that grows only logarithmically.
+
+    With ``looked_up_by``, a large part is divided into folders by the hash of those columns, and
+    ``read_keys`` opens only the folders of the keys that it is asked for.
     """
 
     always_merge_bytes = 32 << 20
+    bucket_bytes = 32 << 20
 
     def __init__(
         self,
@@ -149,9 +154,11 @@ class MergeTable(VersionedTable):
         location: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
+        looked_up_by: Sequence[str] = (),
     ):
         super().__init__(spark, location, schema)
         self.combine = combine
+        self.looked_up_by = looked_up_by
 
     def merge(self, rows: DataFrame, load: Load | None = None) -> None:
         """Fold ``rows`` into the table, unless this load is already in it."""
@@ -164,9 +171,28 @@ class MergeTable(VersionedTable):
             kept += 1
         if folders[kept:]:
             rows = rows.unionByName(self._scan(folders[kept:]))
-        folders = [*folders[:kept], self._write(self.combine(rows))]
+        folders = [*folders[:kept], self._write_part(self.combine(rows), sum(sizes[kept:]))]
         self.commit({str(place): name for place, name in enumerate(folders)}, load)
 
+    def _write_part(self, rows: DataFrame, expected_bytes: int) -> str:
+        buckets = min(expected_bytes // self.bucket_bytes, _MOST_BUCKETS)
+        if buckets < 2 or not self.looked_up_by:
+            return self._write(rows)
+        dealt = rows.withColumns(columns(bucket=self._bucket(buckets))).hint("rebalance", "bucket")
+        name = self._write(dealt, "bucket")
+        self.folder.write_note(f"{name}/_buckets", buckets)
+        return name
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.looked_up_by)}), {buckets})"
+
+    def _folders_with(self, keys: DataFrame, part: str) -> list[str]:
+        if not self.folder.exists(f"{part}/_buckets"):
+            return [part]
+        touched = keys.selectExpr(self._bucket(self.folder.read_note(f"{part}/_buckets")))
+        names = (f"{part}/bucket={bucket}" for (bucket,) in touched.distinct().collect())
+        return list(filter(self.folder.exists, names))
+
     def read(self) -> DataFrame:
         folders = self.version().parts.values()
         rows = self._scan(folders)
@@ -178,7 +204,9 @@ class MergeTable(VersionedTable):
 
     def read_keys(self, keys: DataFrame, within: str = "true") -> DataFrame:
         """The rows whose key columns match a row of ``keys``; ``within`` prunes the scan."""
-        rows = self._scan(self.version().parts.values()).where(within)
+        parts = self.version().parts.values()
+        rows = self._scan(name for part in parts for name in self._folders_with(keys, part))
+        rows = rows.where(within)
         return self.combine(rows.join(keys.distinct(), keys.columns, "left_semi"))
 
 

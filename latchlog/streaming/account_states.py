@@ -33,7 +33,7 @@ _ROW_SCHEMA = (
 def _table(spark: SparkSession, location: str) -> MergeTable:
     """A payment's deciding change can only get later, so the greatest found so far is current."""
     deciding = by_key([_ACCOUNT, "time", "seq_no"], change="max(change)")
-    return MergeTable(spark, location, _ROW_SCHEMA, deciding)
+    return MergeTable(spark, location, _ROW_SCHEMA, deciding, looked_up_by=[_ACCOUNT])
 
 
 def _payments(sessions: DataFrame) -> DataFrame:

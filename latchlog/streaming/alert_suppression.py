@@ -55,7 +55,9 @@ def start_alert_suppression(
     spark = records.sparkSession
     incidents, notifications = incidents_table(spark, output), notifications_table(spark, output)
     newest = by_key([ACCOUNT], seq_no="max(seq_no)", arrived_at="max_by(arrived_at, seq_no)")
-    current = MergeTable(spark, progress.state("current-incidents"), OPENING_SCHEMA, newest)
+    current = MergeTable(
+        spark, progress.state("current-incidents"), OPENING_SCHEMA, newest, looked_up_by=[ACCOUNT]
+    )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if current.has(load):

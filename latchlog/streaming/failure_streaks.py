@@ -79,7 +79,9 @@ def start_streak_alerts(
     alerts = streak_alerts_table(spark, output)
     state = ["seq_no", "failures", "first_failure_seq_no", "ip_address"]
     newest = by_key(["user_id"], **each("max_by({}, seq_no)", state))
-    open_streaks = MergeTable(spark, progress.state("streaks"), _ATTEMPT_SCHEMA, newest)
+    open_streaks = MergeTable(
+        spark, progress.state("streaks"), _ATTEMPT_SCHEMA, newest, looked_up_by=["user_id"]
+    )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if open_streaks.has(load):

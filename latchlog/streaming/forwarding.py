@@ -47,6 +47,7 @@ def start_relay(records: DataFrame, output: str, progress: Progress) -> Streamin
         progress.state("key-counters"),
         "partition_key string, published bigint",
         by_key(key, published="sum(published)"),
+        looked_up_by=key,
     )
 
     def handle(batch: DataFrame, load: Load) -> None:

@@ -90,6 +90,17 @@ def test_loads_count_once_and_large_parts_are_left_alone(spark, tmp_path):
     assert_rows(reopened.read_keys(few_rows(spark, [("7",), ("7",)], "key string")), [("7", 51)])
 
 
+def test_a_lookup_opens_only_its_keys_share_of_a_large_table(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS, by_key(["key"], total="sum(total)"), ["key"])
+    table.bucket_bytes = 10_000
+    for _ in range(2):
+        table.merge(spark.range(20_000).selectExpr("string(id) AS key", "1 AS total"))
+    found = table.read_keys(few_rows(spark, [("7",), ("absent",)], "key string"))
+    assert_rows(found, [("7", 2)])
+    assert len(found.inputFiles()) <= 2 < len(table.read().inputFiles())
+    assert table.read().where("total = 2").count() == 20_000
+
+
 def test_a_merge_that_fails_leaves_the_previous_version_readable(spark, tmp_path):
     table = counts_table(spark, tmp_path)
     table.merge(few_rows(spark, [("a", 1)], COUNTS), Load("first"))
