@@ -69,26 +69,30 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
     """(user_id, hops, nearest_source) for the users that ``sources`` (user_id) can reach.
 
-    A breadth-first search from all sources at once. The neighbours of a layer lie in that layer,
-    the one before or the one after, so only two layers are needed to tell who is new. Every few
-    layers the settled users' links are dropped, so that following a long chain scans little.
+    A breadth-first search from all sources at once. Layers of users and of addresses alternate,
+    and the last of each kind suffices to tell who is new. Both are stored, so the planner knows
+    when they are small enough to be broadcast, and then the links needn't move. The links of
+    visited addresses are dropped after a large layer, and every few layers anyway.
     """
     links = materialize(with_sharing(links).where("is_shared").drop("is_shared"))
     layer = materialize(sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source"))
     nearest = named(nearest_source="min(nearest_source)")
-    found, before, hops = [layer], layer.limit(0), 0
-    while not layer.isEmpty():
+    found, visited, hops, link_count = [layer], [], 0, links.count()
+    while size := layer.count():
         hops += 1
         addresses = lookup(links, layer, ["user_id"], "inner").groupBy("ip_address").agg(*nearest)
-        users = lookup(links, addresses, ["ip_address"], "inner").groupBy("user_id").agg(*nearest)
-        new = users.join(layer.union(before), "user_id", "left_anti")
-        before = layer
+        if visited:
+            addresses = addresses.join(visited[-1], "ip_address", "left_anti")
+        visited.append(materialize(addresses))
+        users = lookup(links, visited[-1], ["ip_address"], "inner").groupBy("user_id").agg(*nearest)
+        new = users.join(layer, "user_id", "left_anti")
         layer = materialize(new.selectExpr("user_id", f"{hops} AS hops", "nearest_source"))
         found.append(layer)
-        if len(found) == _LAYERS_PER_CUT:
-            settled = materialize(reduce(DataFrame.union, found[:-1]))
-            links = materialize(lookup(links, settled, ["user_id"], "left_anti"))
-            found = [settled, layer]
+        if len(visited) == _LAYERS_PER_CUT or size * _LAYERS_PER_CUT > link_count:
+            passed = reduce(DataFrame.union, visited)
+            links = materialize(lookup(links, passed, ["ip_address"], "left_anti"))
+            found = [materialize(reduce(DataFrame.union, found))]
+            visited, link_count = [], links.count()
     return reduce(DataFrame.union, found)
 
 
