@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from latchlog.functions.sql import named
 from latchlog.llm import darts
 from latchlog.llm.arrays import as_lists, row_of
-from latchlog.llm.tasks import annotate, as_table, layout, stored, text_column
+from latchlog.llm.tasks import annotate, as_table, broadcast_if_few, layout, stored, text_column
 from latchlog.llm.words import slices
 from latchlog.operators.graph import connected_components
 from latchlog.operators.joins import lookup
@@ -81,10 +81,19 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``, one with its smallest id."""
-    first = "min_by(struct(doc_id, node), struct(doc_id IS NULL, doc_id, node))"
-    keepers = stored(_classified(docs, likeness).groupBy("component").agg(*named(key=first)))
+    keys = _classified(docs, likeness).groupBy("component", *named(key="struct(doc_id, node)"))
+    keys = keys.count()
+    first = named(first="min_by(key, struct(key.doc_id IS NULL, key))")
+    keys = lookup(keys, keys.groupBy("component").agg(*first), ["component"], "inner")
+    surplus = stored(keys.where("key != first OR count > 1").select("key", "first"))
+
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _node()).alias("key"))
-    return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = rows.join(broadcast_if_few(surplus.select("key")), "key", "left_anti")
+    repeated = surplus.where("key = first").select("key")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_few(repeated), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _node() -> Column:
@@ -98,7 +107,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = annotate(rows, "buckets array<long>", likeness.buckets, _SKETCH_BYTES)
     sketched = stored(sketched.drop("text"))
     members = _members(sketched.select("node", "size", "buckets").dropDuplicates(["node"]))
-    texts = rows.select("node", "text").join(members, "node", "left_semi").dropDuplicates(["node"])
+    wanted = broadcast_if_few(members.select("node"))
+    texts = rows.select("node", "text").join(wanted, "node", "left_semi").dropDuplicates(["node"])
     members = stored(_dealt(members, likeness).join(texts, "node"))
 
     links = _compared(_to_blocks(members, "node = hub"), likeness)

@@ -18,6 +18,7 @@ from latchlog.session import configure, overridden
 from latchlog.storage.workspace import Workspace, materialize, shared_directory
 
 BATCH_BYTES = 8 << 20
+MOST_BROADCAST_KEYS = 1_000_000
 
 # Steps over a corpus are large: compress their tables well, and free their shuffles at once.
 _LEAN_STEP = {
@@ -67,6 +68,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark short stored rows for broadcast if a count shows them to be few enough.
+
+    A join with them then moves no text. With more rows it is an ordinary shuffled join.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+
+
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts keep each near ``per_part``; one at least."""
     return max(1, -(-amount // per_part))

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from latchlog.llm import darts, near_duplicates
+from latchlog.llm import darts, near_duplicates, tasks
 from tests.llm import corpus
 from tests.support import assert_rows, records_of
 
@@ -65,7 +65,9 @@ def test_no_link_is_lost_or_invented_however_families_are_dealt(spark, rows, blo
     assert_rows(classes, classes_by_brute_force(rows))
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("most_keys", [0, 1000])
+def test_one_row_of_each_class_stays_with_its_columns(spark, spread_out, monkeypatch, most_keys):
+    monkeypatch.setattr(tasks, "MOST_BROADCAST_KEYS", most_keys)
     rows = corpus.odd_documents()
     docs = corpus.with_clutter(corpus.frame(spark, rows))
     kept = near_duplicates.drop_near_duplicates(docs)
