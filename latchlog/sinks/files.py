@@ -199,13 +199,14 @@ def _file_numbers(limit: int) -> Column:
             by_target = sizes.to_pandas().groupby(targets.fill_null("").to_pandas())
             for target, rows in by_target.indices.items():
                 file, used = open_files.get(target, (0, 0))
-                ends, first, start = sizes.take(rows).to_numpy().cumsum() + used, 0, 0
-                while ends[-1] - start > limit and (used or first < len(rows) - 1):
-                    last = max(np.searchsorted(ends, start + limit, "right"), first + (not used))
-                    numbers[rows[first:last]] = file
-                    file, first, start, used = file + 1, last, ends[last - 1] if last else used, 0
-                numbers[rows[first:]] = file
-                open_files[target] = file, ends[-1] - start
+                while len(rows):
+                    ends = used + sizes.take(rows).to_numpy().cumsum()
+                    # An empty file takes one value of any size.
+                    fitting = max(np.searchsorted(ends, limit, "right"), 0 if used else 1)
+                    numbers[rows[:fitting]] = file
+                    rows = rows[fitting:]
+                    file, used = (file + 1, 0) if len(rows) else (file, ends[-1])
+                open_files[target] = file, used
             yield pa.array(numbers)
 
     return number("target", F.expr("coalesce(octet_length(value), 0) + 1L"))

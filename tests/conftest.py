@@ -12,7 +12,7 @@ from tests import awkward
 from tests.support import Tables
 
 # 'awkward' and 'empty' are built by the tests. Other names are folders below TEST_DATA_DIR.
-TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "awkward").split(",")
+TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "awkward,odd").split(",")
 
 # The tests run thousands of tiny jobs, so the session is set up to start work quickly.
 QUICK_TO_START = {
@@ -77,6 +77,8 @@ def recorded():
 @pytest.fixture(params=TABLE_SETS)
 def tables(request, recorded):
     if request.param not in ("awkward", "empty"):
+        if not Path(recorded(request.param).dir).exists():
+            pytest.skip(f"TEST_DATA_DIR has no tables named {request.param}")
         return recorded(request.param)
     request.getfixturevalue("spread_out")
     return request.getfixturevalue(f"{request.param}_tables")

@@ -73,6 +73,11 @@ def crash_after_first_commit(patch):
     patch.setattr(Folder, "write_note", crashing)
 
 
+@pytest.fixture
+def tables(awkward_tables, spread_out):
+    return awkward_tables
+
+
 @pytest.fixture
 def run_roughly(spark, tables, tmp_path):
     """Runs a job over three deliveries, of which the first two each end in a crash."""
