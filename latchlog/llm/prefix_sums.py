@@ -19,12 +19,13 @@ class PrefixSums:
 
     def __init__(self, rows: DataFrame):
         bits = (_RANGES_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
-        cell = F.struct("group", F.shiftright("key", 64 - bits).alias("range"))
-        self._rows = rows.withColumn("cell", cell)
-        totals = self._rows.groupBy("cell").agg(F.sum("amount").alias("amount"))
-        in_group = Window.partitionBy("group").orderBy("cell.range")
-        totals = totals.select("*", "cell.group")
-        self.ranges = stored(totals.withColumn("start", _before(in_group)))
+        rows = rows.withColumn("range", F.shiftright("key", 64 - bits))
+        # One key that is never null lets the window and the join in ``running`` share a shuffle.
+        cell = F.concat_ws(":", "range", "group")
+        self._rows = rows.withColumn("cell", cell).drop("range")
+        totals = rows.groupBy("group", "range").agg(F.sum("amount").alias("amount"))
+        start = _before(Window.partitionBy("group").orderBy("range"))
+        self.ranges = stored(totals.withColumns({"cell": cell, "start": start}).drop("range"))
 
     def totals(self) -> DataFrame:
         """(group, total)."""
@@ -38,7 +39,7 @@ class PrefixSums:
         """
         starts = (self.ranges if ranges is None else ranges).drop("group", "amount")
         in_range = Window.partitionBy("cell").orderBy("key", "amount")
-        rows = self._rows.withColumn("before", _before(in_range)).join(starts, "cell")
+        rows = self._rows.withColumn("before", _before(in_range)).join(starts.hint("merge"), "cell")
         return rows.withColumn("before", F.col("start") + F.col("before")).drop("cell", "start")
 
 

@@ -78,6 +78,11 @@ def test_the_mix_follows_the_seed_but_not_the_cluster(spark, rows):
     assert set(rows_of(taken(docs, seed=1))) != set(first)
 
 
+def test_texts_are_shuffled_once(spark, rows):
+    plan = explained(mixing.mixed_documents(mixing.allocate(corpus.frame(spark, rows), (3, 1, 2))))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|text)#", plan)) == 1
+
+
 def test_counts_alone_need_no_python_and_move_no_text(spark, rows, tmp_path):
     docs = spark.read.parquet(f"{corpus.write_tables(tmp_path, rows)}/documents.parquet")
     result = mixing.allocate(docs, (3, 1, 2)).select("doc_id", "taken")
