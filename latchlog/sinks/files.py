@@ -162,25 +162,25 @@ class LineSink(AppendSink):
         piece, folder = (name if name in rows.columns else "''" for name in ("piece", "folder"))
         lines = rows.select("value", *named(target=f"concat(string({piece}), '@', {folder})"))
         if not self._counts_bytes:
-            sizes = self._write(lines, staging, "by-lines", self.lines_per_file)
-            self._counts_bytes = max(sizes.values(), default=0) > self.max_file_bytes
+            names = self._write(lines, staging, "by-lines", self.lines_per_file)
+            if staging.size("by-lines") > self.max_file_bytes:
+                self._counts_bytes = any(staging.size(name) > self.max_file_bytes for name in names)
         if self._counts_bytes:
             number = F.format_string("%09d-", _file_numbers(self.max_file_bytes))
             lines = lines.withColumn("target", F.concat(number, "target"))
-            sizes = self._write(lines, staging, "by-bytes", lines_per_file=0)
-        names = enumerate(_in_writing_order(sizes))
-        return {name: self._final_name(name, f"{stem}-{n:05d}") for n, name in names}
+            names = self._write(lines, staging, "by-bytes", lines_per_file=0)
+        return {name: self._final_name(name, f"{stem}-{n:05d}") for n, name in enumerate(names)}
 
     def _write(
         self, lines: DataFrame, staging: Workspace, name: str, lines_per_file: int
-    ) -> dict[str, int]:
+    ) -> list[str]:
         if self.many_folders or self._counts_bytes:
             # The writer would group so many targets by itself, but not keep each one's order.
             numbered = lines.withColumn("place", F.monotonically_increasing_id())
             lines = numbered.sortWithinPartitions("target", "place").drop("place")
         writer = lines.write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("target").text(staging.path(name), compression="none", lineSep="\n")
-        return staging.find(f"{name}/*/part-*")
+        return _in_writing_order(staging.find(f"{name}/*/part-*"))
 
     def _final_name(self, staged: str, stem: str) -> str:
         folder = unquote(staged.split("/")[1]).partition("@")[2]

@@ -24,7 +24,7 @@ from latchlog.sources.tables import RECORD_STREAM
 from latchlog.storage.folder import Folder
 from latchlog.storage.loads import Load
 from latchlog.storage.tables import MergeTable, by_key
-from latchlog.storage.workspace import materialize, scratch_scope
+from latchlog.storage.workspace import materialize, scratch, scratch_scope
 
 BATCH_RECORDS = 1_000_000
 
@@ -85,8 +85,9 @@ class ShardConsumer:
     def follow(self, interval: str) -> StreamingQuery:
         """Keep draining, once per interval, until stopped."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = ticks.writeStream.trigger(processingTime=interval)
-        return writer.foreachBatch(lambda tick, number: self.drain()).start()
+        writer = ticks.writeStream.foreachBatch(lambda tick, number: self.drain())
+        checkpoint = scratch(self.spark, "ticks").uri
+        return writer.trigger(processingTime=interval).start(checkpointLocation=checkpoint)
 
     def _land(self, shards: list[str]) -> list[str]:
         """Land one batch from some shards, and return those that had no more to give."""

@@ -33,11 +33,15 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._entry(name))
 
-    def find(self, pattern: str) -> dict[str, int]:
-        """The relative names of the entries that match a glob, in order, with their bytes."""
-        matches = self._fs.globStatus(self._entry(pattern)) or ()
-        start = len(self.uri) + 1
-        return dict(sorted((m.getPath().toString()[start:], m.getLen()) for m in matches))
+    def find(self, pattern: str) -> list[str]:
+        """The relative names of the entries that match a glob, in order."""
+        matches = self._fs.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # Joined in the JVM, any number of names comes over in a single call.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.uri) + 1 :] for path in joined.split("\0"))
 
     def has(self, pattern: str) -> bool:
         """Whether any entry matches a glob."""
