@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, index_bytes: int = 2 << 20
     )
     cut = F.arrow_udf(_cut_out, "removed array<struct<start: long, end: long>>, kept binary")
     rows = lookup(rows, spans, ["doc_id", "text_hash"])
-    rows = rows.withColumn("cut", cut(F.col("row.text").cast("string"), "spans"))
+    rows = rows.withColumn("cut", cut(text_column("row.text"), "spans"))
     return rows.select(*columns_except(docs, ["removed", "kept"], inside="row"), "cut.*")
 
 

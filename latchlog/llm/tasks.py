@@ -81,14 +81,14 @@ def parts_for(amount: int, per_part: int) -> int:
     return max(1, -(-amount // per_part))
 
 
-def text_column() -> Column:
-    """The text of a document, in which null reads as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def text_column(name: str = "text") -> Column:
+    """The text of a document. Null reads as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias("text")
 
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, counting a byte for the end of each."""
-    return docs.agg(F.sum(F.octet_length(text_column()) + 1)).first()[0] or 0
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
 
 
 def in_blocks(docs: DataFrame, blocks: int) -> GroupedData:

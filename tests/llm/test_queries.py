@@ -160,3 +160,14 @@ def test_a_query_runs_from_the_command_line(spark, recorded, tmp_path):
     tables = recorded("sf0.001")
     main(["personal_data_spans", "--data", tables.dir, "--save", f"{tmp_path}/spans"], spark)
     assert spark.read.parquet(f"{tmp_path}/spans").count() == len(documents(tables))
+
+
+@pytest.mark.parametrize("name", ["packed_sequences", "personal_data_spans", "quality_verdicts"])
+def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark, tmp_path, name):
+    # The first text is deliberately corrupted, and its address is made up.
+    texts = "stack(2, 1L, string(X'FF'), 2L, '\N{REPLACEMENT CHARACTER}') AS (doc_id, start)"
+    docs = spark.sql(f"SELECT {texts}").selectExpr("*", "start || 'a@b.example' text", "'' lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.QUERIES[name](spark, str(tmp_path))
+    broken, mended = rows_of(result.drop("doc_id", "offset"))
+    assert broken == mended
