@@ -73,6 +73,8 @@ def text_tokenizer(path: str) -> Callable[[pa.Array], Ragged]:
     A tokenizer that drops white space gives the same ids word by word, which is several times
     quicker. Any other gets whole texts.
     """
+    # A task has one core, and threads that fight over the other tasks' cores double the cost.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
