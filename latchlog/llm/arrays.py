@@ -6,6 +6,7 @@ Ragged data is one flat array with ``bounds``: row i is ``flat[bounds[i]:bounds[
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -73,16 +74,7 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in rising order, and the place of every value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    found = encoded.dictionary.to_numpy()
-    order = np.argsort(found)
-    return found[order], inverse(order)[encoded.indices.to_numpy()]
-
-
-def inverse(permutation: np.ndarray) -> np.ndarray:
-    places = np.empty(len(permutation), np.int32)
-    places[permutation] = np.arange(len(permutation), dtype=np.int32)
-    return places
+    return pd.factorize(values, sort=True)[::-1]
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -5,14 +5,15 @@ level that it reaches. A query probes level after level until one is absent, so
 low, and the chance of reading too high shrinks geometrically with the error.
 
 The filter is a row of independent shards, within which a key is a 32-bit fingerprint. All bits of
-one entry lie in one 64-bit cell, so a probe is a single memory access.
+one entry lie in one 64-bit cell, and a key's levels in neighbouring cells, so that a whole query
+mostly costs a single trip to memory.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from latchlog.llm.arrays import combine
+from latchlog.llm.arrays import GOLDEN, mix
 
 # Level n holds the counts from LEVEL_STARTS[n - 1] on. Level 0, for 0 and 1, needs no entry.
 LEVEL_STARTS = (2 * 1.5 ** np.arange(100)).astype(np.int64)
@@ -22,15 +23,21 @@ TYPICAL_COUNTS = np.concatenate([[1], np.sqrt(LEVEL_STARTS[:-1] * (LEVEL_STARTS[
 # About one probe in a hundred is wrongly positive.
 _BITS_PER_ENTRY = 12
 _BITS_SET = 5
+_PATTERN_BITS = 13
+_PATTERNS = np.bitwise_or.reduce(
+    1 << (mix(np.arange(_BITS_SET << _PATTERN_BITS, dtype=np.uint64)) % 64).reshape(_BITS_SET, -1)
+)
+EMPTY_SHARD = np.zeros(LEVELS + 1, np.uint64)
 
 
 def build_shard(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The cells of a shard, as many as its entries need."""
     levels = np.searchsorted(LEVEL_STARTS, counts, "right")
-    cells = np.zeros(1 + int(levels.sum()) * _BITS_PER_ENTRY // 64, np.uint64)
+    cells = np.zeros(len(EMPTY_SHARD) + int(levels.sum()) * _BITS_PER_ENTRY // 64, np.uint64)
+    hashes, first = _first_cells(fingerprints, np.int64(len(cells)))
     for level in range(levels.max(initial=0)):
-        fingerprints, levels = fingerprints[levels > level], levels[levels > level]
-        np.bitwise_or.at(cells, *_entries(fingerprints, level, np.uint64(len(cells))))
+        hashes, first, levels = (own[levels > level] for own in (hashes, first, levels))
+        np.bitwise_or.at(cells, first + level, _next_bits(hashes))
     return cells
 
 
@@ -43,24 +50,25 @@ class CountFilter(NamedTuple):
     def levels(self, shards: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
         """Each key's level, by repeated membership probes."""
         levels, open_keys = np.zeros(len(shards), np.uint8), np.arange(len(shards))
-        sizes = np.diff(self.bounds).astype(np.uint64)
+        hashes, first = _first_cells(fingerprints, np.diff(self.bounds)[shards])
+        first += self.bounds[shards]
         for level in range(LEVELS - 1):
-            cell, bits = _entries(fingerprints, level, sizes[shards])
-            present = np.flatnonzero(self.cells[self.bounds[shards] + cell] & bits == bits)
+            bits = _next_bits(hashes)
+            present = np.flatnonzero(self.cells[level:].take(first) & bits == bits)
             if not len(present):
                 break
-            open_keys, shards = open_keys[present], shards[present]
-            fingerprints = fingerprints[present]
+            open_keys, first, hashes = (own.take(present) for own in (open_keys, first, hashes))
             levels[open_keys] = level + 1
         return levels
 
 
-def _entries(
-    fingerprints: np.ndarray, level: int, cells: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each entry within its shard, and its bits there."""
-    hashes = combine(fingerprints.astype(np.uint64), level)
-    bits = np.zeros_like(hashes)
-    for field in range(_BITS_SET):
-        bits |= np.uint64(1) << (hashes >> 6 * field & 63)
-    return ((hashes >> 32) * cells >> 32).view(np.int64), bits
+def _first_cells(fingerprints: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's hash, and a cell of its shard that has room for all levels after it."""
+    hashes = mix(fingerprints.astype(np.uint64))
+    return hashes, (hashes >> 32).view(np.int64) * (cells - LEVELS) >> 32
+
+
+def _next_bits(hashes: np.ndarray) -> np.ndarray:
+    """Advance the keys' hashes to their next level, and return its bits."""
+    hashes *= GOLDEN
+    return _PATTERNS.take((hashes >> (64 - _PATTERN_BITS)).view(np.int64))

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -38,6 +39,21 @@ class Ngrams:
             longer = arrays.combine(np.roll(self.hashes[n - 1], 1), self.tokens)
             self.hashes[n] = longer * (place >= n - 1)
 
+    def levels(self, levels_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """(order, tokens): each n-gram's level, given a way to look up different hashes.
+
+        No n-gram is commoner than its parts. That exposes most false levels, and spares the
+        n-grams with a part of level 0 their probes.
+        """
+        levels = np.zeros(self.hashes.shape, np.uint8)
+        ceiling = np.full(len(self.tokens), bloom.LEVELS, np.uint8)
+        for hashes, own in zip(self.hashes, levels, strict=True):
+            asked = np.flatnonzero((ceiling > 0) & (hashes > 0))
+            places, keys = pd.factorize(hashes[asked])
+            own[asked] = np.minimum(levels_of(keys)[places], ceiling[asked])
+            ceiling = np.minimum(own, np.roll(own, 1))
+        return levels
+
     def contexts(self, levels: np.ndarray) -> np.ndarray:
         """From the second order on: the level of each n-gram without its last token."""
         return np.roll(levels[:-1], 1, axis=1) * (self.hashes[1:] > 0)
@@ -78,7 +94,7 @@ class NgramFilter:
         sizes = self.table.select("shard", F.length("cells").alias("size"))
         if (sizes.agg(F.sum("size")).first()[0] or 0) + 16 * self.shards > self.broadcast_bytes:
             return None
-        shards = [np.zeros(1, np.uint64)] * self.shards
+        shards = [bloom.EMPTY_SHARD] * self.shards
         for shard, cells in self.table.toLocalIterator():
             shards[shard] = np.frombuffer(cells, np.uint64)
         whole = bloom.CountFilter(np.concatenate(shards), bounds_of(list(map(len, shards))))
@@ -90,13 +106,14 @@ class NgramFilter:
             return self._read_by_shuffle(docs, reader, fields)
         whole, shards, order = self._broadcast, self.shards, self.order
 
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            return whole.value.levels(shard_of(keys, shards), keys.astype(np.uint32))
+
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch["text"], _PROBE_BYTES):
                     ngrams = Ngrams(batch["text"][rows], order)
-                    keys, places = arrays.distinct(ngrams.hashes.ravel())
-                    levels = whole.value.levels(shard_of(keys, shards), keys.astype(np.uint32))
-                    levels = _per_ngram(ngrams, levels[places])
+                    levels = ngrams.levels(levels_of)
                     yield from reader(pa.table(batch[rows]), ngrams, levels).to_batches()
 
         rows = docs.select(F.col("doc_id").cast("long"), text_column(), F.expr("1L AS copies"))
@@ -107,14 +124,14 @@ class NgramFilter:
         shards, order = self.shards, self.order
 
         def ask(block: pa.Table) -> pa.Table:
-            asked = pa.table(_by_shard(np.unique(Ngrams(block["text"], order).hashes), shards))
+            asked = pa.table(_by_shard(_sorted_keys(Ngrams(block["text"], order)), shards))
             return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             ngrams = Ngrams(block["text"], order)
             levels, _ = from_binaries(answers.sort_by("shard")["levels"])
-            _, places = arrays.distinct(ngrams.hashes.ravel())
-            return reader(block, ngrams, _per_ngram(ngrams, levels[places]))
+            answered = partial(arrays.look_up, _sorted_keys(ngrams), levels)
+            return reader(block, ngrams, ngrams.levels(answered))
 
         blocks = tasks.in_blocks(docs, parts_for(text_bytes(docs), BATCH_BYTES // order))
         questions = blocks.applyInArrow(ask, "shard long, fingerprints binary, block long")
@@ -123,6 +140,11 @@ class NgramFilter:
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, fields)
 
 
+def _sorted_keys(ngrams: Ngrams) -> np.ndarray:
+    keys = np.sort(ngrams.hashes, axis=None)
+    return keys[run_bounds(keys)[:-1]]
+
+
 def _by_shard(keys: np.ndarray, shards: int, **more: np.ndarray) -> pa.RecordBatch:
     """Rising keys as one row per shard."""
     shard = shard_of(keys, shards)
@@ -143,16 +165,8 @@ def _build_shard(tallies: pa.Table) -> pa.Table:
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    cells = from_binaries(shard["cells"], np.uint64)[0] if len(shard) else np.zeros(1, np.uint64)
+    cells = from_binaries(shard["cells"], np.uint64)[0] if len(shard) else bloom.EMPTY_SHARD
     fingerprints, bounds = from_binaries(questions["fingerprints"], np.uint32)
     own = bloom.CountFilter(cells, bounds_of([len(cells)]))
     levels = own.levels(np.zeros(len(fingerprints), np.intp), fingerprints)
     return questions.select(["shard", "block"]).append_column("levels", as_binaries(levels, bounds))
-
-
-def _per_ngram(ngrams: Ngrams, levels: np.ndarray) -> np.ndarray:
-    """(order, tokens). No n-gram is commoner than its parts, which exposes most false levels."""
-    levels = levels.reshape(ngrams.hashes.shape) * (ngrams.hashes > 0)
-    for shorter, longer in zip(levels, levels[1:]):
-        np.minimum(longer, np.minimum(shorter, np.roll(shorter, 1)), out=longer)
-    return levels
