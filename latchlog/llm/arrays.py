@@ -85,6 +85,12 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
     return values[places] * (keys[places] == wanted)
 
 
+def release_memory() -> None:
+    """Hand freed memory back, which a reused worker would otherwise pile up from job to job."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def as_lists(flat: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
 

@@ -110,6 +110,7 @@ class NgramFilter:
             return whole.value.levels(shard_of(keys, shards), keys.astype(np.uint32))
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arrays.release_memory()
             for batch in batches:
                 for rows in slices(batch["text"], _PROBE_BYTES):
                     ngrams = Ngrams(batch["text"][rows], order)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchlog.functions.sql import named
-from latchlog.llm.arrays import as_binaries, bounds_of, ranges, row_of
+from latchlog.llm.arrays import as_binaries, bounds_of, ranges, release_memory, row_of
 from latchlog.llm.bin_plan import Plan, plan_bins
 from latchlog.llm.prefix_sums import PrefixSums
 from latchlog.llm.tasks import as_table, columns_except, layout, quoted, spread, stored, text_column
@@ -29,19 +29,23 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     is the end id alone. Every row gives its own pieces, also with a null or repeated id.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batch: pa.RecordBatch) -> pa.Table:
+        ids, bounds = text_tokenizer(tokenizer_file)(batch["text"])
+        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        counts = -(-sizes // capacity)
+        doc, piece = row_of(bounds_of(counts)), ranges(0, counts)
+        length = np.minimum(sizes[doc] - piece * capacity, capacity)
+        packed = as_binaries(ids.astype("<i4", copy=False), bounds_of(length))
+        doc_id = batch["doc_id"].take(doc)
+        return as_table([doc_id, piece, piece * capacity, length, packed], _PIECES)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = text_tokenizer(tokenizer_file)(batch["text"])
-            ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            counts = -(-sizes // capacity)
-            doc, piece = row_of(bounds_of(counts)), ranges(0, counts)
-            length = np.minimum(sizes[doc] - piece * capacity, capacity)
-            packed = as_binaries(ids.astype("<u4"), bounds_of(length))
-            columns = [batch["doc_id"].take(doc), piece, piece * capacity, length, packed]
-            yield from as_table(columns, _PIECES).to_batches()
+            yield from cut(batch).to_batches()
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_column())
-    return spread(texts).mapInArrow(cut, _PIECES)
+    return spread(texts).mapInArrow(cut_all, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 import latchlog
+from latchlog.llm.arrays import release_memory
 from latchlog.llm.words import slices
 from latchlog.session import configure, overridden
 from latchlog.storage.workspace import Workspace, materialize, shared_directory
@@ -136,6 +137,7 @@ def annotate(
     @F.arrow_udf(schema)
     def measured(texts: pa.Array) -> pa.Array:
         parts = [as_table(measure(texts[rows]), schema) for rows in slices(texts, step)]
+        release_memory()
         return pa.concat_tables(parts).to_struct_array().combine_chunks()
 
     # Behind a generator, a later filter on the new columns can't make Spark compute them twice.

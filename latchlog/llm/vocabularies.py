@@ -3,7 +3,8 @@
 import base64
 import os
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from latchlog.llm.arrays import bounds_of
+from latchlog.llm.arrays import as_lists, bounds_of, release_memory
 from latchlog.llm.words import slices
 
 Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -22,6 +23,9 @@ Ragged = tuple[np.ndarray, np.ndarray]
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACING_PROBE = " Two  words,\tit 's\n\n12 3.\r\x0b\x0će "
 _BYTES_PER_CALL = 1 << 17
+_IDS = pa.list_(pa.int32())
+_WORDS_PER_TEXT = 50
+_MARK = " \x01 "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,7 +41,7 @@ class WordMemo:
         self._capacity = capacity
         # White space at either end of a text splits off an empty word.
         self._words = pa.array([""])
-        self._results = [pa.array([[]], pa.list_(pa.int32())) for _ in encoders]
+        self._results = [pa.array([[]], _IDS) for _ in encoders]
 
     def encode(self, texts: pa.Array) -> list[Ragged]:
         """For each encoder, the ids of every text's words in order."""
@@ -45,21 +49,27 @@ class WordMemo:
             # Common words are met early, so the older half is the half worth keeping.
             self._words = self._words[: self._capacity // 2]
             self._results = [lists[: self._capacity // 2] for lists in self._results]
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        numbers, word_bounds = self._numbered(texts)
+        release_memory()
         self._results = [
-            pa.concat_arrays([lists, *_encoded(encoder, numbered.dictionary[known:])])
+            pa.concat_arrays([lists, *_encoded(encoder, self._words[len(lists) :])])
             for encoder, lists in zip(self._encoders, self._results, strict=True)
         ]
-        self._words = numbered.dictionary
-        word_bounds = bounds_of(words.value_lengths().to_numpy())
-        per_word = (_ragged(lists.take(numbered.indices[known:])) for lists in self._results)
+        per_word = (_ragged(lists.take(numbers)) for lists in self._results)
         return [(ids, bounds[word_bounds]) for ids, bounds in per_word]
 
+    def _numbered(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each word's place among the known ones, which new ones join, and the texts' bounds."""
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        numbered = pa.chunked_array([self._words, words.flatten()]).dictionary_encode()
+        self._words = numbered.chunks[-1].dictionary
+        places = pa.concat_arrays([chunk.indices for chunk in numbered.chunks])
+        return places[known:], bounds_of(words.value_lengths().to_numpy())
+
 
 def _encoded(encoder: Encoder, texts: pa.Array) -> list[pa.ListArray]:
-    calls = slices(texts, _BYTES_PER_CALL)
-    return [pa.array(encoder(texts[rows].to_pylist()), pa.list_(pa.int32())) for rows in calls]
+    results = (encoder(texts[rows].to_pylist()) for rows in slices(texts, _BYTES_PER_CALL))
+    return [ids if isinstance(ids, pa.Array) else pa.array(ids, _IDS) for ids in results]
 
 
 def _ragged(lists: pa.ListArray) -> Ragged:
@@ -85,10 +95,25 @@ def text_tokenizer(path: str) -> Callable[[pa.Array], Ragged]:
     whole, *by_word = encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
     if whole != [token for word in by_word for token in word]:
         return lambda texts: _ragged(pa.concat_arrays(_encoded(encode, texts)))
-    memo = WordMemo(encode)
+    memo = WordMemo(partial(_encode_together, encode))
     return lambda texts: memo.encode(texts)[0]
 
 
+def _encode_together(encode: Encoder, words: list[str]) -> Sequence[Sequence[int]]:
+    """Encode words as a few texts with a mark after each, since every text has a fixed cost.
+
+    If the marks can't be told from the words' own tokens, the words go one by one after all.
+    """
+    starts = range(0, len(words), _WORDS_PER_TEXT)
+    texts = [_MARK.join([*words[start : start + _WORDS_PER_TEXT], ""]) for start in starts]
+    mark, *encoded = encode([_MARK, *texts])
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    ends = np.flatnonzero(np.isin(ids, mark))
+    if len(mark) != 1 or len(ends) != len(words):
+        return encode(words)
+    return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
 def piece_vocabulary(path: str) -> tuple[Encoder, np.ndarray]:
     """A SentencePiece model, and which of its ids stand for a raw byte."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
