@@ -1,6 +1,6 @@
 """Dividing a corpus so that equal byte strings meet, without sending every string anywhere.
 
-A window's anchor is the smallest hash of the 24-byte strings in it. Equal windows have equal
+A window's anchor is the smallest hash of the 32-byte strings in it. Equal windows have equal
 anchors, and neighbouring windows mostly share theirs, so there are far fewer anchors than bytes.
 A window whose anchor is in no other document can't be a repeat. Any other goes to its anchor's
 home: the place where the corpus first has that anchor. Copied text thus travels in long passages,
@@ -16,15 +16,19 @@ from latchlog.llm.arrays import as_binaries, bounds_of, from_binaries, ranges, r
 from latchlog.llm.tasks import as_table, in_blocks, layout
 from latchlog.llm.words import eight_bytes_at
 
-ANCHOR_BYTES = 24
+LEAST_LENGTH = 8
 
-_SIGHTINGS = layout(shard="int64", block="int64", anchors="binary", doc_ids="binary", sections="binary")
+# Shorter anchors are fewer, but stock phrases then bring many passages together for nothing.
+_ANCHOR_BYTES = 32
+_SIGHTINGS = layout(
+    shard="int64", block="int64", anchors="binary", doc_ids="binary", sections="binary"
+)
 _HOMES = layout(shard="int64", block="int64", anchors="binary", homes="binary")
 _PASSAGES = layout(doc_id="int64", text_hash="int64", start="int64", home="int64", passage="binary")
 _SECTION_BYTES = 8192
 _CACHE_BYTES = 1 << 15
 # Passages also end where their content says so, which makes most of those of near copies equal.
-_ANCHORS_PER_PASSAGE = 16
+_ANCHORS_PER_PASSAGE = 32
 _MOST_PASSAGE_WINDOWS = 400
 
 
@@ -42,8 +46,25 @@ def shared_passages(docs: DataFrame, length: int, blocks: int) -> DataFrame:
     )
 
 
+def still_alike(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Which of the passages that met in a task also share an anchor nearly as long as a window.
+
+    Such anchors would be too many to shuffle, but here they cheaply rule out the passages that
+    have only a short phrase in common.
+    """
+    starts, anchors = _anchor_runs(data, bounds, length, shards=1, anchor_bytes=length)
+    pairs = np.sort(anchors << 31 | row_of(np.searchsorted(starts, bounds)))
+    anchors, passages = np.divmod(pairs, 1 << 31)
+    meets = np.flatnonzero((np.diff(anchors) == 0) & (np.diff(passages) > 0) & (anchors[1:] > 0))
+    return np.bincount(np.append(passages[meets], passages[meets + 1]), None, len(bounds) - 1) > 0
+
+
 def _anchor_runs(
-    data: np.ndarray, bounds: np.ndarray, length: int, shards: int
+    data: np.ndarray,
+    bounds: np.ndarray,
+    length: int,
+    shards: int,
+    anchor_bytes: int = _ANCHOR_BYTES,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of windows with one anchor starts, and that anchor as shard and fingerprint.
 
@@ -56,12 +77,7 @@ def _anchor_runs(
     for first in range(0, len(data), _CACHE_BYTES):
         whole = is_whole[first : first + _CACHE_BYTES]
         parts = arrays.mix(eights[first : first + len(whole) + length - 8])
-        least = (parts[:-16] * arrays.GOLDEN + parts[8:-8]) * arrays.GOLDEN + parts[16:]
-        covered = 1
-        while len(least) > len(whole):
-            step = min(covered, len(least) - len(whole))
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        least = (least | 1) * whole
+        least = (_least_hashes(parts, length, anchor_bytes) | 1) * whole
         changes = run_bounds(least)[:-1]
         starts.append(first + changes)
         anchors.append(least[changes])
@@ -72,6 +88,19 @@ def _anchor_runs(
     return starts[changes], keys * (anchors[changes] > 0)
 
 
+def _least_hashes(parts: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
+    """The anchor of every window, from the hashes of the eight bytes at every position."""
+    last_part = (min(length, anchor_bytes) // 8 - 1) * 8
+    least = parts[last_part:]
+    for offset in range(0, last_part, 8):
+        least = least * arrays.GOLDEN + parts[offset : offset + len(least)]
+    covered, windows = 1, len(parts) + 8 - length
+    while len(least) > windows:
+        step = min(covered, len(least) - windows)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least
+
+
 def _sightings(block: pa.Table, length: int, shards: int) -> pa.Table:
     """The first and the last of a block's documents that have each anchor, by shard."""
     block = block.sort_by("doc_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latchlog.functions.sql import named
-from latchlog.llm.anchors import ANCHOR_BYTES, shared_passages
+from latchlog.llm.anchors import LEAST_LENGTH, shared_passages, still_alike
 from latchlog.llm.arrays import as_binaries, bounds_of, from_binaries, row_sums
 from latchlog.llm.run_index import earlier_matches
 from latchlog.llm.tasks import (
@@ -33,16 +33,15 @@ def repeated_spans(docs: DataFrame, length: int = 50, index_bytes: int = 2 << 20
     passages are indexed once, under their first document, since they repeat in all later ones.
     Each task builds run-length indexes of about ``index_bytes`` and streams passages through them.
     """
-    if length < ANCHOR_BYTES:
-        raise ValueError(f"repeats must be at least {ANCHOR_BYTES} bytes long")
+    if length < LEAST_LENGTH:
+        raise ValueError(f"repeats must be at least {LEAST_LENGTH} bytes long")
     cores = prepare(docs.sparkSession).sparkContext.defaultParallelism
     docs = docs.where("doc_id IS NOT NULL")
     blocks = max(cores, parts_for(text_bytes(docs), BATCH_BYTES))
     passages = stored(shared_passages(docs, length, blocks))
-    passages = passages.withColumn("digest", F.unhex(F.sha2("passage", 256)))
-    different = stored(
-        passages.groupBy("home", "digest", "passage").agg(*named(first_id="min(doc_id)"))
-    )
+    different = stored(passages.groupBy("home", "passage").agg(*named(first_id="min(doc_id)")))
+    digest = F.unhex(F.sha2("passage", 256))
+    passages, different = (rows.withColumn("digest", digest) for rows in (passages, different))
     matches = _matches(different, length, index_bytes, cores).groupBy("digest")
     matches = matches.agg(*named(matches="collect_list(struct(match_start, match_end))"))
     verdicts = different.select("digest", "first_id").join(matches, "digest", "left")
@@ -64,6 +63,7 @@ def _matches(passages: DataFrame, length: int, index_bytes: int, cores: int) ->
     passages = lookup(passages, homes, ["home"], "inner")
 
     def search(shard: pa.Table) -> pa.Table:
+        shard = shard.filter(still_alike(*from_binaries(shard["passage"]), length))
         shard = shard.sort_by([("home", "ascending"), ("first_id", "ascending")])
         order = shard["home"].to_numpy(), shard["first_id"].to_numpy()
         rows, starts, ends = earlier_matches(*from_binaries(shard["passage"]), *order, length)

@@ -7,11 +7,12 @@ Boucher and others (2021), many side by side, so that each step is a few array o
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from latchlog.llm.arrays import row_of, run_bounds
+from latchlog.llm.arrays import row_of, row_sums, run_bounds
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
 _SEPARATOR = 1
+_ABOVE_AND_BELOW = np.array([[0], [1]])
 
 
 def joined(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,18 +28,18 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     for place in range(_SYMBOLS_PER_KEY):
         keys <<= _SYMBOL_BITS
         keys[: max(size - place, 0)] |= symbols[place:]
-    order, rows = np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)
+    order, rows, suffixes = np.empty(size, np.int64), np.arange(size), np.arange(size)
     ranks, depth = np.zeros(size + 1, np.int32), _SYMBOLS_PER_KEY
     by_key = np.argsort(keys)
     while len(rows):
-        order[rows] = suffixes = order[rows[by_key]]
-        ties = run_bounds(keys[by_key])
-        sizes = np.diff(ties)
-        ranks[suffixes] = own = np.repeat(rows[ties[:-1]] + 1, sizes)
-        tied = np.repeat(sizes > 1, sizes)
-        keys = own[tied].astype(np.int64) << 32 | ranks[np.minimum(suffixes[tied] + depth, size)]
+        order[rows] = suffixes = suffixes.take(by_key)
+        is_first = np.diff(keys.take(by_key), prepend=-1, append=-1) != 0
+        ranks[suffixes] = own = np.maximum.accumulate((rows + 1) * is_first[:-1])
+        tied = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
+        rows, suffixes = rows.take(tied), suffixes.take(tied)
+        keys = own.take(tied) << 32 | ranks.take(suffixes + depth, mode="clip")
         # These keys are nearly in order already, which the stable sort exploits.
-        rows, by_key, depth = rows[tied], np.argsort(keys, kind="stable"), 2 * depth
+        by_key, depth = np.argsort(keys, kind="stable"), 2 * depth
     return order
 
 
@@ -63,8 +64,8 @@ class RunLengthIndex:
         self._symbols = symbols
         self._keys = by_run(keys, np.iinfo(np.int64).max)
         self._lengths = by_run(ends - starts)
-        self._first_samples = by_run(suffixes[starts] - 1)
-        self._last_samples = by_run(suffixes[ends - 1] - 1)
+        # Where the text has each run's last symbol, and where its first.
+        self._samples = np.stack([by_run(suffixes[ends - 1] - 1), by_run(suffixes[starts] - 1)])
         # In this order the runs spell the first column, which gives the last-to-first mapping.
         self._targets = np.cumsum(self._lengths) - self._lengths
 
@@ -73,35 +74,37 @@ class RunLengthIndex:
         return len(self._keys) - 2
 
     def matching_statistics(
-        self, starts: np.ndarray, ends: np.ndarray, collections: np.ndarray, limit: int
+        self,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        collections: np.ndarray,
+        limit: int,
+        least: int = 0,
     ) -> np.ndarray:
         """For stretches of the text: how long a match in a collection begins at each position.
 
         Lengths stop at ``limit``, and are 0 outside the stretches. A stretch is read backwards.
         While the transform has the wanted symbol in the current row, the match grows by one.
         Otherwise the best row ends the nearest run of that symbol above or begins the one below,
-        and their samples tell where in the text to compare.
+        and their samples tell where in the text to compare. A stretch is given up as soon as no
+        match of ``least`` symbols can begin in what is left of it.
         """
         ahead = sliding_window_view(np.pad(self._symbols, (0, limit)), limit + 1)
         found = np.zeros(len(self._symbols), np.int32)
-        longest_first = np.argsort(starts - ends)
-        at, collections = ends[longest_first], collections[longest_first]
-        shortfalls = (starts - ends)[longest_first]
-        row, length = np.zeros((2, len(at)), np.int64)
-        for lanes in np.searchsorted(shortfalls, -np.arange(-shortfalls.min(initial=0))):
-            at = at[:lanes] - 1
-            key = _key(collections[:lanes], self._symbols[at]) | row[:lanes]
+        at, (row, length) = ends, np.zeros((2, len(ends)), np.int64)
+        while len(alive := np.flatnonzero(at - starts >= np.maximum(least - length, 1))):
+            at, starts, collections = at[alive] - 1, starts[alive], collections[alive]
+            key = _key(collections, self._symbols[at]) | row[alive]
             run = np.searchsorted(self._keys, key, "right") - 1
             into_run = key - self._keys[run]
-            row, length = self._targets[run] + into_run, np.minimum(length[:lanes] + 1, limit)
+            row, length = self._targets[run] + into_run, np.minimum(length[alive] + 1, limit)
 
             lost = np.flatnonzero(into_run >= self._lengths[run])
-            above, below = around = run[lost] + [[0], [1]]
-            samples = np.stack([self._last_samples[above], self._first_samples[below]])
-            differs = ahead[samples] != ahead[at[lost]]
+            around = run[lost] + _ABOVE_AND_BELOW
+            differs = ahead[self._samples[_ABOVE_AND_BELOW, around]] != ahead[at[lost]]
             differs[..., limit] = True
             up, down = differs.argmax(axis=2) * (self._keys[around] >> 32 == key[lost] >> 32)
-            row[lost] = self._targets[below] - (up > down)
+            row[lost] = self._targets[around[1]] - (up > down)
             length[lost] = np.minimum(np.maximum(up, down), length[lost])
             found[at] = length
         return found
@@ -112,6 +115,12 @@ def _key(collections: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return (collections.astype(np.int64) << _SYMBOL_BITS | symbols) << 32
 
 
+def _regrouped(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted suffixes brought together by group, still sorted within each, and their groups."""
+    places = np.sort(groups << 32 | np.arange(len(suffixes)))
+    return suffixes.take(places & 0xFFFFFFFF), places >> 32
+
+
 def earlier_matches(
     data: np.ndarray, bounds: np.ndarray, groups: np.ndarray, ages: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,26 +128,30 @@ def earlier_matches(
 
     The strings are sorted by group and age; earlier means a smaller age in the same group. The
     ages are halved again and again, and each later half is streamed through the index of its
-    earlier half. So a string meets every earlier one exactly once, and never itself.
+    earlier half. So a string meets every earlier one exactly once, and never itself. Small
+    halves go first, and a string that is matched throughout drops out, as it adds nothing new.
     """
     symbols, bounds = joined(data, bounds)
-    string_at = row_of(bounds).astype(np.int32)
+    string_at, sizes = row_of(bounds).astype(np.int32), np.diff(bounds)
     group_bounds, turn = run_bounds(groups), row_of(run_bounds(groups, ages))
     group = row_of(group_bounds)
     rank = turn - turn[group_bounds[group]]
     last_rank = rank[group_bounds[group + 1] - 1]
 
     suffixes, is_match = suffix_array(symbols), np.zeros(len(symbols), bool)
-    for level in range(int(rank.max()).bit_length()):
+    # With a group's suffixes together, the lookups below stay within a small stretch of memory.
+    suffixes, _ = _regrouped(suffixes, group[string_at[suffixes]])
+    for level in range(int(rank.max(initial=0)).bit_length()):
         half = 1 << level
-        suffixes = suffixes[(last_rank >= half)[string_at[suffixes]]]
-        pair, is_later = row_of(run_bounds(group, rank // (2 * half))), rank & half > 0
-        is_indexed = ~is_later & (rank // half < last_rank // half)
-        indexed = suffixes[is_indexed[string_at[suffixes]]]
-        by_pair = np.sort(pair[string_at[indexed]] << 32 | np.arange(len(indexed)))
-        index = RunLengthIndex(symbols, indexed[by_pair.astype(np.uint32)], by_pair >> 32)
+        is_open = (last_rank >= half) & (row_sums(is_match, bounds) < sizes - length)
+        suffixes = suffixes.compress(np.repeat(is_open, sizes).take(suffixes))
+        pair, is_later = row_of(run_bounds(group, rank // (2 * half))), is_open & (rank & half > 0)
+        is_indexed = ~is_later & np.isin(pair, pair[is_later])
+        indexed = suffixes.compress(np.repeat(is_indexed, sizes).take(suffixes))
+        index = RunLengthIndex(symbols, *_regrouped(indexed, pair.take(string_at.take(indexed))))
         starts, ends = bounds[:-1][is_later], bounds[1:][is_later] - 1
-        is_match |= index.matching_statistics(starts, ends, pair[is_later], length) == length
+        found = index.matching_statistics(starts, ends, pair[is_later], limit=length, least=length)
+        is_match |= found == length
 
     starts, ends = np.flatnonzero(np.diff(is_match, prepend=False)).reshape(-1, 2).T
     strings = string_at[starts]
