@@ -28,16 +28,16 @@ _CENTRE_PASSES = 5
 
 @dataclass(frozen=True)
 class Descent:
-    """Each node keeps ``degree`` neighbours and, per round, looks through ``fan`` of its links.
+    """Each node keeps ``degree`` neighbours and, per pass, looks through ``fan`` of its links.
 
-    The rounds end when less than the share ``settled`` of the neighbours was new. The centres
+    The passes end when less than the share ``settled`` of the neighbours was new. The centres
     are fitted on at most ``sample_size`` vectors, which also bounds the cells to a sixteenth of it.
     """
 
     degree: int = 24
     fan: int = 20
     settled: float = 0.05
-    most_rounds: int = 10
+    most_passes: int = 10
     shard_size: int = 8192
     sample_size: int = 20_000
     seed: int = 0
@@ -81,7 +81,7 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index all ``usable`` rows of (vec_id, embedding) for searches of up to ``most_results``.
 
-    NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours. In each round, a join
+    NN-descent (Dong, Charikar and Li, 2011) starts from random neighbours. In each pass, a join
     of the graph with itself offers every node the neighbours of its neighbours, and it keeps the
     nearest. Equal vectors are one node, with those of their ids that can win a tie.
     """
@@ -98,7 +98,7 @@ def build_graph(
     points, width = nodes.select("shard", "node", "embedding").groupBy("shard"), centres.shape[1]
     graph = points.applyInArrow(lambda shard: _refine(shard, None, width, descent, 0), _GRAPH)
     graph = stored(graph)
-    for done in range(1, descent.most_rounds + 1):
+    for done in range(1, descent.most_passes + 1):
         paths = graph.select("shard", "node", F.explode("via").alias("middle"))
         onward = graph.selectExpr("shard", "node AS middle", "links")
         offers = paths.join(onward, ["shard", "middle"])
@@ -159,7 +159,7 @@ def _in_shards(
 def _refine(
     shard: pa.Table, offers: pa.Table | None, width: int, descent: Descent, done: int
 ) -> pa.Table:
-    """A shard's graph after one round. ``via`` names the nodes whose links each sees next."""
+    """A shard's graph after one pass. ``via`` names the nodes whose links each sees next."""
     shard, nodes = shard.sort_by("node"), len(shard)
     rng = np.random.default_rng([descent.seed, shard["shard"][0].as_py(), done])
     points = graph_walk.compact(matrix(shard["embedding"], width))

@@ -6,7 +6,7 @@ double precision from the original vectors, of which a shorter one ends in zeros
 counts once. With fewer candidates than asked for, all are returned, and with none, no rows.
 """
 
-import warnings
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +21,8 @@ from latchlog.llm.neighbour_graph import NeighbourGraph, links_of, matrix, usabl
 from latchlog.llm.tasks import as_table, layout, stored
 from latchlog.operators.joins import lookup
 
+log = logging.getLogger(__name__)
+
 _FOUND = layout(query_id="int64", query_hash="int64", vec_id="int64", score="double")
 _QUERIES_PER_TASK = 4096
 _MOST_WIDENINGS = 6
@@ -30,21 +32,23 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     least_recall: float = 0.95,
-    probes: int = 8,
-    beam: int = 48,
+    probes: int = 16,
+    beam: int = 64,
     recall_sample: int = 200,
 ) -> DataFrame:
-    """``search``, widened until brute force confirms ``least_recall`` on a sample of queries."""
+    """``search``, first widened until brute force confirms ``least_recall`` on sample queries."""
     queries = usable(queries).distinct()
     sample = stored(queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(recall_sample))
     truth = stored(exact_search(graph, sample, recall_sample))
-    for _ in range(_MOST_WIDENINGS):
-        found = stored(search(graph, queries, probes, beam))
+    for widenings in range(_MOST_WIDENINGS + 1):
+        width = probes * 4**widenings, round(beam * 1.5**widenings)
+        found = stored(search(graph, sample, *width))
         if (reached := recall(found, truth)) >= least_recall:
-            return found
-        probes, beam = 4 * probes, 2 * beam
-    warnings.warn(f"the widest search reached a recall of {reached:.3f} only", stacklevel=2)
-    return found
+            break
+    level = logging.INFO if reached >= least_recall else logging.WARNING
+    log.log(level, "recall is %.3f with %d cells probed and a beam of %d", reached, *width)
+    is_everything = sample.count() < recall_sample
+    return found if is_everything else search(graph, queries, *width)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
