@@ -12,6 +12,7 @@ from latchlog.llm.run_index import earlier_matches
 from latchlog.llm.tasks import (
     BATCH_BYTES,
     as_table,
+    broadcast_if_few,
     columns_except,
     layout,
     parts_for,
@@ -60,7 +61,7 @@ def _matches(passages: DataFrame, length: int, index_bytes: int, cores: int) ->
     sizes = named(size="sum(length(passage))", has_rivals="min(first_id) < max(first_id)")
     homes = stored(passages.groupBy("home").agg(*sizes).where("has_rivals"))
     total, largest = homes.agg(F.sum("size"), F.max("size")).fillna(0).first()
-    passages = lookup(passages, homes, ["home"], "inner")
+    passages = lookup(passages, broadcast_if_few(homes), ["home"], "inner")
 
     def search(shard: pa.Table) -> pa.Table:
         shard = shard.filter(still_alike(*from_binaries(shard["passage"]), length))
