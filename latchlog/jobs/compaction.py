@@ -10,6 +10,7 @@ from latchlog.session import task_count
 from latchlog.sinks.files import MAX_FILE_BYTES, LineSink
 from latchlog.sources.archive import (
     HOURLY_COLUMNS,
+    every_file_read,
     read_lines,
     stream_lines,
     with_byte_order_marks,
@@ -46,12 +47,14 @@ class CompactedArchive:
         """Rewrite new hourly files with their days' small files, and swap the result in at once.
 
         The hourly archive is read as a stream of files, so no later run counts a file again. Its
-        owner may delete the absorbed files once this has returned.
+        owner may delete the files that it held at the start once this has returned. If one of
+        them has changed since it was absorbed, ``FilesMissed`` is raised instead.
         """
         new_lines = stream_lines(self.spark, hourly, HOURLY_COLUMNS)
         by_day = new_lines.selectExpr("* EXCEPT (bucket)", "substring(bucket, 1, 10) AS day")
         progress = Progress(self._table.folder.path("_progress"))
-        for_each_batch(by_day, progress, self._absorb_lines).awaitTermination()
+        with every_file_read(self.spark, hourly, progress.checkpoint):
+            for_each_batch(by_day, progress, self._absorb_lines).awaitTermination()
 
     def lines(self) -> DataFrame:
         """All lines, with their ``day`` and the ``file`` and ``file_bytes`` they lie in."""

@@ -12,6 +12,7 @@ from latchlog.sinks.files import LineSink
 from latchlog.sources.archive import (
     DAILY_COLUMNS,
     daily_folders,
+    every_file_read,
     read_archive,
     read_documents,
     read_lines,
@@ -110,7 +111,8 @@ def refile_by_event_day(spark: SparkSession, archive: str, output: str) -> None:
     """Copy lines, unchanged, into folders event_day=.../arrival_day=... below ``output``.
 
     The archive is read as a stream of files, so a later run adds only the files that are new and
-    never touches a day's earlier lines. Lines without a valid time go under 'unknown'.
+    never touches a day's earlier lines. Lines without a valid time go under 'unknown'. A file
+    that has changed since it was refiled raises ``FilesMissed``, after all new ones are done.
     """
     refiled = LineSink(spark, output, suffix=".json")
     lines = stream_lines(spark, archive, DAILY_COLUMNS).withColumnRenamed("value", "payload")
@@ -120,7 +122,8 @@ def refile_by_event_day(spark: SparkSession, archive: str, output: str) -> None:
         *named(folder=folder, value="payload")
     )
     progress = Progress(refiled.folder.path("_progress"))
-    for_each_batch(placed, progress, refiled.write).awaitTermination()
+    with every_file_read(spark, archive, progress.checkpoint):
+        for_each_batch(placed, progress, refiled.write).awaitTermination()
 
 
 def summarize_refiled(spark: SparkSession, refiled: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading back the line archives that the streaming jobs write."""
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,10 @@ _ORIGIN = {
 _ORIGIN_COLUMNS = "file string, file_bytes bigint, block_start bigint"
 
 
+class FilesMissed(RuntimeError):
+    """An archive has files whose present content a job has not read, so they must be kept."""
+
+
 def read_lines(
     spark: SparkSession, paths: list[str], folder_columns: str = "", root: str | None = None
 ) -> DataFrame:
@@ -51,6 +57,30 @@ def stream_lines(spark: SparkSession, archive: str, folder_columns: str) -> Data
     return lines.withColumns(columns(**_ORIGIN))
 
 
+@contextmanager
+def every_file_read(spark: SparkSession, archive: str, checkpoint: str) -> Iterator[None]:
+    """After the block, fail unless the job at ``checkpoint`` has read each file listed before it.
+
+    A stream knows files by name, so it passes over one that was replaced or appended to. The
+    archive's listing is held against the stream's own log of names and times; no line is read.
+    To have such a file's new lines read, give them a new name and remove the old one.
+    """
+    # One file has the addresses file:/a and file:///a.
+    address = "regexp_replace({}, '^([^/]*):/+', '$1:/')".format
+    files = configure(spark).read.load(archive, "binaryFile", recursiveFileLookup=True)
+    entry = named(path=address("_metadata.file_path"), timestamp="unix_millis(modificationTime)")
+    listed = files.where("length > 0").select(*entry)
+    yield
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    if log.exists():
+        read = spark.read.schema("path string, timestamp bigint").json(log.uri)
+        read = read.withColumns(columns(path=address("path")))
+        listed = listed.join(read, ["path", "timestamp"], "left_anti")
+    missed, example = listed.selectExpr("count(*)", "min(path)").first()
+    if missed:
+        raise FilesMissed(f"files unread or changed since they were read: {missed}, as {example}")
+
+
 def _line_schema(folder_columns: str) -> str:
     return ", ".join(filter(None, ["value string", folder_columns]))
 

@@ -14,6 +14,7 @@ from latchlog.jobs.compaction import CompactedArchive
 from latchlog.operators.rules import Rule
 from latchlog.registry import QUERIES
 from latchlog.sinks.files import LineSink
+from latchlog.sources.archive import FilesMissed
 from latchlog.storage.frames import few_rows
 from latchlog.storage.tables import MergeTable, current_edition
 from latchlog.storage.workspace import scratch
@@ -159,6 +160,30 @@ def test_a_file_that_looks_a_month_old_is_still_compacted_and_refiled(spark, tmp
     assert lines_in(tmp_path / "refiled") == ["new", "restored"]
 
 
+@pytest.mark.parametrize("job", ["compact", "refile"])
+def test_a_file_that_changed_after_it_was_read_is_reported(spark, tmp_path, job):
+    archive, output = tmp_path / "old archive é", f"{tmp_path}/output"
+    folder = "bucket=2026-01-01--00" if job == "compact" else "year=2026/month=01/day=01"
+
+    def run():
+        if job == "refile":
+            daily_archive.refile_by_event_day(spark, str(archive), output)
+            return lines_in(output)
+        daily = CompactedArchive(spark, output)
+        daily.absorb(str(archive))
+        return sorted(row.value for row in records_of(daily.lines()))
+
+    put(archive, f"{folder}/a 100%.txt", ["first"])
+    put(archive, f"{folder}/empty.txt", [])
+    assert run() == ["first"]
+
+    put(archive, f"{folder}/a 100%.txt", ["second"])
+    with pytest.raises(FilesMissed, match="read: 1, as .*/a%20100"):
+        run()
+    (archive / folder / "a 100%.txt").rename(archive / folder / "b.txt")
+    assert run() == ["first", "second"]
+
+
 def test_a_late_line_leaves_its_days_full_files_alone(spark, tmp_path):
     daily, files = CompactedArchive(spark, f"{tmp_path}/daily", 2000), []
     for name, lines in (("a", ["full"] * 600), ("b", ["late"]), ("c", ["later"])):
