@@ -4,7 +4,7 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from functools import cache, partial
-from itertools import chain
+from itertools import batched, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from latchlog.llm.arrays import as_lists, bounds_of, release_memory
+from latchlog.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries, release_memory
 from latchlog.llm.words import slices
 
 Encoder = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -22,10 +22,11 @@ Ragged = tuple[np.ndarray, np.ndarray]
 # How byte-level vocabularies in the .tiktoken format expect text to be divided.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACING_PROBE = " Two  words,\tit 's\n\n12 3.\r\x0b\x0će "
+_PUNCTUATION = ".,;:!?"
+_FOLDING_PROBE = "Two. wORDS, ét; A: b! Z?!.", "two . words , ét ; a : b ! z ?!."
 _BYTES_PER_CALL = 1 << 17
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_TEXT = 50
-_MARK = " \x01 "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -81,7 +82,8 @@ def text_tokenizer(path: str) -> Callable[[pa.Array], Ragged]:
     """The ids of texts under a ``tokenizers`` file, without added special tokens.
 
     A tokenizer that drops white space gives the same ids word by word, which is several times
-    quicker. Any other gets whole texts.
+    quicker, and quicker again if it marks word ends, ignores case and sets punctuation apart.
+    Any other gets whole texts.
     """
     # A task has one core, and threads that fight over the other tasks' cores double the cost.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -95,23 +97,54 @@ def text_tokenizer(path: str) -> Callable[[pa.Array], Ragged]:
     whole, *by_word = encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
     if whole != [token for word in by_word for token in word]:
         return lambda texts: _ragged(pa.concat_arrays(_encoded(encode, texts)))
-    memo = WordMemo(partial(_encode_together, encode))
-    return lambda texts: memo.encode(texts)[0]
-
-
-def _encode_together(encode: Encoder, words: list[str]) -> Sequence[Sequence[int]]:
-    """Encode words as a few texts with a mark after each, since every text has a fixed cost.
-
-    If the marks can't be told from the words' own tokens, the words go one by one after all.
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    written, folded = encode(list(_FOLDING_PROBE))
+    if not suffix or written != folded:
+        memo = WordMemo(encode)
+        return lambda texts: memo.encode(texts)[0]
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return partial(_encode_folded, WordMemo(partial(_encode_together, encode, ends_word)))
+
+
+def _encode_folded(memo: WordMemo, texts: pa.Array) -> Ragged:
+    """Encode texts so that 'Word', 'word,' and 'word.' all share the memo's entry for 'word'."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    different = words.flatten().dictionary_encode()
+    (per_word,) = memo.encode(_folded(different.dictionary))
+    ids, bounds = _ragged(as_lists(*per_word).take(different.indices))
+    return ids, bounds[bounds_of(words.value_lengths().to_numpy())]
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Words of letters with A to Z lower-cased and closing punctuation set apart; others as is."""
+    letters = pc.ascii_rtrim(words, _PUNCTUATION)
+    data, bounds = from_binaries(pc.ascii_lower(words))
+    cuts = bounds[:-1] + pc.binary_length(letters).to_numpy()
+    is_cut = cuts < bounds[1:]
+    # Other letters may normalise to one with a mark, which then counts as part of the punctuation.
+    is_cut[is_cut] = data[cuts[is_cut] - 1] < 0x80
+    spaced = as_binaries(np.insert(data, cuts[is_cut], ord(" ")), bounds + bounds_of(is_cut))
+    return pc.if_else(pc.utf8_is_alpha(letters), spaced.cast(pa.string()), words)
+
+
+def _encode_together(encode: Encoder, ends_word: np.ndarray, words: list[str]) -> pa.ListArray:
+    """Encode the words of letters as a few texts, since every text has a fixed cost.
+
+    Each has a token that ends a word, so if there are as many such tokens as words, they say
+    where to cut. Otherwise those words go one by one too.
     """
-    starts = range(0, len(words), _WORDS_PER_TEXT)
-    texts = [_MARK.join([*words[start : start + _WORDS_PER_TEXT], ""]) for start in starts]
-    mark, *encoded = encode([_MARK, *texts])
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-    ends = np.flatnonzero(np.isin(ids, mark))
-    if len(mark) != 1 or len(ends) != len(words):
-        return encode(words)
-    return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    is_plain = np.fromiter(map(str.isalpha, words), bool)
+    plain = list(filter(str.isalpha, words))
+    texts = list(map(" ".join, batched(plain, _WORDS_PER_TEXT)))
+    ids = np.fromiter(chain.from_iterable(encode(texts)), np.int32)
+    ends = np.flatnonzero(ends_word[ids]) + 1
+    if len(ends) != len(plain):
+        return pa.array(encode(words), _IDS)
+    others = pa.array(encode(list(filterfalse(str.isalpha, words))), _IDS)
+    plain_first = pa.concat_arrays([as_lists(ids, np.append(0, ends)), others])
+    return plain_first.take(np.argsort(np.argsort(~is_plain, stable=True)))
 
 
 def piece_vocabulary(path: str) -> tuple[Encoder, np.ndarray]:

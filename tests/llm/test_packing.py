@@ -96,6 +96,24 @@ def test_sequences_give_back_every_documents_tokens(spark, name):
     assert len(sequences) <= 2 + sum(len(ids) for _, ids in wanted.elements()) / capacity
 
 
+@cache
+def whole_text_tokenizer(path):
+    return Tokenizer.from_file(path)
+
+
+FRAGMENTS = [*"aZéİΣß中한\u1112\u1161\u0301\u0958\xa0\x1c7.,!?'-  \n", "'S", "Word"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_tokenising_word_by_word_equals_tokenising_whole_texts(texts):
+    path = vocabularies.tokenizer_path("word_bpe_49k.json")
+    ids, bounds = vocabularies.text_tokenizer(path)(pa.array(texts))
+    wanted = whole_text_tokenizer(path).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [own.ids for own in wanted]
+
+
 def test_a_memo_that_forgets_gives_the_same_ids():
     memo = vocabularies.WordMemo(lambda words: [list(word.encode()) for word in words], capacity=4)
     for text in ("a bb c dd e", " e\tf  a ", "", "dd g a"):
