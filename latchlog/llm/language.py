@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latchlog.llm.arrays import as_lists, bounds_of, from_binaries, ranges, row_of, row_sums
+from latchlog.llm.arrays import (
+    as_lists,
+    bounds_of,
+    from_binaries,
+    ranges,
+    row_of,
+    row_sums,
+    run_bounds,
+)
 from latchlog.llm.gru import ByteGru
 from latchlog.llm.tasks import annotate, text_column
 
@@ -34,27 +42,59 @@ class LanguageModel:
         """(texts, languages): each language's probability, averaged over all bytes of a text."""
         if not self.languages:
             return np.zeros((len(texts), 0))
+        pooled = np.zeros((len(texts), len(self.languages)))
+        for text, chances, is_text in self._read(texts):
+            np.add.at(pooled, text, (chances * is_text[:, None]).sum(axis=0).T.astype(float))
+        return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+
+    def _read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some windows at a time, in order: their texts, probabilities and filled positions."""
         data, bounds = from_binaries(pc.ascii_lower(texts))
         counts = -(-np.diff(bounds) // self.window)
         text = row_of(bounds_of(counts))
         starts, ends = bounds[text] + ranges(0, counts) * self.window, bounds[text + 1]
-        sums = np.empty((len(self.languages), len(starts)))
         for first in range(0, len(starts), _LANES):
             lanes = slice(first, first + _LANES)
             windows, is_text = _windows(data, starts[lanes], ends[lanes], self.window)
-            sums[:, lanes] = (self.network.probabilities(windows) * is_text[:, None]).sum(axis=0)
-        pooled = np.stack([row_sums(own, bounds_of(counts), np.float64) for own in sums], axis=1)
-        return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+            yield text[lanes], self.network.probabilities(windows), is_text
 
     def classify(self, texts: pa.Array) -> list:
         """The columns ``lang_pred``, ``score`` and ``shares``."""
         shares = self.shares(texts)
-        shares *= pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)[:, None]
+        shares *= _has_letter(texts)[:, None]
         choices = np.column_stack([np.zeros(len(texts)), shares])
         names = pa.array([UNDETERMINED, *self.languages]).take(choices.argmax(axis=1))
         bounds = np.arange(len(texts) + 1) * len(self.languages)
         return [names, choices.max(axis=1), as_lists(shares.ravel(), bounds)]
 
+    def passages(self, texts: pa.Array, least_chars: int) -> list[list[tuple[int, int, str]]]:
+        """Each text's (start, end, language), from the likeliest label of every character."""
+        has_letter = _has_letter(texts)
+        if not self.languages or not has_letter.any():
+            return [[] for _ in has_letter]
+        read = self._read(texts)
+        labels = np.concatenate([chances.argmax(axis=1).T[filled.T] for _, chances, filled in read])
+        data, bounds = from_binaries(texts)
+        begins_char = data & 0xC0 != 0x80
+        by_text = np.split(labels[begins_char], row_sums(begins_char, bounds).cumsum()[:-1])
+        return [
+            self._long_runs(own, least_chars) if wanted else []
+            for own, wanted in zip(by_text, has_letter, strict=True)
+        ]
+
+    def _long_runs(self, labels: np.ndarray, least: int) -> list[tuple[int, int, str]]:
+        bounds = run_bounds(labels)
+        starts = bounds[:-1][np.diff(bounds) >= least]
+        if not len(starts):
+            return [(0, len(labels), self.languages[np.bincount(labels).argmax()])]
+        starts = starts[run_bounds(labels[starts])[:-1]]
+        cuts, names = starts[1:].tolist(), (self.languages[label] for label in labels[starts])
+        return list(zip([0, *cuts], [*cuts, len(labels)], names, strict=True))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+
 
 def _windows(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
@@ -133,6 +173,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double, shares array<double>", model.classify)
 
 
+def find_language_passages(
+    docs: DataFrame, model: LanguageModel, least_chars: int = 100
+) -> DataFrame:
+    """Add ``passages`` (start, end, lang), which divide each text where its language changes.
+
+    Positions count code points, and the passages cover the text without a gap. Only a run of
+    ``least_chars`` equal labels begins a passage, so a name or a loan word doesn't; a text with
+    no such run is one passage of its commonest label, the first by code point on a tie. Texts
+    that ``identify_languages`` leaves undetermined have no passages. Rows are treated one by
+    one, and a column named ``passages`` is replaced.
+    """
+    fields = "passages array<struct<start: long, end: long, lang: string>>"
+    return annotate(docs, fields, lambda texts: [model.passages(texts, least_chars)])
+
+
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,

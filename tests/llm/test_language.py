@@ -65,6 +65,25 @@ def test_odd_rows_are_undetermined_only_without_a_letter(spark, model):
         assert row.row == "clutter" and (has_letter or row.lang_pred == "und")
 
 
+def test_passages_end_where_the_language_changes(model):
+    rng, langs = random.Random(4), ["south", "east", "north", "east"]
+    parts = [corpus.prose(rng, 200, lang) + " " for lang in langs]
+    _, found = model.passages(pa.array(["ко", "".join(parts)]), least_chars=100)
+    assert [lang for *_, lang in found] == langs
+    changes = np.cumsum(list(map(len, parts)))
+    assert [end for _, end, _ in found] == pytest.approx(changes, abs=2 * model.window)
+
+
+def test_passages_cover_every_text_that_has_a_letter(spark, model):
+    docs = corpus.with_clutter(corpus.frame(spark, corpus.odd_documents()), "passages")
+    rows = records_of(language.find_language_passages(docs, model))
+    assert len(rows) == len(corpus.odd_documents())
+    for row in rows:
+        covered = "".join(row.text[own["start"] : own["end"]] for own in row.passages)
+        assert covered == (row.text if any(map(str.isalpha, row.text or "")) else "")
+    assert language.find_language_passages(docs.limit(0), model).collect() == []
+
+
 def test_the_filter_keeps_only_wanted_languages(spark, model):
     rows = examples("filter", 60) + corpus.numbered(["123", None], 100)
     kept = language.keep_identified(corpus.frame(spark, rows), model, languages=["east"])
