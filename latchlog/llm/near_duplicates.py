@@ -35,7 +35,8 @@ class Likeness:
     """Two texts are linked if their weighted shingles are at least ``threshold`` alike.
 
     With these bands a pair at 0.8 is missed once in 20,000 times and one at 0.85 once in two
-    million. No pair below the threshold is linked. A task compares blocks of ``block_bytes``.
+    million. No pair below the threshold is linked. A block's work can grow with its texts times
+    its bytes, so a task compares blocks of up to about ``block_texts`` and ``block_bytes``.
     """
 
     threshold: float = 0.8
@@ -43,6 +44,7 @@ class Likeness:
     bands: int = 25
     band_width: int = 5
     block_bytes: int = 4 << 20
+    block_texts: int = 256
 
     def buckets(self, texts: pa.Array) -> list:
         sets = darts.shingle_sets(texts, self.shingle_words)
@@ -133,7 +135,8 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _dealt(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Add into how many ``blocks`` the nodes under each hub must be dealt."""
-    blocks = named(blocks=f"ceil(sum(size) / {likeness.block_bytes})")
+    loads = f"sum(size) / {likeness.block_bytes}, count(*) / {likeness.block_texts}"
+    blocks = named(blocks=f"ceil(greatest({loads}))")
     return lookup(members.drop("blocks"), members.groupBy("hub").agg(*blocks), ["hub"], "inner")
 
 

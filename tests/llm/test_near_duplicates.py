@@ -57,10 +57,12 @@ def test_signatures_agree_as_often_as_the_weights_overlap(elements):
     assert (darts.signatures(sets.take(np.array([1])), 4000) == second).all()
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 6000])
-def test_no_link_is_lost_or_invented_however_families_are_dealt(spark, rows, block_bytes):
+@pytest.mark.parametrize(
+    "bounds", [{"block_bytes": 1 << 20}, {"block_bytes": 6000}, {"block_texts": 7}], ids=str
+)
+def test_no_link_is_lost_or_invented_however_families_are_dealt(spark, rows, bounds):
     docs = corpus.with_clutter(corpus.frame(spark, rows), "class_id", "buckets")
-    likeness = near_duplicates.Likeness(block_bytes=block_bytes)
+    likeness = near_duplicates.Likeness(**bounds)
     classes = near_duplicates.near_duplicate_classes(docs, likeness)
     assert_rows(classes, classes_by_brute_force(rows))
 
