@@ -3,8 +3,8 @@
 A window's anchor is the smallest hash of the 32-byte strings in it. Equal windows have equal
 anchors, and neighbouring windows mostly share theirs, so there are far fewer anchors than bytes.
 A window whose anchor is in no other document can't be a repeat. Any other goes to its anchor's
-home: the place where the corpus first has that anchor. Copied text thus travels in long passages,
-and all passages of one home resemble each other.
+home: the first section of a text, in the first block of texts, that has that anchor. Copied text
+thus travels in long passages, and all passages of one home resemble each other.
 """
 
 import numpy as np
@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame
 
 from latchlog.llm import arrays
 from latchlog.llm.arrays import as_binaries, bounds_of, from_binaries, ranges, row_of, run_bounds
-from latchlog.llm.tasks import as_table, in_blocks, layout
+from latchlog.llm.tasks import as_table, in_blocks, layout, stored
 from latchlog.llm.words import eight_bytes_at
 
 LEAST_LENGTH = 8
 
 # Shorter anchors are fewer, but stock phrases then bring many passages together for nothing.
 _ANCHOR_BYTES = 32
-_SIGHTINGS = layout(
-    shard="int64", block="int64", anchors="binary", doc_ids="binary", sections="binary"
-)
+# Sightings take six bytes and answers eight. Compression can't be relied on to shorten wider
+# fields: the more shards there are, the less often one text's anchors lie side by side.
+_SIGHTINGS = layout(shard="int64", block="int64", anchors="binary", sections="binary")
 _HOMES = layout(shard="int64", block="int64", anchors="binary", homes="binary")
-_PASSAGES = layout(doc_id="int64", text_hash="int64", start="int64", home="int64", passage="binary")
+_PASSAGES = layout(doc_id="int64", text_hash="int64", start="int64", home="int32", passage="binary")
 _SECTION_BYTES = 8192
 _CACHE_BYTES = 1 << 15
 # Passages also end where their content says so, which makes most of those of near copies equal.
@@ -40,7 +40,7 @@ def shared_passages(docs: DataFrame, length: int, blocks: int) -> DataFrame:
     """
     texts = in_blocks(docs, blocks)
     sightings = texts.applyInArrow(lambda block: _sightings(block, length, blocks), _SIGHTINGS)
-    homes = sightings.groupBy("shard").applyInArrow(_homes, _HOMES)
+    homes = stored(sightings.groupBy("shard").applyInArrow(_homes, _HOMES))
     return texts.cogroup(homes.groupBy("block")).applyInArrow(
         lambda block, answers: _passages(block, answers, length, blocks), _PASSAGES
     )
@@ -102,7 +102,10 @@ def _least_hashes(parts: np.ndarray, length: int, anchor_bytes: int) -> np.ndarr
 
 
 def _sightings(block: pa.Table, length: int, shards: int) -> pa.Table:
-    """The first and the last of a block's documents that have each anchor, by shard."""
+    """The first and the last of a block's documents that have each anchor, by shard.
+
+    Sections are numbered through the block. Should the numbers wrap around, some share a home.
+    """
     block = block.sort_by("doc_id")
     data, bounds = from_binaries(block["text"])
     starts, anchors = _anchor_runs(data, bounds, length, shards)
@@ -116,28 +119,27 @@ def _sightings(block: pa.Table, length: int, shards: int) -> pa.Table:
     told = np.sort(anchors[told] >> 32 << 32 | told).astype(np.uint32)
 
     anchors, text = anchors[told], text[told]
-    sections = ((starts[told] - bounds[text]) // _SECTION_BYTES).astype(np.uint16)
+    first_sections = bounds_of(np.diff(bounds) // _SECTION_BYTES + 1)
+    sections = first_sections[text] + (starts[told] - bounds[text]) // _SECTION_BYTES
     by_shard = run_bounds(anchors >> 32)
     shard = anchors[by_shard[:-1]] >> 32
-    fields = anchors.astype(np.uint32), block["doc_id"].to_numpy()[text], sections
+    fields = anchors.astype(np.uint32), sections.astype(np.uint16)
     columns = [shard, pa.repeat(block["block"][0], len(shard))]
     columns += (as_binaries(field, by_shard) for field in fields)
     return as_table(columns, _SIGHTINGS)
 
 
 def _homes(sightings: pa.Table) -> pa.Table:
-    """Tell each block the homes of those of its anchors that several documents have."""
+    """Tell each block the homes of those of its anchors that were sighted more than once."""
     anchors, bounds = from_binaries(sightings["anchors"], np.uint32)
     order = np.sort(anchors.astype(np.int64) << 32 | np.arange(len(anchors))).astype(np.uint32)
-    doc_ids = from_binaries(sightings["doc_ids"], np.int64)[0][order]
-    sections = from_binaries(sightings["sections"], np.uint16)[0][order]
+    sections = from_binaries(sightings["sections"], np.uint16)[0]
+    places = sightings["block"].to_numpy()[row_of(bounds)] << 16 | sections
     equal = run_bounds(anchors[order])
-    anchor, firsts = row_of(equal), equal[:-1]
-    owner = np.minimum.reduceat(doc_ids, firsts)
-    section = np.maximum.reduceat(sections * (doc_ids == owner[anchor]), firsts)
-    is_shared = np.maximum.reduceat(doc_ids, firsts) > owner
-    homes = np.empty(len(anchors), np.uint64)
-    homes[order] = ((arrays.combine(owner.view(np.uint64), section) | 1) * is_shared)[anchor]
+    first_place = np.minimum.reduceat(places[order], equal[:-1])
+    home = arrays.mix(first_place.view(np.uint64)).astype(np.uint32) | 1
+    homes = np.empty(len(anchors), np.uint32)
+    homes[order] = (home * (np.diff(equal) > 1))[row_of(equal)]
 
     shared = np.flatnonzero(homes)
     by_block = np.searchsorted(shared, bounds)
@@ -151,7 +153,7 @@ def _passages(block: pa.Table, answers: pa.Table, length: int, shards: int) -> p
     order = np.argsort(shared)
     data, bounds = from_binaries(block["text"])
     starts, anchors = _anchor_runs(data, bounds, length, shards)
-    homes = from_binaries(answers["homes"], np.int64)[0]
+    homes = from_binaries(answers["homes"], np.int32)[0]
     homes = arrays.look_up(shared[order], homes[order], anchors)
 
     cuts = run_bounds(homes, np.cumsum(anchors % _ANCHORS_PER_PASSAGE == 0))[:-1]

@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from latchlog.llm import repeats, run_index
+from latchlog.llm import anchors, repeats, run_index
 from latchlog.llm.arrays import from_binaries
 from tests.llm import corpus
-from tests.support import assert_rows, grouped
+from tests.support import assert_rows, grouped, rows_of
 
 strings = st.text("ab\0", min_size=1, max_size=25).map(str.encode)
 
@@ -72,3 +72,33 @@ def test_exactly_the_repeated_bytes_go(spark, length, index_bytes):
     docs = corpus.with_clutter(corpus.frame(spark, rows), "kept", "text_hash")
     cut = repeats.remove_repeats(docs, length, index_bytes)
     assert_rows(cut.select("doc_id", "removed", "kept"), cut_by_brute_force(rows, length))
+
+
+def test_an_anchor_costs_few_bytes_without_any_compression():
+    rng = random.Random(12)
+    texts = [corpus.prose(rng, 300) for _ in range(20)] * 2
+    ids = [rng.getrandbits(63) for _ in texts]
+    block = pa.table(dict(block=[0] * len(texts), doc_id=ids, text=texts))
+    sightings = anchors._sightings(block, length=50, shards=1)
+    for packed, most_bytes in ((sightings, 6), (anchors._homes(sightings), 8)):
+        count = len(from_binaries(packed["anchors"], np.uint32)[0])
+        fields = packed.drop_columns(["shard", "block"]).columns
+        assert 0 < sum(len(from_binaries(field)[0]) for field in fields) <= most_bytes * count
+
+
+def test_a_stock_phrase_is_judged_in_passes_and_comes_back_in_stretches(spark, monkeypatch):
+    rng = random.Random(13)
+    phrase = corpus.prose(rng, 30, "east")
+    tails = (phrase[rng.randrange(60) : -rng.randrange(1, 60)] for _ in range(60))
+    rows = corpus.numbered(corpus.prose(rng, 9) + tail + corpus.prose(rng, 9) for tail in tails)
+    steps, store = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda step: steps.append(step.columns) or store(step))
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 200_000)
+    docs = corpus.frame(spark, rows)
+    spans = rows_of(repeats.repeated_spans(docs, index_bytes=1500))
+
+    cuts = ((doc_id, span) for doc_id, removed, _ in cut_by_brute_force(rows) for span in removed)
+    expected = {(doc_id, at) for doc_id, span in cuts for at in range(span["start"], span["end"])}
+    assert {(doc_id, at) for doc_id, _, start, end in spans for at in range(start, end)} == expected
+    assert len(spans) < 10 * len(rows)
+    assert steps.count(["digest", "starts"]) > 1
