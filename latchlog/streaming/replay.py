@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latchlog.functions.sql import columns
-from latchlog.session import task_count
 from latchlog.sinks.files import OrderedSink
 from latchlog.sources.folders import BATCH_BYTES_PER_TASK, stream_files
 from latchlog.sources.tables import SCHEMAS, read_table, table_path
@@ -18,6 +17,9 @@ from latchlog.storage.loads import Load
 from latchlog.storage.workspace import scratch
 from latchlog.streaming.runner import Progress
 
+# While cores are idle, a batch is divided into ranges this many times smaller than the limit.
+_EARLY_SPREAD = 8
+
 
 def recorded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables as a stream, for jobs that take its rows in any order."""
@@ -29,14 +31,25 @@ def recorded_in_order(
 ) -> DataFrame:
     """A table as a stream of at least so many batches that follow seq_no, as a live feed's do.
 
-    A recording's files may be divided in any way, so they are first rewritten by ranges.
+    A recording's files may be divided in any way, so they are first rewritten by ranges. These
+    are sized by their decoded rows, which is what a task shuffles and caches. A batch takes at
+    most one range per core, so a longer recording makes more batches rather than larger tasks.
     """
-    size = Folder(spark, table_path(data_dir, table)).size("")
-    files = max(math.ceil(size / BATCH_BYTES_PER_TASK), batches)
+    rows = read_table(spark, data_dir, table)
+    size, cores = _decoded_bytes(rows), spark.sparkContext.defaultParallelism
+    batches = max(math.ceil(size / (cores * BATCH_BYTES_PER_TASK)), batches)
+    files_per_batch = min(size // (batches * (BATCH_BYTES_PER_TASK // _EARLY_SPREAD)) + 1, cores)
     location = scratch(spark, "replay").path(table)
-    in_order = OrderedSink(spark, location, SCHEMAS[table], files)
-    in_order.write(read_table(spark, data_dir, table), Load("replay"))
-    return stream_files(spark, location, SCHEMAS[table], min(files // batches, task_count(spark)))
+    in_order = OrderedSink(spark, location, SCHEMAS[table], batches * files_per_batch)
+    in_order.write(rows, Load("replay"))
+    return stream_files(spark, location, SCHEMAS[table], files_per_batch)
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    """About the size of the rows in memory, which can be many times that of their files."""
+    varying = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    sizes = [f"{8 * len(rows.columns)}L", *map("zeroifnull(octet_length({}))".format, varying)]
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def recorded_in_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
