@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from latchlog.streaming import forwarding, replay, runner
+from latchlog.streaming import failure_streaks, forwarding, replay, runner
 from tests.support import Tables, assert_rows, rows_of, stream_rows
 
 TASK_BYTES = 50_000
@@ -36,3 +36,21 @@ def test_no_task_caches_more_than_its_share_of_the_payloads(spark, tmp_path, mon
     passed = forwarding.stream_drop_resends(spark, tables.dir)
     assert_rows(passed.select("seq_no", "record_id"), [(n, str(n)) for n in range(250)])
     assert 0 < max(sizes) <= TASK_BYTES
+
+
+def test_a_streak_runs_on_through_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
+    statuses = ["FAILED"] * 299 + ["SUCCESS"]
+    attempts = (dict(user_id="ann", auth_status=s, ip_address="192.0.2.1") for s in statuses)
+    tables = Tables.write(tmp_path, auth_stream=padded(attempts))
+    sizes, stream_files = [], replay.stream_files
+
+    def watched(spark, location, *settings):
+        ranges = spark.read.parquet(location)
+        placed = ranges.selectExpr("input_file_name() file", "octet_length(payload) size")
+        sizes.extend(size for _, size in rows_of(placed.groupBy("file").sum("size")))
+        return stream_files(spark, location, *settings)
+
+    monkeypatch.setattr(replay, "stream_files", watched)
+    alerts = failure_streaks.stream_success_after_failures(spark, tables.dir)
+    assert_rows(alerts, [(299, "ann", 299, 0, True)])
+    assert 0 < max(sizes) <= TASK_BYTES
