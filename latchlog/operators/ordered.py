@@ -115,6 +115,14 @@ def _folds(
     }
 
 
+def cuts_up_to(place: str, cuts: str, count: int) -> str:
+    """SQL for how many of a sorted array's ``count`` cuts lie at or before a place."""
+    steps = (1 << bit for bit in reversed(range(count.bit_length())))
+    passed = f"get({cuts}, found + step - 1) <= {place}"
+    advance = f"(found, step) -> if({passed}, found + step, found)"
+    return f"aggregate(array({literals(steps)}), 0, {advance})"
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """SQL for a row's place, the sorted places of the cuts, and whether a row's key is cut."""
@@ -126,10 +134,7 @@ class _Cuts:
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_place`` and ``_slice``: for a hot key, the number of cuts up to that place."""
-        steps = (1 << bit for bit in reversed(range(self.count.bit_length())))
-        passed = f"get({self.places}, found + step - 1) <= _place"
-        advance = f"(found, step) -> if({passed}, found + step, found)"
-        binary_search = f"aggregate(array({literals(steps)}), 0, {advance})"
+        binary_search = cuts_up_to("_place", self.places, self.count)
         placed = rows.select("*", *named(_place=f"if({self.is_hot}, {self.place}, NULL)"))
         return placed.select("*", *named(_slice=f"if(_place IS NULL, 0, {binary_search})"))
 

@@ -8,7 +8,7 @@ read, which Spark's own file sink doesn't give, as it also can't name files or b
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchlog.functions.sql import named
+from latchlog.functions.sql import literals, named
+from latchlog.operators.ordered import cuts_up_to
 from latchlog.session import task_count
 from latchlog.storage.folder import Folder
 from latchlog.storage.frames import no_rows, write_parquet
@@ -100,6 +101,7 @@ class OrderedSink(TableSink):
     """A table that a file stream reads in the order of ``seq_no``, whatever its batch size.
 
     Each load becomes up to ``files`` consecutive ranges, which are dated and published in turn.
+    They hold about as many rows each, unless ``cuts`` gives the ``seq_no`` where each next begins.
     """
 
     def __init__(
@@ -109,14 +111,22 @@ class OrderedSink(TableSink):
         schema: str,
         files: int,
         partition_by: str | None = None,
+        cuts: Sequence[int] = (),
     ):
         super().__init__(spark, location, schema, partition_by)
         self.files = files
+        self.cuts = sorted(cuts)
 
     def _stage(self, rows: DataFrame, staging: Workspace, stem: str) -> dict[str, str]:
-        moves = super()._stage(rows.repartitionByRange(self.files, "seq_no"), staging, stem)
+        moves = super()._stage(self._in_ranges(rows), staging, stem)
         return {name: moves[name] for name in _in_writing_order(moves)}
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.cuts:
+            return rows.repartitionByRange(self.files, "seq_no")
+        number = cuts_up_to("seq_no", f"array({literals(self.cuts)})", len(self.cuts))
+        return rows.repartitionById(len(self.cuts) + 1, F.expr(number))
+
     def _publish(self, moves: dict[str, str]) -> None:
         for name, to in moves.items():
             time.sleep(0.001)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,7 @@ from latchlog.streaming.runner import Progress
 
 # While cores are idle, a batch is divided into ranges this many times smaller than the limit.
 _EARLY_SPREAD = 8
+_SAMPLES_PER_RANGE = 256
 
 
 def recorded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,20 +38,40 @@ def recorded_in_order(
     most one range per core, so a longer recording makes more batches rather than larger tasks.
     """
     rows = read_table(spark, data_dir, table)
-    size, cores = _decoded_bytes(rows), spark.sparkContext.defaultParallelism
+    sized = rows.selectExpr("seq_no", f"{_decoded_bytes(rows)} AS bytes")
+    size = sized.selectExpr("sum(bytes)").first()[0] or 0
+    cores = spark.sparkContext.defaultParallelism
     batches = max(math.ceil(size / (cores * BATCH_BYTES_PER_TASK)), batches)
     files_per_batch = min(size // (batches * (BATCH_BYTES_PER_TASK // _EARLY_SPREAD)) + 1, cores)
     location = scratch(spark, "replay").path(table)
-    in_order = OrderedSink(spark, location, SCHEMAS[table], batches * files_per_batch)
+    cuts = _even_cuts(sized, size, batches * files_per_batch)
+    in_order = OrderedSink(spark, location, SCHEMAS[table], len(cuts) + 1, cuts=cuts)
     in_order.write(rows, Load("replay"))
     return stream_files(spark, location, SCHEMAS[table], files_per_batch)
 
 
-def _decoded_bytes(rows: DataFrame) -> int:
-    """About the size of the rows in memory, which can be many times that of their files."""
+def _decoded_bytes(rows: DataFrame) -> str:
+    """SQL for about the size of a row in memory, which can be many times that in its file."""
     varying = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
     sizes = [f"{8 * len(rows.columns)}L", *map("zeroifnull(octet_length({}))".format, varying)]
-    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return " + ".join(sizes)
+
+
+def _even_cuts(sized: DataFrame, size: int, ranges: int) -> list[int]:
+    """Where to cut rows of ``size`` bytes in all into ranges of about as many bytes each.
+
+    Rows are sampled in proportion to their ``bytes``, so a stretch of long ones is cut more often.
+    """
+    step = size // (ranges * _SAMPLES_PER_RANGE) + 1
+    drawn = sized.where(f"seq_no IS NOT NULL AND pmod(xxhash64(seq_no), {step}) < bytes")
+    sample = drawn.toArrow().sort_by("seq_no")
+    weights = np.maximum(sample["bytes"].to_numpy(), step)
+    ranges = min(ranges, len(sample))
+    numbers = np.arange(1, ranges)
+    firsts = np.searchsorted(weights.cumsum() - weights / 2, numbers / ranges * weights.sum())
+    # A row that outweighs several ranges must leave none of them empty.
+    firsts = np.maximum.accumulate(np.clip(firsts - numbers, 0, len(sample) - ranges)) + numbers
+    return np.unique(sample["seq_no"].to_numpy()[firsts]).tolist()
 
 
 def recorded_in_batches(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:

@@ -54,3 +54,42 @@ def test_a_streak_runs_on_through_ranges_of_bounded_size(spark, tmp_path, monkey
     alerts = failure_streaks.stream_success_after_failures(spark, tables.dir)
     assert_rows(alerts, [(299, "ann", 299, 0, True)])
     assert 0 < max(sizes) <= TASK_BYTES
+
+
+@pytest.fixture
+def range_sizes(monkeypatch):
+    """Collects the payload bytes of each file that is replayed."""
+    sizes, stream_files = [], replay.stream_files
+
+    def watched(spark, location, *settings):
+        ranges = spark.read.parquet(location)
+        placed = ranges.selectExpr("input_file_name() file", "octet_length(payload) size")
+        sizes.extend(size for _, size in rows_of(placed.groupBy("file").sum("size")))
+        return stream_files(spark, location, *settings)
+
+    monkeypatch.setattr(replay, "stream_files", watched)
+    return sizes
+
+
+def one_streak(lengths):
+    """Failures and a final success, made up for the tests, with messages of the given lengths."""
+    statuses = ["FAILED"] * (len(lengths) - 1) + ["SUCCESS"]
+    return stream_rows(
+        json.dumps(dict(user_id="ann", auth_status=status, ip_address="192.0.2.1", message="x" * n))
+        for status, n in zip(statuses, lengths, strict=True)
+    )
+
+
+def test_a_stretch_of_long_payloads_is_divided_among_ranges(spark, tmp_path, range_sizes):
+    tables = Tables.write(tmp_path, auth_stream=one_streak([0] * 500 + [5000] * 40 + [0] * 500))
+    alerts = failure_streaks.stream_success_after_failures(spark, tables.dir)
+    assert_rows(alerts, [(1039, "ann", 1039, 0, True)])
+    assert 0 < max(range_sizes) <= TASK_BYTES
+
+
+@pytest.mark.parametrize("place", [0, 2, 4])
+def test_one_outsized_payload_leaves_the_number_of_batches(spark, tmp_path, range_sizes, place):
+    lengths = [20_000 * (n == place) for n in range(5)]
+    tables = Tables.write(tmp_path, auth_stream=one_streak(lengths))
+    replay.recorded_in_order(spark, tables.dir, "auth_stream", batches=4)
+    assert len(range_sizes) == 4
