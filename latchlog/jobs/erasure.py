archive_account_erasure: search and count an archive in one pass

Symptom: Erasing accounts read each archive four times and parsed every line several times before changing a file.
Evidence: On 300,000 stream records, the search and the count of lines per day each scanned, hashed and parsed all 295,965 archived lines; every absent key cost the search another parse.
Fix: One scan and one parse now find the lines to erase and count all lines, also for identifiers that aren't numbers. The whole archive is still read back afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1232 -> 891 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 15.58 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3814 -> 2876 s, shuffle 16.76 -> 12.37 GB, spill 0.22 -> 0.00 GB, read 132.93 -> 91.89 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1036 -> 870 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 15.58 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from latchlog.functions.sql import columns, literal, named
+from latchlog.functions.sql import columns, each, literal, named
 from latchlog.functions.text import matches
 from latchlog.operators.customers import current_profiles
 from latchlog.operators.fields import Field, Key
@@ -45,32 +45,46 @@ def erased_identifiers(messages: DataFrame, customers: DataFrame) -> DataFrame:
 def _searched_texts() -> Field:
     """The searched keys' strings and whole numbers."""
     keys = tuple(map(Key, SEARCHED_KEYS))
-    texts = (f"if({matches(key.text, '-?[0-9]+')}, {key.text}, {key.string().sql})" for key in keys)
+    # Nulls are settled first, because asking an absent key for its type parses the line again.
+    texts = (
+        f"if({key.text} IS NULL OR {matches(key.text, '-?[0-9]+')}, {key.text}, {key.string().sql})"
+        for key in keys
+    )
     return Field(f"array({', '.join(texts)})", keys)
 
 
+def _holds_identifier(text: str) -> str:
+    escaped = rf"regexp_replace(identifier, r'\p{{Punct}}', {literal(r'\\$0')})"
+    return f"contains({text}, identifier) AND {text} RLIKE '(?<![0-9])' || {escaped} || '(?![0-9])'"
+
+
 def _lines_naming(lines: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """(file, digest) of the lines that hold an identifier with no digit next to it.
+    """Find the lines whose ``texts`` hold an identifier with no digit next to it, and count all.
 
     The identifier's first run of digits is then a whole run in the text, so a join on runs finds
-    it. Only for an identifier with other characters must the text itself come along.
-    """
-    read = read_objects(lines.withColumnRenamed("value", "payload"), texts=_searched_texts())
-    texts = read.selectExpr(*_LINE, "explode(texts) AS text")
-    runs = "array_distinct(regexp_extract_all(text, '[0-9]+', 0))"
-    wanted = identifiers.selectExpr("identifier", "regexp_extract(identifier, '[0-9]+', 0) AS run")
-    numbers, others = wanted.where("identifier = run"), wanted.where("identifier != run")
-    bare_runs = texts.selectExpr(*_LINE, f"explode({runs}) AS run")
-    found = lookup(bare_runs, numbers, ["run"], "left_semi")
-    if others.isEmpty():
-        return found.select(_LINE).distinct()
+    it. Only for an identifier with other characters must the texts themselves come along.
 
-    escaped = rf"regexp_replace(identifier, r'\p{{Punct}}', {literal(r'\\$0')})"
-    offered = texts.selectExpr("*", f"explode(array_append({runs}, '')) AS run")
-    exact = lookup(offered, others, ["run"], "inner").where(
-        f"contains(text, identifier) AND text RLIKE '(?<![0-9])' || {escaped} || '(?![0-9])'"
+    Each line found gives a row with its ``archive_day``, ``file`` and ``digest``. A further row
+    per day and file has no digest, and the ``count`` of all their lines.
+    """
+    wanted = (
+        identifiers.where("identifier != ''")
+        .selectExpr("identifier", "regexp_extract(identifier, '[0-9]+', 0) AS run")
+        .withColumns(columns(is_number="identifier = run"))
     )
-    return found.select(_LINE).union(exact.select(_LINE)).distinct()
+    runs = "array_distinct(regexp_extract_all(concat_ws(' ', texts), '[0-9]+', 0))"
+    proofs = ["is_number"]
+    if not wanted.where("NOT is_number").isEmpty():
+        runs = f"array_append({runs}, '')"
+        proofs += [_holds_identifier(f"texts[{n}]") for n in range(len(SEARCHED_KEYS))]
+
+    # Each line is counted by one extra run, which matches nothing and differs to avoid a hot key.
+    numbered = lines.withColumns(columns(place="monotonically_increasing_id()"))
+    offered = numbered.selectExpr("*", f"explode(array_append({runs}, '#' || place)) AS run")
+    is_extra = "startswith(run, '#')"
+    kept = lookup(offered, wanted, ["run"]).where(" OR ".join([is_extra, *proofs]))
+    line_found = named(**each(f"if({is_extra}, NULL, {{}})", ["digest", "place"]))
+    return kept.groupBy("archive_day", "file", *line_found).count().drop("place")
 
 
 def _digested(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
@@ -96,27 +110,28 @@ def erase(
     for unfinished in folder.find(f"{_WORK}-*"):
         _swap_in(folder, unfinished, discard)
 
-    def lines_now() -> DataFrame:
+    def lines_now(**fields: Field) -> DataFrame:
         lines = _digested(spark, [archive], archive).withColumnRenamed("value", "payload")
-        timed = read_objects(lines, time=Key(time_key).as_text())
-        return timed.select(*_LINE, *named(archive_day="date(left(time, 10))"))
+        timed = read_objects(lines, time=Key(time_key).as_text(), **fields)
+        return timed.select(*_LINE, *fields, *named(archive_day="date(left(time, 10))"))
 
     def per_day(lines: DataFrame, **counts: str) -> DataFrame:
         return materialize(lines.groupBy("archive_day").agg(*named(**counts)))
 
-    doomed = materialize(_lines_naming(_digested(spark, [archive], archive), identifiers))
-    marked = lookup(lines_now(), doomed.selectExpr("*", "true AS goes"), _LINE)
-    before = per_day(marked, lines_before="count(*)", lines_erased="count(goes)")
-    if not doomed.isEmpty():
-        _swap_in(folder, _write_replacements(folder, doomed), discard)
+    found = materialize(_lines_naming(lines_now(texts=_searched_texts()), identifiers))
+    all_lines = "sum(count) FILTER (WHERE digest IS NULL)"
+    before = per_day(found, lines_before=all_lines, lines_erased="count(digest)")
+    doomed = found.where("digest IS NOT NULL").select(_LINE)
+    # One row per affected file.
+    labels = doomed.selectExpr("file", "md5(file)").distinct().collect()
+    if labels:
+        _swap_in(folder, _write_replacements(folder, doomed.distinct(), labels), discard)
     after = per_day(lines_now(), lines_after="count(*)")
     return lookup(before, after, ["archive_day"]).fillna(0, ["lines_after"])
 
 
-def _write_replacements(folder: Folder, doomed: DataFrame) -> str:
+def _write_replacements(folder: Folder, doomed: DataFrame, labels: list[Row]) -> str:
     """Write what stays of the affected files, and a plan of which replaces which."""
-    # One row per affected file.
-    labels = doomed.selectExpr("file", "md5(file)").distinct().collect()
     paths = {Folder(folder.spark, unquote(file)).uri: label for file, label in labels}
     lines = _digested(folder.spark, list(paths), folder.uri)
     lines = lines.withColumns(columns(place="monotonically_increasing_id()", old="md5(file)"))

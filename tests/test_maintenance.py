@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from latchlog.jobs import cleaning, daily_archive, erasure, history
 from latchlog.jobs.compaction import CompactedArchive
@@ -247,3 +248,42 @@ def test_an_erasure_that_was_stopped_is_finished_and_spares_all_other_lines(spar
     assert_rows(erasure.erase(work.uri, names, work.discard), [(dt.date(2026, 1, 1), 18, 0, 18)])
     assert lines_in(work.uri) == kept * 3 and not work.has("_*")
     assert state_of(work.uri).items() > untouched.items()
+
+
+def test_an_erasure_reads_all_lines_twice_and_only_affected_files_once_more(spark, monkeypatch):
+    work, read_lines = scratch(spark, "archive"), erasure.read_lines
+    put(work.uri, "affected.json", ['{"user_id":"7"}', '{"user_id":"u-8"}', '{"user_id":"9"}'])
+    put(work.uri, "spared.json", ['{"user_id":"9"}'] * 10)
+    lines_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda line: lines_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_tally(*arguments, **options):
+        return read_lines(*arguments, **options).where(tally("value"))
+
+    monkeypatch.setattr(erasure, "read_lines", read_and_tally)
+    names = few_rows(spark, [("7",), ("u-8",)], "identifier string")
+    assert_rows(erasure.erase(work.uri, names, work.discard), [(None, 13, 2, 11)])
+    assert lines_read.value == 13 + 3 + 11
+
+
+@pytest.mark.parametrize("worded", [[], ["u-7", "v-7", "x y"]])
+def test_an_erasure_counts_each_line_once_however_often_it_is_named(spark, spread_out, worded):
+    work = scratch(spark, "archive")
+    gone = [{"user_id": "7", "account_number": 4242, "message": "u-7 v-7 4242"}] * 3
+    kept = [{"user_id": "42", "account_number": "42"}, {"message": "x", "rawPayload": "y"}]
+    kept += [{"user_id": None, "message": ""}, {}, {}]
+    stamp = {"processingTimestamp": "2026-01-01T00:00:00Z"}
+    gone, kept = ([json.dumps(fields | stamp) for fields in own] for own in (gone, kept))
+    undated = ["", "7", '{"user_id":"7"']
+    put(work.uri, "a.json", [*gone, *kept, '{"user_id":"7"}', *undated])
+    put(work.uri, "b.json", [gone[0], gone[0].replace("01-01", "01-02")])
+    names = [(name,) for name in ["7", "7", "4242", "", None, *worded]]
+    report = erasure.erase(work.uri, few_rows(spark, names, "identifier string"), work.discard)
+    days = [(dt.date(2026, 1, 1), 9, 4, 5), (dt.date(2026, 1, 2), 1, 1, 0), (None, 4, 1, 3)]
+    assert_rows(report, days)
+    assert lines_in(work.uri) == kept + undated
+
+    files = state_of(work.uri)
+    report = erasure.erase(work.uri, few_rows(spark, [], "identifier string"), work.discard)
+    assert_rows(report, [(dt.date(2026, 1, 1), 5, 0, 5), (None, 3, 0, 3)])
+    assert state_of(work.uri) == files
