archive_account_erasure: join only digit runs long enough to match

Symptom: Every run of digits in a line went into the join with the identifiers, even the parts of times and addresses, which are hot keys once that join is shuffled.
Evidence: On 300,000 stream records, 295,965 archived lines gave the join 8,668,143 rows.
Fix: Measure the shortest run among the identifiers being erased, and take no shorter run from a line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1232 -> 891 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 15.58 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3814 -> 2876 s, shuffle 16.76 -> 12.37 GB, spill 0.22 -> 0.00 GB, read 132.93 -> 91.89 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1036 -> 870 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 15.58 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -72,9 +72,12 @@ def _lines_naming(lines: DataFrame, identifiers: DataFrame) -> DataFrame:
         .selectExpr("identifier", "regexp_extract(identifier, '[0-9]+', 0) AS run")
         .withColumns(columns(is_number="identifier = run"))
     )
-    runs = "array_distinct(regexp_extract_all(concat_ws(' ', texts), '[0-9]+', 0))"
+    facts = named(shortest="coalesce(min(length(nullif(run, ''))), 1)", others="any(NOT is_number)")
+    shortest, has_others = wanted.agg(*facts).first()
+    # Shorter runs, such as the parts of times and addresses, can't match and would be hot keys.
+    runs = f"array_distinct(regexp_extract_all(concat_ws(' ', texts), '[0-9]{{{shortest},}}', 0))"
     proofs = ["is_number"]
-    if not wanted.where("NOT is_number").isEmpty():
+    if has_others:
         runs = f"array_append({runs}, '')"
         proofs += [_holds_identifier(f"texts[{n}]") for n in range(len(SEARCHED_KEYS))]
 

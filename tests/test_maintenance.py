@@ -287,3 +287,26 @@ def test_an_erasure_counts_each_line_once_however_often_it_is_named(spark, sprea
     report = erasure.erase(work.uri, few_rows(spark, [], "identifier string"), work.discard)
     assert_rows(report, [(dt.date(2026, 1, 1), 5, 0, 5), (None, 3, 0, 3)])
     assert state_of(work.uri) == files
+
+
+@pytest.mark.parametrize(
+    ("names", "runs", "staying"),
+    [
+        (["4242", "55555", "bob", "", None], {"4242", "14242"}, ["9:30 14242", "u-7"]),
+        (["4242", "u-7"], {"4242", "14242", "9", "30", "7"}, ["9:30 14242", "bob"]),
+    ],
+)
+def test_an_erasure_joins_only_runs_long_enough_to_match(spark, monkeypatch, names, runs, staying):
+    work, lookup, joined = scratch(spark, "archive"), erasure.lookup, set()
+    messages = ["9:30 4242", "9:30 14242", "u-7", "bob"]
+    put(work.uri, "a.json", [json.dumps({"message": message}) for message in messages])
+
+    def note_runs(rows, table, on, *how):
+        if on == ["run"]:
+            joined.update(run for (run,) in rows_of(rows.select("run")) if run.isdigit())
+        return lookup(rows, table, on, *how)
+
+    monkeypatch.setattr(erasure, "lookup", note_runs)
+    erasure.erase(work.uri, few_rows(spark, list(zip(names)), "identifier string"), work.discard)
+    assert [json.loads(line)["message"] for line in lines_in(work.uri)] == staying
+    assert joined == runs
