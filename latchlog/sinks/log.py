operations_log_job: count a batch while its log is written

Symptom: The risk and alert jobs each scanned every batch a third time, only to count its blank, dropped and wrapped records.
Evidence: On 300,000 stream records, these counts took 4 of 9 stages, 2 of 6 scans of the cached batches and both exchanges. The input tables were already read only once.
Fix: Observe the counts in the pass that writes the log entries. Only a batch whose entries were written before a restart is still counted in a pass of its own.
Effect: at 1 GB of input CPU 543 -> 587 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 4.86 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1869 -> 1630 s, shuffle 0.00 -> 0.00 GB, spill 0.31 -> 0.11 GB, read 46.35 -> 26.25 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 658 -> 544 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.86 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,11 +2,11 @@
 
 import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from latchlog.functions.sql import literals, named
 from latchlog.sinks.files import LineSink
@@ -52,6 +52,11 @@ def open_log(spark: SparkSession, target: str, typical_line_bytes: int = 256) ->
     return LineSink(spark, target, "log", ".log", typical_line_bytes=typical_line_bytes)
 
 
+def _fate_counts() -> list[Column]:
+    fates = {fate: f"count_if(fate = '{fate}')" for fate in ("blank", "dropped", "envelopes")}
+    return named(received="count(*)", **fates)
+
+
 class OperatingLog:
     """A job's log entries as JSON lines, and what became of each batch's records.
 
@@ -67,14 +72,28 @@ class OperatingLog:
         self._lines = open_log(spark, target, typical_line_bytes=2048)
         self._folder = None if target == CONSOLE else Folder(spark, target)
 
+    def log_batch(
+        self, feed: str, records: DataFrame, entries: Callable[[DataFrame], DataFrame], load: Load
+    ) -> None:
+        """Write the ``entries`` of a batch's records, and report their counts from the same pass.
+
+        Entries that were written before a restart need no pass, so there is nothing to observe.
+        """
+        seen = None
+        if not (self._folder and self._lines.finish(load)):
+            seen = Observation()
+            self.write(entries(records.observe(seen, *_fate_counts())), load)
+        self.report(feed, records, load, seen)
+
     def write(self, entries: DataFrame, load: Load) -> None:
         line = named(folder="lower(level)", value="to_json(struct(*))")
         self._lines.write(entries.where(f"level IN ({literals(self._levels)})").select(*line), load)
 
-    def report(self, feed: str, records: DataFrame, load: Load) -> None:
+    def report(
+        self, feed: str, records: DataFrame, load: Load, seen: Observation | None = None
+    ) -> None:
         """Count a batch's records by their ``fate``, so that a feed gone bad shows at any level."""
-        fates = {fate: f"count_if(fate = '{fate}')" for fate in ("blank", "dropped", "envelopes")}
-        counts = records.agg(*named(received="count(*)", **fates)).first().asDict()
+        counts = seen.get if seen else records.agg(*_fate_counts()).first().asDict()
         log.info("%s batch %d: %s", feed, load.number, counts)
         note = f"counts/{load.writer}-{load.number}.json"
         if self._folder and not self._folder.exists(note):

@@ -68,8 +68,7 @@ def start_session_alerts(
             files.write(written, load)
             if flags:
                 flags.write(written.select("seq_no", *FLAGS, "event_date"), load)
-            operating_log.write(session_feed.log_entries(batch), load)
-            operating_log.report("session", batch, load)
+            operating_log.log_batch("session", batch, session_feed.log_entries, load)
 
     return for_each_batch(judged, progress, handle)
 
