@@ -157,3 +157,9 @@ def final_plan(result):
     """The physical plan as it ran, after adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def spark_jobs(spark, query):
+    """How many Spark jobs a streaming query has run."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))

@@ -19,9 +19,19 @@ from latchlog.sources.archive import FilesMissed
 from latchlog.storage.frames import few_rows
 from latchlog.storage.tables import MergeTable, current_edition
 from latchlog.storage.workspace import scratch
+from latchlog.streaming.runner import Progress
 from tests import by_hand
 from tests.expected import assert_result
-from tests.support import Tables, assert_rows, data_files, lines_in, records_of, rows_of
+from tests.support import (
+    Tables,
+    assert_rows,
+    data_files,
+    lines_in,
+    records_of,
+    rows_of,
+    spark_jobs,
+    stream_rows,
+)
 
 
 def put(root, name, lines):
@@ -78,6 +88,23 @@ def test_late_lines_join_their_day_and_refiling_again_adds_nothing(spark, tmp_pa
     assert state_of(refiled).items() > first_files.items()
 
 
+def test_refiling_takes_one_pass_for_each_thing_that_it_writes(spark, tmp_path, monkeypatch):
+    late = json.dumps({"@timestamp": "2025-12-30T09:00:00.000Z"})
+    payloads = [late, late, '{"@timestamp":null}', "{", "", None]
+    tables = Tables.write(tmp_path, auth_stream=stream_rows(payloads))
+    queries, start = [], Progress.start
+
+    def start_and_note(progress, writer):
+        queries.append(start(progress, writer))
+        return queries[-1]
+
+    monkeypatch.setattr(Progress, "start", start_and_note)
+    summary, day = daily_archive.archive_refile_by_event_day(spark, tables.dir), dt.date(2026, 1, 1)
+    assert_rows(summary, [("2025-12-30", day, 2, 2), ("unknown", day, 2, None)])
+    archive_and_log, refiling = (spark_jobs(spark, query) for query in queries)
+    assert (archive_and_log, refiling) == (2, 1)
+
+
 def test_compaction_checks_before_it_swaps_and_absorbs_each_file_once(spark, tmp_path, monkeypatch):
     hourly, daily = tmp_path / "hourly", CompactedArchive(spark, str(tmp_path / "daily"), 2000)
     first, later = ["\ufeffmarked", "", "a\r", *["same"] * 900], ["late", "z" * 3000]

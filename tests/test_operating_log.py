@@ -11,7 +11,7 @@ from latchlog.sources.tables import RECORD_STREAM
 from latchlog.streaming.risk_scoring import start_risk_scoring
 from latchlog.streaming.runner import Progress
 from latchlog.streaming.session_alerts import start_session_alerts
-from tests.support import assert_rows, stream_rows, write_rows
+from tests.support import assert_rows, spark_jobs, stream_rows, write_rows
 
 JOBS = {"auth": start_risk_scoring, "session": start_session_alerts}
 PAYLOADS = ['{"id":"1"}', '{"id":"1"}', None, "", " ", "{", "[]"]
@@ -27,8 +27,7 @@ def run(spark, tmp_path):
         progress = Progress(f"{tmp_path}/progress")
         query = JOBS[feed](records, f"{tmp_path}/out", progress, log=log, **settings)
         query.awaitTermination()
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+        return spark_jobs(spark, query)
 
     return run_job
 
